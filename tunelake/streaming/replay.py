@@ -1,0 +1,47 @@
+"""Backfilling a job that has watermarks: stored rows are fed to it in the order in which they once landed."""
+
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tunelake.functions.dates import month_number
+from tunelake.operators.aggregates import stack_rows
+from tunelake.runtime import files
+from tunelake.runtime.scratch import scratch_folder
+from tunelake.runtime.session import concurrently
+from tunelake.runtime.sizing import input_bytes
+from tunelake.streaming.feeds import Feed
+
+# Stored bytes per core and instalment. Streaming state takes many times the room of Parquet.
+_INSTALMENT_BYTES_PER_CORE = 4 * 2**20
+
+
+def replay_in_landing_order(tables: Sequence[DataFrame], catch_up: Callable[..., StreamingQuery]) -> None:
+    """Deliver `tables` in instalments of whole landing months, oldest first.
+
+    After each instalment `catch_up` is called with one feed per table. It must resume its stream and let it stop when
+    it has read them, so the job never sees part of an instalment, and its state holds little more than two.
+    """
+    spark, month = tables[0].sparkSession, month_number("landed_at")
+    first, last = stack_rows(table.select("landed_at") for table in tables).agg(F.min(month), F.max(month)).first()
+    first, span = (0, 1) if first is None else (first, last - first + 1)
+    room = _INSTALMENT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    months_each = math.ceil(span / max(2, math.ceil(sum(map(input_bytes, tables)) / room)))
+
+    def cut_up(table: DataFrame, feed: Feed) -> None:
+        numbered = table.withColumn("instalment", F.floor((month - first) / months_each))
+        numbered.write.parquet(f"{feed.path}-waiting", partitionBy="instalment")
+        files.make_folder(spark, feed.path)
+
+    with scratch_folder(spark) as folder:
+        feeds = [Feed(spark, f"{folder}/feed-{index}", table.schema) for index, table in enumerate(tables)]
+        concurrently(spark, *[partial(cut_up, table, feed) for table, feed in zip(tables, feeds)])
+        for instalment in range(math.ceil(span / months_each)):
+            for feed in feeds:
+                if files.exists(spark, waiting := f"{feed.path}-waiting/instalment={instalment}"):
+                    files.move(spark, waiting, f"{feed.path}/{instalment}")
+            catch_up(*[feed.all_at_once() for feed in feeds]).awaitTermination()
