@@ -20,6 +20,11 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def clipped(value: Column, lowest: float, highest: float) -> Column:
+    """The value moved into a range. Unlike with `least` and `greatest`, null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.dates import month_number
-from tunelake.functions.missing import finite, or_zero
-from tunelake.models.features import Features, clipped, curve, flag, is_held_out, track_features
+from tunelake.functions.missing import clipped, finite, or_zero
+from tunelake.models.features import Features, curve, flag, is_held_out, track_features
 from tunelake.models.training import Predictor, examples
 from tunelake.operators.joins import lookup_join
 from tunelake.plans.catalog import per_listed_artist, unique_artists, unique_tracks

@@ -30,7 +30,8 @@ def is_held_out_link() -> Column:
 def _evidence(links: DataFrame, listings: DataFrame) -> DataFrame:
     """Per candidate pair: its `paths`, whether it `is_returned` or `is_linked`, and its target's other `listings`."""
     weighted = lookup_join(links, listings, ["dst"], spread_by="src")
-    returned = lookup_join(links.toDF("dst", "src"), listings, ["dst"], spread_by="src")
+    to_artists_with_lists = lookup_join(links.toDF("dst", "src"), links.select("src").distinct(), ["src"], "semi", spread_by="dst")
+    returned = lookup_join(to_artists_with_lists, listings, ["dst"], spread_by="src")
     clues = stack_rows(
         [
             two_step_paths(links, weighted).select("src", "dst", "listings", F.lit("path").alias("kind")),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.dates import decade, release_year
-from tunelake.functions.missing import finite
+from tunelake.functions.missing import clipped, finite
 from tunelake.operators.aggregates import merge_by_id, stack_rows
 from tunelake.schemas import TRACK_MEASURES
 
@@ -60,7 +60,8 @@ def feature_correlations(tracks: DataFrame, columns: Sequence[str] = TRACK_MEASU
     x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
     # The variance of a constant column needn't come out as exactly 0, so its extremes are compared instead.
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    correlation = F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("x", "y"))))
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    correlation = F.when(both_vary, clipped(pearson, -1, 1))
     return (
         values.groupBy("pair")
         .agg(F.count(x).alias("track_count"), correlation.alias("correlation"))

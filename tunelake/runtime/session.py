@@ -7,11 +7,17 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes building a wide plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str = "tunelake", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shuffle width come from `settings` or from spark-submit."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {})).getOrCreate()
 
 
 @contextmanager

@@ -11,7 +11,12 @@ from tunelake.runtime.scratch import measured
 from tunelake.schemas import FLOAT, INTEGER, TEXT, schema_of
 
 # The catalog's dialect: inner quotes are doubled, a backslash is ordinary, and outer spaces belong to the value.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # What can be said of a delivered line.
 HEADER = "header"

@@ -96,7 +96,7 @@ def pull_changes(snapshots: DataFrame) -> DataFrame:
         .withColumn("pull", F.array_position(months, F.col("snapshot_month")).cast("int"))
         .withColumns(
             {
-                "is_new": F.lag(pull, default=0).over(timeline()) != pull - 1,
+                "is_new": ~F.lag(pull).over(timeline()).eqNullSafe(pull - 1),
                 "is_last": ~F.lead(pull).over(timeline()).eqNullSafe(pull + 1),
                 "credits_before": F.lag(credits).over(timeline()),
             }
@@ -108,7 +108,7 @@ def pull_changes(snapshots: DataFrame) -> DataFrame:
     )
     on_leaving = F.when(F.col("is_last"), _change(next_month, F.lit("removed"), credits, nothing))
     return (
-        neighbours.select(F.col("id").alias("track_id"), F.inline(F.array(on_arrival, on_leaving)))
+        neighbours.select(F.col("id").alias("track_id"), F.inline(F.array(F.when(pull > 1, on_arrival), on_leaving)))
         .where(month.isNotNull())
         .where((F.col("change_type") != "recredited") | (F.col("ids_added") + F.col("ids_removed") > 0))
         .select("snapshot_month", "track_id", "change_type", "ids_added", "ids_removed")
