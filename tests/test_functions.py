@@ -1,14 +1,11 @@
 """Column expressions, on hand-picked values. The broken texts are made up for the tests."""
 
-import datetime
-
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.build import NAN, month
 from tunelake.functions import csv_text, dates, lists, missing, names
-from tunelake.runtime.session import session_settings
-from tunelake.schemas import FLOAT, INTEGER, TEXT
+from tunelake.schemas import FLOAT, INTEGER, TEXT, schema_of
 
 
 @pytest.fixture
@@ -63,14 +60,6 @@ def test_release_dates_must_be_real_and_exactly_written(check):
     check(dates.is_release_date, real | dict.fromkeys(["0000", "2021-02-29", "2020-2", "2020\n", "2020-00", ""], False))
 
 
-def test_instants_ignore_the_session_zone(spark, check):
-    skipped_by_summer_time = "2024-03-10 02:30:00.000001"
-    instant = datetime.datetime.fromisoformat(f"{skipped_by_summer_time}Z")
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        expected = {skipped_by_summer_time: int(instant.timestamp()) * 10**6 + 1}
-        check(lambda value: F.unix_micros(dates.as_utc_instant(value)), expected, "timestamp_ntz")
-
-
 def test_csv_records_are_split_strictly(check):
     def texts(record):
         return F.transform(csv_text.split_fields(record, 2), lambda field: csv_text.field_value(field, TEXT))
@@ -86,6 +75,18 @@ def test_csv_integers_are_plain_digits_within_64_bits(check):
     check(lambda field: csv_text.field_value(field, INTEGER), valid | invalid)
 
 
+def test_the_integer_pattern_ends_exactly_at_64_bits(check):
+    near_limits = {sign * (2**63 + step * 10**power) for sign in (1, -1) for step in (-1, 0, 1) for power in range(19)}
+    expected = {f"{number:+021d}": -(2**63) <= number < 2**63 for number in near_limits}
+    check(lambda record: csv_text.fits_schema(record, schema_of(number=INTEGER)), expected)
+
+
+def test_a_record_fits_a_schema_only_if_every_field_does(check):
+    fitting = dict.fromkeys(["1,x,2.5", ",,", '"-1","a,""b""","1e3"', '"","",""'], True)
+    failing = dict.fromkeys(["1,x", "1,x,2,", "1.0,x,2", "1,x,NaN", '"1,x,2', '1",x,2', " 1,x,2", "1,x,2\n"], False)
+    check(lambda record: csv_text.fits_schema(record, schema_of(a=INTEGER, b=TEXT, c=FLOAT)), fitting | failing)
+
+
 def test_csv_floats_are_in_decimal_or_exponent_notation(check):
     valid = {"1": 1.0, "-.5": -0.5, "2.": 2.0, "1.5E-3": 0.0015}
     invalid = dict.fromkeys(["NaN", "inf", "1d", "0x1p3", ".", "1e", "-3 dB"])

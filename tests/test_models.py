@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.awkward import awkward_catalog
 from tests.support.build import artist, frame, track, write_catalog
 from tests.support.compare import assert_same_rows, records, run_sql
-from tunelake.models import embeddings, genres, identity, popularity, queries, recommender, sound
+from tunelake.models import embeddings, forecast, genres, identity, popularity, queries, recommender, sound
 from tunelake.models.features import is_held_out
 from tunelake.models.training import Predictor
 from tunelake.plans.links import read_links
@@ -86,7 +86,8 @@ def test_the_forecast_beats_the_last_value_without_seeing_the_target_month(spark
     assert _rmse(found.forecast_popularity, found.actual_popularity) < _rmse(found.last_popularity, found.actual_popularity)
 
     is_target = F.col("snapshot_month") == found.snapshot_month.iloc[0]
-    altered = popularity.forecast_popularity(_altered(read_table(spark, sample_dir, "track_snapshots"), is_target, "popularity", 0))
+    snapshots = read_table(spark, sample_dir, "track_snapshots")
+    altered = forecast.forecast_popularity(_altered(snapshots, is_target, "popularity", 0))
     assert np.allclose(_table(altered, "track_id").forecast_popularity, found.forecast_popularity)
 
 

@@ -29,8 +29,8 @@ def _sample_archives(sample_dir):
 def test_archived_text_survives_under_both_line_ends(spark):
     rows = [track(None, name=text) for text in TEXTS + MULTILINE_TEXTS] * 2
     source = [download(1, export(rows)), download(2, export(rows, line_end="\r\n"))]
-    checked = archives.check_records(frame(spark, "catalog_archives", source))
-    found = archives.accepted_records(checked, archives.rejected_archives(checked), "tracks")
+    downloads = frame(spark, "catalog_archives", source)
+    found = archives.read_records(archives.without(downloads, archives.rejected_archives(downloads)), "tracks")
     assert_same_rows(found, [row | {"name": row["name"] or None} for row in rows] * 2)
 
 
@@ -51,14 +51,14 @@ def test_a_faulty_archive_is_rejected_whole_with_its_reason(spark):
     ]
     source = [download(index, content) for index, (content, _) in enumerate(faults)]
     source += [download(98, export()), download(99, good | {"docs/about.txt": "extra"})]
-    checked = archives.check_records(frame(spark, "catalog_archives", source))
-    rejected = archives.rejected_archives(checked)
+    downloads = frame(spark, "catalog_archives", source)
+    rejected = archives.rejected_archives(downloads)
 
     reasons = {row.archive_id: row.reason for row in rejected.collect()}
     assert sorted(reasons) == list(range(len(faults)))
     for index, (_, reason) in enumerate(faults):
         assert reasons[index].startswith(reason)
-    assert_same_rows(archives.accepted_records(checked, rejected, "tracks"), [track("t1")])
+    assert_same_rows(archives.read_records(archives.without(downloads, rejected), "tracks"), [track("t1")])
 
 
 def test_only_the_last_download_of_a_path_and_month_counts(spark):

@@ -12,9 +12,10 @@ import pytest
 from tests.support import by_hand
 from tests.support.awkward import awkward_catalog
 from tests.support.build import artist, download, export, frame, month, pull, track, write_catalog, write_rows
-from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows, physical_plan, run_sql
+from tunelake.schemas import DATE, schema_of
 from tunelake.sources.tables import SCHEMAS
-from tunelake.streaming import archives, credits, popularity, queries, sql, totals
+from tunelake.streaming import archives, credits, lookback, pairing, popularity, queries, sql, totals
 from tunelake.streaming.feeds import Feed
 
 CATALOG = awkward_catalog()
@@ -88,7 +89,7 @@ def test_a_correction_of_the_month_before_withdraws_a_riser_while_the_stream_run
 
 def test_monthly_totals_and_their_late_rows(inbox, lake, data_dir):
     run_shuffled_with_a_crash(inbox("track_snapshots"), lake, totals.start_monthly_totals)
-    assert_matches_sql(totals.monthly_totals(lake).read(), data_dir, sql.STREAM_MONTHLY_TOTALS)
+    assert_matches_sql(totals.monthly_totals(lake), data_dir, sql.STREAM_MONTHLY_TOTALS)
     late = """FROM track_snapshots WHERE id IS NOT NULL AND popularity IS NOT NULL
         AND landed_at >= snapshot_month + INTERVAL 1 MONTH + INTERVAL 30 DAY"""
     assert_matches_sql(totals.late_rows(lake).read().drop("batch_id"), data_dir, late)
@@ -101,19 +102,43 @@ def test_credit_enrichment(spark, inbox, lake, data_dir):
     assert_matches_sql(credits.enriched_credits(lake), data_dir, sql.STREAM_CREDIT_ENRICHMENT)
 
 
-def test_pull_pairing_with_one_feed_running_ahead(inbox, lake, data_dir):
+def _by_landing(rows):
+    return sorted(rows, key=lambda row: row["landed_at"])
+
+
+def _shuffled(rows):
+    return random.Random(3).sample(rows, len(rows))
+
+
+@pytest.mark.parametrize("order", [_by_landing, _shuffled])
+def test_pull_pairing_with_one_feed_running_ahead(spark, inbox, lake, data_dir, order):
     tracks, artists = inbox("track_snapshots"), inbox("artist_snapshots")
-    track_rows, artist_rows = (sorted(CATALOG[box.table], key=lambda row: row["landed_at"]) for box in (tracks, artists))
+    track_rows, artist_rows = order(CATALOG[tracks.table]), order(CATALOG[artists.table])
     tracks.deliver(track_rows[:333], track_rows[333:800])
     artists.deliver(artist_rows[:50], artist_rows[50:555])
-    credits.start_pull_pairing(tracks.feed, artists.feed, lake).awaitTermination()
+    pairing.start_pull_pairing(tracks.feed, artists.feed, lake).awaitTermination()
     forget_last_commit(lake)
     tracks.deliver(track_rows[799:900], track_rows[900:])
     artists.deliver(artist_rows[554:900], artist_rows[900:])
-    (stream := credits.start_pull_pairing(tracks.feed, artists.feed, lake)).awaitTermination()
+    pairing.start_pull_pairing(tracks.feed, artists.feed, lake).awaitTermination()
+
+    assert_matches_sql(pairing.pull_pairs(lake), data_dir, sql.STREAM_TRACK_ARTIST_JOIN)
+    assert spark.table(lake.table_name(pairing.PULL_PAIRS)).count() == pairing.pull_pairs(lake).count()
+
+
+def test_a_batch_looks_back_only_at_its_own_months_and_nearby_days(spark, lake):
+    may, june = month("2024-05"), month("2024-06")
+    log = lake.batch_log("pulls", schema_of(snapshot_month=DATE, landed_on=DATE))
+
+    def landings(*rows):
+        return spark.createDataFrame([(measured, june.replace(day=day)) for measured, day in rows], log.schema)
 
-    assert_matches_sql(credits.pull_pairs(lake), data_dir, sql.STREAM_TRACK_ARTIST_JOIN)
-    assert all(state.numRowsRemoved > 0 for state in stream.lastProgress.stateOperators)
+    log.append(landings((may, 6), (may, 7), (may, 13), (may, 14), (june, 10)), 0)
+    log.append(landings((may, 10)), 1)
+    nearby = lookback.landed_around(log, 1, log.batch(1), days=3)
+    assert_same_rows(nearby, landings((may, 7), (may, 13)))
+    assert all(f"={may}/" in path for path in nearby.inputFiles())
+    assert "GreaterThanOrEqual(landed_on" in physical_plan(nearby)
 
 
 def test_a_new_download_replaces_the_old_one_in_any_order(inbox, lake):

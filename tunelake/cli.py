@@ -17,7 +17,7 @@ from tunelake.sinks.lake import Lake
 from tunelake.sources.archives import read_zip_files
 from tunelake.sources.related import read_json_files
 from tunelake.sources.tables import read_table, read_tables
-from tunelake.streaming import archives, credits, popularity, totals
+from tunelake.streaming import archives, credits, pairing, popularity, totals
 from tunelake.streaming.feeds import Feed
 
 Options = argparse.Namespace
@@ -29,7 +29,7 @@ STREAMS = {
     "rising-artists": (popularity.start_rising_artists, ["artist_snapshots"], []),
     "monthly-totals": (totals.start_monthly_totals, ["track_snapshots"], []),
     "credits": (credits.start_credit_enrichment, ["track_snapshots"], ["artists"]),
-    "pull-pairs": (credits.start_pull_pairing, ["track_snapshots", "artist_snapshots"], []),
+    "pull-pairs": (pairing.start_pull_pairing, ["track_snapshots", "artist_snapshots"], []),
 }
 
 

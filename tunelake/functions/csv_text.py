@@ -1,12 +1,13 @@
 """Strict reading of single CSV records.
 
 Spark's CSV parser repairs what it can: it closes open quotes and reads `NaN` or ` 5 ` as numbers. Deliveries must be
-judged as they are, so these expressions accept RFC 4180 quoting and plain number notation only.
+judged as they are, so these expressions accept RFC 4180 quoting and plain number notation only. One pattern match
+judges a whole record, and only the records that pass need to be taken apart.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from tunelake.schemas import FLOAT, INTEGER
 
@@ -15,20 +16,57 @@ _BARE_TEXT = r'[^",\r\n]*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _FIELD_AFTER_COMMA = f',"?((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?'
 
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for the numbers from 0 to `limit`: the shorter ones, those with a lower digit, and `limit` itself."""
+    digits = str(limit)
+    lower = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return f"0*(?:[0-9]{{1,{len(digits) - 1}}}|{'|'.join(lower)}|{digits})"
+
+
 _NOTATION = {
-    INTEGER: r"\A[+-]?[0-9]++\z",
-    FLOAT: r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
+    INTEGER: f"(?:[+-]?{_digits_up_to(2**63 - 1)}|-0*{2**63})(?![0-9])",
+    FLOAT: r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
 }
 
 
+def _field_pattern(kind: DataType) -> str:
+    number = _NOTATION.get(kind)
+    return f'(?:{number}|"(?:{number})?")?+' if number else _FIELD
+
+
+def is_well_formed(record: Column, count: int) -> Column:
+    """True for a properly quoted record of `count` fields."""
+    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+
+
+def fits_schema(record: Column, schema: StructType) -> Column:
+    """True for a well-formed record whose every field is empty or of its column's type."""
+    return record.rlike(r"\A" + ",".join(_field_pattern(column.dataType) for column in schema) + r"\z")
+
+
+def fields_of(record: Column) -> Column:
+    """The fields of a record that is known to be well-formed, without their outer quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1)
+
+
 def split_fields(record: Column, count: int) -> Column:
-    """The fields of a record without their outer quotes; null unless it is well-formed with `count` fields."""
-    well_formed = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
-    return F.when(well_formed, F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1))
+    """The fields of any record; null unless it is well-formed with `count` fields."""
+    return F.when(is_well_formed(record, count), fields_of(record))
+
+
+def typed(field: Column, kind: DataType) -> Column:
+    """Read a field that is known to fit `kind`; null if it is empty."""
+    text = field if kind in _NOTATION else F.replace(field, F.lit('""'), F.lit('"'))
+    return F.when(field != "", text.cast(kind))
 
 
 def field_value(field: Column, kind: DataType) -> Column:
-    """Read a field from `split_fields` as `kind`; null if it is empty or doesn't fit."""
+    """Read any field as `kind`; null if it is empty or doesn't fit."""
     if kind in _NOTATION:
-        return F.when(field.rlike(_NOTATION[kind]), field.try_cast(kind))
-    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')).try_cast(kind))
+        return F.when(field.rlike(rf"\A{_NOTATION[kind]}\z"), field.try_cast(kind))
+    return typed(field, kind)

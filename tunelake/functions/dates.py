@@ -37,9 +37,3 @@ def month_number(day: ColumnOrName) -> Column:
 def delay_days(month: ColumnOrName = "snapshot_month", landed_at: ColumnOrName = "landed_at") -> Column:
     """The whole days from the end of the measured month to a row's arrival."""
     return F.datediff(as_column(landed_at).cast("date"), F.add_months(month, 1)).cast("long")
-
-
-def as_utc_instant(local_time: ColumnOrName) -> Column:
-    """Read a timestamp without zone as UTC, whatever the session's zone. Watermarks need an instant."""
-    since_epoch = as_column(local_time) - F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))

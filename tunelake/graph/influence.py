@@ -1,23 +1,26 @@
 """What the recommendation graph says about artists: their reach, their influence, their scene and their genre."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.lists import first_item, listed_genres
 from tunelake.functions.missing import or_zero
 from tunelake.operators.graph import label_communities, pagerank, spread_labels
 from tunelake.operators.joins import lookup_join, with_group_size
+from tunelake.operators.numbering import NumberedGraph
 from tunelake.plans.catalog import artist_followers, unique_artists
 from tunelake.runtime.scratch import materialize
+from tunelake.runtime.session import concurrently
 
 
 def reach(links: DataFrame, artists: DataFrame) -> DataFrame:
     """Each id's outgoing, incoming and mutual links, and the `audience` of followers that the incoming ones bring."""
 
-    def seen_from(artist: str, other: str):
-        return F.struct(F.col(artist).alias("artist_id"), F.col(other).alias("other"), F.lit(artist == "src").alias("out"))
+    def seen_from(artist: str, other: str) -> Column:
+        is_outgoing = F.lit(artist == "src")
+        return F.struct(F.col(artist).alias("artist_id"), F.col(other).alias("other"), is_outgoing.alias("out"))
 
-    contacts = (
+    contacts = materialize(
         links.select(F.inline(F.array(seen_from("src", "dst"), seen_from("dst", "src"))))
         .groupBy("artist_id", "other")
         .agg(F.bool_or("out").alias("outgoing"), F.bool_or(~F.col("out")).alias("incoming"))
@@ -38,16 +41,19 @@ def reach(links: DataFrame, artists: DataFrame) -> DataFrame:
 
 def influence_scores(links: DataFrame, iterations: int = 20) -> DataFrame:
     """Each id's PageRank over the distinct links."""
-    return pagerank(links.distinct(), iterations).toDF("artist_id", "score")
+    graph = NumberedGraph.of(links)
+    return graph.with_ids(pagerank(graph.edges, iterations), "node").toDF("artist_id", "score")
 
 
 def scenes(links: DataFrame, iterations: int = 10) -> DataFrame:
     """Each id's community of artists whose fans overlap, found by label propagation, and its size."""
-    labels = label_communities(links, iterations).toDF("artist_id", "community_id")
-    return with_group_size(labels, "community_id", "community_size", spread_by="artist_id")
+    graph = NumberedGraph.of(links)
+    sized = with_group_size(label_communities(graph.edges, iterations), "label", "size", spread_by="node")
+    return graph.with_ids(sized, "node", "label").toDF("artist_id", "community_id", "community_size")
 
 
 def inferred_genres(artists: DataFrame, links: DataFrame) -> DataFrame:
     """Each artist's first genre or, lacking one, that of its nearest peers; `round_no` is how far off they are."""
-    nodes = unique_artists(artists).select(F.col("artist_id").alias("node"), first_item(listed_genres("genres")).alias("label"))
-    return spread_labels(materialize(nodes), links).toDF("artist_id", "genre", "round_no")
+    nodes = unique_artists(artists).select("artist_id", first_item(listed_genres("genres"))).toDF("node", "label")
+    stored = concurrently(artists.sparkSession, lambda: materialize(nodes), lambda: materialize(links))
+    return spread_labels(*stored).toDF("artist_id", "genre", "round_no")

@@ -5,27 +5,22 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.lists import listed_ids
 from tunelake.operators.joins import lookup_join
+from tunelake.operators.numbering import NumberedGraph
 from tunelake.operators.overlap import similar_sets
+from tunelake.operators.paths import two_step_counts
 from tunelake.operators.ranking import top_n_per_group
 from tunelake.plans.catalog import chart_order, unique_tracks
-from tunelake.plans.links import two_step_paths
 from tunelake.runtime.scratch import materialize
 from tunelake.runtime.session import concurrently
 
 
 def two_hop_candidates(links: DataFrame, n: int = 10) -> DataFrame:
     """For each artist, the ids that most of its recommended artists recommend and it doesn't yet."""
-    links = materialize(links.distinct())
-    # The direct links go through the same aggregation as the paths, which saves an anti-join and its shuffle.
-    routes = two_step_paths(links, links).select("src", "dst", F.lit(False).alias("is_direct"))
-    candidates = (
-        routes.union(links.select("src", "dst", F.lit(True)))
-        .groupBy(F.col("src").alias("artist_id"), F.col("dst").alias("candidate_id"))
-        .agg(F.count("*").alias("path_count"), F.bool_or("is_direct").alias("is_direct"))
-        .where(~F.col("is_direct"))
-        .drop("is_direct")
-    )
-    return top_n_per_group(candidates, ["artist_id"], [F.desc("path_count"), "candidate_id"], n)
+    graph = NumberedGraph.of(links)
+    counts = two_step_counts(materialize(graph.edges.distinct()), n)
+    candidates = counts.where((F.col("paths") > 0) & ~F.col("is_linked")).select("src", "dst", "paths")
+    best = top_n_per_group(candidates, ["src"], [F.desc("paths"), "dst"], n)
+    return graph.with_ids(best, "src", "dst").toDF("artist_id", "rank", "candidate_id", "path_count")
 
 
 def fan_playlists(links: DataFrame, tracks: DataFrame, n: int = 10) -> DataFrame:
@@ -44,12 +39,9 @@ def fan_playlists(links: DataFrame, tracks: DataFrame, n: int = 10) -> DataFrame
     offers = lookup_join(links, best.drop("rank"), ["dst"], spread_by="src").unionByName(
         lookup_join(catalogs, deep_links, ["dst"], spread_by="track_id")
     )
-    candidates = (
-        offers.where(~F.array_contains("credited", F.col("src")))
-        .select(F.col("src").alias("artist_id"), "track_id", "track_popularity")
-        .distinct()
-    )
-    return top_n_per_group(candidates, ["artist_id"], chart_order("track"), n)
+    by_others = offers.where(~F.array_contains("credited", F.col("src")))
+    candidates = by_others.select(F.col("src").alias("artist_id"), "track_id", "track_popularity")
+    return top_n_per_group(candidates, ["artist_id"], chart_order("track"), n, distinct=True)
 
 
 def look_alike_artists(links: DataFrame, threshold: float = 0.5, min_links: int = 5) -> DataFrame:

@@ -7,14 +7,13 @@ from pyspark.sql.types import StructType
 from tunelake.runtime.session import concurrently
 from tunelake.schemas import TEXT, schema_of
 from tunelake.sinks.lake import Lake
-from tunelake.sources.csv_files import BAD_NUMBER, DIALECT, GOOD, MISSHAPEN, SKIPPED, check_lines, detect_schema
+from tunelake.sources.csv_files import DIALECT, EMPTY, GOOD, HEADER, check_lines, detect_schema, good_records
 from tunelake.sources.related import malformed_files, ranked_entries
 
 
-def quarantine_lines(checked: DataFrame, lake: Lake, name: str, *other_verdicts: str) -> DataFrame:
+def quarantine_lines(checked: DataFrame, lake: Lake, name: str) -> DataFrame:
     """Publish the unusable ones among checked lines, with their raw text and verdict, as `<name>_quarantine`."""
-    unusable = checked.where(F.col("verdict").isin(SKIPPED, MISSHAPEN, BAD_NUMBER, *other_verdicts))
-    return lake.dataset(f"{name}_quarantine").publish(unusable.drop("record"))
+    return lake.dataset(f"{name}_quarantine").publish(checked.where(~F.col("verdict").isin(HEADER, EMPTY, GOOD)))
 
 
 def load_csv_lines(lines: DataFrame, schema: StructType, lake: Lake, name: str) -> DataFrame:
@@ -23,7 +22,7 @@ def load_csv_lines(lines: DataFrame, schema: StructType, lake: Lake, name: str)
     concurrently(
         lake.spark,
         lambda: quarantine_lines(checked, lake, name),
-        lambda: lake.dataset(name).publish(checked.where(F.col("verdict") == GOOD).select("record.*")),
+        lambda: lake.dataset(name).publish(good_records(checked, schema)),
     )
     return lake.register(name, lake.path(name), schema)
 

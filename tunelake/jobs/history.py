@@ -10,13 +10,10 @@ from tunelake.functions.missing import nan_to_null
 from tunelake.operators.joins import lookup_join
 from tunelake.plans.readings import monthly_readings, timeline
 from tunelake.plans.wide import fill_followers, flatten_credits, prefixed_artists
-from tunelake.runtime import files
 from tunelake.runtime.scratch import staged
 from tunelake.runtime.session import concurrently
 from tunelake.schemas import DATE, FLOAT, INTEGER, TEXT, schema_of
-from tunelake.sinks.datasets import no_rows
 from tunelake.sinks.lake import Lake
-from tunelake.sinks.layout import gathered
 
 POPULARITY_HISTORY = "popularity_history"
 ARTIST_VERSIONS = "artist_popularity_versions"
@@ -53,24 +50,10 @@ def load_history(
     name: str = POPULARITY_HISTORY,
 ) -> DataFrame:
     """Replace the given months of the history, leave all others untouched, and return the whole history."""
-    spark, path = lake.spark, lake.path(name)
-    folders = [f"{path}/snapshot_month={month}" for month in months]
-    files_before = {folder: files.list_names(spark, folder) for folder in folders}
-
     chosen = F.col("snapshot_month").isin(list(months))
-    rows = gathered(joined_popularity(track_snapshots.where(chosen), artist_snapshots.where(chosen)), "snapshot_month")
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="snapshot_month")
-
-    # A dynamic overwrite passes over a month that now has no rows, which shows in its unchanged file names.
-    for folder, names in files_before.items():
-        if names and names == files.list_names(spark, folder):
-            no_rows(spark, _HISTORY).drop("snapshot_month").write.parquet(folder, "overwrite")
-    return read_history(lake, name)
-
-
-def read_history(lake: Lake, name: str = POPULARITY_HISTORY) -> DataFrame:
-    """The stored history. A filter on `snapshot_month` reads only those months."""
-    return lake.spark.read.schema(_HISTORY).parquet(lake.path(name)).select(*_HISTORY.names)
+    table = lake.monthly_table(name, _HISTORY)
+    table.replace_months(joined_popularity(track_snapshots.where(chosen), artist_snapshots.where(chosen)), months)
+    return table.read()
 
 
 def popularity_versions(readings: DataFrame) -> DataFrame:

@@ -8,18 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.runtime.scratch import staged
 from tunelake.runtime.session import concurrently
 from tunelake.schemas import DATASETS
 from tunelake.sinks.lake import Lake
 from tunelake.sinks.layout import clustered
-from tunelake.sources.archives import (
-    accepted_records,
-    check_records,
-    latest_downloads,
-    member_chunks,
-    rejected_archives,
-)
+from tunelake.sources.archives import latest_downloads, member_chunks, read_records, rejected_archives, without
 
 log = logging.getLogger(__name__)
 
@@ -44,10 +37,7 @@ def ingest_month(archives: DataFrame, month: datetime.date, lake: Lake, names: T
     """
     downloads = archives.where(F.col("snapshot_month") == month)
     load = _load_id(downloads, month)
-    if all(lake.dataset(name).receipt().get("load") == load for name in (REJECTED_ARCHIVES, *DATASETS)):
-        log.info("the lake holds load %s already", load)
-    else:
-        _publish_datasets(latest_downloads(downloads), lake, load)
+    _publish_datasets(downloads, lake, load)
     concurrently(
         lake.spark,
         partial(_replace_raw_table, lake, "tracks", names.tracks, load),
@@ -64,15 +54,24 @@ def _load_id(downloads: DataFrame, month: datetime.date) -> str:
     return f"{month:%Y-%m}/{count}-{digest}"
 
 
-def _publish_datasets(archives: DataFrame, lake: Lake, load: str) -> None:
-    with staged(check_records(archives)) as checked:
-        rejected = lake.dataset(REJECTED_ARCHIVES).publish(rejected_archives(checked), load=load)
+def _publish_datasets(downloads: DataFrame, lake: Lake, load: str) -> None:
+    def is_due(name: str) -> bool:
+        return lake.dataset(name).receipt().get("load") != load
 
-        def publish(dataset: str) -> None:
-            lake.dataset(dataset).publish(accepted_records(checked, rejected, dataset), load=load)
-
-        concurrently(lake.spark, *[partial(publish, dataset) for dataset in DATASETS])
-    log.info("published load %s to the lake", load)
+    if not any(map(is_due, (REJECTED_ARCHIVES, *DATASETS))):
+        log.info("the lake holds load %s already", load)
+        return
+    latest, rejected = latest_downloads(downloads), lake.dataset(REJECTED_ARCHIVES)
+    if is_due(REJECTED_ARCHIVES):
+        rejected.publish(rejected_archives(latest), load=load)
+    accepted = without(latest, rejected.read())
+
+    def publish(dataset: str) -> None:
+        if is_due(dataset):
+            lake.dataset(dataset).publish(read_records(accepted, dataset), load=load)
+
+    concurrently(lake.spark, *[partial(publish, dataset) for dataset in DATASETS])
+    log.info("published load %s to the lake; rejected archives are listed in %s", load, rejected.path)
 
 
 def _replace_raw_table(lake: Lake, dataset: str, name: str, load: str) -> None:

@@ -16,7 +16,7 @@ from tunelake.runtime.session import concurrently
 from tunelake.schemas import ARTISTS, WIDE
 from tunelake.sinks.lake import Lake
 from tunelake.sinks.layout import clustered
-from tunelake.sources.csv_files import GOOD, check_lines
+from tunelake.sources.csv_files import GOOD, check_lines, good_records
 
 NO_ID = "no_id"
 
@@ -37,16 +37,19 @@ def upsert_artists(lines: DataFrame, lake: Lake, name: str = TableNames.artists)
 
     Lines that can't be used, those without an id among them, go to `<name>_quarantine`.
     """
-    lacks_id = (F.col("verdict") == GOOD) & F.col("record.id").isNull()
+    # The id is a record's first field.
+    lacks_id = (F.col("verdict") == GOOD) & F.col("line_text").rlike(r'\A("")?,')
     checked = check_lines(lines, ARTISTS).withColumn("verdict", F.when(lacks_id, NO_ID).otherwise(F.col("verdict")))
-    usable = checked.where(F.col("verdict") == GOOD).withColumn("id", F.col("record.id"))
+    delivery_order = ["file_id", "line_no"]
+    records = good_records(checked, ARTISTS, *delivery_order)
+    last_records = greatest_row(records, ["id"], [*delivery_order, *ARTISTS.names[1:]]).drop(*delivery_order)
     table = lake.table(name)
 
     def merge() -> DataFrame:
-        with staged(greatest_row(usable, ["id"], ["file_id", "line_no", "record"]).select("record.*")) as incoming:
+        with staged(last_records) as incoming:
             return table.replace(clustered(apply_artist_records(table.read(), incoming), "popularity", "id"))
 
-    merged, _ = concurrently(lake.spark, merge, lambda: quarantine_lines(checked, lake, name, NO_ID))
+    merged, _ = concurrently(lake.spark, merge, lambda: quarantine_lines(checked, lake, name))
     return merged
 
 

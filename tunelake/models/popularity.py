@@ -1,4 +1,4 @@
-"""What popularity to expect of a track: from its sound and artists, from the track alone, and from its past.
+"""What popularity to expect of a track: from its sound and artists, or from the track alone.
 
 The models are linear in curved features. They train in one or a few passes over all rows, whatever their number.
 """
@@ -9,26 +9,21 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.dates import month_number
-from tunelake.functions.missing import clipped, finite, or_zero
-from tunelake.models.features import Features, curve, flag, is_held_out, track_features
-from tunelake.models.training import Predictor, examples
+from tunelake.functions.missing import clipped, finite
+from tunelake.models.features import curves, flag, is_held_out, scaled, track_inputs
+from tunelake.models.training import RIDGE, Predictor, examples
 from tunelake.operators.joins import lookup_join
 from tunelake.plans.catalog import per_listed_artist, unique_artists, unique_tracks
-from tunelake.plans.readings import is_usable, monthly_readings, timeline
 
 HIT_POPULARITY = 50
 
-# A slight ridge penalty keeps the fit defined when inputs are constant or collinear.
-_RIDGE = 1e-3
-_LOOKBACK_READINGS = 5
 
-
-def popularity_examples(tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """One example per track, from its own values and the standing of its known artists."""
+def _artist_standing(tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """How popular and how followed the known artists of each distinct `id_artists` are."""
     credits = per_listed_artist(tracks.select("id_artists").distinct())
-    standing = (
-        lookup_join(credits, unique_artists(artists).drop("artist_name", "genres"), ["artist_id"], spread_by="id_artists")
+    profiles = unique_artists(artists).select("artist_id", "artist_popularity", "followers")
+    return (
+        lookup_join(credits, profiles, ["artist_id"], spread_by="id_artists")
         .groupBy("id_artists")
         .agg(
             F.max("artist_popularity").alias("best_artist"),
@@ -37,18 +32,22 @@ def popularity_examples(tracks: DataFrame, artists: DataFrame) -> DataFrame:
             F.max(F.log1p(finite("followers"))).alias("log_followers"),
         )
     )
-    features = track_features() | curve("followers", "log_followers", 0, 20)
-    for name in ("best_artist", "mean_artist", "lead_artist"):
-        features |= curve(name, name, 0, 100)
-    described = lookup_join(unique_tracks(tracks), standing, ["id_artists"], "left", spread_by="track_id", keys_like=tracks)
+
+
+def popularity_examples(tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """One example per track, from its own values and the standing of its known artists."""
+    merged, standing = unique_tracks(tracks), _artist_standing(tracks, artists)
+    described = lookup_join(merged, standing, ["id_artists"], "left", spread_by="track_id", keys_like=tracks)
+    fame = [scaled(name, 0, 100) for name in ("best_artist", "mean_artist", "lead_artist")]
+    inputs = F.concat(track_inputs(), curves(scaled("log_followers", 0, 20), *fame))
     held_out, popularity = is_held_out("track_id").alias("held_out"), F.col("track_popularity").alias("popularity")
-    return examples(described, features, "track_id", held_out, popularity)
+    return examples(described, inputs, "track_id", held_out, popularity)
 
 
 def train_popularity_model(rows: DataFrame) -> Predictor:
     """Fit popularity on those `popularity_examples` that have one and aren't held out."""
     training = rows.where(~F.col("held_out") & F.col("popularity").isNotNull())
-    return Predictor.fit(LinearRegression(labelCol="popularity", regParam=_RIDGE), training)
+    return Predictor.fit(LinearRegression(labelCol="popularity", regParam=RIDGE), training)
 
 
 def expected_popularity(model: Predictor, rows: DataFrame) -> DataFrame:
@@ -59,61 +58,17 @@ def expected_popularity(model: Predictor, rows: DataFrame) -> DataFrame:
 def hit_examples(tracks: DataFrame) -> DataFrame:
     """One example per track, from the track alone."""
     is_hit = (F.col("track_popularity") >= HIT_POPULARITY).alias("is_hit")
-    return examples(unique_tracks(tracks), track_features(), "track_id", is_held_out("track_id").alias("held_out"), is_hit)
+    held_out = is_held_out("track_id").alias("held_out")
+    return examples(unique_tracks(tracks), track_inputs(), "track_id", held_out, is_hit)
 
 
 def train_hit_model(rows: DataFrame) -> Predictor:
     """Fit the chance of a hit on those `hit_examples` that have an outcome and aren't held out."""
     training = rows.where(~F.col("held_out") & F.col("is_hit").isNotNull())
-    estimator = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4)
+    estimator = LogisticRegression(family="binomial", regParam=RIDGE, tol=1e-4)
     return Predictor.fit(estimator, training.withColumn("label", flag(F.col("is_hit"))))
 
 
 def hit_probabilities(model: Predictor, rows: DataFrame) -> DataFrame:
     """Add each example's `hit_probability`."""
     return model.apply(rows, "hit_probability", vector_to_array(F.col("probability"))[1], if_blank=F.lit(0.5))
-
-
-def _history_features() -> Features:
-    """What is known about a track before the reading of the current row."""
-    last = F.lag("level").over(timeline())
-    earlier = timeline().rowsBetween(-_LOOKBACK_READINGS - 1, -1)
-    month = month_number("snapshot_month")
-    features = {
-        "last": last,
-        "above_recent_mean": last - F.avg("level").over(earlier),
-        "months_ahead": F.log(month - F.lag(month).over(timeline())),
-        "newness": 1 / F.row_number().over(timeline()),
-    }
-    for back in range(1, _LOOKBACK_READINGS + 1):
-        features[f"change_{back}"] = or_zero(last - F.lag("level", back + 1).over(timeline()))
-    # A sudden jump fades faster than an ordinary rise.
-    features["jump"] = F.greatest(features["change_1"] - 8, F.lit(0))
-    return features
-
-
-def forecast_popularity(track_snapshots: DataFrame) -> DataFrame:
-    """Forecast the newest month for every track with an earlier reading, having learnt from earlier months only."""
-    newest = track_snapshots.where(is_usable()).agg(F.max("snapshot_month")).first()[0]
-    month, target = F.col("snapshot_month"), F.lit(newest).cast("date")
-    # A track that the newest pull lacks gets a row without a value there, so that it is forecast like the others.
-    has_left = F.lead(month).over(timeline()).isNull() & (month < target)
-    series = (
-        monthly_readings(track_snapshots)
-        .withColumn("months", F.when(has_left, F.array(month, target)).otherwise(F.array(month)))
-        .withColumn("month", F.explode("months"))
-        .select("id", F.col("month").alias("snapshot_month"), F.when(F.col("month") == month, F.col("popularity")).alias("popularity"))
-        .withColumn("level", clipped(F.col("popularity").cast("double"), 0, 100))
-    )
-    steps = examples(
-        series,
-        _history_features(),
-        F.col("id").alias("track_id"),
-        month,
-        F.lag("popularity").over(timeline()).alias("last_popularity"),
-        F.col("popularity").alias("actual_popularity"),
-    ).where(F.col("last_popularity").isNotNull())
-
-    last, actual = (clipped(F.col(name).cast("double"), 0, 100) for name in ("last_popularity", "actual_popularity"))
-    model = Predictor.fit(LinearRegression(regParam=_RIDGE), steps.where(month < target).withColumn("label", actual - last))
-    return model.apply(steps.where(month == target), "forecast_popularity", clipped(last + F.col("prediction"), 0, 100), if_blank=last)

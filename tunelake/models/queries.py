@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.models import embeddings, genres, identity, popularity, recommender, sound
+from tunelake.models import embeddings, forecast, genres, identity, popularity, recommender, sound
 from tunelake.plans.links import read_links
 from tunelake.sinks.lake import Lake
 from tunelake.sources.tables import read_table, read_tables
@@ -26,7 +26,7 @@ def hit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's popularity one month ahead, tested on the newest month."""
-    return popularity.forecast_popularity(read_table(spark, data_dir, "track_snapshots"))
+    return forecast.forecast_popularity(read_table(spark, data_dir, "track_snapshots"))
 
 
 def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

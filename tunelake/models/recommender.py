@@ -7,17 +7,18 @@ is ever scored against the whole catalog.
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.models.features import flag
-from tunelake.models.training import Predictor
+from tunelake.models.training import Predictor, examples
 from tunelake.operators.aggregates import stack_rows
 from tunelake.operators.joins import lookup_join
+from tunelake.operators.numbering import NumberedGraph
+from tunelake.operators.paths import two_step_counts
 from tunelake.operators.ranking import number_rows, top_n_per_group
-from tunelake.plans.links import two_step_paths
 from tunelake.runtime.scratch import materialize
+from tunelake.runtime.session import concurrently
 
 _BLOCK = 1024
 
@@ -27,64 +28,50 @@ def is_held_out_link() -> Column:
     return F.right("src", F.lit(1)) == F.right("dst", F.lit(1))
 
 
-def _evidence(links: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per candidate pair: its `paths`, whether it `is_returned` or `is_linked`, and its target's other `listings`."""
-    weighted = lookup_join(links, listings, ["dst"], spread_by="src")
-    to_artists_with_lists = lookup_join(links.toDF("dst", "src"), links.select("src").distinct(), ["src"], "semi", spread_by="dst")
-    returned = lookup_join(to_artists_with_lists, listings, ["dst"], spread_by="src")
-    clues = stack_rows(
-        [
-            two_step_paths(links, weighted).select("src", "dst", "listings", F.lit("path").alias("kind")),
-            returned.withColumn("kind", F.lit("back")),
-            links.withColumn("kind", F.lit("link")),
-        ]
-    )
-    is_linked = F.bool_or(F.col("kind") == "link")
-    return (
-        clues.groupBy("src", "dst")
-        .agg(
-            F.count_if(F.col("kind") == "path").alias("paths"),
-            F.bool_or(F.col("kind") == "back").alias("is_returned"),
-            is_linked.alias("is_linked"),
-            (F.max("listings") - is_linked.cast("long")).alias("listings"),
-        )
-        .where(F.col("listings").isNotNull())
-    )
+def _most_listed(links: DataFrame) -> DataFrame:
+    """Each listed `dst` with its number of `listings` and its `place` by them."""
+    listings = links.groupBy("dst").agg(F.count("*").alias("listings"))
+    return number_rows(listings, [F.desc("listings"), "dst"], "place")
+
 
+def _inputs() -> list[Column]:
+    paths, listings = F.log1p("paths"), F.log1p(F.col("listings") - flag(F.col("is_linked")))
+    return [paths, paths * paths, listings, paths * listings, flag(F.col("links_back"))]
 
-def _with_inputs(evidence: DataFrame) -> DataFrame:
-    paths, listings = F.log1p("paths"), F.log1p("listings")
-    return evidence.withColumn("inputs", F.array(paths, paths**2, listings, paths * listings, flag(F.col("is_returned"))))
 
+def _train(evidence: DataFrame) -> Predictor:
+    """Pairs with equal evidence are one weighted example, so training hardly grows with the graph."""
+    cases = evidence.groupBy("paths", "links_back", "listings", "is_linked").count()
+    training = examples(cases, F.array(*_inputs()), "count", flag(F.col("is_linked")).alias("label"))
+    return Predictor.fit(LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-4), training)
 
-def _popular_fillers(links: DataFrame, listings: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
+
+def _popular_fillers(links: DataFrame, ranking: DataFrame, chosen: DataFrame, n: int) -> DataFrame:
     """The most listed ids, scored below zero, for the artists that have fewer than `n` candidates."""
     taken = stack_rows([links, chosen])
     tally = taken.groupBy("src").agg(F.count("score").alias("found"), F.count_if(F.isnull("score")).alias("linked"))
     # Among its first `depth` ids, the ranking has n that are neither the artist nor one of its links.
     short = tally.where(F.col("found") < n).select("src", (F.col("linked") + n + 1).alias("depth"))
     blocks = short.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_BLOCK))))
-    places = blocks.select("src", F.explode(F.sequence("first", F.least("depth", F.col("first") + _BLOCK - 1))).alias("place"))
-    ranking = number_rows(listings, [F.desc("listings"), "dst"], "place")
-    offers = lookup_join(places, ranking, ["place"], spread_by="src").where(F.col("src") != F.col("dst"))
-    fresh = offers.join(taken, ["src", "dst"], "anti")
+    block = F.sequence("first", F.least("depth", F.col("first") + _BLOCK - 1))
+    offers = lookup_join(blocks.select("src", F.explode(block).alias("place")), ranking, ["place"], spread_by="src")
+    fresh = offers.where(F.col("src") != F.col("dst")).join(taken, ["src", "dst"], "anti")
     return fresh.select("src", "dst", (-F.col("place")).cast("double").alias("score"))
 
 
 def recommend_artists(links: DataFrame, n: int = 10) -> DataFrame:
     """For every artist with a link, `n` listed ids that it doesn't link to yet, best first."""
-    links = materialize(links.distinct())
-    listings = materialize(links.groupBy("dst").agg(F.count("*").alias("listings")))
-    evidence = materialize(_evidence(links, listings))
-
-    # Pairs with equal evidence are one weighted example, so training hardly grows with the graph.
-    cases = evidence.groupBy("paths", "is_returned", "listings", flag(F.col("is_linked")).alias("label")).count()
-    estimator = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-4)
-    model = Predictor.fit(estimator, materialize(_with_inputs(cases)))
+    graph = NumberedGraph.of(links)
+    links = materialize(graph.edges.distinct())
+    candidates, ranking = concurrently(
+        links.sparkSession, lambda: materialize(two_step_counts(links, n)), lambda: _most_listed(links)
+    )
+    evidence = lookup_join(candidates, ranking.drop("place"), ["dst"], spread_by="src")
+    probability = 1 / (1 + F.exp(-_train(evidence).linear_score(_inputs())))
+    scored = evidence.where(~F.col("is_linked")).select("src", "dst", probability.alias("score"))
 
-    unlinked = _with_inputs(evidence.where(~F.col("is_linked"))).select("src", "dst", "inputs")
-    scored = model.apply(unlinked, "score", vector_to_array(F.col("probability"))[1], if_blank=F.lit(0.0))
     best_first = [F.desc("score"), "dst"]
-    chosen = materialize(top_n_per_group(scored, ["src"], best_first, n).drop("rank"))
-    completed = top_n_per_group(chosen.union(_popular_fillers(links, listings, chosen, n)), ["src"], best_first, n)
-    return completed.toDF("artist_id", "rank", "recommended_id", "score")
+    best = top_n_per_group(scored, ["src"], best_first, n).drop("rank")
+    chosen = materialize(best.join(links.select("src").distinct(), "src"))
+    completed = top_n_per_group(chosen.union(_popular_fillers(links, ranking, chosen, n)), ["src"], best_first, n)
+    return graph.with_ids(completed, "src", "dst").toDF("artist_id", "rank", "recommended_id", "score")

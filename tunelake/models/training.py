@@ -1,5 +1,6 @@
 """Fitting, saving and applying a supervised MLlib model."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -7,14 +8,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.models.features import Features
+from tunelake.functions.vectors import dot
 from tunelake.runtime.scratch import materialize
 from tunelake.sinks.lake import Lake
 
+# A slight ridge penalty keeps a fit defined when inputs are constant or collinear.
+RIDGE = 1e-3
 
-def examples(rows: DataFrame, features: Features, *kept: Column | str) -> DataFrame:
+
+def examples(rows: DataFrame, inputs: Column, *kept: Column | str) -> DataFrame:
     """Compute the `inputs` of every row once, next to the `kept` columns, for both training and scoring."""
-    return materialize(rows.select(*kept, F.array(*features.values()).alias("inputs")))
+    return materialize(rows.select(*kept, inputs.alias("inputs")))
 
 
 def _vectorized(rows: DataFrame) -> DataFrame:
@@ -46,3 +50,10 @@ class Predictor:
         kept = [column for column in rows.columns if column != "inputs"]
         answer = output if self.pipeline.stages else if_blank
         return self.pipeline.transform(_vectorized(rows)).select(*kept, answer.alias(name))
+
+    def linear_score(self, inputs: Sequence[Column]) -> Column:
+        """A linear model's weighted sum as a plain expression, which spares `apply`'s vectors on large tables."""
+        if not self.pipeline.stages:
+            return F.lit(0.0)
+        (model,) = self.pipeline.stages
+        return dot(inputs, model.coefficients.toArray()) + model.intercept

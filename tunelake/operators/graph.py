@@ -1,7 +1,7 @@
 """Iterative graph algorithms over edges (`src`, `dst`) and per-`node` state.
 
 Every iteration is a join and an aggregation that combines on the map side, so no node's neighbours are ever gathered
-in one place. The state is stored in the shared folder between iterations, and a lost executor repeats one at most.
+in one place. The state is stored in the shared folder every few iterations, and a lost executor repeats only those.
 """
 
 from collections.abc import Callable
@@ -13,6 +13,14 @@ from tunelake.operators.aggregates import stack_rows
 from tunelake.operators.joins import lookup_join, repeated_join
 from tunelake.runtime.scratch import RollingState, materialize
 
+Step = Callable[[DataFrame], DataFrame]
+
+_STEPS_PER_SAVE = 5
+# A job that runs until nothing changes saves more often, because it takes all steps up to a save even if it is done.
+_STEPS_PER_CHECK = 3
+# An extra node of PageRank's graph, which holds what every node receives alike.
+_POOL = -1
+
 
 def both_ways(edges: DataFrame, *, with_loops: bool = False) -> DataFrame:
     """Each edge once in each direction, and optionally one from every node to itself."""
@@ -31,33 +39,68 @@ def _majority_label(votes: DataFrame) -> DataFrame:
     return tallies.groupBy("node").agg(F.min(F.struct(-F.col("count"), "label"))["label"].alias("label"))
 
 
+def _stepped(state: DataFrame, step: Step, times: int) -> DataFrame:
+    for _ in range(times):
+        state = step(state)
+    return state
+
+
+def _iterate(first: DataFrame, step: Step, times: int) -> DataFrame:
+    """The stored state after `times` steps. `step` must use its argument only once, or the plan would double."""
+    state = RollingState(_stepped(first, step, min(_STEPS_PER_SAVE, times)))
+    for done in range(_STEPS_PER_SAVE, times, _STEPS_PER_SAVE):
+        state.advance(_stepped(state.rows, step, min(_STEPS_PER_SAVE, times - done)))
+    return state.rows
+
+
+def _flows(edges: DataFrame, fan_outs: DataFrame, damping: float, node_count: int) -> DataFrame:
+    """The `share` of each node's mass that another gets in an iteration, the pool among them.
+
+    The pool gives its mass to every node. What flows into a dead end is due to all nodes an iteration later, so it
+    flows into the pool as well. An iteration thus needs no total of the one before, and several can run as one job.
+    """
+    pool = F.lit(_POOL).cast("long")
+    split = lookup_join(edges, fan_outs.toDF("src", "fan_out"), ["src"], spread_by="dst")
+    to_nodes = split.select("src", "dst", (damping / F.col("fan_out")).alias("share"))
+    dead_ends = fan_outs.where(F.col("fan_out") == 0).select(F.col("node").alias("dst"))
+    stranded = lookup_join(to_nodes, dead_ends, ["dst"], "semi", spread_by="src", keys_like=edges)
+    to_pool = (
+        stranded.select("src", "share")
+        .union(fan_outs.select(pool, (F.col("fan_out") == 0).cast("double")))
+        .groupBy("src")
+        .agg(pool, F.sum("share") * damping / node_count)
+    )
+    return to_nodes.union(fan_outs.select(pool, "node", F.lit(1.0))).union(to_pool)
+
+
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each `node`'s `score` after a fixed number of iterations. Nodes without outgoing edges feed all nodes alike."""
-    edges = materialize(edges)
+    """Each numbered `node`'s `score` over the distinct edges. Nodes without outgoing edges feed all nodes alike."""
+    edges = materialize(edges.distinct())
     ends = edges.select(F.posexplode(F.array("dst", "src")).alias("is_outgoing", "node"))
-    # Scores are kept multiplied by the number of nodes, so that they start at 1.
-    state = RollingState(ends.groupBy("node").agg(F.sum("is_outgoing").alias("fan_out"), F.lit(1.0).alias("mass")))
-    node_count = max(1, state.rows.count())
-    with repeated_join(edges, "src", spread_by="dst") as follow:
-        for _ in range(iterations):
-            stranded = state.rows.where(F.col("fan_out") == 0).agg(F.sum("mass")).first()[0] or 0.0
-            floor = 1 - damping + damping * stranded / node_count
-            shares = _as_senders(state.rows).select("src", (damping * F.try_divide("mass", "fan_out")).alias("mass"))
-            received = follow(shares).select(F.col("dst").alias("node"), F.lit(0).alias("fan_out"), "mass")
-            income = state.rows.withColumn("mass", F.lit(floor)).union(received)
-            state.advance(income.groupBy("node").agg(F.sum("fan_out").alias("fan_out"), F.sum("mass").alias("mass")))
-    return state.rows.select("node", (F.col("mass") / node_count).alias("score"))
+    fan_outs = materialize(ends.groupBy("node").agg(F.sum("is_outgoing").alias("fan_out")))
+    node_count = max(1, fan_outs.count())
+    flows = materialize(_flows(edges, fan_outs, damping, node_count))
+
+    # A node's mass is its score times the number of nodes, so that it starts at 1.
+    first_pool = fan_outs.agg(F.lit(_POOL), 1 - damping + damping * F.count_if(F.col("fan_out") == 0) / node_count)
+    first = fan_outs.select("node", F.lit(1.0).alias("mass")).union(first_pool)
+    income = F.sum(F.col("mass") * F.col("share")) + F.when(F.col("dst") == _POOL, 1 - damping).otherwise(0)
+    with repeated_join(flows, "src", spread_by="dst") as follow:
+
+        def step(masses: DataFrame) -> DataFrame:
+            return follow(_as_senders(masses)).groupBy("dst").agg(income).toDF("node", "mass")
+
+        last = _iterate(first, step, iterations)
+    return last.where(F.col("node") != _POOL).select("node", (F.col("mass") / node_count).alias("score"))
 
 
 def label_communities(edges: DataFrame, iterations: int = 10) -> DataFrame:
     """Each `node`'s `label` after all nodes have repeatedly taken the majority of themselves and their neighbours."""
     ballots = materialize(both_ways(edges, with_loops=True))
     # At first all labels differ, so the first vote is a tie that the lowest id wins.
-    state = RollingState(ballots.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("label")))
+    first = ballots.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("label"))
     with repeated_join(ballots, "src", spread_by="dst") as follow:
-        for _ in range(iterations - 1):
-            state.advance(_majority_label(follow(_as_senders(state.rows))))
-    return state.rows
+        return _iterate(first, lambda labels: _majority_label(follow(_as_senders(labels))), iterations - 1)
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
@@ -91,7 +134,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _breadth_first(seeds: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _breadth_first(seeds: DataFrame, step: Step) -> DataFrame:
     """Apply `step` to the newly reached nodes until there are none; `level` tells when a node was reached."""
     levels = [materialize(seeds)]
     while not levels[-1].isEmpty():
@@ -151,7 +194,11 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     state = RollingState(degrees.toDF("node", "core"))
     previous_sum = None
     with repeated_join(neighbours, "src", spread_by="dst") as follow:
+
+        def step(cores: DataFrame) -> DataFrame:
+            return _h_index(follow(_as_senders(cores)).select(F.col("dst").alias("node"), "core"))
+
         while (current_sum := state.rows.agg(F.sum("core")).first()[0]) != previous_sum:
             previous_sum = current_sum
-            state.advance(_h_index(follow(_as_senders(state.rows)).select(F.col("dst").alias("node"), "core")))
+            state.advance(_stepped(state.rows, step, _STEPS_PER_CHECK))
     return degrees.join(state.rows, "node")

@@ -1,11 +1,11 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed partition only when both sides come straight from a shuffle. It can't when one side
-was just aggregated on the join key, is cached or is streaming state, so hot keys are salted here explicitly.
+was just aggregated on the join key or is cached, so hot keys are salted here explicitly.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,30 +18,36 @@ SALT = "_salt"
 
 # A key outside the 1,000 most frequent holds less than 0.1% of the rows, and is joined unsalted.
 _MAX_HOT_KEYS = 1000
-_SAMPLE_BYTES = 64 * 2**20
-_MIN_SAMPLE_SHARE = 1e-4
+# The wider the shuffle, the smaller a key that overfills one partition, and the larger the sample that reveals it.
+_SAMPLE_BYTES_PER_PARTITION = 64 * 2**10
+_MIN_SAMPLE_SHARE = 1e-5
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys that would overfill a shuffle partition, and how many ways to split them."""
+    """The keys that would overfill a shuffle partition. `hashes` maps each one's hash to its number of salts."""
 
     on: Sequence[str]
-    hashes: Sequence[int] = ()
-    salts: int = 1
+    hashes: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeys":
         """Estimate the hot keys from a sample. A wrong guess changes a join's balance, never its result."""
-        share = min(1.0, max(_MIN_SAMPLE_SHARE, _SAMPLE_BYTES / max(1, input_bytes(rows))))
-        sample = rows.select(F.xxhash64(*on).alias("hash")).sample(share, seed=0)
+        partitions = shuffle_partitions(rows.sparkSession)
+        share = max(_MIN_SAMPLE_SHARE, partitions * _SAMPLE_BYTES_PER_PARTITION / max(1, input_bytes(rows)))
+        sample = rows.select(*on).sample(min(share, 1.0), seed=0).select(F.xxhash64(*on).alias("hash"))
         counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
-        half_partition = counts.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
-        hashes = sorted(key for key, count in counts.items() if count > half_partition)
-        return cls(on, hashes, math.ceil(2 * max(counts.values()) / half_partition)) if hashes else cls(on)
-
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.on).isin(list(self.hashes))
+        half_partition = counts.pop(None, 0) / (2 * partitions)
+        hot = {key: count for key, count in counts.items() if count > half_partition}
+        return cls(on, {key: math.ceil(2 * count / half_partition) for key, count in hot.items()})
+
+    def _salt_count(self) -> Column:
+        key, hashes = F.xxhash64(*self.on), list(self.hashes)
+        counts = F.map_from_arrays(
+            F.lit(hashes).cast("array<long>"), F.lit(list(self.hashes.values())).cast("array<int>")
+        )
+        # A map is searched entry by entry, so the many other keys are first ruled out through a hash set.
+        return F.when(key.isin(hashes), counts[key]).otherwise(1)
 
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Give each row of a hot key one salt.
@@ -49,13 +55,11 @@ class HotKeys:
         The input partition joins `spread_by` in the salt to split exact copies too. Unlike a random salt, it is the
         same when a lost task runs again.
         """
-        salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(self.salts))
-        return rows.withColumn(SALT, F.when(self._is_hot(), salt).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(F.hash(spread_by, F.spark_partition_id()), self._salt_count()))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once per salt."""
-        last_salt = F.when(self._is_hot(), self.salts - 1).otherwise(0)
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
 
 def _require_same_key_types(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> None:
@@ -75,7 +79,7 @@ def lookup_join(
     spread_by: str,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows`, whose keys may be hot, to `lookup`: by broadcast if that is small, else salting the hot keys.
+    """Join `rows`, whose keys may be hot, to `lookup`: by broadcast if its size allows, else salting the hot keys.
 
     `spread_by` names a column of `rows` that varies within a key. `keys_like` is sampled in place of `rows` when
     they are a stream or costly to compute twice.
@@ -83,7 +87,9 @@ def lookup_join(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join can't be salted")
     _require_same_key_types(rows, lookup, on)
-    hot = HotKeys(on) if is_small(lookup) else HotKeys.find(rows if keys_like is None else keys_like, on)
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    hot = HotKeys.find(rows if keys_like is None else keys_like, on)
     if not hot.hashes:
         return rows.join(lookup, list(on), how)
     return hot.scatter(rows, spread_by).join(hot.replicate(lookup), [*on, SALT], how).drop(SALT)

@@ -77,10 +77,11 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int, region_po
     axes = list(axes)
     points = materialize(points.select("id", F.xxhash64("id").alias("lot"), *axes))
     regions, tasks = _cut_regions(points, axes, region_points), task_count(points)
-    located = f"{points.schema.toDDL()}, region long"
+    located = f"{points.schema.toDDL()}, region int"
+    # Regions are dealt to the tasks in turn. Hashing so few keys would give some tasks several and others none.
     at_home = materialize(
         points.mapInPandas(partial(_assign, regions, axes), located)
-        .repartition(tasks, "region")
+        .repartitionById(tasks, "region")
         .groupBy("region")
         .applyInPandas(
             lambda residents: _search_home(axes, k, residents),
@@ -90,9 +91,9 @@ def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int, region_po
     bounded = at_home.drop("neighbour", "distance")
     visitors = bounded.mapInPandas(partial(_send_out, regions, axes), bounded.schema).drop("lot")
     abroad = (
-        visitors.repartition(tasks, "region")
+        visitors.repartitionById(tasks, "region")
         .groupBy("region")
-        .cogroup(at_home.select("region", "id", *axes).repartition(tasks, "region").groupBy("region"))
+        .cogroup(at_home.select("region", "id", *axes).repartitionById(tasks, "region").groupBy("region"))
         .applyInPandas(
             lambda guests, residents: _search_abroad(axes, k, guests, residents),
             "id string, neighbour string, distance double",

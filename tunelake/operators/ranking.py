@@ -16,18 +16,22 @@ def top_n(frame: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:
     return frame.orderBy(*order).limit(n).select(rank.alias("rank"), "*")
 
 
-def top_n_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int) -> DataFrame:
-    """Each group's first `n` rows as (keys, `rank` from 1, other columns).
+def top_n_per_group(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int, *, distinct: bool = False
+) -> DataFrame:
+    """Each group's first `n` rows as (keys, `rank` from 1, other columns). With `distinct`, equal rows count once.
 
     Spark applies the limit before the shuffle too (for `n` up to `spark.sql.optimizer.windowGroupLimitThreshold`),
-    so a hot group sends at most `n` rows from each input partition.
+    so a hot group sends only its first `n` ranks from each input partition.
     """
     others = [name for name in frame.columns if name not in keys]
-    return (
-        frame.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    rank = F.dense_rank() if distinct else F.row_number()
+    ranked = (
+        frame.withColumn("rank", rank.over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("rank") <= n)
         .select(*keys, F.col("rank").cast("long"), *others)
     )
+    return ranked.distinct() if distinct else ranked
 
 
 def sort_into_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -31,17 +31,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents, unless they exist."""
-    system, location = resolve(spark, path)
-    system.mkdirs(location)
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder to a path that doesn't exist yet, on the same file system."""
-    system, location = resolve(spark, source)
-    if not system.rename(location, resolve(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the sorted paths that match a glob pattern."""
+    system, location = resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:
@@ -64,4 +57,5 @@ def create_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.write(json.dumps(document).encode())
     finally:
         stream.close()
-    move(spark, f"{path}.draft", path)
+    if not system.rename(draft, resolve(spark, path)[1]):
+        raise OSError(f"could not create {path}")

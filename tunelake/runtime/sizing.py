@@ -1,4 +1,4 @@
-"""Sizes taken from Spark's plan statistics. None of these functions runs a job."""
+"""Sizes taken from Spark's plan statistics, and the choices that follow from them. Nothing here runs a job."""
 
 import math
 
@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 BYTES_PER_TASK = 64 * 2**20
 
+# Less input than this isn't worth a task of its own, however costly its rows are.
+_MIN_BYTES_PER_TASK = 128 * 2**10
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the session's shuffle width."""
@@ -19,7 +22,7 @@ def input_bytes(frame: DataFrame) -> int:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Tell whether `frame` is within `spark.sql.autoBroadcastJoinThreshold`, so that Spark would broadcast it."""
+    """Tell whether `frame` is within `spark.sql.autoBroadcastJoinThreshold`, and so may be broadcast."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
@@ -29,3 +32,14 @@ def task_count(frame: DataFrame) -> int:
     spark = frame.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes(frame) / BYTES_PER_TASK))
     return min(wanted, shuffle_partitions(spark))
+
+
+def across_cores(frame: DataFrame, *row_key: str) -> DataFrame:
+    """Deal a small input out to the cores, ahead of costly work on each row. `row_key` tells its rows apart.
+
+    A Parquet row group is read by one task, so a few of them leave most cores idle. A large input has enough, and is
+    returned as it is, without a shuffle.
+    """
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, input_bytes(frame)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return frame.repartition(tasks, *row_key) if tasks > 1 and size < cores * BYTES_PER_TASK else frame

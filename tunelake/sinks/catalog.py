@@ -1,8 +1,12 @@
 """Naming files as tables in Spark's catalog. Nothing here touches data."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tunelake.runtime import files
+
 
 def _has_external_table(spark: SparkSession, name: str) -> bool:
     """Tell whether `name` exists, refusing a managed table because dropping that would delete its data."""
@@ -32,3 +36,26 @@ def point_at(spark: SparkSession, name: str, path: str, schema: StructType) -> N
         spark.catalog.refreshTable(name)
     else:
         register_external(spark, name, path, schema)
+
+
+def define_partitioned(
+    spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str]
+) -> None:
+    """Define `name` over a partitioned Parquet folder and the partitions already in it, unless the catalog has it."""
+    if _has_external_table(spark, name):
+        return
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING parquet"
+        f" PARTITIONED BY ({', '.join(partition_by)}) LOCATION :path",
+        args={"name": name, "path": path},
+    )
+    if files.list_names(spark, path):
+        spark.catalog.recoverPartitions(name)
+
+
+def add_partitions(spark: SparkSession, name: str, partitions: Sequence[Mapping[str, object]]) -> None:
+    """Tell the catalog about written partitions, whose values are dates or numbers."""
+    specs = {", ".join(f"{column} = '{value}'" for column, value in partition.items()) for partition in partitions}
+    if specs:
+        clauses = " ".join(f"PARTITION ({spec})" for spec in sorted(specs))
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {clauses}", args={"name": name})

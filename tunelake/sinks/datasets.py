@@ -1,6 +1,5 @@
-"""Folders of Parquet or CSV files that a job replaces whole or extends batch by batch."""
+"""Folders of Parquet or CSV files that a job replaces whole."""
 
-import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +8,7 @@ from pyspark.sql.types import StructType
 
 from tunelake.functions.missing import present
 from tunelake.runtime import files
-from tunelake.schemas import INTEGER, TEXT, schema_of
-from tunelake.sinks.layout import gathered
+from tunelake.schemas import TEXT
 from tunelake.sources.csv_files import DIALECT
 
 # How to read back what `write_csv` wrote. The fixed line end keeps quoted carriage returns as they are.
@@ -54,27 +52,3 @@ class Dataset:
         if not receipt:
             raise FileNotFoundError(f"nothing complete is published at {self.path}")
         return self.spark.read.schema(StructType.fromJson(receipt["schema"])).parquet(self.path)
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """Rows appended by a stream, partitioned by micro-batch and month. A replayed batch overwrites itself."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def append(self, rows: DataFrame, batch_id: int) -> list[datetime.date]:
-        """Store one micro-batch's rows, and return the months that they belong to."""
-        folder, prefix = f"{self.path}/batch_id={batch_id}", "snapshot_month="
-        monthly = gathered(rows.select(*self.schema.names), "snapshot_month")
-        monthly.write.parquet(folder, mode="overwrite", partitionBy="snapshot_month")
-        written = [name for name in files.list_names(self.spark, folder) if name.startswith(prefix)]
-        return [datetime.date.fromisoformat(name.removeprefix(prefix)) for name in written]
-
-    def read(self) -> DataFrame:
-        """All stored rows with their `batch_id`. Filters on that or on the month skip whole folders."""
-        schema = StructType([*self.schema, *schema_of(batch_id=INTEGER)])
-        if not files.exists(self.spark, self.path):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)

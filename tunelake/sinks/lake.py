@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from tunelake.runtime import files
 from tunelake.runtime.scratch import fresh_folder
 from tunelake.sinks.catalog import register_external
-from tunelake.sinks.datasets import BatchLog, Dataset, write_csv
+from tunelake.sinks.datasets import Dataset, write_csv
+from tunelake.sinks.partitioned import BatchLog, MonthlyTable
 from tunelake.sinks.tables import StoredTable, UpsertTable
 
 
@@ -57,10 +58,6 @@ class Lake:
         """Parquet files at a fixed path, replaced whole by each load."""
         return Dataset(self.spark, self.path(name))
 
-    def batch_log(self, name: str, schema: StructType) -> BatchLog:
-        """Parquet files that a stream appends to."""
-        return BatchLog(self.spark, self.path(name), schema)
-
     def table(self, name: str) -> StoredTable:
         """A named table that is replaced in one step."""
         return StoredTable(self.spark, self.table_name(name), self._table_path(name))
@@ -69,6 +66,14 @@ class Lake:
         """A named table that is changed by key."""
         return UpsertTable(self.spark, self.table_name(name), self._table_path(name), keys)
 
+    def monthly_table(self, name: str, schema: StructType) -> MonthlyTable:
+        """A named table that is replaced month by month."""
+        return MonthlyTable(self.spark, self.table_name(name), self.path(name), schema)
+
+    def batch_log(self, name: str, schema: StructType) -> BatchLog:
+        """A named table that a stream appends to."""
+        return BatchLog(self.spark, self.table_name(name), self.path(name), schema)
+
     def export_csv(self, name: str, rows: DataFrame, *, header: bool = False) -> str:
         """Export rows as CSV in place of the last export of that name, and return its path."""
         write_csv(rows, self.path(name), header=header)

@@ -14,8 +14,3 @@ def clustered(rows: DataFrame, by: str, then_by: str) -> DataFrame:
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     return sort_into_ranges(tagged, [by, then_by, "_origin"]).drop("_origin")
-
-
-def gathered(rows: DataFrame, *partition_columns: str) -> DataFrame:
-    """Bring each output partition's rows together in files of even size; Spark splits the large partitions."""
-    return rows.hint("rebalance", *partition_columns)

@@ -1,24 +1,31 @@
-"""Downloaded ZIP archives of the catalog export, held one per row."""
+"""Downloaded ZIP archives of the catalog export, held one per row.
+
+An archive is accepted or rejected whole, so it is read in two passes: one that only judges it, and one per dataset
+that takes its records apart. Neither stores or shuffles a record.
+"""
 
 import datetime
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tunelake.functions.csv_text import split_fields
-from tunelake.operators.joins import lookup_join
+from tunelake.functions.csv_text import fits_schema, is_well_formed, split_fields
 from tunelake.runtime.scratch import measured
+from tunelake.runtime.sizing import across_cores
 from tunelake.schemas import BYTES, DATASETS, INTEGER, TEXT, schema_of
 from tunelake.sources import unzip
-from tunelake.sources.csv_files import BAD_NUMBER, MISSHAPEN, parse_records
+from tunelake.sources.csv_files import parse_records
 
 DOWNLOAD_KEY = ["snapshot_month", "file_path"]
+RECOMMENDATIONS_MEMBER = "dict_artists.json"
 
 _MEMBER_CHUNKS = schema_of(
     member_no=INTEGER, member_name=TEXT, size_bytes=INTEGER, sha256=TEXT, status=TEXT, chunk_no=INTEGER, content=BYTES
 )
-_RECORD_TEXTS = schema_of(dataset=TEXT, record_no=INTEGER, problem=TEXT, text=TEXT)
+_TEXTS_TO_CHECK = schema_of(dataset=TEXT, record_no=INTEGER, problem=TEXT, text=TEXT)
 
 
 def read_zip_files(spark: SparkSession, path: str, month: datetime.date) -> DataFrame:
@@ -33,59 +40,61 @@ def read_zip_files(spark: SparkSession, path: str, month: datetime.date) -> Data
     )
 
 
+def without(archives: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Leave out the archives whose id is in `unwanted`. While those are few, no archive is shuffled."""
+    return archives.join(measured(unwanted.select("archive_id")), "archive_id", "anti")
+
+
 def latest_downloads(archives: DataFrame) -> DataFrame:
-    """Keep the last download of each path and month.
+    """Keep the last download of each path and month. The superseded ones are found without reading any content."""
+    newest = archives.groupBy(*DOWNLOAD_KEY).agg(F.max("archive_id").alias("archive_id"))
+    return without(archives, archives.select("archive_id").join(newest, "archive_id", "anti"))
 
-    The superseded ids are found without reading any content. While they are few, no archive is shuffled.
-    """
-    downloads = archives.select(*DOWNLOAD_KEY, "archive_id")
-    newest = downloads.groupBy(*DOWNLOAD_KEY).agg(F.max("archive_id").alias("newest_id"))
-    compared = lookup_join(downloads, newest, DOWNLOAD_KEY, spread_by="archive_id")
-    superseded = compared.where(F.col("archive_id") < F.col("newest_id")).select("archive_id")
-    return archives.join(measured(superseded), "archive_id", "anti")
+
+def _unpacked(archives: DataFrame, decode: Callable[[bytes], Iterator[tuple]], decoded: StructType) -> DataFrame:
+    source = archives.select("archive_id", *DOWNLOAD_KEY, "zip_bytes")
+    return unzip.unpack(across_cores(source, "archive_id"), decode, decoded)
 
 
 def member_chunks(archives: DataFrame) -> DataFrame:
     """Unpack every member into rows of at most 8 MB, numbered from 0, each with the member's size and digest."""
-    return unzip.unpack(archives.select("archive_id", "zip_bytes"), unzip.member_chunks, _MEMBER_CHUNKS)
+    return _unpacked(archives, unzip.member_chunks, _MEMBER_CHUNKS).drop(*DOWNLOAD_KEY)
 
 
-def check_records(archives: DataFrame) -> DataFrame:
-    """Read and check the CSV members of each archive.
+def archive_verdicts(archives: DataFrame) -> DataFrame:
+    """One row per archive, with its first problem as the `reason` to reject it, or null if it has none.
 
-    Every header and record becomes a row with its archive, its typed values in a struct column named after its
-    dataset, and a `problem` that is null if there is none. An archive that can't be read gives one problem row.
+    An archive must be an intact ZIP with both CSV members, whose headers and records all fit the declared schemas.
     """
-    source = archives.select("archive_id", *DOWNLOAD_KEY, "zip_bytes")
-    rows = unzip.unpack(source, partial(unzip.csv_records, list(DATASETS)), _RECORD_TEXTS)
-    is_header = F.col("record_no") == 0
+    text, is_header = F.col("text"), F.col("record_no") == 0
+    problem = F.when(text.isNull(), F.col("problem"))
     for dataset, schema in DATASETS.items():
-        text = F.when(F.col("dataset") == dataset, F.col("text"))
         header_fits = split_fields(text, len(schema)).eqNullSafe(F.lit(schema.names))
-        problem = (
-            F.when(text.isNull(), F.col("problem"))
-            .when(is_header, F.when(~header_fits, "header differs"))
-            .when(F.col("verdict") == MISSHAPEN, F.format_string("record %d is misshapen", "record_no"))
-            .when(F.col("verdict") == BAD_NUMBER, F.format_string("record %d has an invalid number", "record_no"))
-        )
-        rows = parse_records(rows, text, schema, dataset, "verdict").withColumn("problem", problem)
-    return rows.drop("text", "verdict")
-
+        fault = F.when(is_well_formed(text, len(schema)), "has an invalid number").otherwise("is misshapen")
+        judged = F.when(is_header, F.when(~header_fits, "header differs"))
+        judged = judged.when(~fits_schema(text, schema), F.format_string("record %d %s", "record_no", fault))
+        problem = problem.when(F.col("dataset") == dataset, judged)
 
-def archive_verdicts(checked: DataFrame) -> DataFrame:
-    """One row per checked archive, with its first problem as the `reason` to reject it, or null."""
-    reason = F.concat_ws(": ", F.concat("dataset", F.lit(".csv")), "problem")
-    problem = F.when(F.col("problem").isNotNull(), F.struct("record_no", reason.alias("reason")))
-    return checked.groupBy("archive_id", *DOWNLOAD_KEY).agg(F.min(problem)["reason"].alias("reason"))
+    texts = _unpacked(archives, partial(unzip.texts_to_check, list(DATASETS)), _TEXTS_TO_CHECK)
+    # Headers stay, so that a faultless archive is listed too.
+    findings = texts.withColumn("problem", problem).where(is_header | F.col("problem").isNotNull())
+    reason = F.concat_ws(": ", F.concat("dataset", F.lit(".csv")), "problem").alias("reason")
+    first = F.min(F.when(F.col("problem").isNotNull(), F.struct("record_no", reason)))
+    return findings.groupBy("archive_id", *DOWNLOAD_KEY).agg(first["reason"].alias("reason"))
 
 
-def rejected_archives(checked: DataFrame) -> DataFrame:
+def rejected_archives(archives: DataFrame) -> DataFrame:
     """The verdicts on those archives that have a problem."""
-    return archive_verdicts(checked.where(F.col("problem").isNotNull()))
+    return archive_verdicts(archives).where(F.col("reason").isNotNull())
+
+
+def read_records(accepted: DataFrame, dataset: str, *origin: str) -> DataFrame:
+    """The typed 'tracks' or 'artists' records of faultless archives, followed by the archives' `origin` columns."""
+    texts = _unpacked(accepted, partial(unzip.record_texts, dataset), schema_of(text=TEXT))
+    return parse_records(texts, "text", DATASETS[dataset], *origin)
 
 
-def accepted_records(checked: DataFrame, rejected: DataFrame, dataset: str, *origin: str) -> DataFrame:
-    """One dataset's typed records from the archives that weren't rejected, followed by the `origin` columns."""
-    records = checked.where((F.col("dataset") == dataset) & (F.col("record_no") > 0))
-    accepted = lookup_join(records, rejected.select("archive_id"), ["archive_id"], "anti", spread_by="record_no")
-    return accepted.select(f"{dataset}.*", *origin)
+def recommendation_files(archives: DataFrame) -> DataFrame:
+    """The recommendation file of each intact archive that has one, as (`file_id`, `json_text`) under its id."""
+    texts = _unpacked(archives, partial(unzip.member_text, RECOMMENDATIONS_MEMBER), schema_of(json_text=TEXT))
+    return texts.select(F.col("archive_id").alias("file_id"), "json_text")

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunelake.functions.csv_text import field_value, split_fields
+from tunelake.functions.csv_text import field_value, fields_of, fits_schema, is_well_formed, split_fields, typed
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.reshape import with_column_once
 from tunelake.runtime.scratch import measured
+from tunelake.runtime.sizing import across_cores
 from tunelake.schemas import FLOAT, INTEGER, TEXT, schema_of
 
 # The catalog's dialect: inner quotes are doubled, a backslash is ordinary, and outer spaces belong to the value.
@@ -46,31 +47,40 @@ def read_csv(
     )
 
 
-def parse_records(frame: DataFrame, text: Column, schema: StructType, record: str, verdict: str) -> DataFrame:
-    """Add the CSV record in `text` as a typed struct, and a verdict: GOOD, MISSHAPEN or BAD_NUMBER."""
-    fields = [F.col("_fields")[index] for index in range(len(schema))]
-    values = [field_value(field, column.dataType).alias(column.name) for field, column in zip(fields, schema)]
-    judged = F.when(F.col("_fields").isNull(), MISSHAPEN)
-    for field, column in zip(fields, schema):
-        if column.dataType != TEXT:
-            judged = judged.when((field != "") & F.col(record)[column.name].isNull(), BAD_NUMBER)
-    split = frame.withColumn("_fields", split_fields(text, len(schema)))
-    typed = with_column_once(split, record, F.struct(*values))
-    return typed.withColumn(verdict, judged.otherwise(GOOD)).drop("_fields")
+def parse_records(rows: DataFrame, text: str, schema: StructType, *kept: str) -> DataFrame:
+    """The typed columns of the CSV records in `text`, which are known to fit `schema`, and the `kept` columns."""
+    values = [typed(F.col("_fields")[index], column.dataType).alias(column.name) for index, column in enumerate(schema)]
+    return with_column_once(rows, "_fields", fields_of(F.col(text))).select(*values, *kept)
 
 
 def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Judge delivered lines (`file_id`, `line_no`, `line_text`), adding a `verdict` and the typed `record`.
+    """Add a `verdict` to delivered lines (`file_id`, `line_no`, `line_text`).
 
     Every line of a file is SKIPPED unless its first is exactly the schema's column names.
     """
     text, is_first = F.col("line_text"), F.col("line_no") == 1
-    accepted_files = lines.where(is_first & (text == ",".join(schema.names))).select("file_id").distinct()
-    accepted_files = measured(accepted_files).withColumn("_accepted", F.lit(True))
-    marked = lookup_join(lines, accepted_files, ["file_id"], "left", spread_by="line_no")
-    verdict = F.when(F.col("_accepted").isNull(), SKIPPED).when(is_first, HEADER).when(text == "", EMPTY)
-    parsed = parse_records(marked, text, schema, "record", "verdict")
-    return parsed.withColumn("verdict", verdict.otherwise(F.col("verdict"))).drop("_accepted")
+    accepted_files = measured(lines.where(is_first & (text == ",".join(schema.names))).select("file_id").distinct())
+    marked = lookup_join(
+        across_cores(lines, "file_id", "line_no"),
+        accepted_files.withColumn("_accepted", F.lit(True)),
+        ["file_id"],
+        "left",
+        spread_by="line_no",
+    )
+    verdict = (
+        F.when(F.col("_accepted").isNull(), SKIPPED)
+        .when(is_first, HEADER)
+        .when(text == "", EMPTY)
+        .when(fits_schema(text, schema), GOOD)
+        .when(is_well_formed(text, len(schema)), BAD_NUMBER)
+        .otherwise(MISSHAPEN)
+    )
+    return with_column_once(marked, "verdict", verdict).drop("_accepted")
+
+
+def good_records(checked: DataFrame, schema: StructType, *kept: str) -> DataFrame:
+    """The typed columns of the GOOD ones among checked lines, followed by the lines' `kept` columns."""
+    return parse_records(checked.where(F.col("verdict") == GOOD), "line_text", schema, *kept)
 
 
 def detect_schema(lines: DataFrame, names: list[str]) -> StructType:

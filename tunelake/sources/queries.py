@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.runtime.scratch import materialize, measured
 from tunelake.sources import archives
 from tunelake.sources.tables import read_table
 
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track records of every faultless archive, each with its `archive_id`."""
-    checked = materialize(archives.check_records(read_table(spark, data_dir, "catalog_archives")))
-    return archives.accepted_records(checked, measured(archives.rejected_archives(checked)), "tracks", "archive_id")
+    downloads = read_table(spark, data_dir, "catalog_archives")
+    faultless = archives.without(downloads, archives.rejected_archives(downloads))
+    return archives.read_records(faultless, "tracks", "archive_id")
 
 
 def rejected_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths to download again: those whose latest archive can't be loaded, with the reason."""
-    latest = archives.latest_downloads(read_table(spark, data_dir, "catalog_archives"))
-    return archives.rejected_archives(archives.check_records(latest))
+    return archives.rejected_archives(archives.latest_downloads(read_table(spark, data_dir, "catalog_archives")))

@@ -30,70 +30,96 @@ _DAMAGE = (
 )
 
 
-def _open_intact(data: bytes) -> tuple[zipfile.ZipFile, list[tuple[int, str]]]:
-    """Unpack every member once, which verifies its checksum; return the archive and each size and SHA-256."""
+def _chunks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
+    with archive.open(member) as content:
+        while chunk := content.read(CHUNK_BYTES):
+            yield chunk
+
+
+def _open_intact(data: bytes) -> zipfile.ZipFile:
+    """Open an archive after unpacking every member once, which verifies its checksum."""
     archive = zipfile.ZipFile(io.BytesIO(data))
-    summaries = []
-    for info in archive.infolist():
-        size, digest = 0, hashlib.sha256()
-        with archive.open(info) as member:
-            while chunk := member.read(CHUNK_BYTES):
-                size += len(chunk)
-                digest.update(chunk)
-        summaries.append((size, digest.hexdigest()))
-    if not summaries:
+    if not archive.infolist():
         raise zipfile.BadZipFile("no member")
-    return archive, summaries
+    for member in archive.infolist():
+        for _ in _chunks(archive, member):
+            pass
+    return archive
+
+
+def _size_and_digest(chunks: Iterator[bytes]) -> tuple[int, str]:
+    size, digest = 0, hashlib.sha256()
+    for chunk in chunks:
+        size += len(chunk)
+        digest.update(chunk)
+    return size, digest.hexdigest()
 
 
 def member_chunks(data: bytes) -> Iterator[tuple]:
-    """Yield (member_no, name, size, sha256, status, chunk_no, content); a damaged archive gives one row."""
+    """Yield (member_no, name, size, sha256, status, chunk_no, content); a damaged or empty archive gives one row."""
     try:
-        archive, summaries = _open_intact(data)
+        archive = zipfile.ZipFile(io.BytesIO(data))
+        members = [(member, *_size_and_digest(_chunks(archive, member))) for member in archive.infolist()]
     except _DAMAGE:
+        members = []
+    if not members:
         yield 0, None, None, None, "unreadable", 0, None
+    for member_no, (member, size, digest) in enumerate(members, start=1):
+        for chunk_no, content in enumerate(_chunks(archive, member) if size else [b""]):
+            yield member_no, member.orig_filename, size, digest, "ok", chunk_no, content
+
+
+def member_text(name: str, data: bytes) -> Iterator[tuple]:
+    """Yield the whole text of the member `name`, unless it is missing, isn't UTF-8 or lies in a damaged archive."""
+    try:
+        text = _open_intact(data).read(name).decode("utf-8-sig")
+    except (KeyError, *_DAMAGE):
         return
-    for member_no, (info, (size, digest)) in enumerate(zip(archive.infolist(), summaries), start=1):
-        with archive.open(info) as member:
-            for chunk_no, _ in enumerate(range(0, max(size, 1), CHUNK_BYTES)):
-                yield member_no, info.orig_filename, size, digest, "ok", chunk_no, member.read(CHUNK_BYTES)
+    yield (text,)
 
 
-def _record_texts(member: io.BufferedIOBase) -> Iterator[str]:
-    """Cut CSV text into records: a line end inside quotes doesn't end one, and blank lines aren't records."""
+def _csv_texts(archive: zipfile.ZipFile, dataset: str) -> Iterator[str]:
+    """Cut `<dataset>.csv` into records: a line end inside quotes doesn't end one, and blank lines aren't records."""
     lines, quotes = [], 0
-    for line in io.TextIOWrapper(member, encoding="utf-8-sig", newline="\n"):
-        lines.append(line)
-        quotes += line.count('"')
-        if quotes % 2 == 0:
-            if text := "".join(lines).removesuffix("\n").removesuffix("\r"):
-                yield text
-            lines.clear()
+    with io.TextIOWrapper(archive.open(f"{dataset}.csv"), encoding="utf-8-sig", newline="\n") as member:
+        for line in member:
+            lines.append(line)
+            quotes += line.count('"')
+            if quotes % 2 == 0:
+                if text := "".join(lines).removesuffix("\n").removesuffix("\r"):
+                    yield text
+                lines.clear()
     if lines:
         yield "".join(lines)
 
 
-def csv_records(datasets: Sequence[str], data: bytes) -> Iterator[tuple]:
-    """Yield (dataset, record_no, problem, text) from the members `<dataset>.csv`. Record 0 is the header."""
+def texts_to_check(datasets: Sequence[str], data: bytes) -> Iterator[tuple]:
+    """Yield (dataset, record_no, problem, text) for any archive's CSV members. Record 0 is the header."""
     try:
-        archive, _ = _open_intact(data)
+        archive = _open_intact(data)
     except _DAMAGE as damage:
         yield None, 0, f"not an intact ZIP: {damage}", None
         return
     for dataset in datasets:
-        if f"{dataset}.csv" not in archive.namelist():
-            yield dataset, 0, "member is missing", None
-            continue
         try:
-            with archive.open(f"{dataset}.csv") as member:
-                texts = _record_texts(member)
-                yield dataset, 0, None, next(texts, "")
-                for record_no, text in enumerate(texts, start=1):
-                    yield dataset, record_no, None, text
+            texts = _csv_texts(archive, dataset)
+            yield dataset, 0, None, next(texts, "")
+            for record_no, text in enumerate(texts, start=1):
+                yield dataset, record_no, None, text
+        except KeyError:
+            yield dataset, 0, "member is missing", None
         except UnicodeDecodeError:
             yield dataset, 0, "not UTF-8", None
 
 
+def record_texts(dataset: str, data: bytes) -> Iterator[tuple]:
+    """Yield the text of each record after the header, from an archive that has passed the check."""
+    texts = _csv_texts(zipfile.ZipFile(io.BytesIO(data)), dataset)
+    next(texts)
+    for text in texts:
+        yield (text,)
+
+
 def unpack(archives: DataFrame, decode: Callable[[bytes], Iterator[tuple]], decoded: StructType) -> DataFrame:
     """Replace `zip_bytes` by the rows that `decode` yields for it, keeping the other columns.
 

@@ -16,14 +16,14 @@ from tunelake.operators.joins import lookup_join
 from tunelake.runtime.scratch import staged
 from tunelake.runtime.session import concurrently
 from tunelake.schemas import DATASETS, DATE, INTEGER, TEXT, schema_of
-from tunelake.sinks.datasets import BatchLog
 from tunelake.sinks.lake import Lake
-from tunelake.sources.archives import DOWNLOAD_KEY, accepted_records, archive_verdicts, check_records, latest_downloads
+from tunelake.sinks.partitioned import BATCH, BatchLog
+from tunelake.sources.archives import DOWNLOAD_KEY, archive_verdicts, latest_downloads, read_records
 from tunelake.streaming.feeds import Feed, start
 
 _LEDGER = schema_of(archive_id=INTEGER, snapshot_month=DATE, file_path=TEXT, reason=TEXT)
 _ORIGIN = schema_of(archive_id=INTEGER, snapshot_month=DATE)
-_ARRIVAL = ["archive_id", "batch_id"]
+_ARRIVAL = ["archive_id", BATCH]
 
 
 def _ledger(lake: Lake) -> BatchLog:
@@ -35,11 +35,11 @@ def _records(lake: Lake, dataset: str) -> BatchLog:
 
 
 def _load_batch(lake: Lake, archives: DataFrame, batch_id: int) -> None:
-    with staged(check_records(latest_downloads(archives))) as checked, staged(archive_verdicts(checked)) as verdicts:
-        rejected = verdicts.where(F.col("reason").isNotNull())
+    with staged(archive_verdicts(latest_downloads(archives))) as verdicts:
+        accepted = archives.join(verdicts.where(F.col("reason").isNull()), "archive_id", "semi")
 
         def store(dataset: str) -> None:
-            _records(lake, dataset).append(accepted_records(checked, rejected, dataset, *_ORIGIN.names), batch_id)
+            _records(lake, dataset).append(read_records(accepted, dataset, *_ORIGIN.names), batch_id)
 
         concurrently(lake.spark, *[partial(store, dataset) for dataset in DATASETS])
         # The ledger comes last, so readers see an archive only once all its records are stored.

@@ -1,28 +1,17 @@
-"""Joining arriving track pulls to their artists: to the artist table, or to the artist pulls as those arrive."""
-
-from dataclasses import asdict
+"""Joining arriving track pulls to the artist table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.functions.dates import as_utc_instant
-from tunelake.operators.joins import SALT, HotKeys, lookup_join
-from tunelake.operators.reshape import prefix_columns
-from tunelake.plans.catalog import per_listed_artist
-from tunelake.plans.readings import is_usable
+from tunelake.operators.joins import lookup_join
 from tunelake.plans.wide import fill_followers, flatten_credits, prefixed_artists
-from tunelake.runtime import files
-from tunelake.runtime.session import session_settings
 from tunelake.schemas import DATE, FLOAT, INTEGER, TEXT, TIMESTAMP, schema_of
 from tunelake.sinks.lake import Lake
-from tunelake.streaming.feeds import Feed, start, state_settings
+from tunelake.streaming.feeds import Feed, start
 
 ENRICHED_CREDITS = "enriched_credits"
-PULL_PAIRS = "pull_pairs"
 
-_CREDIT_SCHEMA = schema_of(
+_CREDITS = schema_of(
     track_id=TEXT,
     snapshot_month=DATE,
     landed_at=TIMESTAMP,
@@ -32,32 +21,15 @@ _CREDIT_SCHEMA = schema_of(
     followers=FLOAT,
     artist_popularity=INTEGER,
 )
-_PAIR_SCHEMA = schema_of(
-    snapshot_month=DATE,
-    track_id=TEXT,
-    track_landed_at=TIMESTAMP,
-    track_popularity=INTEGER,
-    artist_id=TEXT,
-    artist_landed_at=TIMESTAMP,
-    artist_popularity=INTEGER,
-)
-_PAIR_KEY = ["artist_id", "snapshot_month"]
-
-
-def _append_by_month(rows: DataFrame, lake: Lake, name: str, schema: StructType) -> DataStreamWriter:
-    """Spark's file sink logs the files of each batch, which makes the append exactly-once."""
-    writer = rows.select(*schema.names).writeStream.format("parquet").partitionBy("snapshot_month")
-    return writer.option("path", lake.path(name))
-
-
-def _read_appended(lake: Lake, name: str, schema: StructType) -> DataFrame:
-    return lake.spark.read.schema(schema).parquet(lake.path(name)).select(*schema.names)
 
 
 def start_credit_enrichment(
     track_pulls: Feed, artists: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Append one row per arriving credit and matching artist row to `enriched_credits`. The job keeps no state."""
+    """Append one row per arriving credit and matching artist row to `enriched_credits`, partitioned by month.
+
+    The job keeps no state. Spark's file sink logs the files of each batch, which makes the append exactly-once.
+    """
     credits = lookup_join(
         flatten_credits(track_pulls.stream()),
         prefixed_artists(fill_followers(artists)).drop("genres"),
@@ -65,59 +37,10 @@ def start_credit_enrichment(
         spread_by="track_id",
         keys_like=flatten_credits(track_pulls.landed()),
     )
-    return start(_append_by_month(credits, lake, ENRICHED_CREDITS, _CREDIT_SCHEMA), lake, ENRICHED_CREDITS, interval)
+    writer = credits.select(*_CREDITS.names).writeStream.format("parquet").partitionBy("snapshot_month")
+    return start(writer.option("path", lake.path(ENRICHED_CREDITS)), lake, ENRICHED_CREDITS, interval)
 
 
 def enriched_credits(lake: Lake) -> DataFrame:
     """Everything that `start_credit_enrichment` has appended."""
-    return _read_appended(lake, ENRICHED_CREDITS, _CREDIT_SCHEMA)
-
-
-def _usable_pulls(pulls: DataFrame, entity: str) -> DataFrame:
-    return prefix_columns(pulls.where(is_usable()), f"{entity}_", ["id", "landed_at", "popularity"])
-
-
-def _once_each(pulls: DataFrame, entity: str, disorder: str) -> DataFrame:
-    timed = pulls.withColumn(f"{entity}_time", as_utc_instant(f"{entity}_landed_at"))
-    return timed.withWatermark(f"{entity}_time", disorder).dropDuplicates()
-
-
-def _lasting_hot_artists(track_pulls: Feed, lake: Lake) -> HotKeys:
-    """The salts are part of the join's saved state, so they are chosen at the first start and then kept."""
-    path = f"{lake.progress_path(PULL_PAIRS)}-hot-artists.json"
-    if not files.exists(lake.spark, path):
-        hot = HotKeys.find(per_listed_artist(track_pulls.landed()), ["artist_id"])
-        files.create_json(lake.spark, path, asdict(hot))
-    return HotKeys(**files.read_json(lake.spark, path))
-
-
-def start_pull_pairing(
-    track_pulls: Feed,
-    artist_pulls: Feed,
-    lake: Lake,
-    interval: str | None = None,
-    max_hours_apart: int = 72,
-    disorder: str = "1 day",
-) -> StreamingQuery:
-    """Append each distinct pair of a track pull and a pull of a listed artist, of one month and close in time.
-
-    Each feed must arrive in `landed_at` order, give or take `disorder`: that is what lets Spark forget old rows, and
-    it drops a row that is further behind. Backfill unordered rows with `replay_in_landing_order`.
-    """
-    credits = per_listed_artist(_usable_pulls(track_pulls.stream(), "track")).drop("id_artists")
-    artists = _usable_pulls(artist_pulls.stream(), "artist").drop("followers")
-    hot = _lasting_hot_artists(track_pulls, lake)
-    left = hot.scatter(_once_each(credits, "track", disorder), "track_id")
-    right = hot.replicate(_once_each(artists, "artist", disorder))
-
-    margin = F.expr(f"INTERVAL {max_hours_apart:d} HOURS")
-    close = F.col("artist_time").between(F.col("track_time") - margin, F.col("track_time") + margin)
-    same_key = [left[name] == right[name] for name in (*_PAIR_KEY, SALT)]
-    pairs = left.join(right, [*same_key, close]).drop(*[right[name] for name in _PAIR_KEY])
-    with session_settings(lake.spark, state_settings(track_pulls)):
-        return start(_append_by_month(pairs, lake, PULL_PAIRS, _PAIR_SCHEMA), lake, PULL_PAIRS, interval)
-
-
-def pull_pairs(lake: Lake) -> DataFrame:
-    """Everything that `start_pull_pairing` has appended."""
-    return _read_appended(lake, PULL_PAIRS, _PAIR_SCHEMA)
+    return lake.spark.read.schema(_CREDITS).parquet(lake.path(ENRICHED_CREDITS)).select(*_CREDITS.names)

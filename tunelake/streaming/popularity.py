@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.plans.readings import current_readings, month_before, monthly_readings, with_delta
+from tunelake.plans.readings import current_readings, is_usable, month_before, monthly_readings, with_delta
 from tunelake.runtime.session import session_settings
+from tunelake.runtime.sizing import task_count
 from tunelake.schemas import READINGS
 from tunelake.sinks.lake import Lake
+from tunelake.sinks.partitioned import BATCH
 from tunelake.sinks.tables import DELETED, UpsertTable
-from tunelake.streaming.feeds import Feed, start, state_settings
+from tunelake.streaming.feeds import Feed, start
+from tunelake.streaming.lookback import with_earlier_rows
 
 
 def latest_popularity(lake: Lake) -> UpsertTable:
@@ -24,7 +27,8 @@ def start_latest_popularity(track_pulls: Feed, lake: Lake, interval: str | None
     """Keep `latest_popularity` current. No row is too late, and Spark's state is one row per track."""
     changes = current_readings(track_pulls.stream()).withColumnRenamed("id", "track_id")
     writer = changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: latest_popularity(lake).upsert(rows))
-    with session_settings(lake.spark, state_settings(track_pulls)):
+    # Spark fixes the number of state partitions at the first start, and doesn't coalesce them.
+    with session_settings(lake.spark, {"spark.sql.shuffle.partitions": str(task_count(track_pulls.landed()))}):
         return start(writer, lake, "latest_popularity", interval)
 
 
@@ -38,24 +42,19 @@ def _with_neighbours(months: list[datetime.date]) -> list[datetime.date]:
 
 
 def _revise_risers(lake: Lake, min_gain: int, pulls: DataFrame, batch_id: int) -> None:
-    log = lake.batch_log("artist_readings", READINGS)
-    months = log.append(monthly_readings(pulls), batch_id)
-    stored = log.read().where(F.col("snapshot_month").isin(_with_neighbours(months)))
-    arrived = stored.where(F.col("batch_id") == batch_id).select("id").distinct()
-    readings = monthly_readings(stored.join(arrived, "id", "semi"), "batch_id")
-    is_revised = (F.col("batch_id") == batch_id) | (month_before("batch_id") == batch_id)
-    entries = with_delta(readings).withColumn("is_revised", is_revised).where("is_revised")
-    is_withdrawn = F.coalesce(F.col("delta") < min_gain, F.lit(True))
-    rising_artists(lake).upsert(
-        entries.select(F.col("id").alias("artist_id"), "snapshot_month", "popularity", "delta", is_withdrawn.alias(DELETED))
-    )
-
-
-def start_rising_artists(artist_pulls: Feed, lake: Lake, interval: str | None = None, min_gain: int = 5) -> StreamingQuery:
-    """Keep `rising_artists` current: a new reading can add, change or withdraw its own month's entry and the next.
-
-    As no correction is too late, past readings are kept in the lake and not in executor memory. A batch reads back
-    only the months next to its own.
-    """
-    writer = artist_pulls.stream().writeStream.foreachBatch(partial(_revise_risers, lake, min_gain))
+    log = lake.batch_log("artist_pulls", READINGS)
+    months = _with_neighbours(log.append(pulls, batch_id))
+    readings = monthly_readings(with_earlier_rows(log, batch_id, months), BATCH)
+    is_revised = (F.col(BATCH) == batch_id) | (month_before(BATCH) == batch_id)
+    revised = with_delta(readings).withColumn("is_revised", is_revised).where("is_revised")
+    entries = revised.select(F.col("id").alias("artist_id"), "snapshot_month", "popularity", "delta")
+    rising_artists(lake).upsert(entries.withColumn(DELETED, F.isnull("delta") | (F.col("delta") < min_gain)))
+
+
+def start_rising_artists(
+    artist_pulls: Feed, lake: Lake, interval: str | None = None, min_gain: int = 5
+) -> StreamingQuery:
+    """Keep `rising_artists` current: a new reading can add, change or withdraw its own month's entry and the next."""
+    usable = artist_pulls.stream().where(is_usable()).select(*READINGS.names)
+    writer = usable.writeStream.foreachBatch(partial(_revise_risers, lake, min_gain))
     return start(writer, lake, "rising_artists", interval)

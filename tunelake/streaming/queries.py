@@ -1,14 +1,11 @@
 """Each streaming job run over a data folder into a fresh lake until it has caught up, returning what it stored."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.sinks.lake import Lake
-from tunelake.sources.tables import read_table, read_tables
-from tunelake.streaming import archives, credits, popularity, totals
+from tunelake.sources.tables import read_table
+from tunelake.streaming import archives, credits, pairing, popularity, totals
 from tunelake.streaming.feeds import Feed
-from tunelake.streaming.replay import replay_in_landing_order
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +33,7 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the totals of each monthly pull, setting late rows aside."""
     lake = Lake.fresh(spark)
     totals.start_monthly_totals(Feed.of_table(spark, data_dir, "track_snapshots"), lake).awaitTermination()
-    return totals.monthly_totals(lake).read()
+    return totals.monthly_totals(lake)
 
 
 def stream_credit_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +44,8 @@ def stream_credit_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_track_artist_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both feeds in landing order, pairing the values that were pulled within 72 hours of each other."""
-    lake, pulls = Lake.fresh(spark), read_tables(spark, data_dir, "track_snapshots", "artist_snapshots")
-    replay_in_landing_order(pulls, partial(credits.start_pull_pairing, lake=lake))
-    return credits.pull_pairs(lake)
+    """Pair the track and artist values that were pulled within 72 hours of each other, as both feeds arrive."""
+    lake = Lake.fresh(spark)
+    feeds = [Feed.of_table(spark, data_dir, name) for name in ("track_snapshots", "artist_snapshots")]
+    pairing.start_pull_pairing(*feeds, lake).awaitTermination()
+    return pairing.pull_pairs(lake)

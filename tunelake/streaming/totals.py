@@ -1,8 +1,4 @@
-"""Running totals of each monthly pull.
-
-A row is late by its own `landed_at`, whenever the stream delivers it. A watermark would judge by delivery and drop
-such rows silently, so rows are kept in the lake by month, and a batch recounts only the months that it adds to.
-"""
+"""Running totals of each monthly pull. A row is late by its own `landed_at`, whenever the stream delivers it."""
 
 from functools import partial
 
@@ -16,15 +12,19 @@ from tunelake.operators.aggregates import stack_rows
 from tunelake.plans.readings import is_usable
 from tunelake.runtime.session import concurrently
 from tunelake.schemas import READINGS, TRACK_SNAPSHOTS
-from tunelake.sinks.datasets import BatchLog
 from tunelake.sinks.lake import Lake
-from tunelake.sinks.tables import StoredTable
+from tunelake.sinks.partitioned import BATCH, BatchLog
 from tunelake.streaming.feeds import Feed, start
+from tunelake.streaming.lookback import with_earlier_rows
+
+MONTHLY_TOTALS = "monthly_totals"
 
+_SUMS = ("accepted_rows", "late_rows", "track_count", "popularity_sum")
 
-def monthly_totals(lake: Lake) -> StoredTable:
-    """The table of each month's accepted rows, late rows, tracks and mean popularity."""
-    return lake.table("monthly_totals")
+
+def monthly_totals(lake: Lake) -> DataFrame:
+    """Each month's accepted rows, late rows, tracks and mean popularity."""
+    return lake.table(MONTHLY_TOTALS).read().drop("popularity_sum")
 
 
 def late_rows(lake: Lake) -> BatchLog:
@@ -32,38 +32,44 @@ def late_rows(lake: Lake) -> BatchLog:
     return lake.batch_log("late_track_rows", TRACK_SNAPSHOTS)
 
 
-def _append_and_reread(log: BatchLog, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Store a batch and return the distinct readings of the months that it touches."""
-    months = log.append(rows, batch_id)
-    return log.read().where(F.col("snapshot_month").isin(months)).select(*READINGS.names).distinct()
+def _distinct_rows(log: BatchLog, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Log a batch; return the distinct rows of its tracks and months, and whether each `is_new` in this batch."""
+    related = with_earlier_rows(log, batch_id, log.append(rows, batch_id))
+    return related.groupBy(*READINGS.names).agg((F.min(BATCH) == batch_id).alias("is_new"))
+
+
+def _accepted_additions(rows: DataFrame) -> DataFrame:
+    is_new = F.col("is_new")
+    return rows.groupBy("snapshot_month", "id").agg(
+        F.count_if(is_new).alias("accepted_rows"),
+        F.bool_and(is_new).cast("long").alias("track_count"),
+        F.sum(F.when(is_new, F.col("popularity"))).alias("popularity_sum"),
+    )
 
 
 def _update_totals(lake: Lake, open_days: int, pulls: DataFrame, batch_id: int) -> None:
+    table = lake.table(MONTHLY_TOTALS)
+    if table.receipt().get(BATCH) == batch_id:
+        table.register()
+        return
     is_late = delay_days() >= open_days
     accepted, late = concurrently(
         lake.spark,
-        lambda: _append_and_reread(lake.batch_log("accepted_track_rows", READINGS), pulls.where(~is_late), batch_id),
-        lambda: _append_and_reread(late_rows(lake), pulls.where(is_late), batch_id),
-    )
-    table = monthly_totals(lake)
-    counts = [
-        accepted.groupBy("snapshot_month").agg(
-            F.count("*").alias("accepted_rows"),
-            F.count_distinct("id").alias("track_count"),
-            F.avg("popularity").alias("avg_popularity"),
-        ),
-        late.groupBy("snapshot_month").agg(F.count("*").alias("late_rows")),
-        *([table.read()] if table.receipt() else []),
-    ]
-    # Counts only grow, so the greater of the stored and the recounted value is the current one.
-    totals = stack_rows(counts).groupBy("snapshot_month").agg(
-        *[or_zero(F.max(name)).alias(name) for name in ("accepted_rows", "late_rows", "track_count")],
-        F.max_by("avg_popularity", "accepted_rows").alias("avg_popularity"),
+        lambda: _distinct_rows(lake.batch_log("accepted_track_rows", READINGS), pulls.where(~is_late), batch_id),
+        lambda: _distinct_rows(late_rows(lake), pulls.where(is_late), batch_id),
     )
-    table.replace(totals)
+    parts = [_accepted_additions(accepted), late.withColumn("late_rows", F.col("is_new").cast("long"))]
+    if table.receipt():
+        parts.append(table.read())
+    totals = stack_rows(parts).groupBy("snapshot_month").agg(*[or_zero(F.sum(name)).alias(name) for name in _SUMS])
+    mean = F.try_divide("popularity_sum", "accepted_rows")
+    # The table records the batch that it includes, so a replayed batch isn't added twice.
+    table.replace(totals.withColumn("avg_popularity", mean), batch_id=batch_id)
 
 
-def start_monthly_totals(track_pulls: Feed, lake: Lake, interval: str | None = None, open_days: int = 30) -> StreamingQuery:
+def start_monthly_totals(
+    track_pulls: Feed, lake: Lake, interval: str | None = None, open_days: int = 30
+) -> StreamingQuery:
     """Keep `monthly_totals` current, counting repeated rows once. A month closes `open_days` after its end."""
-    usable = track_pulls.stream().where(is_usable())
-    return start(usable.writeStream.foreachBatch(partial(_update_totals, lake, open_days)), lake, "monthly_totals", interval)
+    writer = track_pulls.stream().where(is_usable()).writeStream.foreachBatch(partial(_update_totals, lake, open_days))
+    return start(writer, lake, MONTHLY_TOTALS, interval)
