@@ -11,7 +11,15 @@ MULTILINE_TEXTS = ["two\nlines", "two\r\nlines", "return\ronly", "\n"]
 _ARTIST_IDS = [f"a{number:x}" for number in range(30)]
 _TITLES = ["Rain", "rain", " RAIN  - Remastered ", "Rain - remastered - remastered", "Dust", " - Remastered", None]
 _DATES = ["2023-01-31", "2022-11", "2023-02-30", "2022-13-01", "1999", "0000", "", "17/05/2009", "2023-1-5", "20", None]
-_GENRES = ["[]", "['pop']", "['pop', 'pop', '']", "['Pop', \"rock 'n' roll\"]", "['a, b', 'pop', 'folk']", "['folk", None]
+_GENRES = [
+    "[]",
+    "['pop']",
+    "['pop', 'pop', '']",
+    "['Pop', \"rock 'n' roll\"]",
+    "['a, b', 'pop', 'folk']",
+    "['folk",
+    None,
+]
 # The feeds skip a month, and span more than a year.
 _MONTHS = ["2022-11", "2022-12", "2023-01", "2023-02", "2023-04", "2023-05", "2023-06", "2023-11", "2023-12"]
 _HOURS = [-5, 0, 1, 1, 71.99, 72, 73, 96, 719.99, 720, 2000]

@@ -21,22 +21,24 @@ def month(text):
 
 
 def track(track_id, id_artists="['a1']", **values):
-    usual = {"name": f"Song {track_id}", "popularity": 50, "duration_ms": 180_000, "explicit": 0, "artists": "['Aster']"}
-    usual |= {"release_date": "2020-05-17", "key": 5, "mode": 1, "time_signature": 4}
+    usual = {"name": f"Song {track_id}", "popularity": 50, "duration_ms": 180_000, "explicit": 0}
+    usual |= {"artists": "['Aster']", "release_date": "2020-05-17", "key": 5, "mode": 1, "time_signature": 4}
     usual |= dict.fromkeys(AUDIO_FEATURES, 0.5) | {"loudness": -8.0, "tempo": 120.0}
     row = usual | {"id": track_id, "id_artists": id_artists} | values
     return {name: row[name] for name in TRACKS.names}
 
 
 def artist(artist_id, **values):
-    return {"id": artist_id, "followers": 10.0, "genres": "[]", "name": f"Artist {artist_id}", "popularity": 50} | values
+    usual = {"id": artist_id, "followers": 10.0, "genres": "[]", "name": f"Artist {artist_id}", "popularity": 50}
+    return usual | values
 
 
 def pull(entity_id, measured, popularity, hours_after=1.0, **values):
     """A snapshot row that lands some hours after the measured month has ended."""
     following = (month(measured) + datetime.timedelta(31)).replace(day=1)
     landed_at = datetime.datetime.combine(following, datetime.time()) + datetime.timedelta(hours=hours_after)
-    return {"id": entity_id, "snapshot_month": month(measured), "landed_at": landed_at, "popularity": popularity} | values
+    reading = {"id": entity_id, "snapshot_month": month(measured), "landed_at": landed_at, "popularity": popularity}
+    return reading | values
 
 
 def csv_text(schema, rows, line_end="\n"):

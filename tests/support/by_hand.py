@@ -98,3 +98,15 @@ def spread(labels, neighbours):
         if not found:
             return {node: known.get(node, (None, None)) for node in labels}
         known |= found
+
+
+def pagerank(edges, iterations):
+    nodes = {node for edge in edges for node in edge}
+    scores = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(iterations):
+        previous, scores = scores, dict.fromkeys(nodes, 0.15 / len(nodes))
+        for node in nodes:
+            targets = [dst for src, dst in edges if src == node] or nodes
+            for target in targets:
+                scores[target] += 0.85 * previous[node] / len(targets)
+    return scores

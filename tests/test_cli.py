@@ -21,6 +21,23 @@ def test_a_monthly_run(run, lake, tmp_path):
     assert dict(totals.collect()) == {"total_tracks": 2, "total_artists": 2, "total_followers": 15}
 
 
+def test_the_other_batch_jobs_work_on_one_lake(run, lake, tiny_dir, capsys):
+    for command in ("ingest", "extract"):
+        run(command, "--data", tiny_dir, "--month", "2024-06")
+    for command in ("upsert-artists", "load-track-lines", "load-related", "versions"):
+        run(command, "--data", tiny_dir)
+    for command in ("validate", "publish", "charts", "train", "score"):
+        run(command)
+    run("merge-pulls", "--data", tiny_dir)
+    run("history", "--data", tiny_dir, "--months", "2023-01", "2023-02")
+
+    tables = ["tracks_artists_data", "delivered_tracks", "related_artists", "artist_popularity_versions"]
+    assert not any(lake.scan(name).isEmpty() for name in [*tables, "track_scores", "popularity_history"])
+    capsys.readouterr()
+    run("show", "model_accuracy")
+    assert "roc_auc" in capsys.readouterr().out
+
+
 def test_a_stream_stops_once_it_has_caught_up(run, lake, tiny_dir):
     run("stream", "monthly-totals", "--data", tiny_dir)
     assert not lake.scan("monthly_totals").isEmpty()

@@ -20,8 +20,8 @@ def check(spark):
 
 
 def test_id_tokens_keep_empty_repeated_and_double_quoted_ones(check):
-    expected = {"['a', 'a']": ["a", "a"], "[]": [""], '["a"]': ['"a"'], "[ 'a' , ]": ["a", ""], "a b": ["ab"], None: None}
-    check(lists.id_tokens, expected)
+    expected = {"['a', 'a']": ["a", "a"], "[]": [""], '["a"]': ['"a"'], "[ 'a' , ]": ["a", ""]}
+    check(lists.id_tokens, expected | {"a b": ["ab"], None: None})
 
 
 def test_listed_ids_keep_first_mentions_in_order(check):
@@ -29,8 +29,8 @@ def test_listed_ids_keep_first_mentions_in_order(check):
 
 
 def test_genres_keep_case_commas_and_apostrophes(check):
-    expected = {"['Pop', \"rock 'n' roll\", 'a, b', '', 'Pop']": ["Pop", "rock 'n' roll", "a, b"], "['cut": [], "[]": []}
-    check(lists.listed_genres, expected)
+    expected = {"['Pop', \"rock 'n' roll\", 'a, b', '', 'Pop']": ["Pop", "rock 'n' roll", "a, b"]}
+    check(lists.listed_genres, expected | {"['cut": [], "[]": []})
 
 
 def test_names_drop_protecting_backslashes(check):
@@ -64,7 +64,8 @@ def test_csv_records_are_split_strictly(check):
     def texts(record):
         return F.transform(csv_text.split_fields(record, 2), lambda field: csv_text.field_value(field, TEXT))
 
-    good = {'"x ""q"", y", b ': ['x "q", y', " b "], '"",': [None, None], '"""",\\': ['"', "\\"], '"a\r\nb",c': ["a\r\nb", "c"]}
+    good = {'"x ""q"", y", b ': ['x "q", y', " b "], '"",': [None, None], '"""",\\': ['"', "\\"]}
+    good |= {'"a\r\nb",c': ["a\r\nb", "c"]}
     long = {'"' + '""' * 50_000 + '",b': ['"' * 50_000, "b"]}
     check(texts, good | long | dict.fromkeys(["a", "a,b,c", 'a,"b', '"a"x,b', 'a"b,c', r'"a\"b",c', "a,b\n"]))
 
@@ -94,8 +95,8 @@ def test_csv_floats_are_in_decimal_or_exponent_notation(check):
 
 
 def test_recording_titles_lose_case_spacing_and_one_remaster_mark(check):
-    expected = {" CAFÉ   Noir - Remastered ": "café noir", "a - remastered - remastered": "a - remastered", "a\tb": "a\tb"}
-    check(names.recording_title, expected)
+    expected = {" CAFÉ   Noir - Remastered ": "café noir", "a - remastered - remastered": "a - remastered"}
+    check(names.recording_title, expected | {"a\tb": "a\tb"})
 
 
 def test_performer_keys_join_spelling_variants(check):

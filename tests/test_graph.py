@@ -1,4 +1,4 @@
-"""The iterative graph jobs that run until nothing changes, against plain Python."""
+"""The iterative graph jobs, against plain Python."""
 
 from collections import Counter
 
@@ -8,7 +8,7 @@ from tests.support import by_hand
 from tests.support.build import NAN, artist, json_files, track, write_catalog
 from tests.support.compare import assert_same_rows, run_sql
 from tunelake.graph import queries
-from tunelake.operators.graph import connected_components
+from tunelake.operators.graph import connected_components, pagerank
 from tunelake.plans.sql import GENRE_ITEMS, UNIQUE_ARTISTS
 from tunelake.sources.sql import LINKS
 
@@ -80,3 +80,9 @@ def test_genre_propagation(spark, data_dir):
     neighbours = by_hand.neighbours_of(link.values() for link in _rows(data_dir, f"FROM {LINKS}"))
     reached = by_hand.spread({row["id"]: row["genre"] for row in artists}, neighbours)
     assert_same_rows(queries.genre_propagation(spark, data_dir), [(node, *found) for node, found in reached.items()])
+
+
+@pytest.mark.parametrize("edges", [[(0, 1), (1, 2), (2, 0), (2, 1)], [(0, 1), (0, 1), (0, 2), (3, 0)]])
+def test_pagerank_with_and_without_dead_ends(spark, edges):
+    found = pagerank(spark.createDataFrame(edges, "src long, dst long"), iterations=7)
+    assert_same_rows(found, by_hand.pagerank(set(edges), 7).items())

@@ -88,7 +88,8 @@ def _latest_month_by_hand(data_dir):
 
 def test_ingesting_the_sample_archives(spark, sample_dir):
     blank = dict.fromkeys(["dataset", *TRACKS.names, *ARTISTS.names])
-    expected = [blank | row | {"dataset": name} for name, rows in _latest_month_by_hand(sample_dir).items() for row in rows]
+    loaded = _latest_month_by_hand(sample_dir)
+    expected = [blank | row | {"dataset": name} for name, rows in loaded.items() for row in rows]
     assert_same_rows(queries.ingest_catalog(spark, sample_dir), expected)
 
 

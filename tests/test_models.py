@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.awkward import awkward_catalog
 from tests.support.build import artist, frame, track, write_catalog
 from tests.support.compare import assert_same_rows, records, run_sql
+from tunelake.jobs import scoring
 from tunelake.models import embeddings, forecast, genres, identity, popularity, queries, recommender, sound
 from tunelake.models.features import is_held_out
 from tunelake.models.training import Predictor
@@ -67,12 +68,34 @@ def test_the_hit_model_ranks_held_out_hits_higher_without_seeing_them(spark, lak
     by_outcome = found[found.held_out].groupby("is_hit").hit_probability
     assert _auc(by_outcome.get_group(True), by_outcome.get_group(False)) >= 0.65
 
-    rows = popularity.hit_examples(_altered(read_table(spark, sample_dir, "tracks"), is_held_out("id"), "popularity", 99))
+    tracks = read_table(spark, sample_dir, "tracks")
+    rows = popularity.hit_examples(_altered(tracks, is_held_out("id"), "popularity", 99))
     popularity.train_hit_model(rows).save(lake, "model")
     rescored = _table(popularity.hit_probabilities(Predictor.load(lake, "model"), rows), "track_id")
     assert np.allclose(rescored.hit_probability, found.hit_probability)
 
 
+def test_saved_models_score_with_the_accuracy_that_training_reported(spark, lake, sample_dir):
+    tables = read_tables(spark, sample_dir, "tracks", "artists")
+    reported = _table(scoring.train_models(*tables, lake), "model")[["held_out_tracks", "value", "baseline"]]
+    scores = _table(scoring.score_tracks(*tables, lake), "track_id").dropna()
+    is_test = scores.index.str[-1].str.isdigit()
+    test, mean = scores[is_test], scores[~is_test].popularity.mean()
+
+    errors = [_rmse(guess, test.popularity) for guess in (test.predicted_popularity, mean)]
+    assert list(reported.loc["popularity"]) == pytest.approx([len(test), *errors])
+    is_hit = test.popularity >= popularity.HIT_POPULARITY
+    area = _auc(test.hit_probability[is_hit], test.hit_probability[~is_hit])
+    assert list(reported.loc["hit"]) == pytest.approx([len(test), area, 0.5], abs=1e-3)
+
+
+def test_surprises_are_the_largest_gaps_on_either_side(spark):
+    rows = [("t1", 90, 40.0), ("t2", 60, 10.0), ("t3", 51, 50.0), ("t4", 0, 30.0), ("t5", None, 9.0), ("t6", 0, 0.0)]
+    expected = spark.createDataFrame(rows, "track_id string, popularity long, predicted_popularity double")
+    found = popularity.surprises(expected, n=2).select("side", "rank", "track_id", "gap")
+    assert_same_rows(found, [("above", 1, "t1", 50.0), ("above", 2, "t2", 50.0), ("below", 1, "t4", -30.0)])
+
+
 def test_the_forecast_beats_the_last_value_without_seeing_the_target_month(spark, sample_dir):
     result = queries.popularity_forecast(spark, sample_dir)
     expected = f"""
@@ -83,7 +106,8 @@ def test_the_forecast_beats_the_last_value_without_seeing_the_target_month(spark
     assert_same_rows(result.drop("forecast_popularity"), run_sql(sample_dir, expected).to_pylist())
     found = _table(result, "track_id")
     assert found.forecast_popularity.between(0, 100).all()
-    assert _rmse(found.forecast_popularity, found.actual_popularity) < _rmse(found.last_popularity, found.actual_popularity)
+    actual = found.actual_popularity
+    assert _rmse(found.forecast_popularity, actual) < _rmse(found.last_popularity, actual)
 
     is_target = F.col("snapshot_month") == found.snapshot_month.iloc[0]
     snapshots = read_table(spark, sample_dir, "track_snapshots")
@@ -165,7 +189,8 @@ def _check_recommendations(result, training):
     """Every artist gets ten eligible ids, or all there are, in falling order of score. Returns the eligible ids."""
     listings, lists = Counter(target for _, target in training), defaultdict(list)
     popular = sorted(listings, key=lambda target: (-listings[target], target))
-    eligible = {key: [t for t in popular if t != key and (key, t) not in training] for key in {key for key, _ in training}}
+    keys = {key for key, _ in training}
+    eligible = {key: [target for target in popular if target != key and (key, target) not in training] for key in keys}
     for row in sorted(result, key=lambda row: row["rank"]):
         lists[row["artist_id"]].append(row)
     assert lists.keys() <= eligible.keys()
@@ -189,7 +214,8 @@ def test_the_recommender_finds_twice_as_many_held_out_links_as_popularity(spark,
 @pytest.mark.usefixtures("no_broadcast")
 def test_the_recommender_fills_short_lists_with_all_that_is_eligible(spark):
     links = {("hub", f"a{number}") for number in range(14)} | {("x", "y"), ("y", "x"), ("a1", "a2"), ("z", "hub")}
-    _check_recommendations(records(recommender.recommend_artists(spark.createDataFrame(list(links), ["src", "dst"]))), links)
+    found = recommender.recommend_artists(spark.createDataFrame(list(links), ["src", "dst"]))
+    _check_recommendations(records(found), links)
 
 
 def test_identity_resolution_joins_split_profiles_and_keeps_namesakes_apart(spark, sample_dir):
@@ -208,10 +234,12 @@ def test_identity_resolution_joins_split_profiles_and_keeps_namesakes_apart(spar
         links += [(f"twin-{row['id']}", target) for target in lists[row["id"]][::2]]
         links += [(f"namesake-{row['id']}", target) for target in lists[stranger["id"]]]
     all_links = read_links(spark, sample_dir).union(spark.createDataFrame(links))
-    found = _table(identity.resolve_identities(artists.union(frame(spark, "artists", added)), tracks, all_links), "artist_id")
+    all_artists = artists.union(frame(spark, "artists", added))
+    found = _table(identity.resolve_identities(all_artists, tracks, all_links), "artist_id")
 
     def share_merged(kind):
-        return np.mean([found.performer_id[f"{kind}-{row['id']}"] == found.performer_id[row["id"]] for row in originals])
+        performer = found.performer_id
+        return np.mean([performer[f"{kind}-{row['id']}"] == performer[row["id"]] for row in originals])
 
     assert share_merged("twin") >= 0.9 and share_merged("namesake") <= 0.1
     assert found.id_count.equals(found.groupby("performer_id").id_count.transform("size"))

@@ -1,6 +1,7 @@
 """Ranking, joins and similarity operators, against plain Python or plain Spark."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -12,13 +13,16 @@ from tests.support.build import NAN
 from tests.support.compare import assert_same_rows, physical_plan
 from tunelake.operators.aggregates import greatest_row, merge_by_id, missing_counts
 from tunelake.operators.cells import Cells
-from tunelake.operators.joins import SALT, HotKeys, lookup_join, repeated_join
+from tunelake.operators.joins import SALT, HotKeys, lookup_join, partitioned_unless_hot, repeated_join
 from tunelake.operators.nearest import nearest_neighbours
+from tunelake.operators.numbering import NumberedGraph
 from tunelake.operators.overlap import similar_sets
+from tunelake.operators.paths import two_step_counts
 from tunelake.operators.ranking import number_rows, top_n_per_group
 from tunelake.operators.reshape import item_pairs
 from tunelake.runtime.scratch import materialize
 from tunelake.runtime.session import session_settings
+from tunelake.runtime.sizing import across_cores
 
 
 @pytest.fixture
@@ -63,6 +67,12 @@ def test_number_rows_follows_the_global_order(skewed):
     assert number_rows(skewed.limit(0), order, "position").isEmpty()
 
 
+def test_distinct_top_n_counts_equal_rows_once(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("a", 3), ("b", 5), ("b", 5)], "key string, value int")
+    expected = [("a", 1, 1), ("a", 2, 2), ("b", 1, 5)]
+    assert_same_rows(top_n_per_group(rows, ["key"], ["value"], 2, distinct=True), expected)
+
+
 def test_top_n_per_group_limits_before_the_shuffle(skewed):
     below_shuffle = physical_plan(top_n_per_group(skewed, ["key"], ["id"], 3)).partition("Exchange")[2]
     assert "WindowGroupLimit" in below_shuffle
@@ -94,6 +104,20 @@ def test_even_keys_are_not_hot(spark):
     assert not HotKeys.find(spark.range(0), ["id"]).hashes
 
 
+def test_a_hotter_key_gets_more_salts(skewed):
+    assert sorted(HotKeys.find(skewed, ["key"]).hashes.values()) == [6, 11]
+
+
+def test_rows_are_gathered_by_a_key_only_if_it_is_not_hot(skewed):
+    assert "Exchange hashpartitioning(id" in physical_plan(partitioned_unless_hot(skewed, "id"))
+    assert "Exchange" not in physical_plan(partitioned_unless_hot(skewed, "key"))
+
+
+@pytest.mark.parametrize(("count", "is_dealt_out"), [(10, False), (10**6, True), (10**12, False)])
+def test_only_a_middling_input_is_dealt_out_to_the_cores(spark, count, is_dealt_out):
+    assert ("Exchange" in physical_plan(across_cores(spark.range(count), "id"))) == is_dealt_out
+
+
 def test_joins_that_salting_would_corrupt_are_refused(skewed, lookup):
     with pytest.raises(ValueError, match="full"):
         lookup_join(skewed, lookup, ["key"], "full", spread_by="id")
@@ -109,6 +133,45 @@ def test_a_repeated_join_shuffles_only_the_lookup(skewed, lookup):
         assert physical_plan(joined).rpartition("== Initial Plan ==")[2].count("ENSURE_REQUIREMENTS") == 1
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_node_numbers_keep_the_bytewise_order_and_turn_back_into_ids(spark):
+    ids = ["", " ", "B", "a", "a ", "é", "￮", "🎵"]
+    edges = [*combinations(ids, 2), ("a", "a "), ("a", "a ")]
+    graph = NumberedGraph.of(spark.createDataFrame(edges, "src string, dst string"))
+    assert all(0 <= row.src < row.dst for row in graph.edges.collect())
+    assert_same_rows(graph.with_ids(graph.edges, "src", "dst"), edges)
+
+
+def _first_unlinked(counts, edges, n):
+    """Each node's first `n` unlinked pairs, by most paths and then by lowest target."""
+    taken, first = Counter(), set()
+    for pair in sorted(counts, key=lambda pair: (-counts[pair], pair)):
+        if counts[pair] and pair not in edges and taken[pair[0]] < n:
+            taken[pair[0]] += 1
+            first.add(pair)
+    return first
+
+
+@pytest.mark.parametrize("hub_edges", [2, 6, 500])
+def test_two_step_counts_are_exact_whichever_nodes_count_as_hubs(spark, hub_edges):
+    dice = random.Random(5)
+    lists = {hub: dice.sample(range(90), 45) for hub in range(3)}
+    lists |= {node: dice.sample(range(90), node % 4) + dice.sample(range(3), node % 3 + 1) for node in range(3, 80)}
+    edges = {(src, dst) for src in lists for dst in lists[src] if src != dst}
+    paths = Counter((src, dst) for src, via in edges for start, dst in edges if start == via and src != dst)
+
+    found = two_step_counts(materialize(spark.createDataFrame(sorted(edges), "src long, dst long")), 3, hub_edges)
+    counts = {(row.src, row.dst): row.paths for row in found.collect()}
+    assert_same_rows(found, [(*pair, paths[pair], pair in edges, pair[::-1] in edges) for pair in counts])
+    assert _first_unlinked(counts, edges, 3) == _first_unlinked(paths, edges, 3)
+
+
+def test_a_hub_that_everyone_points_to_adds_few_pairs_per_node(spark):
+    nodes = spark.range(1, 20_001)
+    edges = materialize(nodes.selectExpr("id AS src", "0L AS dst").union(nodes.selectExpr("0L", "id")))
+    assert two_step_counts(edges, 10).count() < 15 * 20_000
+
+
 @pytest.mark.parametrize(("threshold", "array_limit"), [(0.5, 2000), (0.5, 8), (0.3, 5), (0.8, 2000)])
 def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold, array_limit):
     dice = random.Random(1)
@@ -119,7 +182,8 @@ def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold, array_li
         for a, b in combinations(sorted(key for key in sets if len(sets[key]) >= 3), 2)
         if (jaccard := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= threshold
     ]
-    items = spark.createDataFrame(pd.DataFrame([(key, item) for key in sets for item in sets[key]], columns=["key", "item"]))
+    rows = [(key, item) for key in sets for item in sets[key]]
+    items = spark.createDataFrame(pd.DataFrame(rows, columns=["key", "item"]))
     assert_same_rows(similar_sets(items, threshold, 3, array_limit), expected)
 
 

@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.build import NAN, artist, frame, month, pull, track
+from tests.support.build import NAN, artist, download, export, frame, month, pull, track, write_catalog
 from tests.support.compare import assert_same_rows, physical_plan, records, run_sql
 from tunelake.plans.sql import RELEASE_YEAR
 from tunelake.plans.wide import flatten_credits, wide_table
 from tunelake.quality.duplicates import duplicate_recordings
 from tunelake.quality.profiles import missing_profile
+from tunelake.quality.queries import export_turnover
 from tunelake.reports import dashboard, queries
 from tunelake.schemas import TRACK_MEASURES, WIDE
 from tunelake.sources.tables import read_table
@@ -111,6 +112,26 @@ def test_recordings_chain_through_durations_up_to_the_tolerance(spark):
     assert_same_rows(found, [(key, "t5", 4) for key in ("t1", "t2", "t3", "t5")])
 
 
+def test_turnover_compares_each_export_with_the_month_before(spark, tmp_path):
+    may = [track("same"), track("rerated"), track("gone"), track("unrated", popularity=None), track(None)]
+    june = [track("same"), track("same"), track("rerated", popularity=9), track("new"), track("unrated"), track(None)]
+    downloads = [
+        download(1, export(may, [artist("a1")])),
+        download(2, export([track("superseded")]), "2024-06", "raw/a.zip"),
+        download(3, export(june, [artist("a1")]), "2024-06", "raw/a.zip"),
+        download(4, b"not found", "2024-06"),
+        download(5, export([track("same")]), "2024-08"),
+    ]
+    expected = [
+        ("tracks", month("2024-05"), 5, 4, 4, 0, 0),
+        ("tracks", month("2024-06"), 6, 4, 1, 1, 2),
+        ("tracks", month("2024-08"), 1, 1, 1, 0, 0),
+        ("artists", month("2024-05"), 1, 1, 1, 0, 0),
+        ("artists", month("2024-06"), 1, 1, 0, 0, 0),
+    ]
+    assert_same_rows(export_turnover(spark, write_catalog(tmp_path, catalog_archives=downloads)), expected)
+
+
 def test_top_tracks_per_artist_come_in_artist_order(spark, sample_dir):
     ids = [row.artist_id for row in queries.top_track_per_artist(spark, sample_dir).collect()]
     assert ids == sorted(ids)

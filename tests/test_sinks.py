@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.awkward import MULTILINE_TEXTS, TEXTS
-from tests.support.build import NAN
+from tests.support.build import NAN, month
 from tests.support.compare import assert_same_rows
 from tunelake.runtime import scratch
+from tunelake.schemas import DATE, INTEGER, schema_of
 from tunelake.sinks.datasets import EXPORTED_CSV
 from tunelake.sinks.lake import Lake
 from tunelake.sinks.layout import clustered
@@ -38,7 +39,8 @@ def test_any_text_survives_a_csv_export(spark, lake):
 def test_clustered_files_are_sorted_even_and_overlap_only_at_their_ends(spark, lake):
     is_copy = F.col("id") % 3 == 0
     rows = spark.range(24_000, numPartitions=16).select(
-        F.when(is_copy, 50).otherwise(F.col("id") % 101).alias("score"), F.when(is_copy, 0).otherwise(F.col("id")).alias("id")
+        F.when(is_copy, 50).otherwise(F.col("id") % 101).alias("score"),
+        F.when(is_copy, 0).otherwise(F.col("id")).alias("id"),
     )
     stored = lake.table("scores").replace(clustered(rows, "score", "id"))
     per_file = [pq.read_table(path)["score"].to_pylist() for path in _files(stored)]
@@ -82,6 +84,22 @@ def test_tables_are_found_again_under_a_new_catalog(spark, lake):
     assert (reopened.scan("numbers").count(), reopened.upsert_table("keyed", ["id"]).read().count()) == (3, 2)
 
 
+def test_partitioned_tables_can_be_queried_by_name_and_under_a_new_catalog(spark, lake):
+    schema, may, june = schema_of(value=INTEGER, snapshot_month=DATE), month("2024-05"), month("2024-06")
+
+    def write(target, batch_id, value, measured):
+        rows = spark.createDataFrame([(value, measured)], schema)
+        target.monthly_table("history", schema).replace_months(rows, [measured])
+        target.batch_log("log", schema).append(rows, batch_id)
+
+    write(lake, 0, 1, may)
+    reopened = Lake(spark, lake.folder, f"{lake.database}_again")
+    for value in (2, 3):
+        write(reopened, 1, value, june)
+        assert_same_rows(reopened.scan("history"), [(1, may), (value, june)])
+        assert_same_rows(reopened.scan("log"), [(1, may, 0), (value, june, 1)])
+
+
 def test_creating_a_table_twice_fails_and_changes_nothing(spark, lake):
     lake.create_table("numbers", spark.range(3))
     for same_folder in (lake, Lake(spark, lake.folder, f"{lake.database}_again")):

@@ -1,6 +1,7 @@
 """Readers. The damaged archives and malformed texts are made up for the tests."""
 
 import hashlib
+import json
 import zipfile
 
 import pytest
@@ -62,7 +63,8 @@ def test_a_faulty_archive_is_rejected_whole_with_its_reason(spark):
 
 
 def test_only_the_last_download_of_a_path_and_month_counts(spark):
-    source = [download(1, b"", path="a"), download(3, b"", path="a"), download(2, b"", "2024-06", "a"), download(0, b"")]
+    source = [download(1, b"", path="a"), download(3, b"", path="a")]
+    source += [download(2, b"", "2024-06", "a"), download(0, b"")]
     latest = archives.latest_downloads(frame(spark, "catalog_archives", source))
     assert_same_rows(latest.select("archive_id"), [(0,), (2,), (3,)])
 
@@ -103,6 +105,26 @@ def test_the_sample_paths_to_download_again(spark, sample_dir):
     assert_same_rows(queries.rejected_archives(spark, sample_dir).select("archive_id"), expected)
 
 
+def test_the_recommendations_inside_the_sample_archives(spark, sample_dir):
+    expected = []
+    for row in by_hand.latest_downloads(_sample_archives(sample_dir)):
+        text = dict(by_hand.unzipped(row["zip_bytes"]) or []).get(archives.RECOMMENDATIONS_MEMBER, "{}")
+        for key, entries in json.loads(text).items():
+            ranked = enumerate(entries or [], start=1)
+            expected += [(row["snapshot_month"], key, rank, entry) for rank, entry in ranked if entry is not None]
+    assert expected
+    assert_same_rows(queries.archived_recommendations(spark, sample_dir), expected)
+
+
+def test_the_records_of_one_large_archive_are_parsed_by_several_tasks(spark, tmp_path):
+    rows = [artist(hashlib.sha256(str(number).encode()).hexdigest()) for number in range(20_000)]
+    (tmp_path / "all.zip").write_bytes(zip_bytes(export(artists=rows)))
+    downloads = archives.faultless(archives.read_zip_files(spark, str(tmp_path), month("2024-05")))
+    found = archives.read_records(downloads, "artists")
+    assert_same_rows(found, rows)
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_zip_and_json_files_are_read_from_storage(spark, tmp_path):
     (tmp_path / "one.zip").write_bytes(content := zip_bytes(export()))
     (tmp_path / "lists.json").write_text('{\n "a1": ["a3", "a2"],\n "a2": []\n}')
@@ -142,7 +164,9 @@ def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     assert records(read_csv(spark, str(tmp_path))) == [artist("a1")]
 
 
-@pytest.mark.parametrize("text", [f"{ARTIST_HEADER}\na1,1,[],x,many\n", "id,followers,name,genres,popularity\na,1,x,[],1\n"])
+@pytest.mark.parametrize(
+    "text", [f"{ARTIST_HEADER}\na1,1,[],x,many\n", "id,followers,name,genres,popularity\na,1,x,[],1\n"]
+)
 def test_a_csv_file_that_does_not_fit_fails_the_read(spark, tmp_path, text):
     (tmp_path / "artists.csv").write_text(text)
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):

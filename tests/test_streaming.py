@@ -142,14 +142,15 @@ def test_a_batch_looks_back_only_at_its_own_months_and_nearby_days(spark, lake):
 
 
 def test_a_new_download_replaces_the_old_one_in_any_order(inbox, lake):
-    def holding(*popularities):
-        return export([track("t1", popularity=value) for value in popularities], [artist("a1")])
+    def holding(archive_id, path, *popularities):
+        members = export([track("t1", popularity=value) for value in popularities], [artist("a1")])
+        return download(archive_id, members, path=path)
 
     box, may = inbox("catalog_archives"), month("2024-05")
-    box.deliver([download(1, holding(1), path="a"), download(4, holding(4, None), path="b"), download(5, holding(5), path="c")])
+    box.deliver([holding(1, "a", 1), holding(4, "b", 4, None), holding(5, "c", 5)])
     archives.start_archive_ingest(box.feed, lake).awaitTermination()
     forget_last_commit(lake)
-    box.deliver([download(2, holding(2, 2), path="a"), download(3, holding(3), path="b"), download(6, b"cut", path="c")])
+    box.deliver([holding(2, "a", 2, 2), holding(3, "b", 3), download(6, b"cut", path="c")])
     archives.start_archive_ingest(box.feed, lake).awaitTermination()
 
     expected = [(may, "a", 2, "loaded", 2, 1, 4), (may, "b", 4, "loaded", 2, 1, 4), (may, "c", 6, "rejected", 0, 0, 0)]
@@ -164,5 +165,6 @@ def test_streaming_the_sample_archives(spark, sample_dir):
         load = by_hand.exported_records(row["zip_bytes"])
         tracks, artists = load.values() if load else ([], [])
         counts = len(tracks), len(artists), sum(record["popularity"] or 0 for record in tracks)
-        expected.append((row["snapshot_month"], row["file_path"], row["archive_id"], "loaded" if load else "rejected", *counts))
+        status = "loaded" if load else "rejected"
+        expected.append((row["snapshot_month"], row["file_path"], row["archive_id"], status, *counts))
     assert_same_rows(queries.stream_archive_ingest(spark, sample_dir), expected)

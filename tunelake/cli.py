@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tunelake import registry
-from tunelake.jobs import deliveries, exports, history, ingest, merges, publish
+from tunelake.jobs import deliveries, exports, history, ingest, merges, publish, scoring
 from tunelake.jobs.ingest import TableNames
 from tunelake.quality.validation import validate_tracks
 from tunelake.runtime.session import build_session
@@ -46,6 +46,8 @@ _OPTIONS = {
     "--month": {"required": True, "type": _month, "help": "as yyyy-MM"},
     "--months": {"required": True, "type": _month, "nargs": "+", "help": "as yyyy-MM"},
     "--interval": {"help": "keep running and poll this often, e.g. '5 minutes'; by default, stop once caught up"},
+    "--rows": {"type": int, "default": 60, "help": "default: %(default)s"},
+    "table": {"help": "the table's name within the lake"},
     "stream": {"choices": STREAMS},
 }
 
@@ -135,6 +137,21 @@ def _versions(lake: Lake, options: Options) -> None:
     history.merge_artist_versions(read_table(lake.spark, options.data, "artist_snapshots"), lake)
 
 
+def _train(lake: Lake, options: Options) -> None:
+    """Train and save the popularity and hit models on the raw tables, and show their held-out accuracy."""
+    scoring.train_models(lake.scan(options.tracks_table), lake.scan(options.artists_table), lake).show()
+
+
+def _score(lake: Lake, options: Options) -> None:
+    """Score the track table with the saved models."""
+    scoring.score_tracks(lake.scan(options.tracks_table), lake.scan(options.artists_table), lake)
+
+
+def _show(lake: Lake, options: Options) -> None:
+    """Show the first rows of one of the lake's tables."""
+    lake.scan(options.table).show(options.rows, truncate=40)
+
+
 def _stream(lake: Lake, options: Options) -> None:
     """Start or resume a streaming job."""
     start, feed_names, table_names = STREAMS[options.stream]
@@ -156,6 +173,9 @@ JOBS = {
     "merge-pulls": (_merge_pulls, ["--data"]),
     "history": (_history, ["--data", "--months"]),
     "versions": (_versions, ["--data"]),
+    "train": (_train, []),
+    "score": (_score, []),
+    "show": (_show, ["table", "--rows"]),
     "stream": (_stream, ["stream", "--data", "--interval"]),
 }
 

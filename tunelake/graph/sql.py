@@ -3,15 +3,18 @@
 from tunelake.plans.sql import LISTED, UNIQUE_ARTISTS, UNIQUE_TRACKS
 from tunelake.sources.sql import LINKS
 
-_GRAPH = f"links AS MATERIALIZED {LINKS}, nodes AS MATERIALIZED (SELECT src AS id FROM links UNION SELECT dst FROM links)"
+_GRAPH = f"""
+links AS MATERIALIZED {LINKS}, nodes AS MATERIALIZED (SELECT src AS id FROM links UNION SELECT dst FROM links)"""
 
 RELATED_ARTIST_REACH = f"""
 WITH {_GRAPH}
 SELECT id AS artist_id,
     (SELECT count(*) FROM links WHERE src = nodes.id) AS out_links,
     (SELECT count(*) FROM links WHERE dst = nodes.id) AS in_links,
-    (SELECT count(*) FROM links a JOIN links b ON b.src = a.dst AND b.dst = a.src WHERE a.src = nodes.id) AS mutual_links,
-    (SELECT coalesce(sum(followers), 0) FROM links JOIN {UNIQUE_ARTISTS} a ON a.id = src WHERE dst = nodes.id) AS audience
+    (SELECT count(*) FROM links a JOIN links b ON b.src = a.dst AND b.dst = a.src
+        WHERE a.src = nodes.id) AS mutual_links,
+    (SELECT coalesce(sum(followers), 0) FROM links JOIN {UNIQUE_ARTISTS} a ON a.id = src
+        WHERE dst = nodes.id) AS audience
 FROM nodes"""
 
 _PAGERANK_STEPS = "".join(
@@ -20,7 +23,8 @@ _PAGERANK_STEPS = "".join(
         SELECT id, (0.15 + 0.85 * (SELECT coalesce(sum(score), 0) FROM scores_{step} s ANTI JOIN links ON src = s.id))
             / (SELECT count(*) FROM nodes) + 0.85 * coalesce(received, 0) AS score
         FROM nodes LEFT JOIN (
-            SELECT dst AS id, sum(score * share) AS received FROM shares JOIN scores_{step} s ON s.id = src GROUP BY dst)
+            SELECT dst AS id, sum(score * share) AS received
+            FROM shares JOIN scores_{step} s ON s.id = src GROUP BY dst)
         USING (id))"""
     for step in range(20)
 )
@@ -46,7 +50,8 @@ SELECT id AS artist_id, label AS community_id, count(*) OVER (PARTITION BY label
 TWO_HOP_RECOMMENDATIONS = f"""
 WITH links AS MATERIALIZED {LINKS},
 paths AS (
-    SELECT a.src, b.dst, count(*) AS path_count FROM links a JOIN links b ON b.src = a.dst AND b.dst <> a.src GROUP BY ALL)
+    SELECT a.src, b.dst, count(*) AS path_count
+    FROM links a JOIN links b ON b.src = a.dst AND b.dst <> a.src GROUP BY ALL)
 SELECT src AS artist_id, row_number() OVER (PARTITION BY src ORDER BY path_count DESC, dst) AS rank,
     dst AS candidate_id, path_count
 FROM paths ANTI JOIN links USING (src, dst) QUALIFY rank <= 10"""
@@ -62,6 +67,7 @@ QUALIFY rank <= 10"""
 
 SIMILAR_ARTISTS = f"""
 WITH sized AS (SELECT *, count(*) OVER (PARTITION BY src) AS size FROM {LINKS} QUALIFY size >= 5)
-SELECT a.src AS artist_a, b.src AS artist_b, count(*) AS shared_count, count(*) / (a.size + b.size - count(*)) AS jaccard
+SELECT a.src AS artist_a, b.src AS artist_b, count(*) AS shared_count,
+    count(*) / (a.size + b.size - count(*)) AS jaccard
 FROM sized a JOIN sized b ON a.dst = b.dst AND a.src < b.src
 GROUP BY a.src, b.src, a.size, b.size HAVING jaccard >= 0.5"""

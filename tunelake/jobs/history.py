@@ -6,41 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.missing import nan_to_null
-from tunelake.operators.joins import lookup_join
+from tunelake.plans.history import joined_popularity
 from tunelake.plans.readings import monthly_readings, timeline
-from tunelake.plans.wide import fill_followers, flatten_credits, prefixed_artists
 from tunelake.runtime.scratch import staged
 from tunelake.runtime.session import concurrently
-from tunelake.schemas import DATE, FLOAT, INTEGER, TEXT, schema_of
+from tunelake.schemas import HISTORY, READINGS
 from tunelake.sinks.lake import Lake
 
 POPULARITY_HISTORY = "popularity_history"
 ARTIST_VERSIONS = "artist_popularity_versions"
 
-_HISTORY = schema_of(
-    snapshot_month=DATE,
-    track_id=TEXT,
-    track_popularity=INTEGER,
-    artist_id=TEXT,
-    followers=FLOAT,
-    artist_popularity=INTEGER,
-)
-
-
-def joined_popularity(track_snapshots: DataFrame, artist_snapshots: DataFrame) -> DataFrame:
-    """Pair every credit of a track's monthly reading with the artist's reading of the same month."""
-    credits = flatten_credits(monthly_readings(track_snapshots, "id_artists").drop("landed_at"))
-    artists = monthly_readings(artist_snapshots, nan_to_null("followers").alias("followers")).drop("landed_at")
-    joined = lookup_join(
-        credits,
-        fill_followers(prefixed_artists(artists)),
-        ["artist_id", "snapshot_month"],
-        spread_by="track_id",
-        keys_like=flatten_credits(track_snapshots),
-    )
-    return joined.select(*_HISTORY.names)
-
 
 def load_history(
     track_snapshots: DataFrame,
@@ -51,7 +26,7 @@ def load_history(
 ) -> DataFrame:
     """Replace the given months of the history, leave all others untouched, and return the whole history."""
     chosen = F.col("snapshot_month").isin(list(months))
-    table = lake.monthly_table(name, _HISTORY)
+    table = lake.monthly_table(name, HISTORY)
     table.replace_months(joined_popularity(track_snapshots.where(chosen), artist_snapshots.where(chosen)), months)
     return table.read()
 
@@ -81,12 +56,12 @@ def merge_artist_versions(delivery: DataFrame, lake: Lake, name: str = ARTIST_VE
     A late row can split a version and a correction can join two, so the readings behind the versions are kept in
     `<name>_readings`. Only the artists in the delivery are recomputed.
     """
-    columns = ["id", "snapshot_month", "landed_at", "popularity"]
     readings = lake.upsert_table(f"{name}_readings", ["id"])
     versions = lake.upsert_table(name, ["artist_id"])
-    known = delivery.select(*columns)
+    known = delivery.select(*READINGS.names)
     if readings.exists():
         known = known.unionByName(readings.read().join(delivery.select("id").distinct(), "id", "semi"))
     with staged(monthly_readings(known)) as settled:
-        concurrently(lake.spark, lambda: readings.upsert(settled), lambda: versions.upsert(popularity_versions(settled)))
+        revised = popularity_versions(settled)
+        concurrently(lake.spark, lambda: readings.upsert(settled), lambda: versions.upsert(revised))
     return versions.read()

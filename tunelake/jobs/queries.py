@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.jobs import deliveries, exports, history, ingest, merges, publish
+from tunelake.jobs import deliveries, exports, history, ingest, merges, publish, scoring
 from tunelake.jobs.ingest import TableNames
 from tunelake.plans.catalog import both_datasets
 from tunelake.plans.readings import is_overdue, months_in
@@ -125,3 +125,8 @@ def sorted_track_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export any five flattened credit rows."""
     return exports.export_preview(read_table(spark, data_dir, "tracks"), Lake.fresh(spark))
+
+
+def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save both popularity models, and report their accuracy on the held-out tracks."""
+    return scoring.train_models(*read_tables(spark, data_dir, "tracks", "artists"), Lake.fresh(spark))

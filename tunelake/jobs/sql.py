@@ -3,7 +3,7 @@
 from tunelake.plans.sql import (
     ARTIST_READINGS,
     FILLED_FOLLOWERS,
-    TOKENS,
+    JOINED_POPULARITY,
     TRACK_READINGS,
     UNIQUE_TRACKS,
     WIDE_TABLE,
@@ -58,11 +58,7 @@ SELECT *, 'kept' AS action FROM artists ANTI JOIN incoming USING (id)
 UNION ALL SELECT *, 'updated' FROM incoming SEMI JOIN artists USING (id)
 UNION ALL SELECT *, 'inserted' FROM incoming ANTI JOIN artists USING (id)"""
 
-SNAPSHOT_HISTORY = f"""
-SELECT t.snapshot_month, t.id AS track_id, t.popularity AS track_popularity,
-    a.id AS artist_id, {FILLED_FOLLOWERS} AS followers, a.popularity AS artist_popularity
-FROM (SELECT *, unnest({TOKENS}) AS token FROM {TRACK_READINGS}) t
-JOIN {ARTIST_READINGS} a ON a.id = t.token AND a.snapshot_month = t.snapshot_month"""
+SNAPSHOT_HISTORY = f"SELECT * FROM {JOINED_POPULARITY}"
 
 ARTIST_POPULARITY_VERSIONS = f"""
 WITH marked AS (

@@ -8,7 +8,7 @@ from tunelake.functions.dates import month_number
 from tunelake.functions.missing import clipped, or_zero
 from tunelake.functions.vectors import total
 from tunelake.models.training import RIDGE, Predictor
-from tunelake.plans.readings import is_usable, monthly_readings, timeline
+from tunelake.plans.readings import is_usable, reading_series, timeline
 from tunelake.runtime.scratch import materialize
 
 _LOOKBACK_READINGS = 5
@@ -25,7 +25,7 @@ def _series(track_snapshots: DataFrame, target: Column) -> DataFrame:
     month = F.col("snapshot_month")
     has_left = F.lead(month).over(timeline()).isNull() & (month < target)
     return (
-        monthly_readings(track_snapshots)
+        reading_series(track_snapshots)
         .withColumn("months", F.when(has_left, F.array(month, target)).otherwise(F.array(month)))
         .withColumn("month", F.explode("months"))
         .select("id", "month", F.when(F.col("month") == month, F.col("popularity")))

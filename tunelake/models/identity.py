@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.names import performer_key
 from tunelake.models.traits import artist_traits, trait
+from tunelake.operators.aggregates import greatest_row
 from tunelake.operators.graph import connected_components
 from tunelake.operators.joins import lookup_join
 from tunelake.plans.catalog import unique_artists
@@ -18,12 +19,12 @@ from tunelake.runtime.scratch import materialize
 from tunelake.runtime.session import concurrently
 
 
-def _namesakes(artists: DataFrame, tracks: DataFrame) -> DataFrame:
-    """(`artist_id`, `name_key`) for the names, from the artist table or from credits, that several known ids bear."""
-    own = artists.select(F.col("id").alias("artist_id"), "name").dropna()
-    billed = credited_names(tracks).select("artist_id", F.col("listed_name").alias("name"))
-    billed = lookup_join(billed, own.select("artist_id").distinct(), ["artist_id"], "semi", spread_by="name")
-    keys = materialize(own.union(billed).select("artist_id", performer_key("name").alias("name_key")).distinct())
+def _namesakes(profiles: DataFrame, tracks: DataFrame) -> DataFrame:
+    """(`artist_id`, `name_key`) for the names that several ids have, in the artist table or as usual billing."""
+    billings = greatest_row(credited_names(tracks), ["artist_id"], ["credit_count", "listed_name"])
+    name = F.explode(F.array_distinct(F.array("artist_name", "listed_name"))).alias("name")
+    names = profiles.join(billings, "artist_id", "left").select("artist_id", name).dropna()
+    keys = materialize(names.select("artist_id", performer_key("name").alias("name_key")).distinct())
     shared = keys.where(F.col("name_key") != "").groupBy("name_key").count().where(F.col("count") > 1)
     return materialize(lookup_join(keys, shared, ["name_key"], "semi", spread_by="artist_id"))
 
@@ -37,10 +38,15 @@ def _weighted_traits(traits: DataFrame, suspects: DataFrame, artist_count: int)
 
 
 def _candidate_pairs(suspects: DataFrame, weighted: DataFrame) -> DataFrame:
-    """Pair each id (`src`) with the lowest id of the same name and trait (`dst`), so a common name stays linear."""
-    named = lookup_join(weighted, suspects, ["artist_id"], spread_by="trait")
-    anchors = named.groupBy("name_key", "trait").agg(F.min("artist_id").alias("dst"))
-    anchored = lookup_join(named, anchors, ["name_key", "trait"], spread_by="artist_id")
+    """Pair each id (`src`) with the richest profile of the same name and trait (`dst`), so a common name stays linear.
+
+    `src` thus has the smaller profile of the two, and a star's long list of traits is never read once per pair.
+    """
+    sizes = weighted.groupBy("artist_id").agg(F.count("*").alias("trait_count"))
+    profiles = lookup_join(suspects, sizes, ["artist_id"], spread_by="name_key")
+    named = materialize(lookup_join(weighted.drop("weight"), profiles, ["artist_id"], spread_by="trait"))
+    anchors = greatest_row(named, ["name_key", "trait"], ["trait_count", F.col("artist_id").alias("dst")])
+    anchored = lookup_join(named, anchors.drop("trait_count"), ["name_key", "trait"], spread_by="artist_id")
     return anchored.select(F.col("artist_id").alias("src"), "dst").where(F.col("src") != F.col("dst")).distinct()
 
 
@@ -48,18 +54,16 @@ def _scored_pairs(pairs: DataFrame, weighted: DataFrame) -> DataFrame:
     """Add the weight of a pair's shared traits (`evidence`), and its `overlap`: its share of the smaller profile."""
     of_src = lookup_join(weighted.withColumnRenamed("artist_id", "src"), pairs, ["src"], spread_by="trait")
     of_dst = weighted.select(F.col("artist_id").alias("dst"), "trait", F.lit(True).alias("is_shared"))
-    compared = (
+    evidence = F.sum(F.when(F.col("is_shared"), F.col("weight")))
+    return (
         lookup_join(of_src, of_dst, ["dst", "trait"], "left", spread_by="src")
         .groupBy("src", "dst")
         .agg(
-            F.sum(F.when(F.col("is_shared"), F.col("weight"))).alias("evidence"),
-            F.sum("weight").alias("src_weight"),
+            evidence.alias("evidence"),
+            F.try_divide(evidence, F.sum("weight")).alias("overlap"),
             F.bool_or(F.col("trait") == trait("partner", "dst")).alias("are_partners"),
         )
     )
-    dst_weights = weighted.groupBy(F.col("artist_id").alias("dst")).agg(F.sum("weight").alias("dst_weight"))
-    sized = lookup_join(compared, dst_weights, ["dst"], spread_by="src", keys_like=pairs)
-    return sized.withColumn("overlap", F.try_divide("evidence", F.least("src_weight", "dst_weight")))
 
 
 def resolve_identities(
@@ -69,10 +73,10 @@ def resolve_identities(
 
     `min_evidence` is in units of one trait that nobody else has, so it needs no tuning to the catalog's size.
     """
-    profiles, suspects, traits = concurrently(
+    profiles = materialize(fill_followers(unique_artists(artists)).select("artist_id", "artist_name", "followers"))
+    suspects, traits = concurrently(
         artists.sparkSession,
-        lambda: materialize(fill_followers(unique_artists(artists)).select("artist_id", "artist_name", "followers")),
-        lambda: _namesakes(artists, tracks),
+        lambda: _namesakes(profiles, tracks),
         lambda: materialize(artist_traits(artists, tracks, links)),
     )
     weighted = _weighted_traits(traits, suspects, profiles.count())

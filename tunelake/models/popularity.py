@@ -13,9 +13,13 @@ from tunelake.functions.missing import clipped, finite
 from tunelake.models.features import curves, flag, is_held_out, scaled, track_inputs
 from tunelake.models.training import RIDGE, Predictor, examples
 from tunelake.operators.joins import lookup_join
+from tunelake.operators.ranking import top_n_per_group
 from tunelake.plans.catalog import per_listed_artist, unique_artists, unique_tracks
+from tunelake.sinks.lake import Lake
 
 HIT_POPULARITY = 50
+POPULARITY_MODEL = "popularity_model"
+HIT_MODEL = "hit_model"
 
 
 def _artist_standing(tracks: DataFrame, artists: DataFrame) -> DataFrame:
@@ -55,6 +59,22 @@ def expected_popularity(model: Predictor, rows: DataFrame) -> DataFrame:
     return model.apply(rows, "predicted_popularity", clipped(F.col("prediction"), 0, 100), if_blank=F.lit(50.0))
 
 
+def learn_expected_popularity(tracks: DataFrame, artists: DataFrame, lake: Lake) -> DataFrame:
+    """Train the popularity model, save it in the lake, and apply it to all tracks."""
+    rows = popularity_examples(tracks, artists)
+    model = train_popularity_model(rows)
+    model.save(lake, POPULARITY_MODEL)
+    return expected_popularity(model, rows)
+
+
+def surprises(expected: DataFrame, n: int = 100) -> DataFrame:
+    """The tracks whose popularity lies furthest 'above' and 'below' the expected one, by the size of that `gap`."""
+    gap = F.col("gap")
+    rated = expected.withColumn("gap", F.col("popularity") - F.col("predicted_popularity")).where(gap != 0)
+    sided = rated.withColumn("side", F.when(gap > 0, "above").otherwise("below")).drop("held_out")
+    return top_n_per_group(sided, ["side"], [F.abs(gap).desc(), "track_id"], n)
+
+
 def hit_examples(tracks: DataFrame) -> DataFrame:
     """One example per track, from the track alone."""
     is_hit = (F.col("track_popularity") >= HIT_POPULARITY).alias("is_hit")
@@ -72,3 +92,11 @@ def train_hit_model(rows: DataFrame) -> Predictor:
 def hit_probabilities(model: Predictor, rows: DataFrame) -> DataFrame:
     """Add each example's `hit_probability`."""
     return model.apply(rows, "hit_probability", vector_to_array(F.col("probability"))[1], if_blank=F.lit(0.5))
+
+
+def learn_hit_probabilities(tracks: DataFrame, lake: Lake) -> DataFrame:
+    """Train the hit model, save it in the lake, and apply it to all tracks."""
+    rows = hit_examples(tracks)
+    model = train_hit_model(rows)
+    model.save(lake, HIT_MODEL)
+    return hit_probabilities(model, rows)

@@ -10,18 +10,17 @@ from tunelake.sources.tables import read_table, read_tables
 
 def popularity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity to expect of each track, given its sound, age and artists."""
-    rows = popularity.popularity_examples(*read_tables(spark, data_dir, "tracks", "artists"))
-    model = popularity.train_popularity_model(rows)
-    model.save(Lake.fresh(spark), "popularity_model")
-    return popularity.expected_popularity(model, rows)
+    return popularity.learn_expected_popularity(*read_tables(spark, data_dir, "tracks", "artists"), Lake.fresh(spark))
+
+
+def popularity_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 tracks that most exceed their expected popularity, and the 100 that fall furthest short of it."""
+    return popularity.surprises(popularity_regression(spark, data_dir))
 
 
 def hit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's chance of being a hit, judged from the track alone."""
-    rows = popularity.hit_examples(read_table(spark, data_dir, "tracks"))
-    model = popularity.train_hit_model(rows)
-    model.save(Lake.fresh(spark), "hit_model")
-    return popularity.hit_probabilities(model, rows)
+    return popularity.learn_hit_probabilities(read_table(spark, data_dir, "tracks"), Lake.fresh(spark))
 
 
 def popularity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

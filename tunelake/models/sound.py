@@ -35,7 +35,8 @@ def _fully_measured(tracks: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def _sounds(tracks: DataFrame) -> DataFrame:
     """The tracks that have all nine audio features, as a vector."""
-    return _fully_measured(tracks, AUDIO_FEATURES).select("track_id", array_to_vector(F.array(*AUDIO_FEATURES)).alias("sound"))
+    sound = array_to_vector(F.array(*AUDIO_FEATURES))
+    return _fully_measured(tracks, AUDIO_FEATURES).select("track_id", sound.alias("sound"))
 
 
 def _fit_scaler(sounds: DataFrame) -> StandardScalerModel:
@@ -57,12 +58,15 @@ def cluster_sounds(tracks: DataFrame, lake: Lake, k: int = 8, restarts: int = 3)
     model.write().overwrite().save(lake.path(SOUND_CLUSTER_MODEL))
 
     assigned = model.transform(sounds).select(
-        "track_id", F.col("prediction").cast("long").alias("cluster_id"), vector_to_array(F.col("features")).alias("point")
+        "track_id",
+        F.col("prediction").cast("long").alias("cluster_id"),
+        vector_to_array(F.col("features")).alias("point"),
     )
     point, mean = (elements(name, len(AUDIO_FEATURES)) for name in ("point", "mean"))
     one_row_per_cluster = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, point)).alias("mean"))
     distance = F.sqrt(total((own - centre) ** 2 for own, centre in zip(point, mean)))
-    return assigned.join(F.broadcast(one_row_per_cluster), "cluster_id").select("track_id", "cluster_id", distance.alias("distance"))
+    compared = assigned.join(F.broadcast(one_row_per_cluster), "cluster_id")
+    return compared.select("track_id", "cluster_id", distance.alias("distance"))
 
 
 def assign_sounds(tracks: DataFrame, lake: Lake) -> DataFrame:

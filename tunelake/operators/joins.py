@@ -95,6 +95,14 @@ def lookup_join(
     return hot.scatter(rows, spread_by).join(hot.replicate(lookup), [*on, SALT], how).drop(SALT)
 
 
+def partitioned_unless_hot(rows: DataFrame, key: str) -> DataFrame:
+    """Partition `rows` by `key`, so that one shuffle serves an aggregation on finer keys and the windows after it.
+
+    If a key is hot, the rows are returned as they are. The aggregation then shrinks that key before it is gathered.
+    """
+    return rows if HotKeys.find(rows, [key]).hashes else rows.repartition(key)
+
+
 def with_group_size(rows: DataFrame, key: str, name: str, *, spread_by: str) -> DataFrame:
     """Add the number of rows that share each row's non-null key. Unlike a window, this never gathers a group."""
     sizes = rows.groupBy(key).agg(F.count("*").alias(name))
@@ -115,7 +123,7 @@ def repeated_join(rows: DataFrame, key: str, *, spread_by: str) -> Iterator[Call
 
     def join(lookup: DataFrame) -> DataFrame:
         _require_same_key_types(rows, lookup, [key])
-        return placed.join(hot.replicate(lookup), [key, SALT]).drop(SALT)
+        return placed.join(hot.replicate(lookup).hint("merge"), [key, SALT]).drop(SALT)
 
     placed.persist()
     try:

@@ -32,10 +32,11 @@ def _front_items(sets: DataFrame, needed_share: float) -> DataFrame:
 
 
 def _overlaps_of_arrays(items: DataFrame, threshold: float, min_size: int) -> DataFrame:
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "item")))["item"]
     sets = materialize(
         with_group_size(items, "item", "frequency", spread_by="key")
         .groupBy("key")
-        .agg(F.count("*").alias("size"), F.sort_array(F.collect_list(F.struct("frequency", "item")))["item"].alias("items"))
+        .agg(F.count("*").alias("size"), rarest_first.alias("items"))
         .where(F.col("size") >= min_size)
     )
     per_member = threshold / (1 + threshold)
@@ -72,7 +73,8 @@ def similar_sets(items: DataFrame, threshold: float, min_size: int = 1, array_li
     else:
         ordinary = lookup_join(items, oversized, ["key"], "anti", spread_by="item")
         sized = lookup_join(items, large.where(F.col("size") >= min_size), ["key"], spread_by="item")
-        overlaps = _overlaps_of_arrays(ordinary, threshold, min_size).union(_overlaps_of_rows(sized, threshold, array_limit))
+        overlaps = _overlaps_of_arrays(ordinary, threshold, min_size)
+        overlaps = overlaps.union(_overlaps_of_rows(sized, threshold, array_limit))
     return overlaps.select(
         F.least("key_a", "key_b").alias("key_a"),
         F.greatest("key_a", "key_b").alias("key_b"),

@@ -33,7 +33,8 @@ def strip_list_syntax(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each track row's id list, with their positions from 0."""
     tokens = F.posexplode(lists.id_tokens("id_artists")).alias("position", "token")
-    return rename_tracks(spark, data_dir).select("track_id", tokens).withColumn("position", F.col("position").cast("long"))
+    listed = rename_tracks(spark, data_dir).select("track_id", tokens)
+    return listed.withColumn("position", F.col("position").cast("long"))
 
 
 def explode_credits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tunelake.functions import ColumnOrName
 from tunelake.functions.dates import delay_days
 from tunelake.operators.aggregates import greatest_row
+from tunelake.operators.joins import partitioned_unless_hot
 
 # A pull is due within the first days of the following month.
 DUE_DAYS = 3
@@ -29,6 +30,11 @@ def monthly_readings(snapshots: DataFrame, *carried: ColumnOrName) -> DataFrame:
     return greatest_row(snapshots.where(is_usable()), ["id", "snapshot_month"], ["landed_at", "popularity", *carried])
 
 
+def reading_series(snapshots: DataFrame, *carried: ColumnOrName) -> DataFrame:
+    """The `monthly_readings`, for a report that goes on to follow each id along its `timeline`."""
+    return monthly_readings(partitioned_unless_hot(snapshots.where(is_usable()), "id"), *carried)
+
+
 def current_readings(snapshots: DataFrame, *carried: ColumnOrName) -> DataFrame:
     """Each id's reading of its newest month. Works on a stream too."""
     return greatest_row(snapshots.where(is_usable()), ["id"], ["snapshot_month", "landed_at", "popularity", *carried])

@@ -9,7 +9,8 @@ TOKENS = r"string_split(regexp_replace(id_artists, '[''\[\] ]', '', 'g'), ',')"
 NON_EMPTY_TOKENS = f"list_filter({TOKENS}, lambda token: token <> '')"
 LISTED = f"list_distinct({NON_EMPTY_TOKENS})"
 GENRE_ITEMS = """list_filter(
-    list_transform(regexp_extract_all(genres, '''[^'']*''|"[^"]*"'), lambda item: item[2:-2]), lambda item: item <> '')"""
+    list_transform(regexp_extract_all(genres, '''[^'']*''|"[^"]*"'), lambda item: item[2:-2]),
+    lambda item: item <> '')"""
 GENRES = f"list_distinct({GENRE_ITEMS})"
 NAMES = r"""list_transform(
     regexp_extract_all(artists, '(?s)''(?:[^''\\]|\\.)*''|"(?:[^"\\]|\\.)*"'),
@@ -19,11 +20,13 @@ KNOWN_FOLLOWERS = "CASE WHEN NOT isnan(followers) THEN followers END"
 FILLED_FOLLOWERS = f"coalesce({KNOWN_FOLLOWERS}, 0)"
 
 
+def _greatest(field):
+    known = f"FILTER (NOT isnan({field.name}))" if field.dataType == FLOAT else ""
+    return f'max("{field.name}") {known} AS "{field.name}"'
+
+
 def _merged(table, schema):
-    greatest = ", ".join(
-        f'max("{field.name}") {f"FILTER (NOT isnan({field.name}))" if field.dataType == FLOAT else ""} AS "{field.name}"'
-        for field in schema[1:]
-    )
+    greatest = ", ".join(map(_greatest, schema[1:]))
     return f"(SELECT id, {greatest} FROM {table} WHERE id IS NOT NULL GROUP BY id)"
 
 
@@ -38,6 +41,11 @@ UNIQUE_TRACKS = _merged("tracks", TRACKS)
 UNIQUE_ARTISTS = _merged("artists", ARTISTS)
 TRACK_READINGS = _readings("track_snapshots", "id_artists")
 ARTIST_READINGS = _readings("artist_snapshots", KNOWN_FOLLOWERS)
+JOINED_POPULARITY = f"""(
+SELECT t.snapshot_month, t.id AS track_id, t.popularity AS track_popularity,
+    a.id AS artist_id, {FILLED_FOLLOWERS} AS followers, a.popularity AS artist_popularity
+FROM (SELECT *, unnest({TOKENS}) AS token FROM {TRACK_READINGS}) t
+JOIN {ARTIST_READINGS} a ON a.id = t.token AND a.snapshot_month = t.snapshot_month)"""
 
 RENAME_TRACKS = "SELECT * RENAME (id AS track_id, name AS track_name, popularity AS track_popularity) FROM tracks"
 RENAME_ARTISTS = "SELECT * RENAME (id AS artist_id, name AS artist_name, popularity AS artist_popularity) FROM artists"

@@ -1,11 +1,12 @@
 """How complete, well-formed and punctual the deliveries were."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunelake.functions.dates import delay_days
-from tunelake.plans.readings import is_overdue, is_usable
+from tunelake.functions.dates import delay_days, month_number
+from tunelake.functions.missing import or_zero
+from tunelake.plans.readings import is_overdue, is_usable, month_before
 from tunelake.sources.csv_files import BAD_NUMBER, EMPTY, GOOD, HEADER, MISSHAPEN, SKIPPED, check_lines
 
 
@@ -36,3 +37,36 @@ def snapshot_delivery_report(snapshots: DataFrame) -> DataFrame:
         F.sum(F.when(usable, F.col("overdue")).otherwise(0)).alias("late_rows"),
         F.max(F.when(usable, F.col("delay"))).alias("max_delay_days"),
     )
+
+
+def export_turnover(records: DataFrame) -> DataFrame:
+    """Per monthly export of one dataset: its rows and ids, and how many ids came, went or changed in popularity.
+
+    Each refresh replaces the tables whole, so a jump in `removed_ids` is the sign that archives are missing. An
+    export is compared with that of the calendar month before; without one, all its ids count as added.
+    """
+    per_id = records.groupBy("id", "snapshot_month").agg(
+        F.count("*").alias("rows"), F.max("popularity").alias("popularity")
+    )
+    is_kept = F.col("id").isNotNull() & month_before("rows").isNotNull()
+    has_changed = is_kept & ~month_before("popularity").eqNullSafe(F.col("popularity"))
+    per_month = (
+        per_id.withColumns({"is_kept": is_kept, "has_changed": has_changed})
+        .groupBy("snapshot_month")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count("id").alias("id_count"),
+            F.count_if("is_kept").alias("kept_ids"),
+            F.count_if("has_changed").alias("changed_ids"),
+        )
+    )
+    # This window sees one row per month.
+    ids_before = F.sum("id_count").over(Window.orderBy(month_number("snapshot_month")).rangeBetween(-1, -1))
+    return per_month.select(
+        "snapshot_month",
+        "row_count",
+        "id_count",
+        (F.col("id_count") - F.col("kept_ids")).alias("added_ids"),
+        (or_zero(ids_before) - F.col("kept_ids")).alias("removed_ids"),
+        "changed_ids",
+    )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.plans.catalog import both_datasets, per_dataset
 from tunelake.quality import credits, deliveries, duplicates, profiles, validation
-from tunelake.schemas import ARTISTS, TRACKS
+from tunelake.schemas import ARTISTS, DATASETS, TRACKS
 from tunelake.sinks.lake import Lake
+from tunelake.sources.archives import faultless, latest_downloads, read_records
 from tunelake.sources.tables import read_table, read_tables
 
 
@@ -43,6 +44,13 @@ def snapshot_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_dataset(deliveries.snapshot_delivery_report, *feeds)
 
 
+def export_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tracks and artists each monthly export adds, removes and changes."""
+    loadable = faultless(latest_downloads(read_table(spark, data_dir, "catalog_archives")))
+    exports = [read_records(loadable, dataset, "snapshot_month") for dataset in DATASETS]
+    return per_dataset(deliveries.export_turnover, *exports)
+
+
 def track_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate clean track rows from failing ones, and list the rules that those break."""
     return validation.validate_tracks(read_table(spark, data_dir, "tracks"), Lake.fresh(spark))

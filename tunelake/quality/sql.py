@@ -41,7 +41,8 @@ UNION ALL SELECT id, 'uncredited', count(*) FROM artists ANTI JOIN listed USING
 
 CREDIT_NAME_MISMATCHES = f"""
 SELECT artist_id, listed_name, a.name AS catalog_name, count(*) AS credit_count
-FROM (SELECT unnest({TOKENS}) AS artist_id, unnest({NAMES}) AS listed_name FROM tracks WHERE len({TOKENS}) = len({NAMES}))
+FROM (SELECT unnest({TOKENS}) AS artist_id, unnest({NAMES}) AS listed_name
+    FROM tracks WHERE len({TOKENS}) = len({NAMES}))
 JOIN {UNIQUE_ARTISTS} a ON a.id = artist_id AND a.name <> listed_name GROUP BY ALL"""
 
 CSV_LOAD_REPORT = " UNION ALL ".join(
@@ -78,7 +79,9 @@ _RULES = {
     "duration_ms_range": "duration_ms < 1",
     "loudness_range": "isnan(loudness) OR loudness NOT BETWEEN -60 AND 0",
     "key_range": "key NOT BETWEEN 0 AND 11",
-    **{f"{name}_range": f"isnan({name}) OR {name} NOT BETWEEN 0 AND 1" for name in ("explicit", "mode", *UNIT_FEATURES)},
+    **{
+        f"{name}_range": f"isnan({name}) OR {name} NOT BETWEEN 0 AND 1" for name in ("explicit", "mode", *UNIT_FEATURES)
+    },
 }
 TRACK_VALIDATION = " UNION ALL ".join(
     f"SELECT id AS track_id, '{rule}' AS rule FROM tracks WHERE {broken}" for rule, broken in _RULES.items()

@@ -25,14 +25,16 @@ def artist_scorecard(tracks: DataFrame, artists: DataFrame) -> DataFrame:
             F.max("year").alias("last_year"),
         )
     )
-    profiles = fill_followers(unique_artists(artists)).select("artist_id", "artist_name", "artist_popularity", "followers")
-    return profiles.join(catalogs, "artist_id", "left").fillna({"track_count": 0})
+    profiles = unique_artists(artists).select("artist_id", "artist_name", "artist_popularity", "followers")
+    return fill_followers(profiles).join(catalogs, "artist_id", "left").fillna({"track_count": 0})
 
 
 def lead_artist_roles(tracks: DataFrame) -> DataFrame:
     """Each listed id's solo, lead and guest tracks, and their mean popularity alone and in company."""
     listed = with_column_once(unique_tracks(tracks), "ids", listed_ids("id_artists"))
-    credits = listed.select("track_popularity", (F.size("ids") == 1).alias("solo"), F.posexplode("ids").alias("place", "artist_id"))
+    credits = listed.select(
+        "track_popularity", (F.size("ids") == 1).alias("solo"), F.posexplode("ids").alias("place", "artist_id")
+    )
     solo, popularity = F.col("solo"), F.col("track_popularity")
     return credits.groupBy("artist_id").agg(
         F.count_if(solo).alias("solo_tracks"),

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tunelake.functions.dates import release_year
 from tunelake.operators.aggregates import greatest_row, merge_by_id
 from tunelake.operators.joins import lookup_join
-from tunelake.operators.ranking import number_rows, top_n_per_group
+from tunelake.operators.ranking import number_rows, top_n, top_n_per_group
 from tunelake.plans.catalog import chart_order, unique_tracks
 from tunelake.plans.wide import flatten_credits, prefixed_artists
+from tunelake.quality.duplicates import duplicate_recordings
 from tunelake.runtime.scratch import measured
 
 _CHART_COLUMNS = ("track_id", "track_name", "track_popularity")
@@ -28,6 +29,14 @@ def full_track_chart(tracks: DataFrame) -> DataFrame:
     return lookup_join(keyed, measured(ties), ["tie"], spread_by="track_id").drop("tie")
 
 
+def top_recordings(tracks: DataFrame, n: int = 100) -> DataFrame:
+    """The most popular tracks with each song listed once, under the most popular of its `release_count` ids."""
+    grouped = unique_tracks(tracks).join(duplicate_recordings(tracks), "track_id", "left")
+    originals = grouped.where(F.coalesce("canonical_id", "track_id") == F.col("track_id"))
+    release_count = F.coalesce("group_size", F.lit(1)).alias("release_count")
+    return top_n(originals.select(*_CHART_COLUMNS, release_count), chart_order("track"), n)
+
+
 def top_tracks_by_release_year(tracks: DataFrame, n: int = 10) -> DataFrame:
     """The most popular tracks of every known release year."""
     dated = unique_tracks(tracks).select(release_year("release_date").alias("release_year"), *_CHART_COLUMNS)

@@ -69,6 +69,11 @@ def top_track_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.top_track_per_artist(*read_tables(spark, data_dir, "tracks", "artists")).orderBy("artist_id")
 
 
+def top_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most popular songs, with re-releases listed once."""
+    return charts.top_recordings(read_table(spark, data_dir, "tracks"))
+
+
 def top_tracks_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular tracks of every release year."""
     return charts.top_tracks_by_release_year(read_table(spark, data_dir, "tracks"))

@@ -12,6 +12,7 @@ from tunelake.plans.sql import (
     UNIQUE_TRACKS,
     WIDE_TABLE,
 )
+from tunelake.quality.sql import DUPLICATE_RECORDINGS
 from tunelake.reports.sound import PROFILE_COLUMNS
 from tunelake.schemas import TRACK_MEASURES
 
@@ -19,7 +20,8 @@ _WIDE_TRACKS = f"""(
 SELECT track_id, max(track_name) AS track_name, max(track_popularity) AS track_popularity
 FROM {WIDE_TABLE} WHERE track_id IS NOT NULL GROUP BY track_id)"""
 _WIDE_ARTISTS = f"""(
-SELECT artist_id, max(artist_name) AS artist_name, max(followers) AS followers, max(artist_popularity) AS artist_popularity
+SELECT artist_id, max(artist_name) AS artist_name, max(followers) AS followers,
+    max(artist_popularity) AS artist_popularity
 FROM {WIDE_TABLE} GROUP BY artist_id)"""
 _CREDITS = f"(SELECT *, unnest({LISTED}) AS artist_id FROM {UNIQUE_TRACKS})"
 _ARTIST_GENRES = f"(SELECT *, unnest({GENRES}) AS genre FROM {UNIQUE_ARTISTS})"
@@ -57,7 +59,8 @@ QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY track_popularity DESC
 TOP_TRACKS_BY_RELEASE_YEAR = f"""
 SELECT release_year, row_number() OVER (PARTITION BY release_year ORDER BY popularity DESC NULLS LAST, id) AS rank,
     id AS track_id, name AS track_name, popularity AS track_popularity
-FROM (SELECT *, {RELEASE_YEAR} AS release_year FROM {UNIQUE_TRACKS}) WHERE release_year IS NOT NULL QUALIFY rank <= 10"""
+FROM (SELECT *, {RELEASE_YEAR} AS release_year FROM {UNIQUE_TRACKS})
+WHERE release_year IS NOT NULL QUALIFY rank <= 10"""
 
 POPULARITY_HISTOGRAM = " UNION ALL ".join(
     f"""
@@ -71,14 +74,17 @@ POPULARITY_HISTOGRAM = " UNION ALL ".join(
 )
 
 ARTIST_SCORECARD = f"""
-SELECT a.id AS artist_id, a.name AS artist_name, a.popularity AS artist_popularity, coalesce(a.followers, 0) AS followers,
-    count(c.id) AS track_count, avg(c.popularity) AS avg_track_popularity, median(c.popularity) AS median_track_popularity,
+SELECT a.id AS artist_id, a.name AS artist_name, a.popularity AS artist_popularity,
+    coalesce(a.followers, 0) AS followers,
+    count(c.id) AS track_count, avg(c.popularity) AS avg_track_popularity,
+    median(c.popularity) AS median_track_popularity,
     min({RELEASE_YEAR}) AS first_year, max({RELEASE_YEAR}) AS last_year
 FROM {UNIQUE_ARTISTS} a LEFT JOIN {_CREDITS} c ON c.artist_id = a.id GROUP BY a.id, a.name, a.popularity, a.followers"""
 
 LEAD_ARTIST_ROLES = f"""
 SELECT artist_id, count(*) FILTER (size = 1) AS solo_tracks,
-    count(*) FILTER (size > 1 AND artist_id = leader) AS lead_tracks, count(*) FILTER (artist_id <> leader) AS guest_tracks,
+    count(*) FILTER (size > 1 AND artist_id = leader) AS lead_tracks,
+    count(*) FILTER (artist_id <> leader) AS guest_tracks,
     avg(popularity) FILTER (size = 1) AS avg_solo_popularity, avg(popularity) FILTER (size > 1) AS avg_shared_popularity
 FROM (SELECT *, len({LISTED}) AS size, {NON_EMPTY_TOKENS}[1] AS leader FROM {_CREDITS}) GROUP BY artist_id"""
 
@@ -132,3 +138,9 @@ FEATURE_CORRELATIONS = f"WITH merged AS MATERIALIZED {UNIQUE_TRACKS}" + " UNION
     FROM merged WHERE isfinite({a}::DOUBLE) AND isfinite({b}::DOUBLE)"""
     for a, b in combinations(sorted(TRACK_MEASURES), 2)
 )
+
+TOP_RECORDINGS = f"""
+SELECT row_number() OVER (ORDER BY popularity DESC NULLS LAST, id) AS rank, id AS track_id, name AS track_name,
+    popularity AS track_popularity, coalesce(group_size, 1) AS release_count
+FROM {UNIQUE_TRACKS} t LEFT JOIN ({DUPLICATE_RECORDINGS}) d ON d.track_id = t.id
+WHERE canonical_id IS NULL OR canonical_id = id QUALIFY rank <= 100"""

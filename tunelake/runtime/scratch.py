@@ -32,35 +32,21 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tunelake-{label}-{uuid.uuid4().hex}"
 
 
-class _ScratchFolder:
-    """A folder under a fresh name, which goes away with the application at the latest."""
+class _ScratchTable:
+    """Rows stored in a folder under a fresh name, which goes away with the application at the latest."""
 
-    def __init__(self, spark: SparkSession):
-        self.path = fresh_folder(spark, "scratch")
-        self._system, self._location = files.resolve(spark, self.path)
-        self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
-
-    def discard(self) -> None:
-        self._system.delete(self._location, True)
-        self._system.cancelDeleteOnExit(self._location)
-
-
-class _ScratchTable(_ScratchFolder):
     def __init__(self, frame: DataFrame):
-        super().__init__(frame.sparkSession)
-        frame.write.parquet(f"{self.path}/rows")
-        self.rows = frame.sparkSession.read.schema(frame.schema).parquet(f"{self.path}/rows")
-
+        spark = frame.sparkSession
+        path = fresh_folder(spark, "scratch")
+        self._system, self._folder = files.resolve(spark, path)
+        self._system.mkdirs(self._folder)
+        self._system.deleteOnExit(self._folder)
+        frame.write.parquet(f"{path}/rows")
+        self.rows = spark.read.schema(frame.schema).parquet(f"{path}/rows")
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Make an empty folder for the length of a `with` block."""
-    folder = _ScratchFolder(spark)
-    try:
-        yield folder.path
-    finally:
-        folder.discard()
+    def discard(self) -> None:
+        self._system.delete(self._folder, True)
+        self._system.cancelDeleteOnExit(self._folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -37,8 +37,8 @@ def task_count(frame: DataFrame) -> int:
 def across_cores(frame: DataFrame, *row_key: str) -> DataFrame:
     """Deal a small input out to the cores, ahead of costly work on each row. `row_key` tells its rows apart.
 
-    A Parquet row group is read by one task, so a few of them leave most cores idle. A large input has enough, and is
-    returned as it is, without a shuffle.
+    An archive or a Parquet row group is read by one task, so a few of them leave most cores idle. A large input has
+    enough, and is returned as it is, without a shuffle.
     """
     cores, size = frame.sparkSession.sparkContext.defaultParallelism, input_bytes(frame)
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)

@@ -84,6 +84,14 @@ WIDE = schema_of(
     artist_name=TEXT,
     artist_popularity=INTEGER,
 )
+HISTORY = schema_of(
+    snapshot_month=DATE,
+    track_id=TEXT,
+    track_popularity=INTEGER,
+    artist_id=TEXT,
+    followers=FLOAT,
+    artist_popularity=INTEGER,
+)
 
 AUDIO_FEATURES = tuple(field.name for field in TRACKS if field.dataType == FLOAT)
 # The audio features that run from 0 to 1.

@@ -1,7 +1,7 @@
 """Downloaded ZIP archives of the catalog export, held one per row.
 
 An archive is accepted or rejected whole, so it is read in two passes: one that only judges it, and one per dataset
-that takes its records apart. Neither stores or shuffles a record.
+that takes its records apart. Python only unpacks and cuts the text into records; Spark judges and parses them.
 """
 
 import datetime
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunelake.functions.csv_text import fits_schema, is_well_formed, split_fields
-from tunelake.runtime.scratch import measured
+from tunelake.operators.reshape import with_column_once
+from tunelake.runtime.scratch import materialize, measured
 from tunelake.runtime.sizing import across_cores
 from tunelake.schemas import BYTES, DATASETS, INTEGER, TEXT, schema_of
 from tunelake.sources import unzip
@@ -51,14 +52,15 @@ def latest_downloads(archives: DataFrame) -> DataFrame:
     return without(archives, archives.select("archive_id").join(newest, "archive_id", "anti"))
 
 
-def _unpacked(archives: DataFrame, decode: Callable[[bytes], Iterator[tuple]], decoded: StructType) -> DataFrame:
-    source = archives.select("archive_id", *DOWNLOAD_KEY, "zip_bytes")
-    return unzip.unpack(across_cores(source, "archive_id"), decode, decoded)
+def _numbered_texts(archives: DataFrame, decode: Callable[[bytes], Iterator[tuple]], decoded: StructType) -> DataFrame:
+    """An archive is unpacked by one task. If the whole export is a few archives, all cores share their records."""
+    texts = unzip.unpack(archives.select("archive_id", *DOWNLOAD_KEY, "zip_bytes"), decode, decoded)
+    return across_cores(texts, "archive_id", "record_no")
 
 
 def member_chunks(archives: DataFrame) -> DataFrame:
     """Unpack every member into rows of at most 8 MB, numbered from 0, each with the member's size and digest."""
-    return _unpacked(archives, unzip.member_chunks, _MEMBER_CHUNKS).drop(*DOWNLOAD_KEY)
+    return unzip.unpack(archives.select("archive_id", "zip_bytes"), unzip.member_chunks, _MEMBER_CHUNKS)
 
 
 def archive_verdicts(archives: DataFrame) -> DataFrame:
@@ -75,9 +77,9 @@ def archive_verdicts(archives: DataFrame) -> DataFrame:
         judged = judged.when(~fits_schema(text, schema), F.format_string("record %d %s", "record_no", fault))
         problem = problem.when(F.col("dataset") == dataset, judged)
 
-    texts = _unpacked(archives, partial(unzip.texts_to_check, list(DATASETS)), _TEXTS_TO_CHECK)
+    texts = _numbered_texts(archives, partial(unzip.texts_to_check, list(DATASETS)), _TEXTS_TO_CHECK)
     # Headers stay, so that a faultless archive is listed too.
-    findings = texts.withColumn("problem", problem).where(is_header | F.col("problem").isNotNull())
+    findings = with_column_once(texts, "problem", problem).where(is_header | F.col("problem").isNotNull())
     reason = F.concat_ws(": ", F.concat("dataset", F.lit(".csv")), "problem").alias("reason")
     first = F.min(F.when(F.col("problem").isNotNull(), F.struct("record_no", reason)))
     return findings.groupBy("archive_id", *DOWNLOAD_KEY).agg(first["reason"].alias("reason"))
@@ -88,13 +90,18 @@ def rejected_archives(archives: DataFrame) -> DataFrame:
     return archive_verdicts(archives).where(F.col("reason").isNotNull())
 
 
+def faultless(archives: DataFrame) -> DataFrame:
+    """The archives that have no problem. They are judged once, however often the result is read."""
+    return without(archives, materialize(rejected_archives(archives)))
+
+
 def read_records(accepted: DataFrame, dataset: str, *origin: str) -> DataFrame:
     """The typed 'tracks' or 'artists' records of faultless archives, followed by the archives' `origin` columns."""
-    texts = _unpacked(accepted, partial(unzip.record_texts, dataset), schema_of(text=TEXT))
+    texts = _numbered_texts(accepted, partial(unzip.record_texts, dataset), schema_of(record_no=INTEGER, text=TEXT))
     return parse_records(texts, "text", DATASETS[dataset], *origin)
 
 
 def recommendation_files(archives: DataFrame) -> DataFrame:
-    """The recommendation file of each intact archive that has one, as (`file_id`, `json_text`) under its id."""
-    texts = _unpacked(archives, partial(unzip.member_text, RECOMMENDATIONS_MEMBER), schema_of(json_text=TEXT))
-    return texts.select(F.col("archive_id").alias("file_id"), "json_text")
+    """The recommendation file of each intact archive that has one, as (`file_id`, `snapshot_month`, `json_text`)."""
+    files = archives.select(F.col("archive_id").alias("file_id"), "snapshot_month", "zip_bytes")
+    return unzip.unpack(files, partial(unzip.member_text, RECOMMENDATIONS_MEMBER), schema_of(json_text=TEXT))

@@ -3,16 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.sources import archives
+from tunelake.sources.related import ranked_entries
 from tunelake.sources.tables import read_table
 
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track records of every faultless archive, each with its `archive_id`."""
-    downloads = read_table(spark, data_dir, "catalog_archives")
-    faultless = archives.without(downloads, archives.rejected_archives(downloads))
+    faultless = archives.faultless(read_table(spark, data_dir, "catalog_archives"))
     return archives.read_records(faultless, "tracks", "archive_id")
 
 
 def rejected_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths to download again: those whose latest archive can't be loaded, with the reason."""
     return archives.rejected_archives(archives.latest_downloads(read_table(spark, data_dir, "catalog_archives")))
+
+
+def archived_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked artist recommendations that came inside each month's archives."""
+    latest = archives.latest_downloads(read_table(spark, data_dir, "catalog_archives"))
+    return ranked_entries(archives.recommendation_files(latest), "snapshot_month")

@@ -46,4 +46,5 @@ SELECT * FROM (
     FROM related_artist_files, json_each(CASE WHEN json_valid(json_text) THEN json_text ELSE '{}' END) AS member)
 WHERE related_artist_id IS NOT NULL)"""
 LINKS = f"""(
-SELECT DISTINCT artist_id AS src, related_artist_id AS dst FROM {RANKED_ENTRIES} WHERE artist_id <> related_artist_id)"""
+SELECT DISTINCT artist_id AS src, related_artist_id AS dst
+FROM {RANKED_ENTRIES} WHERE artist_id <> related_artist_id)"""

@@ -113,11 +113,10 @@ def texts_to_check(datasets: Sequence[str], data: bytes) -> Iterator[tuple]:
 
 
 def record_texts(dataset: str, data: bytes) -> Iterator[tuple]:
-    """Yield the text of each record after the header, from an archive that has passed the check."""
+    """Yield (record_no, text) for each record after the header, from an archive that has passed the check."""
     texts = _csv_texts(zipfile.ZipFile(io.BytesIO(data)), dataset)
     next(texts)
-    for text in texts:
-        yield (text,)
+    yield from enumerate(texts, start=1)
 
 
 def unpack(archives: DataFrame, decode: Callable[[bytes], Iterator[tuple]], decoded: StructType) -> DataFrame:

@@ -7,7 +7,8 @@ STREAM_LATEST_POPULARITY = f"""
 SELECT id AS track_id, snapshot_month, landed_at, popularity FROM {TRACK_READINGS}
 QUALIFY snapshot_month = max(snapshot_month) OVER (PARTITION BY id)"""
 
-STREAM_TRENDING_ARTISTS = f"SELECT id AS artist_id, snapshot_month, popularity, delta FROM {ARTIST_DELTAS} WHERE delta >= 5"
+STREAM_TRENDING_ARTISTS = f"""
+SELECT id AS artist_id, snapshot_month, popularity, delta FROM {ARTIST_DELTAS} WHERE delta >= 5"""
 
 STREAM_MONTHLY_TOTALS = """
 SELECT snapshot_month, count(*) FILTER (NOT late) AS accepted_rows, count(*) FILTER (late) AS late_rows,

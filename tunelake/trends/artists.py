@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.dates import month_number
 from tunelake.operators.aggregates import greatest_row
+from tunelake.operators.joins import partitioned_unless_hot
 from tunelake.plans.catalog import per_listed_artist
-from tunelake.plans.readings import monthly_readings, timeline, with_delta
+from tunelake.plans.readings import reading_series, timeline, with_delta
 
 _MONTHS_BACK = {"month": 1, "year": 12}
 
 
 def follower_growth(artist_snapshots: DataFrame) -> DataFrame:
     """Each month's followers with the gain and rate since exactly one month and one year earlier."""
-    counted = artist_snapshots.dropna(subset=["id", "followers"])
+    counted = partitioned_unless_hot(artist_snapshots.dropna(subset=["id", "followers"]), "id")
     counts = greatest_row(counted, ["id", "snapshot_month"], ["landed_at", "followers"])
     growth = []
     for span, months in _MONTHS_BACK.items():
@@ -28,7 +29,7 @@ def follower_growth(artist_snapshots: DataFrame) -> DataFrame:
 def catalog_momentum(track_snapshots: DataFrame) -> DataFrame:
     """Per listed artist and month: its tracks, their mean popularity, how many rose, and their mean change."""
     return (
-        per_listed_artist(with_delta(monthly_readings(track_snapshots, "id_artists")))
+        per_listed_artist(with_delta(reading_series(track_snapshots, "id_artists")))
         .groupBy("artist_id", "snapshot_month")
         .agg(
             F.count("*").alias("track_count"),

@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelake.plans.history import joined_popularity
 from tunelake.sinks.lake import Lake
 from tunelake.sources.tables import read_table, read_tables
 from tunelake.trends import artists, rankings, tracks, volumes
@@ -81,6 +82,12 @@ def artist_catalog_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     return artists.catalog_momentum(read_table(spark, data_dir, "track_snapshots"))
 
 
+def monthly_catalog_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of tracks, artists and followers as they stood in each month."""
+    pulls = read_tables(spark, data_dir, "track_snapshots", "artist_snapshots")
+    return volumes.monthly_catalog_totals(joined_popularity(*pulls))
+
+
 def approx_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated tracks and artists per month, per year and overall, from stored monthly sketches."""
     snapshots = read_table(spark, data_dir, "track_snapshots")

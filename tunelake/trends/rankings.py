@@ -1,33 +1,31 @@
 """Who leads and who rises, month by month. The functions take either feed and keep its `id` column."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.dates import month_number
 from tunelake.functions.lists import listed_genres
 from tunelake.operators.aggregates import merge_by_id
 from tunelake.operators.ranking import top_n_per_group
-from tunelake.plans.readings import month_before, monthly_readings, timeline, with_delta
+from tunelake.plans.readings import month_before, monthly_readings, reading_series, timeline, with_delta
 
 CHART_SIZE = 100
 
 
 def period_leaders(snapshots: DataFrame, n: int = 10) -> DataFrame:
     """The ids with the highest mean reading of every calendar month and year (`grain`, `period`)."""
+
+    def entry(grain: str, period: Column, popularity: Column) -> Column:
+        return F.struct(F.lit(grain).alias("grain"), period.alias("period"), popularity.alias("popularity"))
+
     month, year = F.col("snapshot_month"), F.trunc("snapshot_month", "year")
     same_year = Window.partitionBy("id", year)
+    yearly = entry("year", year, F.avg("popularity").over(same_year))
     # Each reading enters its month's ranking, and an id's first reading of a year enters that year's with the mean.
-    entries = monthly_readings(snapshots).select(
+    entries = reading_series(snapshots).select(
         "id",
-        F.struct(
-            F.lit("month").alias("grain"), month.alias("period"), F.col("popularity").cast("double").alias("popularity")
-        ).alias("monthly"),
-        F.when(
-            month == F.min(month).over(same_year),
-            F.struct(
-                F.lit("year").alias("grain"), year.alias("period"), F.avg("popularity").over(same_year).alias("popularity")
-            ),
-        ).alias("yearly"),
+        entry("month", month, F.col("popularity").cast("double")).alias("monthly"),
+        F.when(month == F.min(month).over(same_year), yearly).alias("yearly"),
     )
     entrants = entries.select("id", F.inline(F.array("monthly", "yearly"))).where(F.col("grain").isNotNull())
     return top_n_per_group(entrants, ["grain", "period"], [F.desc("popularity"), "id"], n)
@@ -35,13 +33,13 @@ def period_leaders(snapshots: DataFrame, n: int = 10) -> DataFrame:
 
 def top_risers(snapshots: DataFrame, n: int = 10) -> DataFrame:
     """Each month's ids with the largest gain since the calendar month before."""
-    changes = with_delta(monthly_readings(snapshots)).where(F.col("delta").isNotNull()).drop("landed_at")
+    changes = with_delta(reading_series(snapshots)).where(F.col("delta").isNotNull()).drop("landed_at")
     return top_n_per_group(changes, ["snapshot_month"], [F.desc("delta"), "id"], n)
 
 
 def trending_genres(artist_snapshots: DataFrame, artists: DataFrame, n: int = 10, min_artists: int = 3) -> DataFrame:
     """Each month's genres with the highest mean gain, among those with `min_artists` measured artists."""
-    changes = with_delta(monthly_readings(artist_snapshots)).where(F.col("delta").isNotNull())
+    changes = with_delta(reading_series(artist_snapshots)).where(F.col("delta").isNotNull())
     genres = merge_by_id(artists).select("id", F.explode(listed_genres("genres")).alias("genre"))
     means = (
         changes.join(genres, "id")

@@ -1,6 +1,14 @@
 """The trend reports in DuckDB SQL, which the tests compare with Spark's results."""
 
-from tunelake.plans.sql import ARTIST_READINGS, GENRES, LISTED, TRACK_READINGS, UNIQUE_ARTISTS, UNIQUE_TRACKS
+from tunelake.plans.sql import (
+    ARTIST_READINGS,
+    GENRES,
+    JOINED_POPULARITY,
+    LISTED,
+    TRACK_READINGS,
+    UNIQUE_ARTISTS,
+    UNIQUE_TRACKS,
+)
 
 
 def _period_leaders(readings, entity):
@@ -88,7 +96,8 @@ BREAKOUT_TRACKS = f"""
 WITH readings AS {TRACK_READINGS}
 SELECT r.id AS track_id, r.snapshot_month, r.popularity, count(*) AS baseline_months,
     avg(b.popularity) AS baseline_mean, max(b.popularity) AS baseline_max
-FROM readings r JOIN readings b ON b.id = r.id AND date_diff('month', b.snapshot_month, r.snapshot_month) BETWEEN 1 AND 6
+FROM readings r JOIN readings b
+    ON b.id = r.id AND date_diff('month', b.snapshot_month, r.snapshot_month) BETWEEN 1 AND 6
 GROUP BY r.id, r.snapshot_month, r.popularity
 HAVING count(*) >= 3 AND (r.popularity - 15) * count(*) >= sum(b.popularity)"""
 
@@ -96,7 +105,8 @@ TRACK_POPULARITY_AS_OF = f"""
 WITH known AS (
     SELECT * FROM (SELECT *, unnest(['2023-01-05', '2023-07-05', '2024-01-05'])::DATE AS as_of FROM track_snapshots)
     WHERE popularity IS NOT NULL AND landed_at < as_of
-    QUALIFY row_number() OVER (PARTITION BY as_of, id ORDER BY snapshot_month DESC, landed_at DESC, popularity DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY as_of, id ORDER BY snapshot_month DESC, landed_at DESC, popularity DESC) = 1)
 SELECT as_of, id AS track_id, snapshot_month, known.popularity AS known_popularity, r.popularity AS final_popularity
 FROM known JOIN {TRACK_READINGS} r USING (id, snapshot_month)"""
 
@@ -154,3 +164,9 @@ FROM (
         unnest([strftime(snapshot_month, '%Y-%m'), strftime(snapshot_month, '%Y'), 'all']) AS period
     FROM track_snapshots)
 GROUP BY period"""
+
+MONTHLY_CATALOG_TOTALS = f"""
+SELECT snapshot_month, count(DISTINCT track_id) AS total_tracks, count(DISTINCT artist_id) AS total_artists,
+    sum(followers) FILTER (mention = 1) AS total_followers
+FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_month, artist_id) AS mention FROM {JOINED_POPULARITY})
+GROUP BY snapshot_month"""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tunelake.functions.dates import month_number, release_month
 from tunelake.functions.lists import listed_ids
 from tunelake.operators.aggregates import merge_by_id
-from tunelake.operators.joins import lookup_join
-from tunelake.plans.readings import is_usable, monthly_readings, months_in, timeline
+from tunelake.operators.joins import lookup_join, partitioned_unless_hot
+from tunelake.plans.readings import is_usable, monthly_readings, months_in, reading_series, timeline
 
 
 def filled_series(snapshots: DataFrame, smoothing_months: int = 3) -> DataFrame:
@@ -18,7 +18,7 @@ def filled_series(snapshots: DataFrame, smoothing_months: int = 3) -> DataFrame:
     month = month_number("snapshot_month")
     gap = F.coalesce(F.lead(month).over(timeline()) - month - 1, F.lit(0))
     filled = (
-        monthly_readings(snapshots)
+        reading_series(snapshots)
         .withColumn("gap", gap)
         .withColumn("months_stale", F.explode(F.sequence(F.lit(0), "gap")))
         .withColumn("snapshot_month", F.add_months("snapshot_month", F.col("months_stale").cast("int")))
@@ -33,7 +33,7 @@ def breakouts(snapshots: DataFrame, jump: int = 15, lookback_months: int = 6, mi
     """The readings at least `jump` points above the track's mean over the calendar months before."""
     baseline = timeline("month").rangeBetween(-lookback_months, -1)
     compared = (
-        monthly_readings(snapshots)
+        reading_series(snapshots)
         .withColumn("month", month_number("snapshot_month"))
         .select(
             F.col("id").alias("track_id"),
@@ -66,7 +66,7 @@ def popularity_as_of(snapshots: DataFrame, report_dates: Sequence[datetime.date]
         return F.struct(reports[name].alias("as_of"), F.max(F.when(F.col(name).isNotNull(), values)).alias("values"))
 
     return (
-        snapshots.where(is_usable())
+        partitioned_unless_hot(snapshots.where(is_usable()), "id")
         .groupBy("id", "snapshot_month")
         .agg(F.max(version)["popularity"].alias("final_popularity"), *known_then)
         .groupBy("id")
@@ -77,14 +77,14 @@ def popularity_as_of(snapshots: DataFrame, report_dates: Sequence[datetime.date]
     )
 
 
-def _change(month: Column, change_type: Column, before: Column, after: Column) -> Column:
-    old, new = (listed_ids(F.coalesce(credits, F.lit(""))) for credits in (before, after))
-    return F.struct(
-        month.alias("snapshot_month"),
-        change_type.alias("change_type"),
-        F.size(F.array_except(new, old)).cast("long").alias("ids_added"),
-        F.size(F.array_except(old, new)).cast("long").alias("ids_removed"),
-    )
+def _change(month: Column, change_type: str, before: Column, after: Column) -> Column:
+    kind = F.lit(change_type).alias("change_type")
+    return F.struct(month.alias("snapshot_month"), kind, before.alias("before"), after.alias("after"))
+
+
+def _ids_only_in(credits: str, others: str) -> Column:
+    own, other = (listed_ids(F.coalesce(name, F.lit(""))) for name in (credits, others))
+    return F.size(F.array_except(own, other)).cast("long")
 
 
 def pull_changes(snapshots: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def pull_changes(snapshots: DataFrame) -> DataFrame:
     months = F.lit(months_in(snapshots.where(is_usable()))).cast("array<date>")
     pull, credits, nothing = F.col("pull"), F.col("id_artists"), F.lit("")
     neighbours = (
-        monthly_readings(snapshots, "id_artists")
+        reading_series(snapshots, "id_artists")
         .withColumn("pull", F.array_position(months, F.col("snapshot_month")).cast("int"))
         .withColumns(
             {
@@ -103,13 +103,14 @@ def pull_changes(snapshots: DataFrame) -> DataFrame:
         )
     )
     month, next_month, before = F.col("snapshot_month"), F.try_element_at(months, pull + 1), F.col("credits_before")
-    on_arrival = F.when(F.col("is_new"), _change(month, F.lit("added"), nothing, credits)).when(
-        ~credits.eqNullSafe(before), _change(month, F.lit("recredited"), before, credits)
-    )
-    on_leaving = F.when(F.col("is_last"), _change(next_month, F.lit("removed"), credits, nothing))
+    on_arrival = F.when(F.col("is_new"), _change(month, "added", nothing, credits))
+    on_arrival = on_arrival.when(~credits.eqNullSafe(before), _change(month, "recredited", before, credits))
+    on_leaving = F.when(F.col("is_last"), _change(next_month, "removed", credits, nothing))
     return (
-        neighbours.select(F.col("id").alias("track_id"), F.inline(F.array(F.when(pull > 1, on_arrival), on_leaving)))
+        neighbours.where(F.col("is_new") | F.col("is_last") | ~credits.eqNullSafe(before))
+        .select(F.col("id").alias("track_id"), F.inline(F.array(F.when(pull > 1, on_arrival), on_leaving)))
         .where(month.isNotNull())
+        .withColumns({"ids_added": _ids_only_in("after", "before"), "ids_removed": _ids_only_in("before", "after")})
         .where((F.col("change_type") != "recredited") | (F.col("ids_added") + F.col("ids_removed") > 0))
         .select("snapshot_month", "track_id", "change_type", "ids_added", "ids_removed")
     )

@@ -1,4 +1,4 @@
-"""How much each pull holds: distinct tracks and artists from mergeable sketches, and the most credited artists."""
+"""How much each pull holds: its tracks and artists, exactly or from mergeable sketches, and the most credited."""
 
 import datetime
 
@@ -14,6 +14,18 @@ from tunelake.sinks.lake import Lake
 _SKETCH_BITS = 14
 
 
+def monthly_catalog_totals(history: DataFrame) -> DataFrame:
+    """The dashboard's three headline numbers for every month of the joined history, from one pass over it."""
+    track = F.struct(F.lit(True).alias("is_track"), F.col("track_id").alias("id"), F.lit(0.0).alias("followers"))
+    artist = F.struct(F.lit(False).alias("is_track"), F.col("artist_id").alias("id"), F.col("followers"))
+    entities = history.select("snapshot_month", F.inline(F.array(track, artist))).distinct()
+    return entities.groupBy("snapshot_month").agg(
+        F.count_if("is_track").alias("total_tracks"),
+        F.count_if(~F.col("is_track")).alias("total_artists"),
+        F.sum("followers").alias("total_followers"),
+    )
+
+
 def monthly_summaries(track_snapshots: DataFrame) -> DataFrame:
     """One small row per month: its exact `row_count`, and sketches of its track ids and listed artist ids."""
     credits = track_snapshots.select(
