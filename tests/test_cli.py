@@ -51,7 +51,12 @@ def test_a_query_writes_its_result(spark, tiny_dir, tmp_path):
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listing = capsys.readouterr().out
-    assert all(name in listing and query.__doc__ in listing for name, query in registry.all_queries().items())
+    assert all(name in listing and registry.summary(query) in listing for name, query in registry.all_queries().items())
+
+
+def test_a_query_is_described_in_full(capsys):
+    main(["describe", "trending_tracks"])
+    assert "`delta`" in capsys.readouterr().out
 
 
 def test_a_badly_written_month_is_refused(run, capsys):

@@ -139,6 +139,14 @@ def test_a_further_download_reloads_its_month_and_an_unknown_month_changes_nothi
     assert_same_rows(lake.scan("tracks_data").select("id"), [("t1",)])
 
 
+def test_too_many_rejected_archives_keep_the_last_month_in_place(lake, archives):
+    ingest_month(archives, MAY, lake, max_rejected=0)
+    with pytest.raises(ValueError, match="1 archives"):
+        publish.refresh_month(archives, JUNE, lake, max_rejected=0)
+    assert lake.scan("tracks_data").count() == lake.scan("tracks").count() == 2
+    assert publish.refresh_month(archives, JUNE, lake, max_rejected=1).count() == 1
+
+
 def test_an_exported_record_that_does_not_fit_fails_the_run_and_keeps_the_table(spark, lake, monkeypatch):
     names = TableNames("songs", "bands", "credits")
     lake.create_table("songs", frame(spark, "tracks", [track("t1")]))

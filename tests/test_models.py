@@ -243,6 +243,9 @@ def test_identity_resolution_joins_split_profiles_and_keeps_namesakes_apart(spar
 
     assert share_merged("twin") >= 0.9 and share_merged("namesake") <= 0.1
     assert found.id_count.equals(found.groupby("performer_id").id_count.transform("size"))
+    assert found.verdict.eq("merged").equals(found.id_count > 1)
+    assert (found.verdict[[f"namesake-{row['id']}" for row in originals]] == "namesake").mean() >= 0.9
+    assert np.mean([found.closest_id[row["id"]] == f"twin-{row['id']}" for row in originals]) >= 0.9
 
 
 def test_embeddings_place_artists_near_their_held_out_links(spark, sample_dir):

@@ -14,8 +14,6 @@ REPORTS = {
     for package in ("plans", "reports", "trends", "quality")
     for name, query in registry.queries_in(package).items()
 }
-# This report broadcasts one row per month.
-WITH_FIXED_BROADCAST = {"heavy_hitter_artists"}
 
 
 def _shuffle_keys(frame):
@@ -28,8 +26,7 @@ def _shuffle_keys(frame):
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_has_no_cross_join_no_row_by_row_python_and_no_unchecked_broadcast(spark, tiny_dir, name):
     plan = physical_plan(REPORTS[name](spark, tiny_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert ("Broadcast" in plan) == (name in WITH_FIXED_BROADCAST)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|Broadcast", plan)
 
 
 def test_one_shuffle_settles_corrections_and_follows_each_track(spark, tiny_dir):

@@ -166,6 +166,20 @@ def test_sketched_totals_are_within_five_percent(spark, sample_dir):
         assert row["approx_artists"] == pytest.approx(exact[period]["artists"], rel=0.05)
 
 
+def test_heavy_hitters_are_found_among_far_more_artists_than_the_sketch_tracks(spark):
+    slot, total = F.col("id") % 1000, 600_000
+    credited = F.when(slot < 333, "star").when(slot < 338, "just_in").when(slot < 342, "just_out")
+    rows = spark.range(total).select(
+        F.lit(month("2024-01")).alias("snapshot_month"),
+        credited.otherwise(F.col("id").cast("string")).alias("id_artists"),
+    )
+    found = {row.artist_id: row for row in volumes.heavy_hitters(rows).collect()}
+    assert found.keys() == {"star", "just_in"}
+    for name, share in (("star", 0.333), ("just_in", 0.005)):
+        assert found[name].month_credits == total
+        assert share <= found[name].approx_credits / total <= share + 0.0003
+
+
 def test_summaries_stored_month_by_month_answer_any_range(spark, lake, tiny_dir):
     snapshots, first, last = read_table(spark, tiny_dir, "track_snapshots"), month("2023-02"), month("2023-04")
     volumes.store_summaries(snapshots.where(F.col("snapshot_month") <= first), lake)

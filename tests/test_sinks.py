@@ -100,6 +100,23 @@ def test_partitioned_tables_can_be_queried_by_name_and_under_a_new_catalog(spark
         assert_same_rows(reopened.scan("log"), [(1, may, 0), (value, june, 1)])
 
 
+def test_everything_in_a_lake_can_be_read_by_name_without_its_catalog(spark, lake):
+    rows = spark.range(3).withColumn("snapshot_month", F.lit(month("2024-05")))
+    lake.dataset("plain").publish(rows)
+    lake.table("replaced").replace(rows)
+    lake.upsert_table("keyed", ["id"]).upsert(rows)
+    lake.batch_log("logged", rows.schema).append(rows, 0)
+    reopened = Lake(spark, lake.folder, f"{lake.database}_again")
+    for name in ("plain", "replaced", "keyed", "logged"):
+        assert_same_rows(reopened.scan(name).select(*rows.columns), rows)
+
+
+def test_a_folder_with_other_peoples_data_is_not_taken_for_a_lake(spark, tmp_path):
+    (tmp_path / "data" / "tracks").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="not a lake"):
+        Lake(spark, str(tmp_path))
+
+
 def test_creating_a_table_twice_fails_and_changes_nothing(spark, lake):
     lake.create_table("numbers", spark.range(3))
     for same_folder in (lake, Lake(spark, lake.folder, f"{lake.database}_again")):

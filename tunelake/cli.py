@@ -2,6 +2,7 @@
 
 import argparse
 import datetime
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -45,6 +46,7 @@ _OPTIONS = {
     "--files": {"action": "store_true", "help": "--data holds the ZIP or JSON files themselves"},
     "--month": {"required": True, "type": _month, "help": "as yyyy-MM"},
     "--months": {"required": True, "type": _month, "nargs": "+", "help": "as yyyy-MM"},
+    "--max-rejected": {"type": int, "help": "fail, keeping the tables, if more archives than this are rejected"},
     "--interval": {"help": "keep running and poll this often, e.g. '5 minutes'; by default, stop once caught up"},
     "--rows": {"type": int, "default": 60, "help": "default: %(default)s"},
     "table": {"help": "the table's name within the lake"},
@@ -69,12 +71,12 @@ def _pulls(lake: Lake, options: Options) -> list[DataFrame]:
 
 def _refresh(lake: Lake, options: Options) -> None:
     """Replace the raw tables and the wide table by one month's archives."""
-    publish.refresh_month(_archives(lake, options), options.month, lake, _names(options))
+    publish.refresh_month(_archives(lake, options), options.month, lake, _names(options), options.max_rejected)
 
 
 def _ingest(lake: Lake, options: Options) -> None:
     """Replace the lake data and the raw tables by one month's archives."""
-    ingest.ingest_month(_archives(lake, options), options.month, lake, _names(options))
+    ingest.ingest_month(_archives(lake, options), options.month, lake, _names(options), options.max_rejected)
 
 
 def _extract(lake: Lake, options: Options) -> None:
@@ -148,7 +150,7 @@ def _score(lake: Lake, options: Options) -> None:
 
 
 def _show(lake: Lake, options: Options) -> None:
-    """Show the first rows of one of the lake's tables."""
+    """Show the first rows of one of the lake's tables or Parquet datasets."""
     lake.scan(options.table).show(options.rows, truncate=40)
 
 
@@ -160,8 +162,8 @@ def _stream(lake: Lake, options: Options) -> None:
 
 
 JOBS = {
-    "refresh": (_refresh, ["--data", "--files", "--month"]),
-    "ingest": (_ingest, ["--data", "--files", "--month"]),
+    "refresh": (_refresh, ["--data", "--files", "--month", "--max-rejected"]),
+    "ingest": (_ingest, ["--data", "--files", "--month", "--max-rejected"]),
     "extract": (_extract, ["--data", "--files", "--month"]),
     "publish": (_publish, []),
     "dashboard": (_dashboard, []),
@@ -197,7 +199,11 @@ def _list_queries(_: Options) -> None:
     for package in registry.PACKAGES:
         print(package)
         for name, query in registry.queries_in(package).items():
-            print(f"  {name:<28} {query.__doc__}")
+            print(f"  {name:<28} {registry.summary(query)}")
+
+
+def _describe_query(options: Options) -> None:
+    print(inspect.getdoc(registry.all_queries()[options.name]))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -214,8 +220,11 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=_run_job)
 
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=_list_queries)
+    describe = commands.add_parser("describe", help="Explain what a ready-made query returns.")
+    describe.set_defaults(run=_describe_query)
     query = commands.add_parser("query", help="Run a ready-made query.")
-    query.add_argument("name", choices=registry.all_queries(), metavar="name", help="as shown by 'list'")
+    for command in (describe, query):
+        command.add_argument("name", choices=registry.all_queries(), metavar="name", help="as shown by 'list'")
     query.add_argument("--data", **_OPTIONS["--data"])
     query.add_argument("--output", help="a new folder for the result as Parquet; by default, show its first rows")
     query.set_defaults(run=_run_query)

@@ -8,50 +8,87 @@ from tunelake.sources.tables import read_table, read_tables
 
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The networks of artists that shared credits connect."""
+    """The networks of artists that shared credits connect.
+
+    Every listed id gets its network's lowest id and size. An artist who only ever records alone is a network of one.
+    """
     return collaborations.networks(read_table(spark, data_dir, "tracks"))
 
 
 def collaboration_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every artist's degrees of separation from the most followed one."""
+    """Every artist's degrees of separation from the most followed one.
+
+    A step is a shared track. Following `via_artist_id` leads back along a shortest path; `hops` is null where there
+    is none.
+    """
     return collaborations.separation_from_top_artist(*read_tables(spark, data_dir, "tracks", "artists"))
 
 
 def collaboration_cores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How tightly knit each artist's circle of collaborators is."""
+    """How tightly knit each artist's circle of collaborators is.
+
+    A `core_number` of k means that the artist is in a circle whose members all have k collaborators within it. Many
+    one-off guests don't raise it.
+    """
     return collaborations.circles(read_table(spark, data_dir, "tracks"))
 
 
 def related_artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How widely each artist is recommended, and to how large an audience."""
+    """How widely each artist is recommended, and to how large an audience.
+
+    Links are counted once each, in both directions and where mutual. `audience` adds up the followers of the artists
+    whose lists name it.
+    """
     return influence.reach(read_links(spark, data_dir), read_table(spark, data_dir, "artists"))
 
 
 def artist_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's influence in the recommendation graph."""
+    """Each artist's influence in the recommendation graph.
+
+    The score is PageRank after 20 iterations with a damping of 0.85, so a recommendation weighs more if it comes from
+    a much recommended artist. Scores add up to 1.
+    """
     return influence.influence_scores(read_links(spark, data_dir))
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scenes of artists whose fans overlap."""
+    """Scenes of artists whose fans overlap.
+
+    Ten times over, every artist takes the label that is most common among itself and its neighbours. A scene is named
+    by the id that its label started from.
+    """
     return influence.scenes(read_links(spark, data_dir))
 
 
 def genre_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A genre for every artist that has one or can be reached from one that does."""
+    """A genre for every artist that has one or can be reached from one that does.
+
+    This lets genre reports cover artists that list none. First genres spread along recommendations by majority;
+    `round_no` is the number of steps, 0 for an artist's own.
+    """
     return influence.inferred_genres(read_table(spark, data_dir, "artists"), read_links(spark, data_dir))
 
 
 def two_hop_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten further artists for each artist's fans, from its recommended artists' lists."""
+    """Ten further artists for each artist's fans, from its recommended artists' lists.
+
+    Candidates are ranked by how many of the artist's recommendations name them. The artist and those it lists already
+    are left out.
+    """
     return recommendations.two_hop_candidates(read_links(spark, data_dir))
 
 
 def related_track_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A ten-track 'fans also like' list for every artist."""
+    """A ten-track 'fans also like' list for every artist.
+
+    It holds the most popular tracks of the artist's recommended artists, except those that credit the artist itself.
+    """
     return recommendations.fan_playlists(read_links(spark, data_dir), read_table(spark, data_dir, "tracks"))
 
 
 def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of artists whose fans are recommended largely the same artists."""
+    """Pairs of artists whose fans are recommended largely the same artists.
+
+    All pairs are found whose lists have five ids or more and a Jaccard similarity of at least 0.5.
+    """
     return recommendations.look_alike_artists(read_links(spark, data_dir))

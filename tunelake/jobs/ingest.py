@@ -29,15 +29,22 @@ class TableNames:
     wide: str = "tracks_artists_data"
 
 
-def ingest_month(archives: DataFrame, month: datetime.date, lake: Lake, names: TableNames = TableNames()) -> str:
+def ingest_month(
+    archives: DataFrame,
+    month: datetime.date,
+    lake: Lake,
+    names: TableNames = TableNames(),
+    max_rejected: int | None = None,
+) -> str:
     """Replace the lake's `tracks` and `artists` and both raw tables by one month's export.
 
-    An archive with any fault is left out whole and listed, with the reason, in `rejected_archives`. Every output is
-    tagged with the id of the load, which is returned; a rerun skips the outputs that carry it already.
+    An archive with any fault is left out whole and listed, with the reason, in `rejected_archives`. If there are more
+    than `max_rejected`, the job fails before it replaces anything else. Every output is tagged with the id of the
+    load, which is returned; a rerun skips the outputs that carry it already.
     """
     downloads = archives.where(F.col("snapshot_month") == month)
     load = _load_id(downloads, month)
-    _publish_datasets(downloads, lake, load)
+    _publish_datasets(downloads, lake, load, max_rejected)
     concurrently(
         lake.spark,
         partial(_replace_raw_table, lake, "tracks", names.tracks, load),
@@ -54,7 +61,7 @@ def _load_id(downloads: DataFrame, month: datetime.date) -> str:
     return f"{month:%Y-%m}/{count}-{digest}"
 
 
-def _publish_datasets(downloads: DataFrame, lake: Lake, load: str) -> None:
+def _publish_datasets(downloads: DataFrame, lake: Lake, load: str, max_rejected: int | None) -> None:
     def is_due(name: str) -> bool:
         return lake.dataset(name).receipt().get("load") != load
 
@@ -64,6 +71,8 @@ def _publish_datasets(downloads: DataFrame, lake: Lake, load: str) -> None:
     latest, rejected = latest_downloads(downloads), lake.dataset(REJECTED_ARCHIVES)
     if is_due(REJECTED_ARCHIVES):
         rejected.publish(rejected_archives(latest), load=load)
+    if max_rejected is not None and (count := rejected.read().count()) > max_rejected:
+        raise ValueError(f"{count} archives of load {load} were rejected; see {rejected.path}")
     accepted = without(latest, rejected.read())
 
     def publish(dataset: str) -> None:

@@ -42,6 +42,12 @@ def transform_load(lake: Lake, load: str, names: TableNames = TableNames()) -> D
     return lake.scan(names.wide)
 
 
-def refresh_month(archives: DataFrame, month: datetime.date, lake: Lake, names: TableNames = TableNames()) -> DataFrame:
+def refresh_month(
+    archives: DataFrame,
+    month: datetime.date,
+    lake: Lake,
+    names: TableNames = TableNames(),
+    max_rejected: int | None = None,
+) -> DataFrame:
     """Replace all three tables by one month's export. A stopped run resumes at its first unfinished step."""
-    return transform_load(lake, ingest_month(archives, month, lake, names), names)
+    return transform_load(lake, ingest_month(archives, month, lake, names, max_rejected), names)

@@ -8,31 +8,41 @@ from tunelake.plans.catalog import both_datasets
 from tunelake.plans.readings import is_overdue, months_in
 from tunelake.plans.wide import by_artist_popularity, wide_table
 from tunelake.quality.profiles import column_types
-from tunelake.schemas import ARTISTS, TRACKS
+from tunelake.schemas import ARTISTS, TRACKS, WIDE
+from tunelake.sinks.datasets import no_rows
 from tunelake.sinks.lake import Lake
 from tunelake.sources.tables import read_table, read_tables, table_path
 
 
-def _archive_months(archives: DataFrame) -> list:
-    if months := months_in(archives):
-        return months
-    raise ValueError("there is no archive to load")
-
-
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the latest month's archives and return both raw tables."""
+    """Ingest the latest month's archives and return both raw tables.
+
+    Only a path's last download is read, and a faulty one is left out whole. Records are stored as delivered, with
+    empty fields as null. They come back stacked, with `dataset` telling tracks from artists.
+    """
     archives, lake = read_table(spark, data_dir, "catalog_archives"), Lake.fresh(spark)
-    ingest.ingest_month(archives, _archive_months(archives)[-1], lake)
+    months = months_in(archives)
+    if not months:
+        return both_datasets(no_rows(spark, TRACKS), no_rows(spark, ARTISTS))
+    ingest.ingest_month(archives, months[-1], lake)
     return both_datasets(lake.scan(TableNames.tracks), lake.scan(TableNames.artists))
 
 
 def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack every archive into the lake and return the manifest of its members."""
+    """Unpack every archive into the lake and return the manifest of its members.
+
+    This is the raw record of what arrived, so superseded downloads count and no member is parsed. Each member is
+    listed with its size and SHA-256; a damaged archive has the single status 'unreadable'.
+    """
     return ingest.extract_archives(read_table(spark, data_dir, "catalog_archives"), Lake.fresh(spark))
 
 
 def publish_tracks_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the wide table by way of its headerless CSV export."""
+    """Publish the wide table by way of its headerless CSV export.
+
+    Table and export thus hold the same values. CSV can't tell null, NaN and empty text apart, so all three come back
+    as null.
+    """
     lake = Lake.fresh(spark)
     lake.register(TableNames.tracks, table_path(data_dir, "tracks"), TRACKS)
     lake.register(TableNames.artists, table_path(data_dir, "artists"), ARTISTS)
@@ -40,15 +50,24 @@ def publish_tracks_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh from archives to wide table once per month, oldest first, and return the last wide table."""
+    """Refresh from archives to wide table once per month, oldest first, and return the last wide table.
+
+    Each refresh replaces the three tables, so only the newest month is left. Credits are matched across all of a
+    month's archives.
+    """
     archives, lake = read_table(spark, data_dir, "catalog_archives"), Lake.fresh(spark)
-    for month in _archive_months(archives):
-        publish.refresh_month(archives, month, lake)
-    return lake.scan(TableNames.wide)
+    wide = no_rows(spark, WIDE)
+    for month in months_in(archives):
+        wide = publish.refresh_month(archives, month, lake)
+    return wide
 
 
 def tracks_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the wide table straight to a new table."""
+    """Save the wide table straight to a new table.
+
+    There is a row for each listed artist id of each track row and each artist row with that id. Missing followers
+    become 0, and nothing else is cleaned.
+    """
     wide = wide_table(*read_tables(spark, data_dir, "tracks", "artists"))
     return Lake.fresh(spark).create_table(TableNames.wide, wide)
 
@@ -60,73 +79,123 @@ def _lake_with_wide_table(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def popularity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the credits of artists with a popularity of 70 to 100 from the clustered wide table."""
+    """Fetch the credits of artists with a popularity of 70 to 100 from the clustered wide table.
+
+    This is the lookup that the table is clustered for: the range reaches the Parquet scan, which skips the other
+    files.
+    """
     return by_artist_popularity(_lake_with_wide_table(spark, data_dir).scan(TableNames.wide), 70, 100)
 
 
 def popularity_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the eight dashboard tiles from the stored wide table."""
-    return exports.refresh_dashboard(_lake_with_wide_table(spark, data_dir))
+    """Publish the eight dashboard tiles from the stored wide table.
+
+    The three totals have one row each and the five rankings up to ten, all as (`tile`, `rank`, `entity_id`, `label`,
+    `value`).
+    """
+    lake = Lake.fresh(spark)
+    lake.create_table(TableNames.wide, wide_table(*read_tables(spark, data_dir, "tracks", "artists")))
+    return exports.refresh_dashboard(lake)
 
 
 def wide_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the wide table, then update its popularity and followers from the monthly pulls."""
+    """Store the wide table, then update its popularity and followers from the monthly pulls.
+
+    This keeps the dashboard current between full loads. Each track and artist takes its newest reading, if it has
+    one; the table keeps its rows and its clustering.
+    """
     pulls = read_tables(spark, data_dir, "track_snapshots", "artist_snapshots")
     return merges.merge_pulls(*pulls, _lake_with_wide_table(spark, data_dir))
 
 
 def artist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the artists, then merge the CSV deliveries into them."""
+    """Store the artists, then merge the CSV deliveries into them.
+
+    An id's last delivered record replaces all its stored rows, empty fields included. `action` marks each row of the
+    merged table as 'inserted', 'updated' or 'kept'.
+    """
     lake = Lake.fresh(spark)
     lake.create_table(TableNames.artists, read_table(spark, data_dir, "artists"))
     return merges.upsert_artists(read_table(spark, data_dir, "artist_csv_lines"), lake)
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the history of joined popularity for every month."""
+    """Backfill the history of joined popularity for every month.
+
+    The wide table knows only the present. The history has a row per month and credit, from the track's and the
+    artist's readings of that month.
+    """
     tracks, artists = read_tables(spark, data_dir, "track_snapshots", "artist_snapshots")
     return history.load_history(tracks, artists, months_in(artists), Lake.fresh(spark))
 
 
 def artist_popularity_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the artists' versions from the punctual rows, then merge in the late rows and corrections."""
+    """Build the artists' versions from the punctual rows, then merge in the late rows and corrections.
+
+    A version is a stretch of equal readings, from `valid_from` until the next one begins. A skipped month doesn't end
+    it.
+    """
     snapshots, lake = read_table(spark, data_dir, "artist_snapshots"), Lake.fresh(spark)
     history.merge_artist_versions(snapshots.where(~is_overdue()), lake)
     return history.merge_artist_versions(snapshots.where(is_overdue()), lake)
 
 
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the good lines of the track deliveries as a Parquet table."""
+    """Publish the good lines of the track deliveries as a Parquet table.
+
+    A line is good if its file has the expected header, its quoting is proper and its numbers fit their columns. The
+    others are quarantined with their text.
+    """
     lines = read_table(spark, data_dir, "track_csv_lines")
     return deliveries.load_csv_lines(lines, TRACKS, Lake.fresh(spark), "delivered_tracks")
 
 
 def external_csv_autodetect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the artist deliveries without declared types, and report the types that were detected."""
+    """Register the artist deliveries without declared types, and report the types that were detected.
+
+    Every record has a say: a column is 'integer' or 'float' only if all its values are, and else 'string'. The counts
+    are read through the new table.
+    """
     lines = read_table(spark, data_dir, "artist_csv_lines")
     return column_types(deliveries.register_detected_csv(lines, ARTISTS.names, Lake.fresh(spark), "delivered_artists"))
 
 
 def related_artists_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the recommendation files into a table of ranked links."""
+    """Load the recommendation files into a table of ranked links.
+
+    `rank` is an entry's place in its list. Repeats and unknown ids are kept; a malformed file is quarantined whole.
+    """
     return deliveries.load_related_artists(read_table(spark, data_dir, "related_artist_files"), Lake.fresh(spark))
 
 
 def csv_export_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the 1,000 most popular tracks as one CSV file."""
+    """Export the 1,000 most popular tracks as one CSV file.
+
+    The file is meant for a spreadsheet: it is in rank order and has no header. The result is that file, read back.
+    """
     return exports.export_top_tracks(read_table(spark, data_dir, "tracks"), Lake.fresh(spark))
 
 
 def sorted_track_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every track's overall chart position as sorted files."""
+    """Publish every track's overall chart position as sorted files.
+
+    Tracks of equal popularity have different positions but one `tied_rank`. `share_below` is the part of the catalog
+    that is less popular.
+    """
     return exports.publish_track_chart(read_table(spark, data_dir, "tracks"), Lake.fresh(spark))
 
 
 def preview_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export any five flattened credit rows."""
+    """Export any five flattened credit rows.
+
+    They show what the join will be given, at almost no cost. Another run may pick other rows.
+    """
     return exports.export_preview(read_table(spark, data_dir, "tracks"), Lake.fresh(spark))
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save both popularity models, and report their accuracy on the held-out tracks."""
+    """Train and save both popularity models, and report their accuracy on the held-out tracks.
+
+    Each model has one row, with its `value` of a `metric` next to the `baseline` that guessing would reach.
+    """
     return scoring.train_models(*read_tables(spark, data_dir, "tracks", "artists"), Lake.fresh(spark))

@@ -66,12 +66,29 @@ def _scored_pairs(pairs: DataFrame, weighted: DataFrame) -> DataFrame:
     )
 
 
+def _performers(profiles: DataFrame, matches: DataFrame) -> DataFrame:
+    """Add `performer_id` and `id_count` to the profiles, taking all ids that a chain of matches links as one."""
+    grouped = connected_components(profiles.withColumnRenamed("artist_id", "node"), matches)
+    performers = grouped.groupBy("component").agg(
+        F.min(F.struct(-F.col("followers"), "node"))["node"].alias("performer_id"), F.count("*").alias("id_count")
+    )
+    return lookup_join(grouped, performers, ["component"], spread_by="node").withColumnRenamed("node", "artist_id")
+
+
+def _closest_namesakes(scored: DataFrame) -> DataFrame:
+    pairs = scored.select("src", "dst", "evidence")
+    from_both_ends = pairs.union(pairs.select("dst", "src", "evidence")).toDF("artist_id", "closest_id", "evidence")
+    return greatest_row(from_both_ends, ["artist_id"], ["evidence", "closest_id"])
+
+
 def resolve_identities(
     artists: DataFrame, tracks: DataFrame, links: DataFrame, min_evidence: float = 2.0, min_overlap: float = 0.5
 ) -> DataFrame:
     """One row per artist id with its `performer_id`, the most followed of the performer's `id_count` ids.
 
-    `min_evidence` is in units of one trait that nobody else has, so it needs no tuning to the catalog's size.
+    The `verdict` is 'merged' for a performer with several ids, 'namesake' for an id that only shares a name, and else
+    'unique'. For checking by hand, `closest_id` is the id of that name for which the most `evidence` was found.
+    Evidence is in units of one trait that nobody else has, so `min_evidence` needs no tuning to the catalog's size.
     """
     profiles = materialize(fill_followers(unique_artists(artists)).select("artist_id", "artist_name", "followers"))
     suspects, traits = concurrently(
@@ -80,12 +97,13 @@ def resolve_identities(
         lambda: materialize(artist_traits(artists, tracks, links)),
     )
     weighted = _weighted_traits(traits, suspects, profiles.count())
-    matches = _scored_pairs(materialize(_candidate_pairs(suspects, weighted)), weighted).where(
-        (F.col("evidence") >= min_evidence) & (F.col("overlap") >= min_overlap) & ~F.col("are_partners")
-    )
-    grouped = connected_components(profiles.withColumnRenamed("artist_id", "node"), matches)
-    performers = grouped.groupBy("component").agg(
-        F.min(F.struct(-F.col("followers"), "node"))["node"].alias("performer_id"), F.count("*").alias("id_count")
+    scored = materialize(_scored_pairs(materialize(_candidate_pairs(suspects, weighted)), weighted))
+    is_match = (F.col("evidence") >= min_evidence) & (F.col("overlap") >= min_overlap) & ~F.col("are_partners")
+    verdict = F.when(F.col("id_count") > 1, "merged").when(F.col("shares_name"), "namesake").otherwise("unique")
+    return (
+        _performers(profiles, scored.where(is_match))
+        .join(suspects.select("artist_id", F.lit(True).alias("shares_name")).distinct(), "artist_id", "left")
+        .join(_closest_namesakes(scored), "artist_id", "left")
+        .withColumn("verdict", verdict)
+        .select("artist_id", "artist_name", "performer_id", "id_count", "verdict", "closest_id", "evidence")
     )
-    resolved = lookup_join(grouped, performers, ["component"], spread_by="node")
-    return resolved.select(F.col("node").alias("artist_id"), "artist_name", "performer_id", "id_count")

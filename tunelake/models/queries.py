@@ -9,56 +9,98 @@ from tunelake.sources.tables import read_table, read_tables
 
 
 def popularity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The popularity to expect of each track, given its sound, age and artists."""
+    """The popularity to expect of each track, given its sound, age and artists.
+
+    The model is trained without the `held_out` tracks, saved, and then applied to all tracks, also those with gaps.
+    """
     return popularity.learn_expected_popularity(*read_tables(spark, data_dir, "tracks", "artists"), Lake.fresh(spark))
 
 
 def popularity_surprises(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 tracks that most exceed their expected popularity, and the 100 that fall furthest short of it."""
+    """The 100 tracks that most exceed their expected popularity, and the 100 that fall furthest short of it.
+
+    These are the hits and flops that sound, age and artists don't explain.
+    """
     return popularity.surprises(popularity_regression(spark, data_dir))
 
 
 def hit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each track's chance of being a hit, judged from the track alone."""
+    """Each track's chance of being a hit, judged from the track alone.
+
+    A hit has a popularity of 50 or more. Artists play no part, so newcomers can be scored too. The model is trained
+    without the `held_out` tracks, and saved.
+    """
     return popularity.learn_hit_probabilities(read_table(spark, data_dir, "tracks"), Lake.fresh(spark))
 
 
 def popularity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each track's popularity one month ahead, tested on the newest month."""
+    """Each track's popularity one month ahead, tested on the newest month.
+
+    The model learns from earlier months only, so forecast and `actual_popularity` can be compared, and both with
+    `last_popularity`.
+    """
     return forecast.forecast_popularity(read_table(spark, data_dir, "track_snapshots"))
 
 
 def genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each credited artist's main genre, predicted from the sound of its tracks."""
+    """Each credited artist's main genre, predicted from the sound of its tracks.
+
+    The answer is one of the ten most common first genres, also for artists that list none. The genres of `held_out`
+    artists aren't used in training.
+    """
     return genres.predict_genres(*read_tables(spark, data_dir, "tracks", "artists"))
 
 
 def audio_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight kinds of sound, and which one each track has."""
+    """Eight kinds of sound, and which one each track has.
+
+    K-means runs on the nine standardised audio features of the tracks that have them all. `distance` tells how
+    untypical a track is of its kind.
+    """
     return sound.cluster_sounds(read_table(spark, data_dir, "tracks"), Lake.fresh(spark))
 
 
 def audio_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three main axes of the nine audio features."""
+    """The three main axes of the nine audio features.
+
+    The result is each principal component's loadings and its share of the variance. Every track's coordinates are
+    published as `sound_map`.
+    """
     return sound.map_sounds(read_table(spark, data_dir, "tracks"), Lake.fresh(spark))
 
 
 def similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five tracks that sound most like each track."""
+    """The five tracks that sound most like each track.
+
+    Neighbours are exact, by Euclidean distance over the seven audio features that run from 0 to 1. Tracks that lack
+    one don't take part.
+    """
     return sound.similar_tracks(read_table(spark, data_dir, "tracks"))
 
 
 def related_artist_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten further artists for each artist's fans, learnt without the held-out links."""
+    """Ten further artists for each artist's fans, learnt without the held-out links.
+
+    Holding out the links whose ids end in the same character lets the lists be checked against them. Short lists are
+    filled with much recommended artists.
+    """
     return recommender.recommend_artists(read_links(spark, data_dir).where(~recommender.is_held_out_link()))
 
 
 def artist_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The performer behind each artist id."""
+    """The performer behind each artist id.
+
+    Ids are merged if their names are variants of each other and they share rare genres, partners and recommendations.
+    `verdict` and `evidence` explain each decision.
+    """
     return identity.resolve_identities(*read_tables(spark, data_dir, "artists", "tracks"), read_links(spark, data_dir))
 
 
 def artist_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One reusable vector per artist, stored as a table."""
+    """One reusable vector per artist, stored as a table.
+
+    Artists with similar recommendations, partners, genres and sound lie close together. Vectors have length 1, so
+    their inner product measures similarity.
+    """
     vectors = embeddings.embed_artists(*read_tables(spark, data_dir, "artists", "tracks"), read_links(spark, data_dir))
     return Lake.fresh(spark).table("artist_embeddings").replace(vectors)

@@ -11,27 +11,46 @@ from tunelake.sources.tables import read_table, read_tables
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide table's missing values per column, before and after followers are filled."""
+    """The wide table's missing values per column, before and after followers are filled.
+
+    Null and NaN are missing; empty text is not. Each of the 23 rows also carries the table's row count.
+    """
     return profiles.missing_profile(*read_tables(spark, data_dir, "tracks", "artists"))
 
 
 def credit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows gained and lost between the raw tables and the wide table."""
+    """The rows gained and lost between the raw tables and the wide table.
+
+    One row of counts: rows are lost to null lists and to empty or unknown ids, and gained from several credits and
+    from repeated artist rows.
+    """
     return credits.credit_reconciliation(*read_tables(spark, data_dir, "tracks", "artists"))
 
 
 def unmatched_artist_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credits without an artist, and artists without a credit."""
+    """Credits without an artist, and artists without a credit.
+
+    The join drops both without a word. `problem` is 'unknown' or 'uncredited', and `row_count` is the number of rows
+    concerned.
+    """
     return credits.unmatched_artist_ids(*read_tables(spark, data_dir, "tracks", "artists"))
 
 
 def credit_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artist names on tracks that differ from the artist table."""
+    """Artist names on tracks that differ from the artist table.
+
+    A track's names and ids are paired by position. Case and spaces count as differences, and each spelling is listed
+    with how often it occurs.
+    """
     return credits.credit_name_mismatches(*read_tables(spark, data_dir, "tracks", "artists"))
 
 
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good and bad lines of every delivered CSV file."""
+    """The good and bad lines of every delivered CSV file.
+
+    Every line after the header is counted once: as skipped because the header is wrong, empty, misshapen, having a
+    bad number, or good.
+    """
     return both_datasets(
         deliveries.csv_load_report(read_table(spark, data_dir, "track_csv_lines"), TRACKS),
         deliveries.csv_load_report(read_table(spark, data_dir, "artist_csv_lines"), ARTISTS),
@@ -39,28 +58,48 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete and punctual each monthly pull was."""
+    """How complete and punctual each monthly pull was.
+
+    A row is late from the fourth day after its month, and unusable without an id or a popularity. An id was corrected
+    if it came with different values.
+    """
     feeds = read_tables(spark, data_dir, "track_snapshots", "artist_snapshots")
     return per_dataset(deliveries.snapshot_delivery_report, *feeds)
 
 
 def export_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many tracks and artists each monthly export adds, removes and changes."""
+    """How many tracks and artists each monthly export adds, removes and changes.
+
+    Only the archives that a refresh would load are counted, so many removed ids point to missing or rejected
+    downloads.
+    """
     loadable = faultless(latest_downloads(read_table(spark, data_dir, "catalog_archives")))
     exports = [read_records(loadable, dataset, "snapshot_month") for dataset in DATASETS]
     return per_dataset(deliveries.export_turnover, *exports)
 
 
 def track_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate clean track rows from failing ones, and list the rules that those break."""
+    """Separate clean track rows from failing ones, and list the rules that those break.
+
+    The rules ask for an id, a name, an artist, a real release date and values within their documented ranges. A row
+    appears once for each rule that it breaks.
+    """
     return validation.validate_tracks(read_table(spark, data_dir, "tracks"), Lake.fresh(spark))
 
 
 def duplicate_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated track and artist ids, and where their copies disagree."""
+    """Repeated track and artist ids, and where their copies disagree.
+
+    Such ids multiply rows in the join. `version_count` is 1 for exact copies; otherwise `differing_columns` names the
+    columns at odds.
+    """
     return per_dataset(duplicates.duplicate_ids, *read_tables(spark, data_dir, "tracks", "artists"))
 
 
 def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-releases, grouped under the most popular id of their recording."""
+    """Re-releases, grouped under the most popular id of their recording.
+
+    Tracks are one recording if they have the same title and artists, and lengths within two seconds of one another,
+    directly or by a chain. Single tracks aren't listed.
+    """
     return duplicates.duplicate_recordings(read_table(spark, data_dir, "tracks"))

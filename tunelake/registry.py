@@ -24,3 +24,8 @@ def queries_in(package: str) -> dict[str, Query]:
 def all_queries() -> dict[str, Query]:
     """Every query by name."""
     return {name: query for package in PACKAGES for name, query in queries_in(package).items()}
+
+
+def summary(query: Query) -> str:
+    """A query's purpose in one line."""
+    return inspect.getdoc(query).splitlines()[0]

@@ -19,7 +19,11 @@ def _credited_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's three headline numbers in one row."""
+    """The dashboard's three headline numbers in one row.
+
+    They count what is in the wide table: tracks with a known artist, and artists with a credit. An artist's followers
+    are added once, however many tracks it has.
+    """
     return dashboard.catalog_totals(_matched_tracks(spark, data_dir), _credited_artists(spark, data_dir))
 
 
@@ -39,96 +43,162 @@ def total_followers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most popular tracks."""
+    """The ten most popular tracks.
+
+    As on the dashboard, a track must credit a known artist, and is listed once however many it credits.
+    """
     return dashboard.top_tracks(_matched_tracks(spark, data_dir))
 
 
 def top_artists_by_followers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most followed artists."""
+    """The ten most followed artists.
+
+    Only artists that some track credits take part. A missing follower count is 0.
+    """
     return dashboard.top_artists_by_followers(_credited_artists(spark, data_dir))
 
 
 def top_artists_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most popular artists."""
+    """The ten most popular artists.
+
+    Only artists that some track credits take part. How many tracks they have plays no role.
+    """
     return dashboard.top_artists_by_popularity(_credited_artists(spark, data_dir))
 
 
 def popularity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How popularity is shared among the ten most popular artists."""
+    """How popularity is shared among the ten most popular artists.
+
+    `share` is an artist's part of the ten artists' summed popularity, so the shares add up to 1.
+    """
     return dashboard.popularity_distribution(_credited_artists(spark, data_dir)).drop("rank", "followers")
 
 
 def top_artists_by_loudness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten artists whose tracks are loudest on average."""
+    """The ten artists whose tracks are loudest on average.
+
+    The mean is over the decibel values of an artist's distinct tracks. One track is enough to qualify, so read it
+    next to `track_count`.
+    """
     credits = flatten_credits(read_table(spark, data_dir, "tracks"))
     return dashboard.top_artists_by_loudness(credits, unique_artists(read_table(spark, data_dir, "artists")))
 
 
 def top_track_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's most popular track, in artist order."""
+    """Each artist's most popular track, in artist order.
+
+    Guest credits count like lead ones. Here a tie goes to the greater track id.
+    """
     return charts.top_track_per_artist(*read_tables(spark, data_dir, "tracks", "artists")).orderBy("artist_id")
 
 
 def top_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 most popular songs, with re-releases listed once."""
+    """The 100 most popular songs, with re-releases listed once.
+
+    A song appears under its most popular id, with the number of its ids as `release_count`.
+    """
     return charts.top_recordings(read_table(spark, data_dir, "tracks"))
 
 
 def top_tracks_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most popular tracks of every release year."""
+    """The ten most popular tracks of every release year.
+
+    Any release date that starts with a year counts, however precise the rest is. Other tracks are left out.
+    """
     return charts.top_tracks_by_release_year(read_table(spark, data_dir, "tracks"))
 
 
 def popularity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracks and artists per band of ten popularity points."""
+    """Tracks and artists per band of ten popularity points.
+
+    Both datasets always have all ten bands, each with its count, share and cumulative share. Popularities outside 0
+    to 100 aren't counted.
+    """
     return per_dataset(charts.popularity_histogram, *read_tables(spark, data_dir, "tracks", "artists"))
 
 
 def artist_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One summary row per artist."""
+    """One summary row per artist.
+
+    Next to its audience stand the number of its tracks, their mean and median popularity, and its first and last
+    release year. Artists without tracks are included.
+    """
     return artists.artist_scorecard(*read_tables(spark, data_dir, "tracks", "artists"))
 
 
 def lead_artist_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's solo, lead and guest credits."""
+    """Each artist's solo, lead and guest credits.
+
+    The first id on a track is its lead. The two means show whether an artist does better alone or in company. Ids
+    needn't be in the artist table.
+    """
     return artists.lead_artist_roles(read_table(spark, data_dir, "tracks"))
 
 
 def collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of artists credited together."""
+    """Every pair of artists credited together.
+
+    A pair appears once, lower id first, with the number, the mean popularity and the best of its shared tracks.
+    """
     return artists.collaboration_pairs(read_table(spark, data_dir, "tracks"))
 
 
 def follower_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of all followers that each percentile of artists holds."""
+    """The share of all followers that each percentile of artists holds.
+
+    Percentile 1 is the most followed hundredth of all artists, credited or not. `cumulative_share` shows how
+    top-heavy the audience is.
+    """
     return artists.follower_concentration(read_table(spark, data_dir, "artists"))
 
 
 def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's artists, followers and tracks."""
+    """Each genre's artists, followers and tracks.
+
+    An artist counts in each of its genres. A track counts once in a genre, however many of its artists have it.
+    """
     return genres.genre_popularity(*read_tables(spark, data_dir, "tracks", "artists"))
 
 
 def top_artists_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most popular artists of every genre."""
+    """The ten most popular artists of every genre.
+
+    An artist competes in all its genres, with or without tracks. Genres are compared as written.
+    """
     return genres.top_artists_per_genre(read_table(spark, data_dir, "artists"))
 
 
 def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Genres that go together on artists."""
+    """Genres that go together on artists.
+
+    A pair needs two artists in common. `jaccard` is their share of the artists with either genre, and a `lift` above
+    1 means more overlap than chance would give.
+    """
     return genres.genre_cooccurrence(read_table(spark, data_dir, "artists"))
 
 
 def audio_profile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean sound and popularity by release year, by decade and overall."""
+    """Mean sound and popularity by release year, by decade and overall.
+
+    `grain` is 'year', 'decade' or 'all', and `period` is the first year, or 0 for all. Tracks of unknown year count
+    only there.
+    """
     return sound.audio_profile_rollup(read_table(spark, data_dir, "tracks"))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How popularity, duration and the audio features move together."""
+    """How popularity, duration and the audio features move together.
+
+    Each pair of columns gets its Pearson correlation over the tracks that have both values. It is null if either
+    column is constant.
+    """
     return sound.feature_correlations(read_table(spark, data_dir, "tracks"))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of popularity, duration and the audio features by release decade."""
+    """The spread of popularity, duration and the audio features by release decade.
+
+    The 5th, 25th, 50th, 75th and 95th percentiles are estimated over all rows, repeats included. Decade -1 holds the
+    unknown years.
+    """
     return sound.feature_quantiles(read_table(spark, data_dir, "tracks"))

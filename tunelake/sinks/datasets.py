@@ -1,5 +1,6 @@
 """Folders of Parquet or CSV files that a job replaces whole."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tunelake.runtime import files
 from tunelake.schemas import TEXT
 from tunelake.sources.csv_files import DIALECT
 
+log = logging.getLogger(__name__)
+
 # How to read back what `write_csv` wrote. The fixed line end keeps quoted carriage returns as they are.
 EXPORTED_CSV = DIALECT | {"lineSep": "\n", "multiLine": "true", "mode": "FAILFAST"}
 
@@ -22,6 +25,7 @@ def write_csv(rows: DataFrame, path: str, *, header: bool = False) -> None:
         for field in rows.schema
     ]
     rows.select(*values).write.options(**DIALECT).csv(path, mode="overwrite", header=header, lineSep="\n")
+    log.info("exported %s", path)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -40,6 +44,7 @@ class Dataset:
         """Replace the files by `rows`, record their schema and `tags` in the receipt, and return the stored rows."""
         rows.write.parquet(self.path, mode="overwrite")
         files.create_json(self.spark, f"{self.path}/_receipt.json", tags | {"schema": rows.schema.jsonValue()})
+        log.info("wrote %s", self.path)
         return self.read()
 
     def receipt(self) -> dict:

@@ -7,13 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tunelake import __version__
 from tunelake.runtime import files
 from tunelake.runtime.scratch import fresh_folder
 from tunelake.sinks.catalog import register_external
 from tunelake.sinks.datasets import Dataset, write_csv
-from tunelake.sinks.partitioned import BatchLog, MonthlyTable
+from tunelake.sinks.partitioned import MONTH, BatchLog, MonthlyTable
 from tunelake.sinks.tables import StoredTable, UpsertTable
 
+_MARKER = "_lake.json"
+_SUBFOLDERS = frozenset({"data", "tables", "progress"})
+
 
 def _plain(name: str) -> str:
     """Names become folder names and SQL identifiers, so none may be able to point anywhere else."""
@@ -23,17 +27,29 @@ def _plain(name: str) -> str:
 
 
 class Lake:
-    """Jobs write only to `data/<name>`, `tables/<name>` and `progress/<name>` below the lake's folder."""
+    """Jobs write only to `data/<name>`, `tables/<name>` and `progress/<name>` below the lake's folder.
+
+    They replace what is there, so a folder that has such contents of another origin is refused.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, database: str = "default"):
         self.spark = spark
         self.folder = files.qualified(spark, folder)
         self.database = _plain(database)
+        self._claim_folder()
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
             args={"name": database, "path": f"{self.folder}/tables"},
         )
 
+    def _claim_folder(self) -> None:
+        entries = files.list_names(self.spark, self.folder)
+        if _MARKER in entries:
+            return
+        if taken := sorted(_SUBFOLDERS.intersection(entries)):
+            raise FileExistsError(f"{self.folder} is not a lake, but holds {', '.join(taken)}; choose another folder")
+        files.create_json(self.spark, f"{self.folder}/{_MARKER}", {"created_by": f"tunelake {__version__}"})
+
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the cluster's shared folder, for one run of a job."""
@@ -94,9 +110,14 @@ class Lake:
         return self.table(name).replace(rows)
 
     def scan(self, name: str) -> DataFrame:
-        """Read a table through the catalog: one of this lake's, or any other by its dotted name."""
+        """Read any table or Parquet dataset of this lake, or any other table by its dotted name."""
         if "." in name:
             return self.spark.table(name)
         if self.table(name).receipt():
             self.table(name).register()
+        elif keys := self.upsert_table(name, ()).stored_keys():
+            return self.upsert_table(name, keys).read()
+        elif not self.spark.catalog.tableExists(self.table_name(name)) and files.exists(self.spark, self.path(name)):
+            is_by_month = files.matching(self.spark, f"{self.path(name)}/{MONTH}=*")
+            return self.spark.read.parquet(self.path(name)) if is_by_month else self.dataset(name).read()
         return self.spark.table(self.table_name(name))

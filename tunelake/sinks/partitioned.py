@@ -1,6 +1,7 @@
 """Named Parquet tables with one folder per `snapshot_month`, of which a job rewrites or extends only some."""
 
 import datetime
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,6 +15,8 @@ from tunelake.schemas import INTEGER, schema_of
 from tunelake.sinks.catalog import add_partitions, define_partitioned
 from tunelake.sinks.datasets import no_rows
 
+log = logging.getLogger(__name__)
+
 MONTH = "snapshot_month"
 BATCH = "batch_id"
 
@@ -43,6 +46,7 @@ class MonthlyTable:
             if names and names == files.list_names(self.spark, folder):
                 no_rows(self.spark, self.schema).drop(MONTH).write.parquet(folder, "overwrite")
         add_partitions(self.spark, self.name, [{MONTH: month} for month in months])
+        log.info("replaced %d months of %s", len(months), self.name)
 
     def read(self) -> DataFrame:
         """All stored rows. A filter on `snapshot_month` reads only those months."""
@@ -78,6 +82,7 @@ class BatchLog:
         _overwrite_partitions(numbered, self.path, [MONTH, BATCH])
         written = [re.findall(f"/{MONTH}=([^/]+)", folder)[-1] for folder in self._batch_folders(batch_id)]
         add_partitions(self.spark, self.name, [{MONTH: month, BATCH: batch_id} for month in written])
+        log.info("appended batch %d to %d months of %s", batch_id, len(written), self.name)
         return [datetime.date.fromisoformat(month) for month in written]
 
     def batch(self, batch_id: int) -> DataFrame:

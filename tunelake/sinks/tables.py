@@ -1,5 +1,6 @@
 """Named Parquet tables that a stopped job never leaves missing or half-written. Each has one writer at a time."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from tunelake.runtime.sizing import input_bytes
 from tunelake.sinks.catalog import point_at
 from tunelake.sinks.datasets import Dataset
 
+log = logging.getLogger(__name__)
+
 DELETED = "_deleted"
 
 
@@ -41,8 +44,10 @@ class StoredTable:
     def replace(self, rows: DataFrame, **tags) -> DataFrame:
         """Make `rows` the table's content and return them as stored."""
         live, standby = self._live_and_standby()
-        stored = standby.publish(rows, **tags, version=live.receipt().get("version", 0) + 1)
+        version = live.receipt().get("version", 0) + 1
+        stored = standby.publish(rows, **tags, version=version)
         point_at(self.spark, self.name, standby.path, stored.schema)
+        log.info("%s is at version %d", self.name, version)
         return stored
 
     def register(self) -> None:
@@ -78,6 +83,10 @@ class UpsertTable:
         """Tell whether anything was ever stored."""
         return bool(self._part("base").receipt())
 
+    def stored_keys(self) -> list[str]:
+        """The key columns that the table was written with; empty if nothing was ever stored."""
+        return self._part("base").receipt().get("keys", [])
+
     def upsert(self, changes: DataFrame) -> None:
         """Replace all rows of each key in `changes`; a row whose DELETED column is true only removes its key.
 
@@ -87,7 +96,7 @@ class UpsertTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         base, recent = self._part("base"), self._part("changes")
         if not self.exists():
-            base.replace(_without_deleted(changes))
+            base.replace(_without_deleted(changes), keys=self.keys)
         else:
             with staged(changes) as fresh:
                 pending = self._overlay(recent.read(), fresh) if self._has_recent_changes() else fresh
@@ -95,7 +104,7 @@ class UpsertTable:
                     recent.replace(pending, base_version=base.receipt()["version"])
                 else:
                     folded = self._overlay(base.read().withColumn(DELETED, F.lit(False)), pending)
-                    base.replace(_without_deleted(folded))
+                    base.replace(_without_deleted(folded), keys=self.keys)
         self._define_view()
 
     def _define_view(self) -> None:

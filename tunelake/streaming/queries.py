@@ -9,42 +9,63 @@ from tunelake.streaming.feeds import Feed
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load archives as they land, and report on the current download of each path."""
+    """Load archives as they land, and report on the current download of each path.
+
+    A later download replaces an earlier one in whichever order they arrive, even if it is itself rejected. The counts
+    are those of the stored records.
+    """
     lake = Lake.fresh(spark)
     archives.start_archive_ingest(Feed.of_table(spark, data_dir, "catalog_archives"), lake).awaitTermination()
     return archives.ingest_status(lake)
 
 
 def stream_latest_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain every track's current popularity."""
+    """Maintain every track's current popularity.
+
+    A correction replaces its month's value, but a late row for an older month never displaces a newer one.
+    """
     lake = Lake.fresh(spark)
     popularity.start_latest_popularity(Feed.of_table(spark, data_dir, "track_snapshots"), lake).awaitTermination()
     return popularity.latest_popularity(lake).read()
 
 
 def stream_trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the list of artists who gained at least five points in a month."""
+    """Maintain the list of artists who gained at least five points in a month.
+
+    Late rows and corrections are applied whenever they come, so an entry can be changed or withdrawn afterwards.
+    """
     lake = Lake.fresh(spark)
     popularity.start_rising_artists(Feed.of_table(spark, data_dir, "artist_snapshots"), lake).awaitTermination()
     return popularity.rising_artists(lake).read()
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the totals of each monthly pull, setting late rows aside."""
+    """Maintain the totals of each monthly pull, setting late rows aside.
+
+    A month closes 30 days after its end, and rows that land from then on are late. Exact repeats count once.
+    """
     lake = Lake.fresh(spark)
     totals.start_monthly_totals(Feed.of_table(spark, data_dir, "track_snapshots"), lake).awaitTermination()
     return totals.monthly_totals(lake)
 
 
 def stream_credit_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join arriving track pulls to the artist table."""
+    """Join arriving track pulls to the artist table.
+
+    Every arriving row gives its credits, as in the wide table. Resends and corrections are appended like any other
+    row.
+    """
     lake, pulls = Lake.fresh(spark), Feed.of_table(spark, data_dir, "track_snapshots")
     credits.start_credit_enrichment(pulls, read_table(spark, data_dir, "artists"), lake).awaitTermination()
     return credits.enriched_credits(lake)
 
 
 def stream_track_artist_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the track and artist values that were pulled within 72 hours of each other, as both feeds arrive."""
+    """Pair the track and artist values that were pulled within 72 hours of each other, as both feeds arrive.
+
+    A track pull meets the pulls of the artists that it lists, for the same month. Exact repeats count once; a
+    correction within the window gives a pair of its own.
+    """
     lake = Lake.fresh(spark)
     feeds = [Feed.of_table(spark, data_dir, name) for name in ("track_snapshots", "artist_snapshots")]
     pairing.start_pull_pairing(*feeds, lake).awaitTermination()

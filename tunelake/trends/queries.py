@@ -13,88 +13,150 @@ REPORT_DATES = (datetime.date(2023, 1, 5), datetime.date(2023, 7, 5), datetime.d
 
 
 def period_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most popular tracks of every month and year."""
+    """The ten most popular tracks of every month and year.
+
+    A year's popularity is the mean of the readings that a track has in it. `grain` tells months from years, and
+    `period` is their first day.
+    """
     return rankings.period_leaders(read_table(spark, data_dir, "track_snapshots")).withColumnRenamed("id", "track_id")
 
 
 def period_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most popular artists of every month and year."""
+    """The ten most popular artists of every month and year.
+
+    A year's popularity is the mean of the readings that an artist has in it. `grain` tells months from years, and
+    `period` is their first day.
+    """
     return rankings.period_leaders(read_table(spark, data_dir, "artist_snapshots")).withColumnRenamed("id", "artist_id")
 
 
 def trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten tracks with the largest gain."""
+    """Each month's ten tracks with the largest gain.
+
+    `delta` is the change since the previous calendar month. A track that wasn't read in both months isn't ranked.
+    """
     return rankings.top_risers(read_table(spark, data_dir, "track_snapshots")).withColumnRenamed("id", "track_id")
 
 
 def trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten artists with the largest gain."""
+    """Each month's ten artists with the largest gain.
+
+    `delta` is the change since the previous calendar month. An artist that wasn't read in both months isn't ranked.
+    """
     return rankings.top_risers(read_table(spark, data_dir, "artist_snapshots")).withColumnRenamed("id", "artist_id")
 
 
 def trending_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten genres whose artists gained the most."""
+    """Each month's ten genres whose artists gained the most.
+
+    Genres are ranked by the mean change of their artists. They need three artists with a change, so that one riser
+    doesn't make a trend.
+    """
     return rankings.trending_genres(*read_tables(spark, data_dir, "artist_snapshots", "artists"))
 
 
 def chart_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly top 100 tracks, with movements, re-entries and best ranks."""
+    """The monthly top 100 tracks, with movements, re-entries and best ranks.
+
+    `movement` is 'up', 'down' or 'same' against the previous calendar month, 're-entry' after an absence, and else
+    'new'.
+    """
     return rankings.chart_movements(read_table(spark, data_dir, "track_snapshots")).withColumnRenamed("id", "track_id")
 
 
 def chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's unbroken stays in the monthly top 100."""
+    """Each artist's unbroken stays in the monthly top 100.
+
+    A row is one stay, with its first and last month, its length and its best rank. A month off the chart or without a
+    reading ends it.
+    """
     return rankings.chart_runs(read_table(spark, data_dir, "artist_snapshots")).withColumnRenamed("id", "artist_id")
 
 
 def popularity_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An unbroken, smoothed monthly series for every track."""
+    """An unbroken, smoothed monthly series for every track.
+
+    A month without a reading repeats the one before, and `months_stale` tells how old that is. `moving_avg` covers
+    three months.
+    """
     return tracks.filled_series(read_table(spark, data_dir, "track_snapshots"))
 
 
 def breakout_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracks that jump far above their own recent level."""
+    """Tracks that jump far above their own recent level.
+
+    A reading qualifies if it lies 15 points or more above the track's mean of the six months before, of which three
+    must have a reading.
+    """
     return tracks.breakouts(read_table(spark, data_dir, "track_snapshots"))
 
 
 def track_popularity_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was known about each track on three past report dates, and what it was corrected to."""
+    """What was known about each track on three past report dates, and what it was corrected to.
+
+    This explains old reports. `known_popularity` is the newest value that had landed before the date;
+    `final_popularity` is the same month's value today.
+    """
     return tracks.popularity_as_of(read_table(spark, data_dir, "track_snapshots"), REPORT_DATES)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tracks that each pull added, removed or credited differently."""
+    """The tracks that each pull added, removed or credited differently.
+
+    A track is 'recredited' if its set of artist ids has changed. `ids_added` and `ids_removed` count the difference.
+    """
     return tracks.pull_changes(read_table(spark, data_dir, "track_snapshots"))
 
 
 def release_decay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Popularity over the first year after release, per release quarter."""
+    """Popularity over the first year after release, per release quarter.
+
+    Each age from 0 to 12 months has the number, mean and exact median of its readings. Tracks need a release date
+    with a month.
+    """
     return tracks.release_decay_curve(*read_tables(spark, data_dir, "tracks", "track_snapshots"))
 
 
 def artist_follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's follower growth over a month and over a year."""
+    """Each artist's follower growth over a month and over a year.
+
+    A gain needs a count from exactly one or twelve months earlier. Unlike in the wide table, a missing count isn't
+    taken as 0.
+    """
     return artists.follower_growth(read_table(spark, data_dir, "artist_snapshots"))
 
 
 def artist_catalog_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The level and direction of each artist's whole catalog, by month."""
+    """The level and direction of each artist's whole catalog, by month.
+
+    A track counts for the artists that it lists in that month. Its change is against its own reading of the month
+    before.
+    """
     return artists.catalog_momentum(read_table(spark, data_dir, "track_snapshots"))
 
 
 def monthly_catalog_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of tracks, artists and followers as they stood in each month."""
+    """The numbers of tracks, artists and followers as they stood in each month.
+
+    They are counted as on the dashboard, but from the month's readings: tracks with a known artist, and artists with
+    a credit.
+    """
     pulls = read_tables(spark, data_dir, "track_snapshots", "artist_snapshots")
     return volumes.monthly_catalog_totals(joined_popularity(*pulls))
 
 
 def approx_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated tracks and artists per month, per year and overall, from stored monthly sketches."""
+    """Estimated tracks and artists per month, per year and overall, from stored monthly sketches.
+
+    Sketches can be merged, so an id that appears in many months counts once in a year. Row counts are exact.
+    """
     snapshots = read_table(spark, data_dir, "track_snapshots")
     return volumes.period_totals(volumes.store_summaries(snapshots, Lake.fresh(spark)))
 
 
 def heavy_hitter_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artists that hold at least 0.5% of a pull's credits."""
-    hitters = volumes.heavy_hitters(read_table(spark, data_dir, "track_snapshots"))
-    return hitters.withColumnRenamed("credits", "approx_credits")
+    """The artists that hold at least 0.5% of a pull's credits.
+
+    These are the keys that would unbalance a join. Every delivered row counts, resends too.
+    """
+    return volumes.heavy_hitters(read_table(spark, data_dir, "track_snapshots"))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.lists import listed_ids
 from tunelake.plans.catalog import per_listed_artist
-from tunelake.runtime.scratch import materialize
 from tunelake.sinks.lake import Lake
 
 # HyperLogLog sketches of 2**14 buckets take about 8 KB and have a standard error of 0.8%.
 _SKETCH_BITS = 14
+# A frequent-items sketch is exact while a month has no more artists than this.
+_TRACKED_ARTISTS = 10_000
 
 
 def monthly_catalog_totals(history: DataFrame) -> DataFrame:
@@ -66,13 +67,18 @@ def period_totals(summaries: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(track_snapshots: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The artists with at least `min_share` of a month's `month_credits`, and their own exact `credits`.
+    """The artists with at least `min_share` of a month's `month_credits`, and their own `approx_credits`.
 
-    Counts combine before the shuffle, which leaves a sketch little to save.
+    Only one frequent-items sketch per month and task is shuffled. It never counts too few credits, so no such artist
+    is missed; it can count up to 0.03% of the month's credits too many.
     """
-    counts = materialize(
-        per_listed_artist(track_snapshots).groupBy("snapshot_month", "artist_id").agg(F.count("*").alias("credits"))
+    most_credited = F.call_function(
+        "approx_top_k", F.col("artist_id"), F.lit(_TRACKED_ARTISTS), F.lit(_TRACKED_ARTISTS)
+    )
+    return (
+        per_listed_artist(track_snapshots)
+        .groupBy("snapshot_month")
+        .agg(most_credited.alias("artists"), F.count("*").alias("month_credits"))
+        .select("snapshot_month", F.inline("artists").alias("artist_id", "approx_credits"), "month_credits")
+        .where(F.col("approx_credits") / F.col("month_credits") >= min_share)
     )
-    one_row_per_month = counts.groupBy("snapshot_month").agg(F.sum("credits").alias("month_credits"))
-    compared = counts.join(F.broadcast(one_row_per_month), "snapshot_month")
-    return compared.where(F.col("credits") / F.col("month_credits") >= min_share)
