@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from tunelake.sources.tables import SCHEMAS, table_path
+from tunelake.sources.tables import SCHEMAS
 
 
 def records(frame):
@@ -44,7 +44,7 @@ def run_sql(data_dir, statement):
     """Run a DuckDB statement over a data folder, giving an Arrow table."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, table)).create_view(table)
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(statement).to_arrow_table()
 
 

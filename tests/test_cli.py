@@ -1,8 +1,9 @@
-"""The command line, from ZIP files on disk to the dashboard."""
+"""The command line, from ZIP files on disk to the dashboard. The exports are made up for the tests."""
 
 import pytest
 
 from tests.support.build import artist, export, track, zip_bytes
+from tests.support.compare import assert_same_rows
 from tunelake import registry
 from tunelake.cli import main
 
@@ -21,6 +22,18 @@ def test_a_monthly_run(run, lake, tmp_path):
     assert dict(totals.collect()) == {"total_tracks": 2, "total_artists": 2, "total_followers": 15}
 
 
+def test_queries_run_on_what_was_loaded_into_the_lake(run, lake, tmp_path):
+    members = export([track("t1", "['a2']")], [artist("a1"), artist("a2")]) | {"dict_artists.json": '{"a1": ["a2"]}'}
+    (tmp_path / "export.zip").write_bytes(zip_bytes(members))
+    for command in ("ingest", "extract-related"):
+        run(command, "--data", str(tmp_path), "--files", "--month", "2024-05")
+    run("report", "catalog_totals", "related_track_playlists", "--data", f"{lake.folder}/data")
+    assert_same_rows(lake.scan("report_catalog_totals"), [(1, 1, 10.0)])
+    assert_same_rows(lake.scan("report_related_track_playlists"), [("a1", 1, "t1", 50)])
+    with pytest.raises(FileNotFoundError, match="no table track_snapshots"):
+        run("report", "trending_tracks", "--data", f"{lake.folder}/data")
+
+
 def test_the_other_batch_jobs_work_on_one_lake(run, lake, tiny_dir, capsys):
     for command in ("ingest", "extract"):
         run(command, "--data", tiny_dir, "--month", "2024-06")

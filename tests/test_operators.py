@@ -94,6 +94,20 @@ def test_a_salted_join_spreads_the_hot_keys(spark, skewed, lookup):
     assert max(sizes) < sum(sizes) / 10
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_salting_leaves_spark_free_to_split_a_lookups_many_copies(spark, skewed):
+    copies = spark.range(60_000).selectExpr("if(id % 3 = 0, 7, id) AS key", "xxhash64(id) AS value")
+    small_scale = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with session_settings(spark, small_scale):
+        joined = lookup_join(skewed, copies, ["key"], spread_by="id")
+        joined.toArrow()
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_a_small_lookup_is_broadcast_without_salt(skewed, lookup):
     plan = physical_plan(lookup_join(skewed, lookup, ["key"], spread_by="id"))
     assert "BroadcastHashJoin" in plan and SALT not in plan
@@ -104,6 +118,11 @@ def test_even_keys_are_not_hot(spark):
     assert not HotKeys.find(spark.range(0), ["id"]).hashes
 
 
+def test_a_task_that_runs_again_gives_out_the_same_salts(skewed):
+    first, second = (HotKeys.find(skewed, ["key"]).scatter(skewed, "id") for _ in range(2))
+    assert_same_rows(first, second)
+
+
 def test_a_hotter_key_gets_more_salts(skewed):
     assert sorted(HotKeys.find(skewed, ["key"]).hashes.values()) == [6, 11]
 

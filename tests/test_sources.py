@@ -62,6 +62,25 @@ def test_a_faulty_archive_is_rejected_whole_with_its_reason(spark):
     assert_same_rows(archives.read_records(archives.without(downloads, rejected), "tracks"), [track("t1")])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_keep_their_text_and_number_across_many_blocks(spark, line_end):
+    rows = [artist(f"a{number}", name='"é\r\n,\n' * (number % 90 + 1)) for number in range(4000)]
+    good = export(artists=rows, line_end=line_end)
+    assert len(good["artists.csv"]) > 4 * unzip.BLOCK_CHARACTERS
+    bad = good | {"artists.csv": good["artists.csv"] + "a,one,[],x,1"}
+    downloads = frame(spark, "catalog_archives", [download(1, good), download(2, bad)])
+
+    reasons = archives.archive_verdicts(downloads).select("archive_id", "reason")
+    assert_same_rows(reasons, [(1, None), (2, "artists.csv: record 4001 has an invalid number")])
+    assert_same_rows(archives.read_records(archives.faultless(downloads), "artists"), rows)
+
+
+def test_a_byte_order_mark_blank_lines_and_a_missing_last_line_end_are_no_faults(spark):
+    members = export() | {"artists.csv": f"\ufeff{ARTIST_HEADER}\r\n\r\na1,,,,\n\na2,,,,"}
+    downloads = archives.faultless(frame(spark, "catalog_archives", [download(1, members)]))
+    assert_same_rows(archives.read_records(downloads, "artists").select("id"), [("a1",), ("a2",)])
+
+
 def test_only_the_last_download_of_a_path_and_month_counts(spark):
     source = [download(1, b"", path="a"), download(3, b"", path="a")]
     source += [download(2, b"", "2024-06", "a"), download(0, b"")]

@@ -6,7 +6,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tunelake import registry
 from tunelake.jobs import deliveries, exports, history, ingest, merges, publish, scoring
@@ -41,14 +41,23 @@ def _month(text: str) -> datetime.date:
         raise argparse.ArgumentTypeError(f"{text!r} is not a month written as yyyy-MM") from None
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a setting written as key=value")
+    return key, value
+
+
 _OPTIONS = {
-    "--data": {"required": True, "help": "folder of the input tables, each as <name>.parquet"},
+    "--conf": {"type": _setting, "action": "append", "default": [], "help": "a Spark setting as key=value"},
+    "--data": {"required": True, "help": "folder of the input tables, such as a lake's data folder"},
     "--files": {"action": "store_true", "help": "--data holds the ZIP or JSON files themselves"},
     "--month": {"required": True, "type": _month, "help": "as yyyy-MM"},
     "--months": {"required": True, "type": _month, "nargs": "+", "help": "as yyyy-MM"},
     "--max-rejected": {"type": int, "help": "fail, keeping the tables, if more archives than this are rejected"},
     "--interval": {"help": "keep running and poll this often, e.g. '5 minutes'; by default, stop once caught up"},
     "--rows": {"type": int, "default": 60, "help": "default: %(default)s"},
+    "queries": {"nargs": "+", "choices": registry.all_queries(), "metavar": "query", "help": "as shown by 'list'"},
     "table": {"help": "the table's name within the lake"},
     "stream": {"choices": STREAMS},
 }
@@ -84,6 +93,11 @@ def _extract(lake: Lake, options: Options) -> None:
     ingest.extract_archives(_archives(lake, options), lake)
 
 
+def _extract_related(lake: Lake, options: Options) -> None:
+    """Put the recommendation files of one month's archives in the lake."""
+    ingest.extract_recommendations(_archives(lake, options), lake)
+
+
 def _publish(lake: Lake, options: Options) -> None:
     """Export the wide table as CSV, and publish it from that export."""
     publish.publish_through_csv(lake, _names(options))
@@ -149,6 +163,13 @@ def _score(lake: Lake, options: Options) -> None:
     scoring.score_tracks(lake.scan(options.tracks_table), lake.scan(options.artists_table), lake)
 
 
+def _report(lake: Lake, options: Options) -> None:
+    """Run ready-made queries, and store each one's result as the table report_<query>."""
+    queries = registry.all_queries()
+    for name in options.queries:
+        lake.table(f"report_{name}").replace(queries[name](lake.spark, options.data))
+
+
 def _show(lake: Lake, options: Options) -> None:
     """Show the first rows of one of the lake's tables or Parquet datasets."""
     lake.scan(options.table).show(options.rows, truncate=40)
@@ -165,6 +186,7 @@ JOBS = {
     "refresh": (_refresh, ["--data", "--files", "--month", "--max-rejected"]),
     "ingest": (_ingest, ["--data", "--files", "--month", "--max-rejected"]),
     "extract": (_extract, ["--data", "--files", "--month"]),
+    "extract-related": (_extract_related, ["--data", "--files", "--month"]),
     "publish": (_publish, []),
     "dashboard": (_dashboard, []),
     "charts": (_charts, []),
@@ -177,18 +199,23 @@ JOBS = {
     "versions": (_versions, ["--data"]),
     "train": (_train, []),
     "score": (_score, []),
+    "report": (_report, ["queries", "--data"]),
     "show": (_show, ["table", "--rows"]),
     "stream": (_stream, ["stream", "--data", "--interval"]),
 }
 
 
+def _session(options: Options) -> SparkSession:
+    return build_session(f"tunelake {options.command}", dict(options.conf))
+
+
 def _run_job(options: Options) -> None:
     job, _ = JOBS[options.command]
-    job(Lake(build_session(f"tunelake {options.command}"), options.lake, options.database), options)
+    job(Lake(_session(options), options.lake, options.database), options)
 
 
 def _run_query(options: Options) -> None:
-    result = registry.all_queries()[options.name](build_session(f"tunelake {options.name}"), options.data)
+    result = registry.all_queries()[options.name](_session(options), options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -211,7 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (job, option_names) in JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        for option in option_names:
+        for option in (*option_names, "--conf"):
             command.add_argument(option, **_OPTIONS[option])
         command.add_argument("--lake", required=True, help="the lake's folder, on storage that all executors share")
         command.add_argument("--database", default="default", help="the catalog database of the lake's tables")
@@ -225,7 +252,8 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query.")
     for command in (describe, query):
         command.add_argument("name", choices=registry.all_queries(), metavar="name", help="as shown by 'list'")
-    query.add_argument("--data", **_OPTIONS["--data"])
+    for option in ("--data", "--conf"):
+        query.add_argument(option, **_OPTIONS[option])
     query.add_argument("--output", help="a new folder for the result as Parquet; by default, show its first rows")
     query.set_defaults(run=_run_query)
     return parser

@@ -1,4 +1,4 @@
-"""Strict reading of single CSV records.
+"""Strict reading of CSV records.
 
 Spark's CSV parser repairs what it can: it closes open quotes and reads `NaN` or ` 5 ` as numbers. Deliveries must be
 judged as they are, so these expressions accept RFC 4180 quoting and plain number notation only. One pattern match
@@ -15,6 +15,7 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _BARE_TEXT = r'[^",\r\n]*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _FIELD_AFTER_COMMA = f',"?((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?'
+_RECORD_AFTER_LINE_END = r'\n((?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))*+)'
 
 
 def _digits_up_to(limit: int) -> str:
@@ -39,6 +40,11 @@ def _field_pattern(kind: DataType) -> str:
     return f'(?:{number}|"(?:{number})?")?+' if number else _FIELD
 
 
+def records_of(text: Column) -> Column:
+    """Cut CSV text at every LF or CRLF outside quotes. Blank lines give empty records."""
+    return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(_RECORD_AFTER_LINE_END), 1)
+
+
 def is_well_formed(record: Column, count: int) -> Column:
     """True for a properly quoted record of `count` fields."""
     return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")

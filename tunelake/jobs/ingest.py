@@ -12,12 +12,20 @@ from tunelake.runtime.session import concurrently
 from tunelake.schemas import DATASETS
 from tunelake.sinks.lake import Lake
 from tunelake.sinks.layout import clustered
-from tunelake.sources.archives import latest_downloads, member_chunks, read_records, rejected_archives, without
+from tunelake.sources.archives import (
+    latest_downloads,
+    member_chunks,
+    read_records,
+    recommendation_files,
+    rejected_archives,
+    without,
+)
 
 log = logging.getLogger(__name__)
 
 REJECTED_ARCHIVES = "rejected_archives"
 ARCHIVE_MEMBERS = "archive_members"
+RECOMMENDATION_FILES = "related_artist_files"
 
 
 @dataclass(frozen=True)
@@ -101,3 +109,8 @@ def extract_archives(archives: DataFrame, lake: Lake) -> DataFrame:
     """
     stored = lake.dataset(ARCHIVE_MEMBERS).publish(member_chunks(archives))
     return stored.where(F.col("chunk_no") == 0).drop("chunk_no", "content")
+
+
+def extract_recommendations(archives: DataFrame, lake: Lake) -> DataFrame:
+    """Publish the recommendation files of the latest downloads as `related_artist_files`, for the graph analyses."""
+    return lake.dataset(RECOMMENDATION_FILES).publish(recommendation_files(latest_downloads(archives)))

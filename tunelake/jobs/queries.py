@@ -44,8 +44,8 @@ def publish_tracks_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     as null.
     """
     lake = Lake.fresh(spark)
-    lake.register(TableNames.tracks, table_path(data_dir, "tracks"), TRACKS)
-    lake.register(TableNames.artists, table_path(data_dir, "artists"), ARTISTS)
+    lake.register(TableNames.tracks, table_path(spark, data_dir, "tracks"), TRACKS)
+    lake.register(TableNames.artists, table_path(spark, data_dir, "artists"), ARTISTS)
     return publish.publish_through_csv(lake)
 
 

@@ -1,7 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed partition only when both sides come straight from a shuffle. It can't when one side
-was just aggregated on the join key or is cached, so hot keys are salted here explicitly.
+was just aggregated on the join key or is cached, so hot keys are salted here explicitly. A lookup with very many
+copies of one key is by its nature not aggregated, and is left to adaptive execution.
 """
 
 import math

@@ -1,5 +1,6 @@
 """Creating a session, and running independent Spark jobs side by side in one."""
 
+import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ _DEFAULTS = {
 
 def build_session(name: str = "tunelake", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shuffle width come from `settings` or from spark-submit."""
+    # On one machine, Spark's default of 1 GB can't hold an export's ZIP file. Any explicit setting takes precedence.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     return SparkSession.builder.appName(name).config(map=_DEFAULTS | (settings or {})).getOrCreate()
 
 

@@ -17,7 +17,7 @@ def lake_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def external_parquet_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the track files as a table where they lie, under the schema found in them."""
-    return Lake.fresh(spark).register("tracks_external", table_path(data_dir, "tracks"))
+    return Lake.fresh(spark).register("tracks_external", table_path(spark, data_dir, "tracks"))
 
 
 def table_write(spark: SparkSession, data_dir: str) -> DataFrame:

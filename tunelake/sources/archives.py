@@ -1,7 +1,7 @@
 """Downloaded ZIP archives of the catalog export, held one per row.
 
 An archive is accepted or rejected whole, so it is read in two passes: one that only judges it, and one per dataset
-that takes its records apart. Python only unpacks and cuts the text into records; Spark judges and parses them.
+that takes its records apart. Python only unpacks blocks of text; Spark splits, judges and parses the records.
 """
 
 import datetime
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunelake.functions.csv_text import fits_schema, is_well_formed, split_fields
+from tunelake.functions.csv_text import fits_schema, is_well_formed, records_of, split_fields
 from tunelake.operators.reshape import with_column_once
 from tunelake.runtime.scratch import materialize, measured
 from tunelake.runtime.sizing import across_cores
@@ -26,7 +26,8 @@ RECOMMENDATIONS_MEMBER = "dict_artists.json"
 _MEMBER_CHUNKS = schema_of(
     member_no=INTEGER, member_name=TEXT, size_bytes=INTEGER, sha256=TEXT, status=TEXT, chunk_no=INTEGER, content=BYTES
 )
-_TEXTS_TO_CHECK = schema_of(dataset=TEXT, record_no=INTEGER, problem=TEXT, text=TEXT)
+_BLOCKS = schema_of(first_record=INTEGER, block=TEXT)
+_BLOCKS_TO_CHECK = StructType([*schema_of(dataset=TEXT, problem=TEXT), *_BLOCKS])
 
 
 def read_zip_files(spark: SparkSession, path: str, month: datetime.date) -> DataFrame:
@@ -52,10 +53,19 @@ def latest_downloads(archives: DataFrame) -> DataFrame:
     return without(archives, archives.select("archive_id").join(newest, "archive_id", "anti"))
 
 
-def _numbered_texts(archives: DataFrame, decode: Callable[[bytes], Iterator[tuple]], decoded: StructType) -> DataFrame:
-    """An archive is unpacked by one task. If the whole export is a few archives, all cores share their records."""
-    texts = unzip.unpack(archives.select("archive_id", *DOWNLOAD_KEY, "zip_bytes"), decode, decoded)
-    return across_cores(texts, "archive_id", "record_no")
+def _record_texts(archives: DataFrame, decode: Callable[[bytes], Iterator[tuple]], decoded: StructType) -> DataFrame:
+    """Each record's `text` and `record_no`, which is 0 for a header. Blank lines after the header are passed over.
+
+    An archive is unpacked by one task. If the whole export is only a few archives, all cores share their blocks.
+    """
+    blocks = unzip.unpack(archives.select("archive_id", *DOWNLOAD_KEY, "zip_bytes"), decode, decoded)
+    return (
+        across_cores(blocks, "archive_id", "first_record")
+        .select("*", F.posexplode(records_of(F.col("block"))).alias("place", "text"))
+        .withColumn("record_no", F.col("first_record") + F.col("place"))
+        .where((F.col("record_no") == 0) | (F.col("text") != ""))
+        .drop("first_record", "block", "place")
+    )
 
 
 def member_chunks(archives: DataFrame) -> DataFrame:
@@ -69,7 +79,7 @@ def archive_verdicts(archives: DataFrame) -> DataFrame:
     An archive must be an intact ZIP with both CSV members, whose headers and records all fit the declared schemas.
     """
     text, is_header = F.col("text"), F.col("record_no") == 0
-    problem = F.when(text.isNull(), F.col("problem"))
+    problem = F.when(F.col("problem").isNotNull(), F.col("problem"))
     for dataset, schema in DATASETS.items():
         header_fits = split_fields(text, len(schema)).eqNullSafe(F.lit(schema.names))
         fault = F.when(is_well_formed(text, len(schema)), "has an invalid number").otherwise("is misshapen")
@@ -77,7 +87,7 @@ def archive_verdicts(archives: DataFrame) -> DataFrame:
         judged = judged.when(~fits_schema(text, schema), F.format_string("record %d %s", "record_no", fault))
         problem = problem.when(F.col("dataset") == dataset, judged)
 
-    texts = _numbered_texts(archives, partial(unzip.texts_to_check, list(DATASETS)), _TEXTS_TO_CHECK)
+    texts = _record_texts(archives, partial(unzip.blocks_to_check, list(DATASETS)), _BLOCKS_TO_CHECK)
     # Headers stay, so that a faultless archive is listed too.
     findings = with_column_once(texts, "problem", problem).where(is_header | F.col("problem").isNotNull())
     reason = F.concat_ws(": ", F.concat("dataset", F.lit(".csv")), "problem").alias("reason")
@@ -97,7 +107,7 @@ def faultless(archives: DataFrame) -> DataFrame:
 
 def read_records(accepted: DataFrame, dataset: str, *origin: str) -> DataFrame:
     """The typed 'tracks' or 'artists' records of faultless archives, followed by the archives' `origin` columns."""
-    texts = _numbered_texts(accepted, partial(unzip.record_texts, dataset), schema_of(record_no=INTEGER, text=TEXT))
+    texts = _record_texts(accepted, partial(unzip.record_blocks, dataset), _BLOCKS).where(F.col("record_no") > 0)
     return parse_records(texts, "text", DATASETS[dataset], *origin)
 
 

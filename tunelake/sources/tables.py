@@ -1,8 +1,9 @@
-"""The catalog's input tables, kept as `<name>.parquet` (a file or a folder) in one data folder."""
+"""The catalog's input tables, kept side by side in one data folder. A lake's `data` folder can serve as one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake import schemas
+from tunelake.runtime import files
 
 SCHEMAS = {
     "tracks": schemas.TRACKS,
@@ -16,14 +17,17 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
-    return f"{data_dir}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input table lies: in the file or folder `<name>.parquet`, or else in the folder `<name>`."""
+    for path in (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}"):
+        if files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"{data_dir} holds no table {name}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema, which spares Spark a job to infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

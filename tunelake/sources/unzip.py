@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 8 * 2**20
+BLOCK_CHARACTERS = 256 * 2**10
 _BATCH_ROWS = 10_000
 
 # What the standard library raises for cut-off, corrupt, encrypted or unsupported archives.
@@ -78,45 +79,43 @@ def member_text(name: str, data: bytes) -> Iterator[tuple]:
     yield (text,)
 
 
-def _csv_texts(archive: zipfile.ZipFile, dataset: str) -> Iterator[str]:
-    """Cut `<dataset>.csv` into records: a line end inside quotes doesn't end one, and blank lines aren't records."""
-    lines, quotes = [], 0
+def _csv_blocks(archive: zipfile.ZipFile, dataset: str) -> Iterator[tuple[int, str]]:
+    """Cut `<dataset>.csv` into blocks that end at a line end outside quotes, each with its first record's number."""
+    first_record = 0
     with io.TextIOWrapper(archive.open(f"{dataset}.csv"), encoding="utf-8-sig", newline="\n") as member:
-        for line in member:
-            lines.append(line)
-            quotes += line.count('"')
-            if quotes % 2 == 0:
-                if text := "".join(lines).removesuffix("\n").removesuffix("\r"):
-                    yield text
-                lines.clear()
-    if lines:
-        yield "".join(lines)
-
-
-def texts_to_check(datasets: Sequence[str], data: bytes) -> Iterator[tuple]:
-    """Yield (dataset, record_no, problem, text) for any archive's CSV members. Record 0 is the header."""
+        while text := member.read(BLOCK_CHARACTERS):
+            parts, quotes = [text], text.count('"')
+            while (quotes % 2 or not parts[-1].endswith("\n")) and (line := member.readline()):
+                parts.append(line)
+                quotes += line.count('"')
+            block = "".join(parts)
+            yield first_record, block
+            outside_quotes = "".join(block.split('"')[::2])
+            first_record += outside_quotes.count("\n")
+
+
+def blocks_to_check(datasets: Sequence[str], data: bytes) -> Iterator[tuple]:
+    """Yield (dataset, problem, first_record, block) for any archive's CSV members. An empty member gives a block."""
     try:
         archive = _open_intact(data)
     except _DAMAGE as damage:
-        yield None, 0, f"not an intact ZIP: {damage}", None
+        yield None, f"not an intact ZIP: {damage}", 0, ""
         return
     for dataset in datasets:
         try:
-            texts = _csv_texts(archive, dataset)
-            yield dataset, 0, None, next(texts, "")
-            for record_no, text in enumerate(texts, start=1):
-                yield dataset, record_no, None, text
+            blocks = _csv_blocks(archive, dataset)
+            yield dataset, None, *next(blocks, (0, ""))
+            for first_record, block in blocks:
+                yield dataset, None, first_record, block
         except KeyError:
-            yield dataset, 0, "member is missing", None
+            yield dataset, "member is missing", 0, ""
         except UnicodeDecodeError:
-            yield dataset, 0, "not UTF-8", None
+            yield dataset, "not UTF-8", 0, ""
 
 
-def record_texts(dataset: str, data: bytes) -> Iterator[tuple]:
-    """Yield (record_no, text) for each record after the header, from an archive that has passed the check."""
-    texts = _csv_texts(zipfile.ZipFile(io.BytesIO(data)), dataset)
-    next(texts)
-    yield from enumerate(texts, start=1)
+def record_blocks(dataset: str, data: bytes) -> Iterator[tuple]:
+    """Yield (first_record, block) for one CSV member of an archive that has passed the check."""
+    return _csv_blocks(zipfile.ZipFile(io.BytesIO(data)), dataset)
 
 
 def unpack(archives: DataFrame, decode: Callable[[bytes], Iterator[tuple]], decoded: StructType) -> DataFrame:

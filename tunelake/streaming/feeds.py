@@ -29,7 +29,7 @@ class Feed:
     @classmethod
     def of_table(cls, spark: SparkSession, data_dir: str, name: str) -> "Feed":
         """An input table as a feed."""
-        return cls(spark, table_path(data_dir, name), SCHEMAS[name])
+        return cls(spark, table_path(spark, data_dir, name), SCHEMAS[name])
 
     def stream(self) -> DataFrame:
         """The rows as they arrive."""

@@ -17,18 +17,27 @@ from tunelake.sinks.tables import DELETED, UpsertTable
 from tunelake.streaming.feeds import Feed, start
 from tunelake.streaming.lookback import with_earlier_rows
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def latest_popularity(lake: Lake) -> UpsertTable:
     """The table of every track's current popularity."""
     return lake.upsert_table("latest_popularity", ["track_id"])
 
 
+def _state_settings(feed: Feed) -> dict[str, str]:
+    """Spark fixes both at the first start. RocksDB keeps the state, which grows with the catalog, off the heap."""
+    return {
+        "spark.sql.shuffle.partitions": str(task_count(feed.landed())),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    }
+
+
 def start_latest_popularity(track_pulls: Feed, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Keep `latest_popularity` current. No row is too late, and Spark's state is one row per track."""
     changes = current_readings(track_pulls.stream()).withColumnRenamed("id", "track_id")
     writer = changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: latest_popularity(lake).upsert(rows))
-    # Spark fixes the number of state partitions at the first start, and doesn't coalesce them.
-    with session_settings(lake.spark, {"spark.sql.shuffle.partitions": str(task_count(track_pulls.landed()))}):
+    with session_settings(lake.spark, _state_settings(track_pulls)):
         return start(writer, lake, "latest_popularity", interval)
 
 
