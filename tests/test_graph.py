@@ -1,5 +1,6 @@
 """The iterative graph jobs, against plain Python."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -8,8 +9,10 @@ from tests.support import by_hand
 from tests.support.build import NAN, artist, json_files, track, write_catalog
 from tests.support.compare import assert_same_rows, run_sql
 from tunelake.graph import queries
+from tunelake.operators.cores import core_numbers
 from tunelake.operators.graph import connected_components, pagerank
 from tunelake.plans.sql import GENRE_ITEMS, UNIQUE_ARTISTS
+from tunelake.runtime.scratch import materialize
 from tunelake.sources.sql import LINKS
 
 
@@ -75,6 +78,28 @@ def test_cores(spark, data_dir):
     assert_same_rows(queries.collaboration_cores(spark, data_dir), expected)
 
 
+def _stored_groups(spark, groups):
+    return materialize(spark.createDataFrame([(list(group),) for group in groups], "members array<long>"))
+
+
+@pytest.mark.parametrize(("paired_members", "is_salted"), [(1, False), (3, False), (3, True)])
+def test_cores_do_not_depend_on_which_groups_count_as_large(request, spark, paired_members, is_salted):
+    if is_salted:
+        request.getfixturevalue("no_broadcast")
+    dice = random.Random(4)
+    groups = [dice.sample(range(60), size) for size in [1, 2, 2, 3] * 15 + [4, 5, 7, 9, 9, 12]]
+    neighbours = by_hand.neighbours_of(groups)
+    expected = [(node, len(neighbours[node]), core) for node, core in by_hand.cores(neighbours).items() if core]
+    assert_same_rows(core_numbers(_stored_groups(spark, groups + groups[-1:]), paired_members), expected)
+
+
+def test_cores_of_groups_with_billions_of_pairs(spark):
+    found = core_numbers(_stored_groups(spark, [range(60_000), range(50_000, 90_000), [-1, 0]]))
+    in_one_group = [(59_999, 59_999, 49_999), (39_999, 39_999, 30_000), (1, 1, 1)]
+    in_two_groups = [(89_999, 59_999, 10_000), (60_000, 59_999, 1)]
+    assert_same_rows(found.groupBy("degree", "core").count(), in_one_group + in_two_groups)
+
+
 def test_genre_propagation(spark, data_dir):
     artists = _rows(data_dir, f"SELECT id, {GENRE_ITEMS}[1] AS genre FROM {UNIQUE_ARTISTS}")
     neighbours = by_hand.neighbours_of(link.values() for link in _rows(data_dir, f"FROM {LINKS}"))

@@ -14,7 +14,7 @@ from tests.support.awkward import awkward_catalog
 from tests.support.build import artist, delivery, download, export, frame, json_files, month, pull, track, write_catalog
 from tests.support.compare import assert_matches_sql, assert_same_rows, physical_plan, records, run_sql
 from tunelake.jobs import deliveries, exports, history, merges, publish, queries, sql
-from tunelake.jobs.ingest import TableNames, ingest_month
+from tunelake.jobs.ingest import TableNames, extract_archives, ingest_month
 from tunelake.plans.wide import flatten_credits
 from tunelake.quality.validation import validate_tracks
 from tunelake.schemas import ARTISTS, TRACKS
@@ -139,6 +139,12 @@ def test_a_further_download_reloads_its_month_and_an_unknown_month_changes_nothi
     assert_same_rows(lake.scan("tracks_data").select("id"), [("t1",)])
 
 
+def test_extracting_a_month_keeps_the_members_of_the_others(lake, archives):
+    for exported in (MAY, JUNE, JUNE):
+        manifest = extract_archives(archives.where(archives["snapshot_month"] == exported), lake)
+    assert Counter(row.archive_id for row in manifest.collect()) == {1: 2, 2: 2, 3: 2, 4: 2, 5: 1}
+
+
 def test_too_many_rejected_archives_keep_the_last_month_in_place(lake, archives):
     ingest_month(archives, MAY, lake, max_rejected=0)
     with pytest.raises(ValueError, match="1 archives"):

@@ -46,6 +46,12 @@ def data_dir(tmp_path_factory):
     return write_catalog(tmp_path_factory.mktemp("feeds"), **CATALOG)
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    if request.param == "shuffled":
+        request.getfixturevalue("no_broadcast")
+
+
 def forget_last_commit(lake):
     """Make it look as if the stream had died after writing its last batch, but before noting that."""
     (commits,) = Path(urlparse(lake.folder).path).glob("progress/*/commits")
@@ -87,6 +93,7 @@ def test_a_correction_of_the_month_before_withdraws_a_riser_while_the_stream_run
         stream.stop()
 
 
+@pytest.mark.usefixtures("either_join")
 def test_monthly_totals_and_their_late_rows(inbox, lake, data_dir):
     run_shuffled_with_a_crash(inbox("track_snapshots"), lake, totals.start_monthly_totals)
     assert_matches_sql(totals.monthly_totals(lake), data_dir, sql.STREAM_MONTHLY_TOTALS)
@@ -110,6 +117,7 @@ def _shuffled(rows):
     return random.Random(3).sample(rows, len(rows))
 
 
+@pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize("order", [_by_landing, _shuffled])
 def test_pull_pairing_with_one_feed_running_ahead(spark, inbox, lake, data_dir, order):
     tracks, artists = inbox("track_snapshots"), inbox("artist_snapshots")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.lists import first_item
 from tunelake.functions.missing import or_zero
-from tunelake.operators.graph import connected_components, core_numbers, hops_through_groups
+from tunelake.operators.cores import core_numbers
+from tunelake.operators.graph import connected_components, hops_through_groups
 from tunelake.operators.joins import with_group_size
-from tunelake.operators.numbering import NumberedGraph
-from tunelake.operators.reshape import item_pairs
 from tunelake.plans.catalog import artist_followers, lineups
 from tunelake.runtime.scratch import materialize
 
@@ -40,6 +39,5 @@ def separation_from_top_artist(tracks: DataFrame, artists: DataFrame) -> DataFra
 def circles(tracks: DataFrame) -> DataFrame:
     """Each artist's number of `collaborators`, and the `core_number` of the tightest circle that it belongs to."""
     groups = materialize(lineups(tracks))
-    graph = NumberedGraph.of(item_pairs(groups, "members", "src", "dst"))
-    cores = graph.with_ids(core_numbers(graph.edges), "node")
+    cores = core_numbers(groups)
     return _nodes(groups).join(cores, "node", "left").fillna(0).toDF("artist_id", "collaborators", "core_number")

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.plans.readings import months_in
 from tunelake.runtime.session import concurrently
 from tunelake.schemas import DATASETS
 from tunelake.sinks.lake import Lake
@@ -102,13 +103,16 @@ def _replace_raw_table(lake: Lake, dataset: str, name: str, load: str) -> None:
 
 
 def extract_archives(archives: DataFrame, lake: Lake) -> DataFrame:
-    """Keep every readable archive's members, byte for byte, in `archive_members`; return one row per member.
+    """Keep every readable archive's members, byte for byte, in `archive_members`; list all stored members.
 
     Members are stored as Parquet rows. Their names are thus data and never paths, and millions of small members
-    don't become millions of small files. An unreadable archive is listed once, as member 0.
+    don't become millions of small files. An unreadable archive is listed once, as member 0. The months of `archives`
+    are replaced, and all others kept.
     """
-    stored = lake.dataset(ARCHIVE_MEMBERS).publish(member_chunks(archives))
-    return stored.where(F.col("chunk_no") == 0).drop("chunk_no", "content")
+    chunks = member_chunks(archives)
+    table = lake.monthly_table(ARCHIVE_MEMBERS, chunks.schema)
+    table.replace_months(chunks, months_in(archives))
+    return table.read().where(F.col("chunk_no") == 0).drop("snapshot_month", "chunk_no", "content")
 
 
 def extract_recommendations(archives: DataFrame, lake: Lake) -> DataFrame:

@@ -1,6 +1,6 @@
 """What popularity to expect of a track: from its sound and artists, or from the track alone.
 
-The models are linear in curved features. They train in one or a few passes over all rows, whatever their number.
+The models are linear in curved features. They train on all rows, in a number of passes that doesn't grow with them.
 """
 
 from pyspark.ml.classification import LogisticRegression

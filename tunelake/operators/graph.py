@@ -6,7 +6,7 @@ in one place. The state is stored in the shared folder every few iterations, and
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.aggregates import stack_rows
@@ -16,8 +16,6 @@ from tunelake.runtime.scratch import RollingState, materialize
 Step = Callable[[DataFrame], DataFrame]
 
 _STEPS_PER_SAVE = 5
-# A job that runs until nothing changes saves more often, because it takes all steps up to a save even if it is done.
-_STEPS_PER_CHECK = 3
 # An extra node of PageRank's graph, which holds what every node receives alike.
 _POOL = -1
 
@@ -39,17 +37,18 @@ def _majority_label(votes: DataFrame) -> DataFrame:
     return tallies.groupBy("node").agg(F.min(F.struct(-F.col("count"), "label"))["label"].alias("label"))
 
 
-def _stepped(state: DataFrame, step: Step, times: int) -> DataFrame:
+def stepped(state: DataFrame, step: Step, times: int) -> DataFrame:
+    """Several steps as one plan. If `step` used its argument more than once, the plan would double each time."""
     for _ in range(times):
         state = step(state)
     return state
 
 
 def _iterate(first: DataFrame, step: Step, times: int) -> DataFrame:
-    """The stored state after `times` steps. `step` must use its argument only once, or the plan would double."""
-    state = RollingState(_stepped(first, step, min(_STEPS_PER_SAVE, times)))
+    """The stored state after `times` steps."""
+    state = RollingState(stepped(first, step, min(_STEPS_PER_SAVE, times)))
     for done in range(_STEPS_PER_SAVE, times, _STEPS_PER_SAVE):
-        state.advance(_stepped(state.rows, step, min(_STEPS_PER_SAVE, times - done)))
+        state.advance(stepped(state.rows, step, min(_STEPS_PER_SAVE, times - done)))
     return state.rows
 
 
@@ -174,31 +173,3 @@ def spread_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         seeds = nodes.where(F.col("label").isNotNull())
         reached = _breadth_first(seeds, lambda frontier: _majority_label(follow(_as_senders(frontier))))
     return nodes.select("node").join(reached, "node", "left")
-
-
-def _h_index(values: DataFrame) -> DataFrame:
-    """Per `node`, the greatest h such that h of its `core` values are at least h. One window row per distinct value."""
-    at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("core")))
-    bounds = values.groupBy("node", "core").count().withColumn("bound", F.least("core", at_least))
-    return bounds.groupBy("node").agg(F.max("bound").alias("core"))
-
-
-def core_numbers(edges: DataFrame) -> DataFrame:
-    """Each `node`'s `degree` and exact `core` number, ignoring direction.
-
-    Starting from the degrees, every node takes the h-index of its neighbours' values until none falls any more
-    (Montresor et al., "Distributed k-Core Decomposition", 2013).
-    """
-    neighbours = materialize(both_ways(edges.where(F.col("src") != F.col("dst"))))
-    degrees = neighbours.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
-    state = RollingState(degrees.toDF("node", "core"))
-    previous_sum = None
-    with repeated_join(neighbours, "src", spread_by="dst") as follow:
-
-        def step(cores: DataFrame) -> DataFrame:
-            return _h_index(follow(_as_senders(cores)).select(F.col("dst").alias("node"), "core"))
-
-        while (current_sum := state.rows.agg(F.sum("core")).first()[0]) != previous_sum:
-            previous_sum = current_sum
-            state.advance(_stepped(state.rows, step, _STEPS_PER_CHECK))
-    return degrees.join(state.rows, "node")

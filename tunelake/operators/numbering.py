@@ -39,6 +39,10 @@ class NumberedGraph:
         numbers = materialize(sort_into_ranges(ids, ["id"]).withColumn("number", F.monotonically_increasing_id()))
         return cls(_translate(edges, numbers, ("src", "dst")), numbers)
 
+    def with_numbers(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Turn the ids in some `columns` of stored `rows` into this graph's numbers."""
+        return _translate(rows, self.numbers, columns)
+
     def with_ids(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Turn the numbers in some `columns` of a result back into ids."""
         # A salted join samples its rows first, which mustn't compute them again.

@@ -13,6 +13,9 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes building a wide plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage, and iterative jobs have many stages.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

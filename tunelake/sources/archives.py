@@ -70,7 +70,8 @@ def _record_texts(archives: DataFrame, decode: Callable[[bytes], Iterator[tuple]
 
 def member_chunks(archives: DataFrame) -> DataFrame:
     """Unpack every member into rows of at most 8 MB, numbered from 0, each with the member's size and digest."""
-    return unzip.unpack(archives.select("archive_id", "zip_bytes"), unzip.member_chunks, _MEMBER_CHUNKS)
+    source = archives.select("archive_id", "snapshot_month", "zip_bytes")
+    return unzip.unpack(source, unzip.member_chunks, _MEMBER_CHUNKS)
 
 
 def archive_verdicts(archives: DataFrame) -> DataFrame:
