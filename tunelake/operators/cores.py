@@ -11,15 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.operators.graph import both_ways, stepped
+from tunelake.operators.graph import both_ways
 from tunelake.operators.joins import lookup_join, repeated_join
 from tunelake.operators.numbering import NumberedGraph
 from tunelake.operators.reshape import item_pairs
 from tunelake.runtime.scratch import RollingState, materialize
 
-# All steps up to a check are taken, even if the values have settled before.
-_STEPS_PER_CHECK = 3
-
 
 @dataclass(frozen=True)
 class _Crowds:
@@ -78,7 +75,7 @@ def _settle(neighbours: DataFrame, crowds: _Crowds | None) -> DataFrame:
 
         while (current_sum := state.rows.agg(F.sum("core")).first()[0]) != previous_sum:
             previous_sum = current_sum
-            state.advance(stepped(state.rows, step, 1 if crowds else _STEPS_PER_CHECK))
+            state.advance(step(state.rows))
     return degrees.join(state.rows, "node")
 
 
