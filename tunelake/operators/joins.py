@@ -17,11 +17,11 @@ from tunelake.runtime.sizing import input_bytes, is_small, shuffle_partitions, t
 
 SALT = "_salt"
 
-# A key outside the 1,000 most frequent holds less than 0.1% of the rows, and is joined unsalted.
-_MAX_HOT_KEYS = 1000
 # The wider the shuffle, the smaller a key that overfills one partition, and the larger the sample that reveals it.
 _SAMPLE_BYTES_PER_PARTITION = 64 * 2**10
 _MIN_SAMPLE_SHARE = 1e-5
+# In a sample of few rows, a key that turns up once or twice is no sign of skew.
+_MIN_HOT_COUNT = 2
 
 
 @dataclass(frozen=True)
@@ -37,18 +37,22 @@ class HotKeys:
         partitions = shuffle_partitions(rows.sparkSession)
         share = max(_MIN_SAMPLE_SHARE, partitions * _SAMPLE_BYTES_PER_PARTITION / max(1, input_bytes(rows)))
         sample = rows.select(*on).sample(min(share, 1.0), seed=0).select(F.xxhash64(*on).alias("hash"))
-        counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
-        half_partition = counts.pop(None, 0) / (2 * partitions)
+        # Fewer than twice as many keys as partitions can fill over half a partition each, so the limit loses none.
+        counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
+        half_partition = max(_MIN_HOT_COUNT, counts.pop(None, 0) / (2 * partitions))
         hot = {key: count for key, count in counts.items() if count > half_partition}
-        return cls(on, {key: math.ceil(2 * count / half_partition) for key, count in hot.items()})
+        return cls(on, {key: 2 ** math.ceil(math.log2(2 * count / half_partition)) for key, count in hot.items()})
+
+    def includes(self) -> Column:
+        """Whether a row's key is hot."""
+        return F.xxhash64(*self.on).isin(list(self.hashes))
 
     def _salt_count(self) -> Column:
-        key, hashes = F.xxhash64(*self.on), list(self.hashes)
-        counts = F.map_from_arrays(
-            F.lit(hashes).cast("array<long>"), F.lit(list(self.hashes.values())).cast("array<int>")
-        )
-        # A map is searched entry by entry, so the many other keys are first ruled out through a hash set.
-        return F.when(key.isin(hashes), counts[key]).otherwise(1)
+        """Salt counts are powers of two, so a few hash sets find a key's count however many keys are hot."""
+        key, count = F.xxhash64(*self.on), F.lit(1)
+        for salts in sorted(set(self.hashes.values())):
+            count = F.when(key.isin([hot for hot, own in self.hashes.items() if own == salts]), salts).otherwise(count)
+        return count
 
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Give each row of a hot key one salt.

@@ -4,16 +4,20 @@ A written table survives the loss of any executor, cuts the lineage of iterative
 measured size instead of an estimate. Everything removed here is a folder that this module made under a fresh name.
 """
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.runtime import files
 from tunelake.runtime.sizing import is_small
 
+_scope: ContextVar[list["_ScratchTable"] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
@@ -41,19 +45,52 @@ class _ScratchTable:
         self._system, self._folder = files.resolve(spark, path)
         self._system.mkdirs(self._folder)
         self._system.deleteOnExit(self._folder)
+        self.join_scope()
         frame.write.parquet(f"{path}/rows")
         self.rows = spark.read.schema(frame.schema).parquet(f"{path}/rows")
 
+    def join_scope(self) -> None:
+        if (tables := _scope.get()) is not None:
+            tables.append(self)
+
     def discard(self) -> None:
         self._system.delete(self._folder, True)
         self._system.cancelDeleteOnExit(self._folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and return its stored rows, which stay readable until the application ends."""
+    """Compute `frame` once and return its stored rows, which last as long as the enclosing scope or the application."""
     return _ScratchTable(frame).rows
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove every scratch table made in a `with` block when the block ends, whether it succeeds or fails."""
+    tables: list[_ScratchTable] = []
+    outer = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for table in tables:
+            table.discard()
+
+
+def stores_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job store the DataFrame that it returns, and remove the scratch tables that led to it."""
+
+    @functools.wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with scratch_scope():
+            rows, tables = job(*args, **kwargs), _scope.get()
+            result = next((table for table in tables if table.rows is rows), None) or _ScratchTable(rows)
+            tables.remove(result)
+        result.join_scope()
+        return result.rows
+
+    return run
+
+
 def measured(frame: DataFrame) -> DataFrame:
     """Store `frame` unless it is known to be small, so that a join picks its strategy from the real size.
 
