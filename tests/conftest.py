@@ -24,14 +24,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample catalog {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture

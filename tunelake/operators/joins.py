@@ -41,18 +41,18 @@ class HotKeys:
         counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
         half_partition = max(_MIN_HOT_COUNT, counts.pop(None, 0) / (2 * partitions))
         hot = {key: count for key, count in counts.items() if count > half_partition}
-        return cls(on, {key: 2 ** math.ceil(math.log2(2 * count / half_partition)) for key, count in hot.items()})
+        return cls(on, {key: math.ceil(2 * count / half_partition) for key, count in hot.items()})
 
     def includes(self) -> Column:
         """Whether a row's key is hot."""
         return F.xxhash64(*self.on).isin(list(self.hashes))
 
     def _salt_count(self) -> Column:
-        """Salt counts are powers of two, so a few hash sets find a key's count however many keys are hot."""
-        key, count = F.xxhash64(*self.on), F.lit(1)
+        """Salt counts add up to a few per partition, so few of them differ, and one hash set serves each."""
+        key, count = F.xxhash64(*self.on), F.when(~self.includes(), 1)
         for salts in sorted(set(self.hashes.values())):
-            count = F.when(key.isin([hot for hot, own in self.hashes.items() if own == salts]), salts).otherwise(count)
-        return count
+            count = count.when(key.isin([hot for hot, own in self.hashes.items() if own == salts]), salts)
+        return count.otherwise(1)
 
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Give each row of a hot key one salt.

@@ -8,6 +8,8 @@ BYTES_PER_TASK = 64 * 2**20
 
 # Less input than this isn't worth a task of its own, however costly its rows are.
 _MIN_BYTES_PER_TASK = 128 * 2**10
+# What Spark assumes of a source that has no statistics.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -28,10 +30,15 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def task_count(frame: DataFrame) -> int:
-    """Choose a partition count for `frame`: one per core or per 64 MB of input, up to the shuffle width."""
-    spark = frame.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(input_bytes(frame) / BYTES_PER_TASK))
-    return min(wanted, shuffle_partitions(spark))
+    """Choose a partition count for `frame`: about one per 64 MB of input, in whole waves over the cores.
+
+    A small input gets no more than the shuffle width, and one of unknown size gets exactly that.
+    """
+    spark, size = frame.sparkSession, input_bytes(frame)
+    cores, width = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+    if size >= _UNKNOWN_BYTES:
+        return width
+    return cores * round(size / BYTES_PER_TASK / cores) or max(min(cores, width), math.ceil(size / BYTES_PER_TASK))
 
 
 def across_cores(frame: DataFrame, *row_key: str) -> DataFrame:
