@@ -14,6 +14,14 @@ Kernel = Callable[[pa.Array], pa.Array]
 SLICE_BYTES = 2 * 2**20
 
 
+def keep_freed_memory() -> None:
+    """Make this process reuse the memory of its temporary arrays, instead of faulting in new pages for each.
+
+    glibc's allocator hands large blocks straight back to the system, until it has seen a larger one freed.
+    """
+    np.empty(31 * 2**20, np.uint8)
+
+
 def offsets_of(lengths) -> np.ndarray:
     """Where runs of the given lengths begin when laid end to end, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -33,6 +41,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
+    """Flag the bytes that are one of some ASCII characters."""
+    table = np.isin(np.arange(256), list(characters.encode())).tobytes()
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
 def cut_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of `values` between each two consecutive offsets, as binary values."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
@@ -58,6 +72,7 @@ def apply_kernel(set_up: Callable[[], Kernel], values: Column, result_type: str)
     """Map a column of strings or lists through a kernel, which `set_up` makes once for each task."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        keep_freed_memory()
         kernel = set_up()
         for batch in batches:
             for rows in bounded_slices(batch):

@@ -24,7 +24,7 @@ from tunelake.functions import ColumnOrName, as_column
 from tunelake.llm.arrays import apply_kernel, join_lists, offsets_of
 from tunelake.llm.corpus import text_or_empty
 from tunelake.llm.perfect_hash import PerfectHash
-from tunelake.llm.word_cache import ID_LISTS, WordCache
+from tunelake.llm.word_cache import ID_LISTS, WordCache, encode_by_word
 
 # The pre-tokens of GPT-2 and its relatives: contractions, words, numbers, other marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,7 +51,7 @@ class RankedVocabulary:
 
 def encode(text: ColumnOrName, vocabulary: RankedVocabulary) -> Column:
     """The token ids of a whole text, as an array. A null or empty text has none, and no string is special."""
-    return apply_kernel(lambda: _Encoder(vocabulary), text_or_empty(text), "array<int>")
+    return apply_kernel(lambda: Encoder(vocabulary), text_or_empty(text), "array<int>")
 
 
 def decode(ids: ColumnOrName, vocabulary: RankedVocabulary) -> Column:
@@ -81,7 +81,7 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
-class _Encoder:
+class Encoder:
     """One task's encoder. It looks each distinct pre-token of a slice up once, and remembers what it has merged."""
 
     def __init__(self, vocabulary: RankedVocabulary):
@@ -99,11 +99,18 @@ class _Encoder:
         ids = pa.concat_arrays([whole, self._merged.ids_of(pieces.take(misses))])
         return ids.take(np.argsort(np.concatenate([hits, misses])))
 
-    def __call__(self, texts: pa.Array) -> pa.ListArray:
-        split = [self._vocabulary.pattern.findall(text) for text in texts.to_pylist()]
+    def _split_and_look_up(self, texts: pa.Array) -> pa.ListArray:
+        strings = texts.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        split = list(map(self._vocabulary.pattern.findall, strings))
         pieces = pa.array(list(itertools.chain.from_iterable(split)), pa.large_binary()).dictionary_encode()
         return join_lists(self._look_up(pieces.dictionary).take(pieces.indices), offsets_of(list(map(len, split))))
 
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        # The usual pattern never matches across words, so it needs to see each distinct word only once.
+        if self._vocabulary.pattern.pattern == SPLIT_PATTERN:
+            return encode_by_word(texts, self._split_and_look_up)
+        return self._split_and_look_up(texts)
+
 
 def _decode(vocabulary: RankedVocabulary, ids: pa.ListArray) -> pa.Array:
     tokens = vocabulary.tokens.keys.cast(pa.binary()).take(pc.index_in(ids.flatten(), pa.array(vocabulary.ids)))

@@ -11,28 +11,15 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tunelake.llm.arrays import bounded_slices, cut_bytes, flat_bytes, join_lists, offsets_of
-from tunelake.llm.word_cache import ID_LISTS, WordCache
+from tunelake.llm.arrays import bounded_slices, cut_bytes, flat_bytes, keep_freed_memory, offsets_of
+from tunelake.llm.word_cache import ID_LISTS, WordCache, encode_by_word, word_starts
 
 # How ids are laid out in binary columns: `numpy.frombuffer(value, TOKEN_TYPE)` reads them.
 TOKEN_TYPE = np.dtype("<u4")
 
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-# The last byte but one of every white space character beyond ASCII.
-_HINTS_AT_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 _WORDS_PER_CALL = 128
-
-
-def word_starts(data: np.ndarray) -> np.ndarray:
-    """Places in UTF-8 text at which the byte-level pre-tokenizer cuts, whatever lies further left or right.
-
-    These are a space or line feed after anything but white space, and a full stop or comma after a letter.
-    """
-    later = data[1:]
-    gaps = np.flatnonzero(((later == ord(" ")) | (later == ord("\n"))) & (data[:-1] > ord(" ")))
-    gaps = gaps[(data[gaps] < 0x80) | ~_HINTS_AT_SPACE[data[gaps - 1]]]
-    marks = np.flatnonzero((later == ord(".")) | (later == ord(",")))
-    return np.concatenate([gaps, marks[_IS_LETTER[data[marks]]]]) + 1
+# Every slice costs a pass over the cached words.
+_SLICE_BYTES = 4 * 2**20
 
 
 def _encodes_words_alone(definition: dict) -> bool:
@@ -42,7 +29,7 @@ def _encodes_words_alone(definition: dict) -> bool:
     def is_plain(added: dict) -> bool:
         content = added["content"]
         looks_around = added["lstrip"] or added["rstrip"] or added["single_word"]
-        return content.isascii() and not looks_around and not set(content) & set(" \n.,")
+        return content.isascii() and not looks_around and not set(content) & set(" \n")
 
     return (
         not definition.get("normalizer")
@@ -68,6 +55,8 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words = WordCache(self._encode_words) if _encodes_words_alone(json.loads(definition)) else None
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._marks = "".join(mark for mark in string.punctuation if mark not in added)
         # A byte-level vocabulary spells every byte as one character.
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -81,20 +70,13 @@ class TextEncoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words in one call where the pre-tokenizer parts them again, and deal the ids out by length."""
         data, offsets = flat_bytes(words)
-        begins_call = ~np.isin(offsets, word_starts(data))
+        begins_call = ~word_starts(data, self._marks)[offsets]
         begins_call[::_WORDS_PER_CALL] = True
         ids = self._encode_texts(cut_bytes(data, offsets[begins_call])).values
         return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids.to_numpy()]), offsets), ids)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        if not self._words:
-            return self._encode_texts(texts)
-        data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = is_cut[word_starts(data)] = True
-        cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        return join_lists(self._words.ids_of(words.dictionary).take(words.indices), np.searchsorted(cuts, offsets))
+        return encode_by_word(texts, self._words.ids_of, self._marks) if self._words else self._encode_texts(texts)
 
 
 @dataclass(frozen=True)
@@ -120,9 +102,10 @@ def token_runs(batches: Iterable[pa.RecordBatch], definition: str, end_id: int,
     batches = iter(batches)
     if (first := next(batches, None)) is None:
         return
+    keep_freed_memory()
     encode, waiting, room = TextEncoder(definition), [], run_tokens
     for batch in itertools.chain([first], batches):
-        for rows in bounded_slices(batch["text"]):
+        for rows in bounded_slices(batch["text"], _SLICE_BYTES):
             encoded = batch[rows].select(["part", "doc_id"]).append_column("ids", encode(batch["text"][rows]))
             while len(encoded):
                 filled = np.cumsum(encoded["ids"].value_lengths().to_numpy() + 1)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tunelake.llm.arrays import offsets_of
+from tunelake.llm.arrays import offsets_of, places_within
 
 # A rule takes the room of about three symbols, and each use of it saves one.
 _MIN_USES = 4
@@ -44,7 +44,9 @@ class Grammar:
             examples = places[offsets_of(uses)[:-1]]
             rules.append(np.column_stack([symbols[examples], symbols[examples + 1]]))
             symbols[places] = np.arange(len(lengths), len(lengths) + len(uses), dtype=np.uint32).repeat(uses)
-            symbols = np.delete(symbols, places + 1)
+            stays = np.ones(len(symbols), bool)
+            stays[1:][places] = False
+            symbols = symbols.compress(stays)
             lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=1, dtype=np.uint32)])
             if len(places) < _MIN_GAIN * len(symbols):
                 break
@@ -87,41 +89,44 @@ class Grammar:
         return cls(first_rule, rules.reshape(-1, 2), rule_lengths, _unpack(rest, symbol_count)[0])
 
 
-def _group_pairs(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all adjacent pairs, with equal pairs together, and the offsets of those groups."""
-    pairs = symbols[:-1] * np.int64(alphabet) + symbols[1:]
+def _frequent_pairs(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all pairs that occur often enough for a rule, grouped by pair, and the size of each group."""
+    pairs = symbols[:-1] * np.int64(alphabet)
+    pairs += symbols[1:]
     place_bits = len(pairs).bit_length()
     if alphabet**2 << place_bits < 2**63:
         # Sorting numbers that carry their place in the low bits is several times faster than sorting indexes.
-        pairs <<= place_bits
-        pairs |= np.arange(len(pairs))
-        pairs.sort()
-        places = pairs & (2**place_bits - 1)
-        pairs >>= place_bits
+        order = pairs << place_bits
+        order |= np.arange(len(pairs))
+        order.sort()
+        np.right_shift(order, place_bits, out=pairs)
     else:
-        places = np.argsort(pairs, kind="stable")
-        pairs = pairs[places]
-    return places, np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1], [True]]))
+        order = np.argsort(pairs, kind="stable")
+        pairs = pairs[order]
+    # A frequent pair shows as a run of places that still hold the same pair a few places on.
+    reach = _MIN_USES - 1
+    edges = np.flatnonzero(np.diff(pairs[:-reach] == pairs[reach:], prepend=False, append=False))
+    starts, sizes = edges[::2], edges[1::2] - edges[::2] + reach
+    return order[starts.repeat(sizes) + places_within(sizes)] & (2**place_bits - 1), sizes
 
 
 def _places_to_replace(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of frequent pairs that don't overlap, grouped by pair, and the size of each group."""
-    places, offsets = _group_pairs(symbols, alphabet)
-    sizes = np.diff(offsets)
-    frequency = np.zeros(len(places) + 2, np.int32)
+    places, sizes = _frequent_pairs(symbols, alphabet)
+    frequency = np.zeros(len(symbols) + 1, np.int32)
     frequency[1:][places] = sizes.astype(np.int32).repeat(sizes)
     before, own, after = frequency[:-2], frequency[1:-1], frequency[2:]
-    wins = (own >= _MIN_USES) & (own >= before) & (own >= after)
+    wins = (own > 0) & (own >= before) & (own >= after)
 
     # Of neighbours that tie, as along a repeated passage or a run of one id, every second one gives way.
     tied = np.flatnonzero(wins[1:] & wins[:-1]) + 1
     run_starts = np.maximum.accumulate(np.where(np.diff(tied, prepend=-1) > 1, tied, 0))
     wins[tied[(tied - run_starts) % 2 == 0]] = False
 
-    won = wins[places]
-    uses = np.add.reduceat(won, offsets[:-1], dtype=np.int32)
+    won = np.flatnonzero(wins[places])
+    uses = np.diff(np.searchsorted(won, offsets_of(sizes)))
     pays_off = uses >= _MIN_USES
-    return places[np.flatnonzero(won & pays_off.repeat(sizes))], uses[pays_off]
+    return places[won[pays_off.repeat(uses)]], uses[pays_off]
 
 
 def _pack(values: np.ndarray) -> bytes:

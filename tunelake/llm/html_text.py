@@ -140,7 +140,8 @@ class _Page:
             own.density_sum += sum(composite_density(chars, 1, 0, 0, link_share) for chars in _own_chars(element))
             if own.density_sum and element.parent:
                 handed_up = own.density_sum if element.tag in _TEXT_PARTS else min(own.density, own.density_sum)
-                self._of[element.parent].density_sum += handed_up
+                # A cell that holds most of a table is a column of the layout, and must outweigh what is around it.
+                self._of[element.parent].density_sum += handed_up / 2 if element.tag == "table" else handed_up
 
     def _belongs(self, sibling: Element | str, branch: Element, core: Element, threshold: float) -> bool:
         """Whether something beside a `branch` of the path from the `core` to the body continues the article."""

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tunelake.llm.arrays import offsets_of
 from tunelake.llm.corpus import text_or_empty
 from tunelake.llm.document_ids import TOKEN_TYPE, TokenRun, token_runs
-from tunelake.runtime.sizing import input_bytes
+from tunelake.runtime.sizing import input_bytes, task_count
 
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 _SEQUENCES = pa.schema(
@@ -153,7 +153,7 @@ def pack_sequences(
                 yield pa.RecordBatch.from_pylist(list(rows), _SEQUENCES)
 
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
-    most_partitions = min(max(1, input_bytes(texts) // _MIN_PARTITION_BYTES), 2**31 - 1)
+    most_partitions = min(max(1, input_bytes(texts) // _MIN_PARTITION_BYTES), task_count(texts))
     ordered = texts.coalesce(most_partitions).sortWithinPartitions("doc_id", "text")
     return ordered.withColumn("part", F.spark_partition_id()).mapInArrow(pack, from_arrow_schema(_SEQUENCES))
 

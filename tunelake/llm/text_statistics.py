@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from tunelake.functions import ColumnOrName
-from tunelake.llm.arrays import apply_kernel, cut_bytes, flat_bytes, offsets_of
+from tunelake.llm.arrays import apply_kernel, cut_bytes, flat_bytes, is_one_of, offsets_of
 from tunelake.llm.corpus import text_or_empty
 
 # All of these are ASCII, so their bytes never occur within another UTF-8 character.
@@ -29,12 +29,7 @@ def text_statistics(text: ColumnOrName) -> Column:
     - `n_lines`: lines with a word, and `n_dup_lines`: those of them that equal an earlier line.
     - `n_symbols`: any of `#*$%&|<>`; `n_capitals`, `n_digits` and `n_punctuation`: those of ASCII.
     """
-    return apply_kernel(lambda: _count, text_or_empty(text), ", ".join(f"{name} long" for name in COUNTS))
-
-
-def _is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
-    table = np.isin(np.arange(256), list(characters.encode())).tobytes()
-    return np.frombuffer(data.tobytes().translate(table), bool)
+    return apply_kernel(lambda: count_texts, text_or_empty(text), ", ".join(f"{name} long" for name in COUNTS))
 
 
 def _flagged_between(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -43,7 +38,7 @@ def _flagged_between(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and each text's offset among them."""
-    in_word = ~_is_one_of(data, string.whitespace)
+    in_word = ~is_one_of(data, string.whitespace)
     may_begin = np.concatenate([[True], ~in_word])
     may_begin[offsets] = True
     begins = in_word & may_begin[:-1]
@@ -70,7 +65,8 @@ def _line_counts(text: bytes) -> tuple[int, int]:
     return len(lines), len(lines) - len(set(lines))
 
 
-def _count(texts: pa.Array) -> pa.StructArray:
+def count_texts(texts: pa.Array) -> pa.StructArray:
+    """The `text_statistics` of one or more non-null texts."""
     data, offsets = flat_bytes(texts)
     words, word_offsets = _split_words(data, offsets)
     word_bytes = np.diff(flat_bytes(words)[1][word_offsets])
@@ -81,6 +77,6 @@ def _count(texts: pa.Array) -> pa.StructArray:
         "n_repeat_words": _flagged_between(_in_repeated_window(words, word_offsets), word_offsets),
         "n_lines": n_lines,
         "n_dup_lines": n_dup_lines,
-        **{name: _flagged_between(_is_one_of(data, chars), offsets) for name, chars in _CHARACTER_COUNTS.items()},
+        **{name: _flagged_between(is_one_of(data, chars), offsets) for name, chars in _CHARACTER_COUNTS.items()},
     }
     return pa.StructArray.from_arrays([pa.array(counts[name], pa.int64()) for name in COUNTS], COUNTS)

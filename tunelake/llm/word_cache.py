@@ -1,27 +1,57 @@
-"""Remembering the token ids of words within a task, since most of a text's words have been seen before."""
+"""Tokenizing each distinct word once within a task, since most of a text's words have been seen before."""
+
+import string
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tunelake.llm.arrays import Kernel
+from tunelake.llm.arrays import Kernel, cut_bytes, flat_bytes, is_one_of, join_lists
 
 ID_LISTS = pa.list_(pa.int32())
 
+# The last byte but one of every white space character beyond ASCII.
+_HINTS_AT_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+
+
+def word_starts(data: np.ndarray, marks: str = string.punctuation) -> np.ndarray:
+    """Flag offsets in UTF-8 text, its end included, where GPT-2's split pattern cuts whatever lies further off.
+
+    These are a space or line feed after anything but white space, and one of `marks` after an ASCII letter.
+    """
+    earlier, later = data[:-1], data[1:]
+    ends_space = earlier <= ord(" ")
+    for hint in _HINTS_AT_SPACE:
+        ends_space[1:] |= earlier[:-1] == hint
+    is_letter = (earlier | 0x20) - ord("a") < 26
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = (((later == ord(" ")) | (later == ord("\n"))) & ~ends_space) | (is_letter & is_one_of(later, marks))
+    return starts
+
+
+def encode_by_word(texts: pa.Array, ids_of: Kernel, marks: str = string.punctuation) -> pa.ListArray:
+    """Cut texts at their `word_starts`, ask `ids_of` about the distinct words, and join each text's ids."""
+    data, offsets = flat_bytes(texts)
+    is_cut = word_starts(data, marks)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = cut_bytes(data, cuts).dictionary_encode()
+    return join_lists(ids_of(words.dictionary).take(words.indices), np.searchsorted(cuts, offsets))
+
 
 class WordCache:
     """Wraps `encode`, which maps binary words to lists of ids, and keeps about `max_bytes` of its answers."""
 
-    def __init__(self, encode: Kernel, max_bytes: int = 24 * 2**20):
+    def __init__(self, encode: Kernel, max_bytes: int = 40 * 2**20):
         self._encode, self._max_bytes = encode, max_bytes
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
 
     def ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of some distinct words."""
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+            # Frequent words turn up early, so the older ones are those worth keeping.
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
 
         asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked_as >= 0)
