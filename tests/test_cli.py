@@ -1,11 +1,17 @@
 """The command line, from ZIP files on disk to the dashboard. The exports are made up for the tests."""
 
+import json
+
+import pyarrow.orc
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.support.build import artist, export, track, zip_bytes
+from tests.support.build import artist, csv_text, export, month, track, zip_bytes
 from tests.support.compare import assert_same_rows
+from tests.support.measure import scratch_folders
 from tunelake import registry
 from tunelake.cli import main
+from tunelake.schemas import ARTISTS, TRACKS
 
 
 @pytest.fixture
@@ -34,6 +40,63 @@ def test_queries_run_on_what_was_loaded_into_the_lake(run, lake, tmp_path):
         run("report", "trending_tracks", "--data", f"{lake.folder}/data")
 
 
+def test_monthly_zips_in_any_order_give_the_trending_tracks(run, lake, tmp_path):
+    def refresh(exported, **popularities):
+        tracks = [track(track_id, popularity=value) for track_id, value in popularities.items()]
+        (tmp_path / "export.zip").write_bytes(zip_bytes(export(tracks)))
+        run("refresh", "--data", str(tmp_path), "--files", "--month", exported)
+
+    refresh("2024-05", t1=99, t3=1)
+    refresh("2024-06", t1=50, t2=30, t3=70)
+    refresh("2024-05", t1=55, t2=10, t3=None)
+    expected = [(month("2024-06"), 1, "t2", 30, 20), (month("2024-06"), 2, "t1", 50, -5)]
+    run("report", "trending_tracks", "--data", f"{lake.folder}/data")
+    assert_same_rows(lake.scan("report_trending_tracks"), expected)
+    assert_same_rows(lake.scan("trending").select("snapshot_month", "rank", "id", "popularity", "delta"), expected)
+
+
+def _folders(parent, **texts):
+    """A folder for each dataset, with its one CSV file, as command-line options."""
+    for dataset, text in texts.items():
+        (parent / dataset).mkdir(parents=True)
+        (parent / dataset / "week 1+.csv").write_bytes(text.encode())
+        yield from (f"--{dataset}", str(parent / dataset))
+
+
+def test_csv_folders_are_loaded_and_then_merged(spark, run, lake, tmp_path):
+    before, tracks = scratch_folders(spark), csv_text(TRACKS, [track("t1", "['a1', 'a2']")], "\r\n") + "\r\nt2,cut"
+    run("ingest-csv", *_folders(tmp_path / "first", tracks=tracks, artists=csv_text(ARTISTS, [artist("a1")])))
+    assert_same_rows(lake.scan("tracks_data").select("id", "file_name", "line_no"), [("t1", "week 1+.csv", 2)])
+    assert_same_rows(lake.scan("tracks_quarantine"), [(1, 4, "t2,cut", "week 1+.csv", "misshapen")])
+
+    run("publish")
+    run("merge-csv", *_folders(tmp_path / "second", tracks="", artists=csv_text(ARTISTS, [artist("a2")])))
+    assert_same_rows(lake.scan("tracks_artists_data").select("artist_id"), [("a1",), ("a2",)])
+    run("import-csv", "newcomers", "--data", str(tmp_path / "second" / "artists"))
+    assert_same_rows(lake.scan("newcomers"), [artist("a2")])
+    assert scratch_folders(spark) == before
+
+
+def test_the_callers_formats_options_and_save_mode_reach_the_stores(spark, tmp_path):
+    (tmp_path / "tracks.txt").write_text(csv_text(TRACKS, [track("t1")]).replace(",", ";"))
+    spark.createDataFrame([artist("a1", followers=7)]).createOrReplaceTempView("their_artists")
+    stores = {
+        "--tracks": {"format": "csv", "location": f"{tmp_path}/tracks.txt", "options": {"sep": ";", "header": "true"}},
+        "--artists": {"format": "parquet", "table": "their_artists"},
+        "--target": {"format": "orc", "location": f"{tmp_path}/wide", "options": {"compression": "zlib"}},
+    }
+
+    def transform(*mode):
+        main(["transform", *(part for flag, store in stores.items() for part in (flag, json.dumps(store))), *mode])
+        return [row.followers for row in spark.read.orc(f"{tmp_path}/wide").collect()]
+
+    assert transform() == [7.0]
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        transform()
+    assert [len(transform("--mode", mode)) for mode in ("append", "ignore", "overwrite")] == [2, 2, 1]
+    assert {pyarrow.orc.ORCFile(path).compression for path in tmp_path.glob("wide/*.orc")} == {"ZLIB"}
+
+
 def test_the_other_batch_jobs_work_on_one_lake(run, lake, tiny_dir, capsys):
     for command in ("ingest", "extract"):
         run(command, "--data", tiny_dir, "--month", "2024-06")

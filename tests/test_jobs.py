@@ -11,11 +11,24 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support import by_hand
 from tests.support.awkward import awkward_catalog
-from tests.support.build import artist, delivery, download, export, frame, json_files, month, pull, track, write_catalog
+from tests.support.build import (
+    artist,
+    csv_text,
+    delivery,
+    download,
+    export,
+    frame,
+    json_files,
+    month,
+    pull,
+    track,
+    write_catalog,
+)
 from tests.support.compare import assert_matches_sql, assert_same_rows, physical_plan, records, run_sql
+from tests.support.measure import scratch_folders
 from tunelake.jobs import deliveries, exports, history, merges, publish, queries, sql
 from tunelake.jobs.ingest import TableNames, extract_archives, ingest_month
-from tunelake.plans.wide import flatten_credits
+from tunelake.plans.wide import flatten_credits, wide_table
 from tunelake.quality.validation import validate_tracks
 from tunelake.schemas import ARTISTS, TRACKS
 from tunelake.sinks.datasets import Dataset
@@ -139,6 +152,15 @@ def test_a_further_download_reloads_its_month_and_an_unknown_month_changes_nothi
     assert_same_rows(lake.scan("tracks_data").select("id"), [("t1",)])
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_other_bytes_under_the_same_id_are_loaded_and_no_staging_is_left(spark, lake):
+    before = scratch_folders(spark)
+    for track_id in ("t1", "t2"):
+        source = frame(spark, "catalog_archives", [download(1, export([track(track_id)], [artist("a1")]))])
+        assert_same_rows(publish.refresh_month(source, MAY, lake).select("track_id"), [(track_id,)])
+    assert scratch_folders(spark) == before
+
+
 def test_extracting_a_month_keeps_the_members_of_the_others(lake, archives):
     for exported in (MAY, JUNE, JUNE):
         manifest = extract_archives(archives.where(archives["snapshot_month"] == exported), lake)
@@ -221,6 +243,47 @@ def test_upserts_agree_file_by_file_at_once_and_after_a_stop(spark, lake, writes
     assert_same_rows(lake.dataset("artists_data_quarantine").read(), [(1, 4, ",9,[],Nobody,9", "no_id")])
 
 
+def test_deliveries_add_change_and_remove_credits_even_after_a_stop(spark, lake, writes):
+    tracks = [track("t1", "['a1', 'a2']"), track("t2", "['a2', 'a3']"), track(None, "['a1', 'a2']")]
+    lake.create_table("tracks_data", frame(spark, "tracks", tracks))
+    lake.create_table("artists_data", frame(spark, "artists", [artist("a1"), artist("a2"), artist("a2")]))
+    publish.store_wide_table(wide_table(lake.scan("tracks_data"), lake.scan("artists_data")), lake)
+    track_lines = delivery(1, *csv_text(TRACKS, [track("t1", "['a3']")]).splitlines(), "broken")
+    artist_lines = delivery(1, ARTIST_HEADER, "a2,,[],Renamed,2", "a3,3,[],New,3")
+    lines = [frame(spark, "track_csv_lines", rows) for rows in (track_lines, artist_lines)]
+
+    writes.stop_at = "artists_data"
+    with pytest.raises(Stopped):
+        merges.merge_deliveries(*lines, lake)
+    credits = merges.merge_deliveries(*lines, lake).select("track_id", "artist_name", "followers")
+    changed = [("t1", "New", 3.0), ("t2", "Renamed", 0.0), ("t2", "New", 3.0), (None, "Renamed", 0.0)]
+    assert_same_rows(credits, [*changed, (None, "Artist a1", 10.0)])
+    assert_same_rows(lake.scan(TableNames.wide), wide_table(lake.scan("tracks_data"), lake.scan("artists_data")))
+    assert_same_rows(lake.scan("tracks_data_quarantine"), [(1, 3, "broken", "misshapen")])
+
+
+def test_the_history_of_the_sample_archives(spark, tiny_dir):
+    readings = {}
+    for row in by_hand.latest_downloads(run_sql(tiny_dir, "FROM catalog_archives").to_pylist()):
+        for dataset, rows in (by_hand.exported_records(row["zip_bytes"]) or {}).items():
+            for record in rows:
+                if record["id"] is not None and record["popularity"] is not None:
+                    key = dataset, row["snapshot_month"], record["id"]
+                    version = row["landed_at"], record["popularity"]
+                    readings[key] = max(readings.get(key, version), version)
+    deltas = {
+        (dataset, JUNE, entity): popularity - readings[dataset, MAY, entity][1]
+        for (dataset, exported, entity), (_, popularity) in readings.items()
+        if exported == JUNE and (dataset, MAY, entity) in readings
+    }
+    ranks = {}
+    for dataset in ("tracks", "artists"):
+        ranks |= zip(sorted((key for key in deltas if key[0] == dataset), key=lambda k: (-deltas[k], k)), range(1, 11))
+    expected = [(*key, popularity, deltas.get(key), ranks.get(key)) for key, (_, popularity) in readings.items()]
+    assert ranks
+    assert_same_rows(queries.archive_trend_history(spark, tiny_dir), expected)
+
+
 def test_merging_the_pulls_twice_changes_nothing(spark, lake, tiny_dir):
     pulls = [read_table(spark, tiny_dir, name) for name in ("track_snapshots", "artist_snapshots")]
     publish.store_wide_table(queries.tracks_artists(spark, tiny_dir), lake)

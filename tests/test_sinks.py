@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tests.support.awkward import MULTILINE_TEXTS, TEXTS
 from tests.support.build import NAN, month
 from tests.support.compare import assert_same_rows
+from tests.support.measure import scratch_folders
 from tunelake.runtime import scratch
+from tunelake.runtime.session import concurrently
 from tunelake.schemas import DATE, INTEGER, schema_of
 from tunelake.sinks.datasets import EXPORTED_CSV
 from tunelake.sinks.lake import Lake
@@ -94,10 +96,30 @@ def test_partitioned_tables_can_be_queried_by_name_and_under_a_new_catalog(spark
 
     write(lake, 0, 1, may)
     reopened = Lake(spark, lake.folder, f"{lake.database}_again")
-    for value in (2, 3):
-        write(reopened, 1, value, june)
+    logged = [(1, may, 0)]
+    for batch_id, value in ((1, 2), (2, 3)):
+        write(reopened, batch_id, value, june)
+        logged.append((value, june, batch_id))
         assert_same_rows(reopened.scan("history"), [(1, may), (value, june)])
-        assert_same_rows(reopened.scan("log"), [(1, may, 0), (value, june, 1)])
+        assert_same_rows(reopened.scan("log").select(*schema.names, "batch_id"), logged)
+
+
+def test_a_replayed_batch_adds_only_what_its_stopped_attempt_left_out(spark, lake):
+    schema, may = schema_of(value=INTEGER, snapshot_month=DATE), month("2024-05")
+
+    def append_after_a_restart(batch_id, *values):
+        rows = spark.createDataFrame([(value, may) for value in values], schema)
+        lake.batch_log("log", schema).append(rows, batch_id)
+
+    append_after_a_restart(0, 7)
+    # What a task of a killed write leaves behind.
+    (written,) = _files(lake.batch_log("log", schema).read())
+    leftover = written.parents[1] / "_temporary" / "0" / "task_20240501000000_0001_m_000000" / written.parent.name
+    leftover.mkdir(parents=True)
+    (leftover / "part-leftover.parquet").write_bytes(written.read_bytes())
+    for values in ([7], [7, 7, 8], [7, 7, 8]):
+        append_after_a_restart(1, *values)
+    assert_same_rows(lake.batch_log("log", schema).read(), [(7, may, 0), (7, may, 1), (7, may, 1), (8, may, 1)])
 
 
 def test_everything_in_a_lake_can_be_read_by_name_without_its_catalog(spark, lake):
@@ -164,6 +186,21 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     assert state.rows.count() == 2 and not any(path.exists() for path in written)
 
 
+def test_a_job_keeps_only_its_result_and_a_failed_one_nothing(spark):
+    @scratch.stores_result
+    def job(rows):
+        first, second = concurrently(spark, *[lambda: scratch.materialize(spark.range(2))] * 2)
+        return first.union(second).union(rows)
+
+    before = scratch_folders(spark)
+    with scratch.scratch_scope():
+        assert job(spark.range(1)).count() == 5
+        with pytest.raises(PySparkException, match="stopped"):
+            job(_failing_rows(spark).repartition(1))
+        assert len(scratch_folders(spark) - before) == 1
+    assert scratch_folders(spark) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

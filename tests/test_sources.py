@@ -12,9 +12,10 @@ from tests.support.awkward import MULTILINE_TEXTS, TEXTS
 from tests.support.build import artist, csv_text, download, export, frame, json_files, month, track, zip_bytes
 from tests.support.compare import assert_same_rows, records, run_sql
 from tunelake.jobs.queries import archive_extract
+from tunelake.runtime.session import session_settings
 from tunelake.schemas import ARTISTS, TRACKS
 from tunelake.sources import archives, queries, related, unzip
-from tunelake.sources.csv_files import detect_schema, read_csv
+from tunelake.sources.csv_files import detect_schema, read_csv, read_csv_lines
 
 ARTIST_HEADER = ",".join(ARTISTS.names)
 
@@ -31,7 +32,7 @@ def test_archived_text_survives_under_both_line_ends(spark):
     rows = [track(None, name=text) for text in TEXTS + MULTILINE_TEXTS] * 2
     source = [download(1, export(rows)), download(2, export(rows, line_end="\r\n"))]
     downloads = frame(spark, "catalog_archives", source)
-    found = archives.read_records(archives.without(downloads, archives.rejected_archives(downloads)), "tracks")
+    found = archives.read_records(archives.faultless(downloads), "tracks")
     assert_same_rows(found, [row | {"name": row["name"] or None} for row in rows] * 2)
 
 
@@ -41,6 +42,7 @@ def test_a_faulty_archive_is_rejected_whole_with_its_reason(spark):
         (zip_bytes(good)[:-30], "not an intact ZIP"),
         (b"<html>Try again later</html>", "not an intact ZIP"),
         (_failing_checksum(good), "not an intact ZIP"),
+        (zip_bytes(good, zipfile.ZIP_STORED).replace(b"Song", b"Sung"), "not an intact ZIP"),
         ({}, "not an intact ZIP"),
         ({"tracks.csv": good["tracks.csv"]}, "artists.csv: member is missing"),
         (good | {"artists.csv": ""}, "artists.csv: header differs"),
@@ -52,14 +54,14 @@ def test_a_faulty_archive_is_rejected_whole_with_its_reason(spark):
     ]
     source = [download(index, content) for index, (content, _) in enumerate(faults)]
     source += [download(98, export()), download(99, good | {"docs/about.txt": "extra"})]
-    downloads = frame(spark, "catalog_archives", source)
-    rejected = archives.rejected_archives(downloads)
+    blocks = archives.csv_blocks(frame(spark, "catalog_archives", source))
+    rejected = archives.rejected_archives(blocks)
 
     reasons = {row.archive_id: row.reason for row in rejected.collect()}
     assert sorted(reasons) == list(range(len(faults)))
     for index, (_, reason) in enumerate(faults):
         assert reasons[index].startswith(reason)
-    assert_same_rows(archives.read_records(archives.without(downloads, rejected), "tracks"), [track("t1")])
+    assert_same_rows(archives.read_records(archives.without(blocks, rejected), "tracks"), [track("t1")])
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -70,7 +72,7 @@ def test_records_keep_their_text_and_number_across_many_blocks(spark, line_end):
     bad = good | {"artists.csv": good["artists.csv"] + "a,one,[],x,1"}
     downloads = frame(spark, "catalog_archives", [download(1, good), download(2, bad)])
 
-    reasons = archives.archive_verdicts(downloads).select("archive_id", "reason")
+    reasons = archives.archive_verdicts(archives.csv_blocks(downloads)).select("archive_id", "reason")
     assert_same_rows(reasons, [(1, None), (2, "artists.csv: record 4001 has an invalid number")])
     assert_same_rows(archives.read_records(archives.faultless(downloads), "artists"), rows)
 
@@ -178,6 +180,16 @@ def test_csv_files_are_read_under_the_declared_schema(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), TRACKS, multiline=True), rows)
 
 
+def test_lines_keep_their_numbers_when_files_are_split_between_tasks(spark, tmp_path):
+    lines = [text for number in range(400) for text in (f"é{number}\rsame line\u2028", "")]
+    for name, line_end in (("10.csv", "\r\n"), ("9.csv", "\n")):
+        (tmp_path / name).write_bytes("".join(line + line_end for line in lines).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2001"}):
+        found = read_csv_lines(spark, str(tmp_path))
+    files = enumerate(["9.csv", "10.csv"], 1)
+    assert_same_rows(found, [(file_id, *line, name) for file_id, name in files for line in enumerate(lines, 1)])
+
+
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "artists.csv").write_text(csv_text(ARTISTS, [artist("a1")]))
     assert records(read_csv(spark, str(tmp_path))) == [artist("a1")]

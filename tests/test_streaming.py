@@ -13,7 +13,10 @@ from tests.support import by_hand
 from tests.support.awkward import awkward_catalog
 from tests.support.build import artist, download, export, frame, month, pull, track, write_catalog, write_rows
 from tests.support.compare import assert_matches_sql, assert_same_rows, physical_plan, run_sql
+from tests.support.measure import jobs_so_far, rows_read_since, scratch_folders
+from tunelake.operators.joins import SALT
 from tunelake.schemas import DATE, schema_of
+from tunelake.sinks.partitioned import BatchLog
 from tunelake.sources.tables import SCHEMAS
 from tunelake.streaming import archives, credits, lookback, pairing, popularity, queries, sql, totals
 from tunelake.streaming.feeds import Feed
@@ -29,11 +32,11 @@ class Inbox:
         self.folder.mkdir()
         self.feed = Feed(spark, str(self.folder), SCHEMAS[table], files_per_batch=1)
 
-    def deliver(self, *deliveries):
+    def deliver(self, *deliveries, weeks_old=0):
         for rows in deliveries:
             self.count += 1
             write_rows(path := self.folder / f"{self.count}.parquet", self.table, rows)
-            os.utime(path, (time.time() + self.count,) * 2)
+            os.utime(path, (time.time() + self.count - weeks_old * 7 * 86_400,) * 2)
 
 
 @pytest.fixture
@@ -65,7 +68,7 @@ def run_shuffled_with_a_crash(box, lake, start):
     box.deliver(rows[:500], rows[500:510])
     start(box.feed, lake=lake).awaitTermination()
     forget_last_commit(lake)
-    box.deliver([], rows[510:])
+    box.deliver([], rows[510:], weeks_old=11)
     start(box.feed, lake=lake).awaitTermination()
 
 
@@ -126,40 +129,70 @@ def test_pull_pairing_with_one_feed_running_ahead(spark, inbox, lake, data_dir,
     artists.deliver(artist_rows[:50], artist_rows[50:555])
     pairing.start_pull_pairing(tracks.feed, artists.feed, lake).awaitTermination()
     forget_last_commit(lake)
-    tracks.deliver(track_rows[799:900], track_rows[900:])
-    artists.deliver(artist_rows[554:900], artist_rows[900:])
+    tracks.deliver(track_rows[799:900], track_rows[900:], weeks_old=11)
+    artists.deliver(artist_rows[554:900], artist_rows[900:], weeks_old=11)
     pairing.start_pull_pairing(tracks.feed, artists.feed, lake).awaitTermination()
 
     assert_matches_sql(pairing.pull_pairs(lake), data_dir, sql.STREAM_TRACK_ARTIST_JOIN)
     assert spark.table(lake.table_name(pairing.PULL_PAIRS)).count() == pairing.pull_pairs(lake).count()
 
 
-def test_a_batch_looks_back_only_at_its_own_months_and_nearby_days(spark, lake):
-    may, june = month("2024-05"), month("2024-06")
-    log = lake.batch_log("pulls", schema_of(snapshot_month=DATE, landed_on=DATE))
+def test_a_batch_looks_back_only_at_nearby_days(spark, lake):
+    log = lake.batch_log("pulls", schema_of(landed_on=DATE), lookback.DAY)
 
-    def landings(*rows):
-        return spark.createDataFrame([(measured, june.replace(day=day)) for measured, day in rows], log.schema)
+    def landings(*days):
+        return spark.createDataFrame([(month("2024-06").replace(day=day),) for day in days], log.schema)
 
-    log.append(landings((may, 6), (may, 7), (may, 13), (may, 14), (june, 10)), 0)
-    log.append(landings((may, 10)), 1)
-    nearby = lookback.landed_around(log, 1, log.batch(1), days=3)
-    assert_same_rows(nearby, landings((may, 7), (may, 13)))
-    assert all(f"={may}/" in path for path in nearby.inputFiles())
-    assert "GreaterThanOrEqual(landed_on" in physical_plan(nearby)
+    log.append(landings(6, 7, 13, 14), 0)
+    log.append(landings(10), 1)
+    nearby = lookback.landed_around(log, 1, landings(10), days=3)
+    assert_same_rows(nearby, landings(7, 13))
+    assert {path.split("/")[-2][-2:] for path in nearby.inputFiles()} == {"07", "10", "13"}
 
 
-def test_a_new_download_replaces_the_old_one_in_any_order(inbox, lake):
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [(totals.start_monthly_totals, "track_snapshots"), (popularity.start_rising_artists, "artist_snapshots")],
+)
+def test_a_batch_does_not_read_the_batches_before_it(spark, inbox, lake, start, table):
+    box, batches, size = inbox(table), 12, 200
+    for batch in range(batches):
+        box.deliver([pull(f"{batch}-{number}", "2024-01", 1, 5 * number) for number in range(size)])
+    first_job = jobs_so_far(spark)
+    stream = start(box.feed, lake, state_partitions=2)
+    stream.awaitTermination()
+    assert stream.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+    assert rows_read_since(spark, first_job) <= 6 * size * batches
+    assert len(list(Path(urlparse(lake.folder).path).glob("data/**/"))) <= 3
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_credit_enrichment_splits_a_key_that_becomes_hot_after_an_empty_start(spark, inbox, lake, monkeypatch):
+    box, plans = inbox("track_snapshots"), []
+    monkeypatch.setattr(BatchLog, "append", lambda log, rows, batch_id: plans.append(physical_plan(rows)))
+    stream = credits.start_credit_enrichment(box.feed, frame(spark, "artists", [artist("a1")]), lake, "1 second")
+    try:
+        stream.processAllAvailable()
+        box.deliver([pull(f"t{number}", "2024-01", 1, id_artists="['a1']") for number in range(100)])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert SALT in plans[-1]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_new_download_replaces_the_old_one_in_any_order(spark, inbox, lake):
     def holding(archive_id, path, *popularities):
         members = export([track("t1", popularity=value) for value in popularities], [artist("a1")])
         return download(archive_id, members, path=path)
 
-    box, may = inbox("catalog_archives"), month("2024-05")
+    box, may, scratch = inbox("catalog_archives"), month("2024-05"), scratch_folders(spark)
     box.deliver([holding(1, "a", 1), holding(4, "b", 4, None), holding(5, "c", 5)])
     archives.start_archive_ingest(box.feed, lake).awaitTermination()
     forget_last_commit(lake)
-    box.deliver([holding(2, "a", 2, 2), holding(3, "b", 3), download(6, b"cut", path="c")])
+    box.deliver([holding(2, "a", 2, 2), holding(3, "b", 3), download(6, b"cut", path="c")], weeks_old=11)
     archives.start_archive_ingest(box.feed, lake).awaitTermination()
+    assert scratch_folders(spark) == scratch
 
     expected = [(may, "a", 2, "loaded", 2, 1, 4), (may, "b", 4, "loaded", 2, 1, 4), (may, "c", 6, "rejected", 0, 0, 0)]
     assert_same_rows(archives.ingest_status(lake), expected)

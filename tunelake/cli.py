@@ -1,21 +1,25 @@
 """Load a music catalog into a lake, keep it up to date and report on it."""
 
 import argparse
+import dataclasses
 import datetime
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake import registry
-from tunelake.jobs import deliveries, exports, history, ingest, merges, publish, scoring
+from tunelake.jobs import connectors, deliveries, export_history, exports, history, ingest, merges, publish, scoring
 from tunelake.jobs.ingest import TableNames
 from tunelake.quality.validation import validate_tracks
+from tunelake.runtime.scratch import scratch_scope
 from tunelake.runtime.session import build_session
 from tunelake.schemas import TRACKS
 from tunelake.sinks.lake import Lake
 from tunelake.sources.archives import read_zip_files
+from tunelake.sources.csv_files import read_csv, read_csv_lines
 from tunelake.sources.related import read_json_files
 from tunelake.sources.tables import read_table, read_tables
 from tunelake.streaming import archives, credits, pairing, popularity, totals
@@ -48,14 +52,24 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _store(text: str) -> connectors.Store:
+    try:
+        return connectors.Store(**json.loads(text))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"not the JSON of a store: {error}") from None
+
+
 _OPTIONS = {
     "--conf": {"type": _setting, "action": "append", "default": [], "help": "a Spark setting as key=value"},
     "--data": {"required": True, "help": "folder of the input tables, such as a lake's data folder"},
-    "--files": {"action": "store_true", "help": "--data holds the ZIP or JSON files themselves"},
+    "--files": {"action": "store_true", "help": "--data holds the ZIP, CSV or JSON files themselves"},
     "--month": {"required": True, "type": _month, "help": "as yyyy-MM"},
     "--months": {"required": True, "type": _month, "nargs": "+", "help": "as yyyy-MM"},
     "--max-rejected": {"type": int, "help": "fail, keeping the tables, if more archives than this are rejected"},
     "--interval": {"help": "keep running and poll this often, e.g. '5 minutes'; by default, stop once caught up"},
+    "--tracks": {"required": True, "help": "folder of track CSV files"},
+    "--artists": {"required": True, "help": "folder of artist CSV files"},
+    "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks; files then aren't split"},
     "--rows": {"type": int, "default": 60, "help": "default: %(default)s"},
     "queries": {"nargs": "+", "choices": registry.all_queries(), "metavar": "query", "help": "as shown by 'list'"},
     "table": {"help": "the table's name within the lake"},
@@ -64,7 +78,7 @@ _OPTIONS = {
 
 
 def _names(options: Options) -> TableNames:
-    return TableNames(options.tracks_table, options.artists_table, options.wide_table)
+    return TableNames(*(getattr(options, f"{table.name}_table") for table in dataclasses.fields(TableNames)))
 
 
 def _archives(lake: Lake, options: Options) -> DataFrame:
@@ -74,13 +88,18 @@ def _archives(lake: Lake, options: Options) -> DataFrame:
     return stored.where(stored["snapshot_month"] == options.month)
 
 
+def _lines(lake: Lake, options: Options, table: str) -> DataFrame:
+    return read_csv_lines(lake.spark, options.data) if options.files else read_table(lake.spark, options.data, table)
+
+
 def _pulls(lake: Lake, options: Options) -> list[DataFrame]:
     return read_tables(lake.spark, options.data, "track_snapshots", "artist_snapshots")
 
 
 def _refresh(lake: Lake, options: Options) -> None:
-    """Replace the raw tables and the wide table by one month's archives."""
-    publish.refresh_month(_archives(lake, options), options.month, lake, _names(options), options.max_rejected)
+    """Replace the raw tables and the wide table by one month's archives, and add the month to the histories."""
+    downloads = _archives(lake, options)
+    export_history.refresh_with_history(downloads, [options.month], lake, _names(options), options.max_rejected)
 
 
 def _ingest(lake: Lake, options: Options) -> None:
@@ -88,6 +107,22 @@ def _ingest(lake: Lake, options: Options) -> None:
     ingest.ingest_month(_archives(lake, options), options.month, lake, _names(options), options.max_rejected)
 
 
+def _ingest_csv(lake: Lake, options: Options) -> None:
+    """Replace the lake data and the raw tables by two folders of CSV files."""
+    deliveries.ingest_csv_folders(options.tracks, options.artists, lake, _names(options))
+
+
+def _merge_csv(lake: Lake, options: Options) -> None:
+    """Merge two folders of new and changed records into the raw tables and the wide table."""
+    lines = (read_csv_lines(lake.spark, folder) for folder in (options.tracks, options.artists))
+    merges.merge_deliveries(*lines, lake, _names(options))
+
+
+def _import_csv(lake: Lake, options: Options) -> None:
+    """Replace a table by any CSV files that have a header, with the types that their values imply."""
+    lake.table(options.table).replace(read_csv(lake.spark, options.data, multiline=options.multiline))
+
+
 def _extract(lake: Lake, options: Options) -> None:
     """Keep the members of one month's archives in the lake, byte for byte."""
     ingest.extract_archives(_archives(lake, options), lake)
@@ -121,7 +156,7 @@ def _validate(lake: Lake, options: Options) -> None:
 
 def _load_track_lines(lake: Lake, options: Options) -> None:
     """Publish the good lines of the track CSV deliveries as a table."""
-    deliveries.load_csv_lines(read_table(lake.spark, options.data, "track_csv_lines"), TRACKS, lake, "delivered_tracks")
+    deliveries.load_csv_lines(_lines(lake, options, "track_csv_lines"), TRACKS, lake, "delivered_tracks")
 
 
 def _load_related(lake: Lake, options: Options) -> None:
@@ -135,7 +170,7 @@ def _load_related(lake: Lake, options: Options) -> None:
 
 def _upsert_artists(lake: Lake, options: Options) -> None:
     """Merge the artist CSV deliveries into the artist table."""
-    merges.upsert_artists(read_table(lake.spark, options.data, "artist_csv_lines"), lake, options.artists_table)
+    merges.upsert_artists(_lines(lake, options, "artist_csv_lines"), lake, options.artists_table)
 
 
 def _merge_pulls(lake: Lake, options: Options) -> None:
@@ -185,15 +220,18 @@ def _stream(lake: Lake, options: Options) -> None:
 JOBS = {
     "refresh": (_refresh, ["--data", "--files", "--month", "--max-rejected"]),
     "ingest": (_ingest, ["--data", "--files", "--month", "--max-rejected"]),
+    "ingest-csv": (_ingest_csv, ["--tracks", "--artists"]),
+    "merge-csv": (_merge_csv, ["--tracks", "--artists"]),
+    "import-csv": (_import_csv, ["table", "--data", "--multiline"]),
     "extract": (_extract, ["--data", "--files", "--month"]),
     "extract-related": (_extract_related, ["--data", "--files", "--month"]),
     "publish": (_publish, []),
     "dashboard": (_dashboard, []),
     "charts": (_charts, []),
     "validate": (_validate, []),
-    "load-track-lines": (_load_track_lines, ["--data"]),
+    "load-track-lines": (_load_track_lines, ["--data", "--files"]),
     "load-related": (_load_related, ["--data", "--files"]),
-    "upsert-artists": (_upsert_artists, ["--data"]),
+    "upsert-artists": (_upsert_artists, ["--data", "--files"]),
     "merge-pulls": (_merge_pulls, ["--data"]),
     "history": (_history, ["--data", "--months"]),
     "versions": (_versions, ["--data"]),
@@ -209,11 +247,17 @@ def _session(options: Options) -> SparkSession:
     return build_session(f"tunelake {options.command}", dict(options.conf))
 
 
+@scratch_scope()
 def _run_job(options: Options) -> None:
     job, _ = JOBS[options.command]
     job(Lake(_session(options), options.lake, options.database), options)
 
 
+def _transform(options: Options) -> None:
+    """Build the wide table between stores of any format that Spark has a data source for."""
+    connectors.transform_between(_session(options), options.tracks, options.artists, options.target, options.mode)
+
+
 def _run_query(options: Options) -> None:
     result = registry.all_queries()[options.name](_session(options), options.data)
     if options.output:
@@ -242,10 +286,18 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         command.add_argument("--lake", required=True, help="the lake's folder, on storage that all executors share")
         command.add_argument("--database", default="default", help="the catalog database of the lake's tables")
-        for table in ("tracks", "artists", "wide"):
-            command.add_argument(f"--{table}-table", default=getattr(TableNames, table), help="default: %(default)s")
+        for table in dataclasses.fields(TableNames):
+            flag = f"--{table.name.replace('_', '-')}-table"
+            command.add_argument(flag, default=table.default, help="default: %(default)s")
         command.set_defaults(run=_run_job)
 
+    transform = commands.add_parser("transform", help=_transform.__doc__, description=_transform.__doc__)
+    for store in ("--tracks", "--artists", "--target"):
+        transform.add_argument(store, required=True, type=_store, help="JSON with format, location or table, options")
+    transform.add_argument("--mode", choices=connectors.SAVE_MODES, default="error", help="if the target exists")
+    transform.add_argument("--conf", **_OPTIONS["--conf"])
+    transform.set_defaults(run=_transform)
+
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=_list_queries)
     describe = commands.add_parser("describe", help="Explain what a ready-made query returns.")
     describe.set_defaults(run=_describe_query)

@@ -1,13 +1,27 @@
 """Loading the files that arrive between monthly exports: plain CSV deliveries and recommendation JSON."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tunelake.jobs.ingest import TableNames
+from tunelake.runtime.scratch import scratch_scope
 from tunelake.runtime.session import concurrently
-from tunelake.schemas import TEXT, schema_of
+from tunelake.schemas import DATASETS, TEXT, schema_of
 from tunelake.sinks.lake import Lake
-from tunelake.sources.csv_files import DIALECT, EMPTY, GOOD, HEADER, check_lines, detect_schema, good_records
+from tunelake.sinks.layout import clustered
+from tunelake.sources.csv_files import (
+    DIALECT,
+    EMPTY,
+    GOOD,
+    HEADER,
+    check_lines,
+    detect_schema,
+    good_records,
+    read_csv_lines,
+)
 from tunelake.sources.related import malformed_files, ranked_entries
 
 
@@ -16,17 +30,39 @@ def quarantine_lines(checked: DataFrame, lake: Lake, name: str) -> DataFrame:
     return lake.dataset(f"{name}_quarantine").publish(checked.where(~F.col("verdict").isin(HEADER, EMPTY, GOOD)))
 
 
-def load_csv_lines(lines: DataFrame, schema: StructType, lake: Lake, name: str) -> DataFrame:
-    """Publish the good lines as Parquet and as the external table `name`; quarantine the bad lines and files."""
+@scratch_scope()
+def load_csv_lines(lines: DataFrame, schema: StructType, lake: Lake, name: str, *kept: str) -> DataFrame:
+    """Publish the good lines as Parquet and as the external table `name`; quarantine the bad lines and files.
+
+    The records are followed by the `kept` columns of their lines.
+    """
     checked = check_lines(lines, schema)
-    concurrently(
+    _, records = concurrently(
         lake.spark,
         lambda: quarantine_lines(checked, lake, name),
-        lambda: lake.dataset(name).publish(good_records(checked, schema)),
+        lambda: lake.dataset(name).publish(good_records(checked, schema, *kept)),
     )
-    return lake.register(name, lake.path(name), schema)
+    return lake.register(name, lake.path(name), records.schema)
+
+
+@scratch_scope()
+def ingest_csv_folders(tracks_folder: str, artists_folder: str, lake: Lake, names: TableNames = TableNames()) -> None:
+    """Replace the lake's `tracks` and `artists` and both raw tables by two folders of CSV files.
+
+    Every record keeps its `file_name` and `line_no`. Unusable lines, and all lines of a file with another header, go
+    to `tracks_quarantine` and `artists_quarantine`. Both folders are read before anything is replaced.
+    """
+    folders = (tracks_folder, artists_folder)
+    delivered = concurrently(lake.spark, *[partial(read_csv_lines, lake.spark, folder) for folder in folders])
+
+    def load(dataset: str, lines: DataFrame) -> None:
+        records = load_csv_lines(lines, DATASETS[dataset], lake, dataset, "file_name", "line_no")
+        lake.table(names.raw[dataset]).replace(clustered(records, "popularity", "id"))
+
+    concurrently(lake.spark, *[partial(load, dataset, lines) for dataset, lines in zip(DATASETS, delivered)])
 
 
+@scratch_scope()
 def register_detected_csv(lines: DataFrame, columns: list[str], lake: Lake, name: str) -> DataFrame:
     """Keep the well-formed records under the header `columns` as CSV, and register them with the types they imply."""
     checked = check_lines(lines, schema_of(**dict.fromkeys(columns, TEXT)))

@@ -8,11 +8,12 @@ from tunelake.plans.catalog import chart_order, unique_tracks
 from tunelake.plans.wide import flatten_credits
 from tunelake.reports.charts import full_track_chart
 from tunelake.reports.dashboard import dashboard_tiles
-from tunelake.runtime.scratch import materialize
+from tunelake.runtime.scratch import materialize, scratch_scope
 from tunelake.sinks.datasets import EXPORTED_CSV
 from tunelake.sinks.lake import Lake
 
 
+@scratch_scope()
 def refresh_dashboard(lake: Lake, wide: str = TableNames.wide, name: str = "dashboard_tiles") -> DataFrame:
     """Compute all eight tiles from one state of the stored wide table and replace the tile table in one step."""
     return lake.table(name).replace(dashboard_tiles(lake.scan(wide)).repartition(1))
@@ -26,6 +27,7 @@ def export_top_tracks(tracks: DataFrame, lake: Lake, n: int = 1000, name: str =
     return lake.spark.read.options(**EXPORTED_CSV).csv(path, ranked.schema)
 
 
+@scratch_scope()
 def publish_track_chart(tracks: DataFrame, lake: Lake, name: str = "track_chart") -> DataFrame:
     """Publish the chart of all tracks as files that, taken in name order, are sorted by position."""
     return lake.dataset(name).publish(sort_into_ranges(full_track_chart(tracks), ["chart_position"]))

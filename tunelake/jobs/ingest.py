@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.plans.readings import months_in
+from tunelake.runtime.scratch import materialize, scratch_scope
 from tunelake.runtime.session import concurrently
 from tunelake.schemas import DATASETS
 from tunelake.sinks.lake import Lake
 from tunelake.sinks.layout import clustered
 from tunelake.sources.archives import (
+    csv_blocks,
     latest_downloads,
     member_chunks,
     read_records,
@@ -31,11 +33,19 @@ RECOMMENDATION_FILES = "related_artist_files"
 
 @dataclass(frozen=True)
 class TableNames:
-    """The names of the two raw tables and of the wide table."""
+    """The names of the two raw tables, of the wide table, and of the histories that refreshes keep."""
 
     tracks: str = "tracks_data"
     artists: str = "artists_data"
     wide: str = "tracks_artists_data"
+    track_history: str = "track_snapshots"
+    artist_history: str = "artist_snapshots"
+    trending: str = "trending"
+
+    @property
+    def raw(self) -> dict[str, str]:
+        """The raw table of each dataset."""
+        return {"tracks": self.tracks, "artists": self.artists}
 
 
 def ingest_month(
@@ -63,13 +73,15 @@ def ingest_month(
 
 
 def _load_id(downloads: DataFrame, month: datetime.date) -> str:
-    """Name a month's set of downloads. Another download for the month makes it a different load."""
-    count, digest = downloads.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("archive_id", "file_path")))).first()
+    """Name a month's set of downloads. Another download, or other bytes in one, make it a different load."""
+    download = F.xxhash64("archive_id", "file_path", "landed_at", "zip_bytes")
+    count, digest = downloads.agg(F.count("*"), F.hex(F.bit_xor(download))).first()
     if not count:
         raise ValueError(f"there is no archive for {month:%Y-%m}; the stored tables were left as they are")
     return f"{month:%Y-%m}/{count}-{digest}"
 
 
+@scratch_scope()
 def _publish_datasets(downloads: DataFrame, lake: Lake, load: str, max_rejected: int | None) -> None:
     def is_due(name: str) -> bool:
         return lake.dataset(name).receipt().get("load") != load
@@ -77,16 +89,16 @@ def _publish_datasets(downloads: DataFrame, lake: Lake, load: str, max_rejected:
     if not any(map(is_due, (REJECTED_ARCHIVES, *DATASETS))):
         log.info("the lake holds load %s already", load)
         return
-    latest, rejected = latest_downloads(downloads), lake.dataset(REJECTED_ARCHIVES)
+    blocks, rejected = materialize(csv_blocks(latest_downloads(downloads))), lake.dataset(REJECTED_ARCHIVES)
     if is_due(REJECTED_ARCHIVES):
-        rejected.publish(rejected_archives(latest), load=load)
+        rejected.publish(rejected_archives(blocks), load=load)
     if max_rejected is not None and (count := rejected.read().count()) > max_rejected:
         raise ValueError(f"{count} archives of load {load} were rejected; see {rejected.path}")
-    accepted = without(latest, rejected.read())
+    accepted = without(blocks, rejected.read())
 
     def publish(dataset: str) -> None:
         if is_due(dataset):
-            lake.dataset(dataset).publish(read_records(accepted, dataset), load=load)
+            lake.dataset(dataset).publish(read_records(accepted, dataset, "landed_at"), load=load)
 
     concurrently(lake.spark, *[partial(publish, dataset) for dataset in DATASETS])
     log.info("published load %s to the lake; rejected archives are listed in %s", load, rejected.path)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tunelake.functions.missing import nan_to_null
 from tunelake.jobs.deliveries import quarantine_lines
@@ -10,10 +11,10 @@ from tunelake.jobs.publish import store_wide_table
 from tunelake.operators.aggregates import greatest_row
 from tunelake.operators.joins import lookup_join
 from tunelake.plans.readings import current_readings
-from tunelake.plans.wide import fill_followers
-from tunelake.runtime.scratch import staged
+from tunelake.plans.wide import fill_followers, wide_table
+from tunelake.runtime.scratch import materialize, scratch_scope
 from tunelake.runtime.session import concurrently
-from tunelake.schemas import ARTISTS, WIDE
+from tunelake.schemas import ARTISTS, TRACKS, WIDE
 from tunelake.sinks.lake import Lake
 from tunelake.sinks.layout import clustered
 from tunelake.sources.csv_files import GOOD, check_lines, good_records
@@ -21,36 +22,71 @@ from tunelake.sources.csv_files import GOOD, check_lines, good_records
 NO_ID = "no_id"
 
 
+def _undelivered(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored rows whose id has no incoming record, with the incoming records' columns."""
+    return lookup_join(stored.select(*incoming.columns), incoming.select("id"), ["id"], "anti", spread_by="name")
+
+
 def apply_artist_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Let each incoming record, of which there is one per id, replace all stored rows of its id.
 
     `action` tells what happened to a row: 'updated', 'inserted' or 'kept'.
     """
-    kept = lookup_join(stored.select(*ARTISTS.names), incoming.select("id"), ["id"], "anti", spread_by="name")
     known = stored.select("id").distinct().withColumn("action", F.lit("updated"))
     written = incoming.join(known, "id", "left").fillna({"action": "inserted"})
-    return kept.withColumn("action", F.lit("kept")).unionByName(written)
+    return _undelivered(stored, incoming).withColumn("action", F.lit("kept")).unionByName(written)
+
+
+def _last_records(lines: DataFrame, schema: StructType, lake: Lake, name: str) -> DataFrame:
+    """Store each id's last delivered record. Unusable lines, and those without an id, go to `<name>_quarantine`."""
+    # The id is a record's first field.
+    lacks_id = (F.col("verdict") == GOOD) & F.col("line_text").rlike(r'\A("")?,')
+    checked = check_lines(lines, schema).withColumn("verdict", F.when(lacks_id, NO_ID).otherwise(F.col("verdict")))
+    delivery_order = ["file_id", "line_no"]
+    records = good_records(checked, schema, *delivery_order)
+    last = greatest_row(records, ["id"], [*delivery_order, *schema.names[1:]]).drop(*delivery_order)
+    stored, _ = concurrently(lake.spark, lambda: materialize(last), lambda: quarantine_lines(checked, lake, name))
+    return stored
 
 
+@scratch_scope()
 def upsert_artists(lines: DataFrame, lake: Lake, name: str = TableNames.artists) -> DataFrame:
     """Merge CSV deliveries into the stored artist table; an id's last delivered record wins.
 
     Lines that can't be used, those without an id among them, go to `<name>_quarantine`.
     """
-    # The id is a record's first field.
-    lacks_id = (F.col("verdict") == GOOD) & F.col("line_text").rlike(r'\A("")?,')
-    checked = check_lines(lines, ARTISTS).withColumn("verdict", F.when(lacks_id, NO_ID).otherwise(F.col("verdict")))
-    delivery_order = ["file_id", "line_no"]
-    records = good_records(checked, ARTISTS, *delivery_order)
-    last_records = greatest_row(records, ["id"], [*delivery_order, *ARTISTS.names[1:]]).drop(*delivery_order)
-    table = lake.table(name)
+    table, incoming = lake.table(name), _last_records(lines, ARTISTS, lake, name)
+    return table.replace(clustered(apply_artist_records(table.read(), incoming), "popularity", "id"))
+
+
+@scratch_scope()
+def merge_deliveries(
+    track_lines: DataFrame, artist_lines: DataFrame, lake: Lake, names: TableNames = TableNames()
+) -> DataFrame:
+    """Merge CSV deliveries into both raw tables and carry them through to the wide table, which is returned.
 
-    def merge() -> DataFrame:
-        with staged(last_records) as incoming:
-            return table.replace(clustered(apply_artist_records(table.read(), incoming), "popularity", "id"))
+    Only the credits of delivered tracks and artists are joined anew. They follow from the deliveries and from the raw
+    rows that these leave alone, so a rerun comes to the same rows whichever tables a stopped run had replaced.
+    """
+    new_tracks, new_artists = concurrently(
+        lake.spark,
+        lambda: _last_records(track_lines, TRACKS, lake, names.tracks),
+        lambda: _last_records(artist_lines, ARTISTS, lake, names.artists),
+    )
+    old_tracks = _undelivered(lake.table(names.tracks).read(), new_tracks)
+    old_artists = _undelivered(lake.table(names.artists).read(), new_artists)
+    _, artists = concurrently(
+        lake.spark,
+        lambda: lake.table(names.tracks).replace(clustered(old_tracks.union(new_tracks), "popularity", "id")),
+        lambda: lake.table(names.artists).replace(clustered(old_artists.union(new_artists), "popularity", "id")),
+    )
 
-    merged, _ = concurrently(lake.spark, merge, lambda: quarantine_lines(checked, lake, name))
-    return merged
+    untouched = wide = lake.table(names.wide).read()
+    for key, incoming in (("track_id", new_tracks), ("artist_id", new_artists)):
+        delivered = incoming.select(F.col("id").alias(key))
+        untouched = lookup_join(untouched, delivered, [key], "anti", spread_by="duration_ms", keys_like=wide)
+    rejoined = wide_table(new_tracks, artists).union(wide_table(old_tracks, new_artists))
+    return store_wide_table(rejoined.unionByName(untouched), lake, names.wide)
 
 
 def _overwrite_values(wide: DataFrame, updates: DataFrame, key: str, keys_like: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tunelake.jobs.ingest import TableNames, ingest_month
 from tunelake.plans.wide import wide_table
+from tunelake.runtime.scratch import staged
 from tunelake.schemas import WIDE
 from tunelake.sinks.datasets import EXPORTED_CSV
 from tunelake.sinks.lake import Lake
@@ -28,7 +29,9 @@ def publish_through_csv(lake: Lake, names: TableNames = TableNames()) -> DataFra
     """
     export = lake.export_csv(f"{names.wide}_csv", wide_table(lake.scan(names.tracks), lake.scan(names.artists)))
     external = lake.register(f"{names.wide}_external", export, WIDE, "csv", **EXPORTED_CSV)
-    return store_wide_table(external, lake, names.wide)
+    # Clustering samples its input before it sorts it, which would parse the export twice.
+    with staged(external) as parsed:
+        return store_wide_table(parsed, lake, names.wide)
 
 
 def transform_load(lake: Lake, load: str, names: TableNames = TableNames()) -> DataFrame:

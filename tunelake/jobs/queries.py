@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.jobs import deliveries, exports, history, ingest, merges, publish, scoring
+from tunelake.jobs import deliveries, export_history, exports, history, ingest, merges, publish, scoring
 from tunelake.jobs.ingest import TableNames
 from tunelake.plans.catalog import both_datasets
 from tunelake.plans.readings import is_overdue, months_in
 from tunelake.plans.wide import by_artist_popularity, wide_table
 from tunelake.quality.profiles import column_types
+from tunelake.runtime.session import concurrently
 from tunelake.schemas import ARTISTS, TRACKS, WIDE
 from tunelake.sinks.datasets import no_rows
 from tunelake.sinks.lake import Lake
@@ -62,6 +63,17 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide
 
 
+def archive_trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh every month from its archives, keeping each month's popularity, and report the trends.
+
+    There is a row per track or artist and month. `delta` is the change since the previous calendar month, if the id
+    was in that export, and `trend_rank` numbers each month's ten largest.
+    """
+    archives, lake = read_table(spark, data_dir, "catalog_archives"), Lake.fresh(spark)
+    export_history.refresh_with_history(archives, months_in(archives), lake)
+    return export_history.popularity_trends(lake)
+
+
 def tracks_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the wide table straight to a new table.
 
@@ -119,6 +131,22 @@ def artist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.upsert_artists(read_table(spark, data_dir, "artist_csv_lines"), lake)
 
 
+def catalog_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalog and its wide table, then carry the CSV deliveries through to all three tables.
+
+    A delivered track loses the credits that it no longer lists, a changed artist shows in all its rows, and a new one
+    gains the credits that were unmatched before. The result is the wide table that a full rebuild would give.
+    """
+    lake, (tracks, artists) = Lake.fresh(spark), read_tables(spark, data_dir, "tracks", "artists")
+    concurrently(
+        spark,
+        lambda: lake.create_table(TableNames.tracks, tracks),
+        lambda: lake.create_table(TableNames.artists, artists),
+        lambda: publish.store_wide_table(wide_table(tracks, artists), lake),
+    )
+    return merges.merge_deliveries(*read_tables(spark, data_dir, "track_csv_lines", "artist_csv_lines"), lake)
+
+
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the history of joined popularity for every month.
 

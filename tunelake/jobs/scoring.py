@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tunelake.models import popularity
 from tunelake.models.evaluation import hit_accuracy, popularity_accuracy
 from tunelake.models.training import Predictor
+from tunelake.runtime.scratch import scratch_scope
 from tunelake.runtime.session import concurrently
 from tunelake.sinks.lake import Lake
 
@@ -16,6 +17,7 @@ MODEL_ACCURACY = "model_accuracy"
 TRACK_SCORES = "track_scores"
 
 
+@scratch_scope()
 def train_models(tracks: DataFrame, artists: DataFrame, lake: Lake, name: str = MODEL_ACCURACY) -> DataFrame:
     """Train and save the popularity model and the hit model, and replace the table of their held-out accuracy."""
     expected, hits = concurrently(
@@ -27,6 +29,7 @@ def train_models(tracks: DataFrame, artists: DataFrame, lake: Lake, name: str =
     return lake.table(name).replace(expected.union(hits))
 
 
+@scratch_scope()
 def score_tracks(tracks: DataFrame, artists: DataFrame, lake: Lake, name: str = TRACK_SCORES) -> DataFrame:
     """Replace the table of each track's expected popularity and chance of a hit, without training anything."""
     popularity_model = Predictor.load(lake, popularity.POPULARITY_MODEL)

@@ -58,6 +58,17 @@ SELECT *, 'kept' AS action FROM artists ANTI JOIN incoming USING (id)
 UNION ALL SELECT *, 'updated' FROM incoming SEMI JOIN artists USING (id)
 UNION ALL SELECT *, 'inserted' FROM incoming ANTI JOIN artists USING (id)"""
 
+_MERGED = """
+WITH incoming AS (
+    SELECT * EXCLUDE (file_id, line_no) FROM {delivered} WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_id DESC, line_no DESC) = 1)
+SELECT * FROM main.{stored} ANTI JOIN incoming USING (id) UNION ALL SELECT * FROM incoming"""
+
+CATALOG_DELIVERY_MERGE = f"""
+WITH tracks AS ({_MERGED.format(stored="tracks", delivered=DELIVERED_TRACKS)}),
+artists AS ({_MERGED.format(stored="artists", delivered=DELIVERED_ARTISTS)})
+SELECT * FROM {WIDE_TABLE}"""
+
 SNAPSHOT_HISTORY = f"SELECT * FROM {JOINED_POPULARITY}"
 
 ARTIST_POPULARITY_VERSIONS = f"""

@@ -86,9 +86,9 @@ class Lake:
         """A named table that is replaced month by month."""
         return MonthlyTable(self.spark, self.table_name(name), self.path(name), schema)
 
-    def batch_log(self, name: str, schema: StructType) -> BatchLog:
+    def batch_log(self, name: str, schema: StructType, partition_by: str = MONTH) -> BatchLog:
         """A named table that a stream appends to."""
-        return BatchLog(self.spark, self.table_name(name), self.path(name), schema)
+        return BatchLog(self.spark, self.table_name(name), self.path(name), schema, partition_by)
 
     def export_csv(self, name: str, rows: DataFrame, *, header: bool = False) -> str:
         """Export rows as CSV in place of the last export of that name, and return its path."""

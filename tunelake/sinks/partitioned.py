@@ -1,10 +1,10 @@
-"""Named Parquet tables with one folder per `snapshot_month`, of which a job rewrites or extends only some."""
+"""Named Parquet tables with one folder per month or day, of which a job rewrites or extends only some."""
 
 import datetime
 import logging
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,8 @@ log = logging.getLogger(__name__)
 MONTH = "snapshot_month"
 BATCH = "batch_id"
 
-
-def _overwrite_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy=partition_by)
+# With the default committer, the finished tasks of a killed write would be published unasked by the next one.
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 @dataclass(frozen=True)
@@ -39,57 +38,66 @@ class MonthlyTable:
         define_partitioned(self.spark, self.name, self.path, self.schema, [MONTH])
         folders = [f"{self.path}/{MONTH}={month}" for month in months]
         files_before = {folder: files.list_names(self.spark, folder) for folder in folders}
-        _overwrite_partitions(rows.select(*self.schema.names), self.path, [MONTH])
+        rows = rows.select(*self.schema.names)
+        # Otherwise every task would write a file into every month.
+        by_month = rows.hint("rebalance", MONTH) if len(months) > 1 else rows
+        by_month.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", partitionBy=MONTH)
 
         # A dynamic overwrite passes over a month that now has no rows, which shows in its unchanged file names.
         for folder, names in files_before.items():
             if names and names == files.list_names(self.spark, folder):
                 no_rows(self.spark, self.schema).drop(MONTH).write.parquet(folder, "overwrite")
         add_partitions(self.spark, self.name, [{MONTH: month} for month in months])
+        self.spark.catalog.refreshTable(self.name)
         log.info("replaced %d months of %s", len(months), self.name)
 
     def read(self) -> DataFrame:
         """All stored rows. A filter on `snapshot_month` reads only those months."""
+        if not files.exists(self.spark, self.path):
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
 
-@dataclass(frozen=True)
+@dataclass
 class BatchLog:
-    """Rows appended by a stream, with a folder per micro-batch within each month. A replay overwrites itself."""
+    """Rows appended by a stream, each with its `batch_id`, in one folder per date of the column `partition_by`."""
 
     spark: SparkSession
     name: str
     path: str
     schema: StructType
+    partition_by: str = MONTH
+    _next_batch: int | None = field(default=None, init=False)
 
     @property
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, *schema_of(**{BATCH: INTEGER})])
 
-    def _batch_folders(self, batch_id: int) -> list[str]:
-        return files.matching(self.spark, f"{self.path}/{MONTH}=*/{BATCH}={batch_id}")
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        schema = self._stored_schema
-        if not folders:
+    def _dates(self) -> set[str]:
+        prefix, names = f"{self.partition_by}=", files.list_names(self.spark, self.path)
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's rows exactly once.
+
+        The first batch after a start may be a replay, so it adds only what an earlier attempt didn't get to store.
+        """
+        define_partitioned(self.spark, self.name, self.path, self._stored_schema, [self.partition_by])
+        numbered = rows.select(*self.schema.names, F.lit(batch_id).cast(INTEGER).alias(BATCH))
+        registered = self._dates()
+        if batch_id != self._next_batch and registered:
+            numbered, registered = numbered.exceptAll(self.read().where(F.col(BATCH) == batch_id)), set()
+        numbered.write.options(**_COMMIT_BY_TASK).parquet(self.path, "append", partitionBy=self.partition_by)
+        add_partitions(self.spark, self.name, [{self.partition_by: date} for date in self._dates() - registered])
+        self.spark.catalog.refreshTable(self.name)
+        self._next_batch = batch_id + 1
+        log.info("appended batch %d to %s", batch_id, self.name)
+
+    def read(self, dates: Sequence[datetime.date] | None = None) -> DataFrame:
+        """The rows of `dates`, or of all dates, with their `batch_id`. Other dates' files aren't even listed."""
+        schema, stored = self._stored_schema, self._dates()
+        chosen = stored if dates is None else stored.intersection(map(str, dates))
+        if not chosen:
             return no_rows(self.spark, schema)
+        folders = [f"{self.path}/{self.partition_by}={date}" for date in sorted(chosen)]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
-
-    def append(self, rows: DataFrame, batch_id: int) -> list[datetime.date]:
-        """Store one micro-batch's rows, and return the months that they belong to."""
-        define_partitioned(self.spark, self.name, self.path, self._stored_schema, [MONTH, BATCH])
-        numbered = rows.select(*self.schema.names, F.lit(batch_id).alias(BATCH))
-        _overwrite_partitions(numbered, self.path, [MONTH, BATCH])
-        written = [re.findall(f"/{MONTH}=([^/]+)", folder)[-1] for folder in self._batch_folders(batch_id)]
-        add_partitions(self.spark, self.name, [{MONTH: month, BATCH: batch_id} for month in written])
-        log.info("appended batch %d to %d months of %s", batch_id, len(written), self.name)
-        return [datetime.date.fromisoformat(month) for month in written]
-
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows of one micro-batch, with their `batch_id`."""
-        return self._read_folders(self._batch_folders(batch_id))
-
-    def read(self, months: Sequence[datetime.date] | None = None) -> DataFrame:
-        """The rows of `months`, or of all months, with their `batch_id`. Other months aren't even listed."""
-        folders = [self.path] if months is None else [f"{self.path}/{MONTH}={month}" for month in months]
-        return self._read_folders([folder for folder in folders if files.exists(self.spark, folder)])

@@ -1,16 +1,14 @@
 """Downloaded ZIP archives of the catalog export, held one per row.
 
-An archive is accepted or rejected whole, so it is read in two passes: one that only judges it, and one per dataset
-that takes its records apart. Python only unpacks blocks of text; Spark splits, judges and parses the records.
+Python only unpacks the CSV members into blocks of text; Spark splits, judges and parses the records. An archive is
+accepted or rejected whole, so a job stores the blocks, judges them, and then takes the accepted ones apart.
 """
 
 import datetime
-from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tunelake.functions.csv_text import fits_schema, is_well_formed, records_of, split_fields
 from tunelake.operators.reshape import with_column_once
@@ -26,8 +24,7 @@ RECOMMENDATIONS_MEMBER = "dict_artists.json"
 _MEMBER_CHUNKS = schema_of(
     member_no=INTEGER, member_name=TEXT, size_bytes=INTEGER, sha256=TEXT, status=TEXT, chunk_no=INTEGER, content=BYTES
 )
-_BLOCKS = schema_of(first_record=INTEGER, block=TEXT)
-_BLOCKS_TO_CHECK = StructType([*schema_of(dataset=TEXT, problem=TEXT), *_BLOCKS])
+_BLOCKS = schema_of(dataset=TEXT, problem=TEXT, first_record=INTEGER, block=TEXT)
 
 
 def read_zip_files(spark: SparkSession, path: str, month: datetime.date) -> DataFrame:
@@ -43,7 +40,7 @@ def read_zip_files(spark: SparkSession, path: str, month: datetime.date) -> Data
 
 
 def without(archives: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Leave out the archives whose id is in `unwanted`. While those are few, no archive is shuffled."""
+    """Leave out the archives, or their blocks, whose id is in `unwanted`. While those are few, none is shuffled."""
     return archives.join(measured(unwanted.select("archive_id")), "archive_id", "anti")
 
 
@@ -53,17 +50,22 @@ def latest_downloads(archives: DataFrame) -> DataFrame:
     return without(archives, archives.select("archive_id").join(newest, "archive_id", "anti"))
 
 
-def _record_texts(archives: DataFrame, decode: Callable[[bytes], Iterator[tuple]], decoded: StructType) -> DataFrame:
-    """Each record's `text` and `record_no`, which is 0 for a header. Blank lines after the header are passed over.
+def csv_blocks(archives: DataFrame) -> DataFrame:
+    """Unpack both CSV members of every archive, once, into blocks of whole records or a `problem`.
 
     An archive is unpacked by one task. If the whole export is only a few archives, all cores share their blocks.
     """
-    blocks = unzip.unpack(archives.select("archive_id", *DOWNLOAD_KEY, "zip_bytes"), decode, decoded)
+    source = archives.select("archive_id", *DOWNLOAD_KEY, "landed_at", "zip_bytes")
+    blocks = unzip.unpack(source, partial(unzip.dataset_blocks, list(DATASETS)), _BLOCKS)
+    return across_cores(blocks, "archive_id", "first_record")
+
+
+def _record_texts(blocks: DataFrame) -> DataFrame:
+    """Each record's `text` and `record_no`, which is 0 for a header. Blank lines after the header are passed over."""
     return (
-        across_cores(blocks, "archive_id", "first_record")
-        .select("*", F.posexplode(records_of(F.col("block"))).alias("place", "text"))
+        blocks.select("*", F.posexplode(records_of(F.col("block"))).alias("place", "text"))
         .withColumn("record_no", F.col("first_record") + F.col("place"))
-        .where((F.col("record_no") == 0) | (F.col("text") != ""))
+        .where((F.col("record_no") <= 0) | (F.col("text") != ""))
         .drop("first_record", "block", "place")
     )
 
@@ -74,7 +76,7 @@ def member_chunks(archives: DataFrame) -> DataFrame:
     return unzip.unpack(source, unzip.member_chunks, _MEMBER_CHUNKS)
 
 
-def archive_verdicts(archives: DataFrame) -> DataFrame:
+def archive_verdicts(blocks: DataFrame) -> DataFrame:
     """One row per archive, with its first problem as the `reason` to reject it, or null if it has none.
 
     An archive must be an intact ZIP with both CSV members, whose headers and records all fit the declared schemas.
@@ -88,7 +90,7 @@ def archive_verdicts(archives: DataFrame) -> DataFrame:
         judged = judged.when(~fits_schema(text, schema), F.format_string("record %d %s", "record_no", fault))
         problem = problem.when(F.col("dataset") == dataset, judged)
 
-    texts = _record_texts(archives, partial(unzip.blocks_to_check, list(DATASETS)), _BLOCKS_TO_CHECK)
+    texts = _record_texts(blocks)
     # Headers stay, so that a faultless archive is listed too.
     findings = with_column_once(texts, "problem", problem).where(is_header | F.col("problem").isNotNull())
     reason = F.concat_ws(": ", F.concat("dataset", F.lit(".csv")), "problem").alias("reason")
@@ -96,19 +98,20 @@ def archive_verdicts(archives: DataFrame) -> DataFrame:
     return findings.groupBy("archive_id", *DOWNLOAD_KEY).agg(first["reason"].alias("reason"))
 
 
-def rejected_archives(archives: DataFrame) -> DataFrame:
+def rejected_archives(blocks: DataFrame) -> DataFrame:
     """The verdicts on those archives that have a problem."""
-    return archive_verdicts(archives).where(F.col("reason").isNotNull())
+    return archive_verdicts(blocks).where(F.col("reason").isNotNull())
 
 
 def faultless(archives: DataFrame) -> DataFrame:
-    """The archives that have no problem. They are judged once, however often the result is read."""
-    return without(archives, materialize(rejected_archives(archives)))
+    """The blocks of the archives that have no problem, unpacked and judged once however often they are read."""
+    blocks = materialize(csv_blocks(archives))
+    return without(blocks, materialize(rejected_archives(blocks)))
 
 
 def read_records(accepted: DataFrame, dataset: str, *origin: str) -> DataFrame:
-    """The typed 'tracks' or 'artists' records of faultless archives, followed by the archives' `origin` columns."""
-    texts = _record_texts(accepted, partial(unzip.record_blocks, dataset), _BLOCKS).where(F.col("record_no") > 0)
+    """The typed 'tracks' or 'artists' records in faultless blocks, followed by the archives' `origin` columns."""
+    texts = _record_texts(accepted.where(F.col("dataset") == dataset)).where(F.col("record_no") > 0)
     return parse_records(texts, "text", DATASETS[dataset], *origin)
 
 

@@ -1,13 +1,14 @@
 """CSV input: trusted files through Spark's reader, and untrusted deliveries judged line by line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunelake.functions.csv_text import field_value, fields_of, fits_schema, is_well_formed, split_fields, typed
 from tunelake.operators.joins import lookup_join
+from tunelake.operators.ranking import number_rows
 from tunelake.operators.reshape import with_column_once
-from tunelake.runtime.scratch import measured
+from tunelake.runtime.scratch import materialize, measured
 from tunelake.runtime.sizing import across_cores
 from tunelake.schemas import FLOAT, INTEGER, TEXT, schema_of
 
@@ -47,6 +48,36 @@ def read_csv(
     )
 
 
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a folder's UTF-8 files as (`file_id`, `line_no`, `line_text`, `file_name`).
+
+    LF or CRLF ends a line. Files are numbered in the order of their names, by value where those begin with a number,
+    so that a later name is a later delivery. A large file is split between tasks; one count per split turns the
+    tasks' own numbering into line numbers.
+    """
+    lines = materialize(
+        spark.read.text(folder, lineSep="\n").select(
+            F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+            "value",
+        )
+    )
+    extent = F.min("serial").alias("first"), F.count("*").alias("n")
+    splits = materialize(lines.groupBy("file_name", "split").agg(*extent))
+    number = F.regexp_extract("file_name", r"\A[0-9]+", 0).try_cast("decimal(38)")
+    file_ids = number_rows(splits.select("file_name").distinct(), [number, "file_name"], "file_id")
+    lines_before = F.sum("n").over(Window.partitionBy("file_name").orderBy("split")) - F.col("n")
+    shifts = materialize(splits.withColumn("shift", lines_before + 1 - F.col("first")).join(file_ids, "file_name"))
+    text = F.col("value")
+    return lookup_join(lines, shifts, ["file_name", "split"], spread_by="serial").select(
+        "file_id",
+        (F.col("serial") + F.col("shift")).alias("line_no"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line_text"),
+        "file_name",
+    )
+
+
 def parse_records(rows: DataFrame, text: str, schema: StructType, *kept: str) -> DataFrame:
     """The typed columns of the CSV records in `text`, which are known to fit `schema`, and the `kept` columns."""
     values = [typed(F.col("_fields")[index], column.dataType).alias(column.name) for index, column in enumerate(schema)]

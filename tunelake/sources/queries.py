@@ -15,7 +15,8 @@ def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths to download again: those whose latest archive can't be loaded, with the reason."""
-    return archives.rejected_archives(archives.latest_downloads(read_table(spark, data_dir, "catalog_archives")))
+    latest = archives.latest_downloads(read_table(spark, data_dir, "catalog_archives"))
+    return archives.rejected_archives(archives.csv_blocks(latest))
 
 
 def archived_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema, which spares Spark a job to infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+    # Spark puts the partition columns of a lake's folder last.
+    return rows.select(*SCHEMAS[name].names) if "snapshot_month" in SCHEMAS[name].names else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -37,14 +37,15 @@ def _chunks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes
             yield chunk
 
 
-def _open_intact(data: bytes) -> zipfile.ZipFile:
-    """Open an archive after unpacking every member once, which verifies its checksum."""
+def _open_intact(data: bytes, read_later: Sequence[str]) -> zipfile.ZipFile:
+    """Open an archive and verify its members' checksums. Those of `read_later` are verified by reading them."""
     archive = zipfile.ZipFile(io.BytesIO(data))
     if not archive.infolist():
         raise zipfile.BadZipFile("no member")
     for member in archive.infolist():
-        for _ in _chunks(archive, member):
-            pass
+        if member.filename not in read_later or member is not archive.getinfo(member.filename):
+            for _ in _chunks(archive, member):
+                pass
     return archive
 
 
@@ -73,7 +74,7 @@ def member_chunks(data: bytes) -> Iterator[tuple]:
 def member_text(name: str, data: bytes) -> Iterator[tuple]:
     """Yield the whole text of the member `name`, unless it is missing, isn't UTF-8 or lies in a damaged archive."""
     try:
-        text = _open_intact(data).read(name).decode("utf-8-sig")
+        text = _open_intact(data, [name]).read(name).decode("utf-8-sig")
     except (KeyError, *_DAMAGE):
         return
     yield (text,)
@@ -94,28 +95,25 @@ def _csv_blocks(archive: zipfile.ZipFile, dataset: str) -> Iterator[tuple[int, s
             first_record += outside_quotes.count("\n")
 
 
-def blocks_to_check(datasets: Sequence[str], data: bytes) -> Iterator[tuple]:
-    """Yield (dataset, problem, first_record, block) for any archive's CSV members. An empty member gives a block."""
+def dataset_blocks(datasets: Sequence[str], data: bytes) -> Iterator[tuple]:
+    """Yield (dataset, problem, first_record, block) for any archive's CSV members. An empty member gives a block.
+
+    Damage can show after some blocks have been yielded. It is numbered -1, ahead of the faults that it causes.
+    """
     try:
-        archive = _open_intact(data)
+        archive = _open_intact(data, [f"{dataset}.csv" for dataset in datasets])
+        for dataset in datasets:
+            try:
+                blocks = _csv_blocks(archive, dataset)
+                yield dataset, None, *next(blocks, (0, ""))
+                for first_record, block in blocks:
+                    yield dataset, None, first_record, block
+            except KeyError:
+                yield dataset, "member is missing", 0, ""
+            except UnicodeDecodeError:
+                yield dataset, "not UTF-8", 0, ""
     except _DAMAGE as damage:
-        yield None, f"not an intact ZIP: {damage}", 0, ""
-        return
-    for dataset in datasets:
-        try:
-            blocks = _csv_blocks(archive, dataset)
-            yield dataset, None, *next(blocks, (0, ""))
-            for first_record, block in blocks:
-                yield dataset, None, first_record, block
-        except KeyError:
-            yield dataset, "member is missing", 0, ""
-        except UnicodeDecodeError:
-            yield dataset, "not UTF-8", 0, ""
-
-
-def record_blocks(dataset: str, data: bytes) -> Iterator[tuple]:
-    """Yield (first_record, block) for one CSV member of an archive that has passed the check."""
-    return _csv_blocks(zipfile.ZipFile(io.BytesIO(data)), dataset)
+        yield None, f"not an intact ZIP: {damage}", -1, ""
 
 
 def unpack(archives: DataFrame, decode: Callable[[bytes], Iterator[tuple]], decoded: StructType) -> DataFrame:

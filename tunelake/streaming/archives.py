@@ -13,12 +13,19 @@ from pyspark.sql.types import StructType
 
 from tunelake.operators.aggregates import greatest_row
 from tunelake.operators.joins import lookup_join
-from tunelake.runtime.scratch import staged
+from tunelake.runtime.scratch import materialize, scratch_scope
 from tunelake.runtime.session import concurrently
 from tunelake.schemas import DATASETS, DATE, INTEGER, TEXT, schema_of
 from tunelake.sinks.lake import Lake
 from tunelake.sinks.partitioned import BATCH, BatchLog
-from tunelake.sources.archives import DOWNLOAD_KEY, archive_verdicts, latest_downloads, read_records
+from tunelake.sources.archives import (
+    DOWNLOAD_KEY,
+    archive_verdicts,
+    csv_blocks,
+    latest_downloads,
+    read_records,
+    without,
+)
 from tunelake.streaming.feeds import Feed, start
 
 _LEDGER = schema_of(archive_id=INTEGER, snapshot_month=DATE, file_path=TEXT, reason=TEXT)
@@ -34,21 +41,24 @@ def _records(lake: Lake, dataset: str) -> BatchLog:
     return lake.batch_log(f"landed_{dataset}", StructType([*DATASETS[dataset], *_ORIGIN]))
 
 
-def _load_batch(lake: Lake, archives: DataFrame, batch_id: int) -> None:
-    with staged(archive_verdicts(latest_downloads(archives))) as verdicts:
-        accepted = archives.join(verdicts.where(F.col("reason").isNull()), "archive_id", "semi")
+@scratch_scope()
+def _load_batch(records: dict[str, BatchLog], ledger: BatchLog, archives: DataFrame, batch_id: int) -> None:
+    blocks = materialize(csv_blocks(latest_downloads(archives)))
+    verdicts = materialize(archive_verdicts(blocks))
+    accepted = without(blocks, verdicts.where(F.col("reason").isNotNull()))
 
-        def store(dataset: str) -> None:
-            _records(lake, dataset).append(read_records(accepted, dataset, *_ORIGIN.names), batch_id)
+    def store(dataset: str) -> None:
+        records[dataset].append(read_records(accepted, dataset, *_ORIGIN.names), batch_id)
 
-        concurrently(lake.spark, *[partial(store, dataset) for dataset in DATASETS])
-        # The ledger comes last, so readers see an archive only once all its records are stored.
-        _ledger(lake).append(verdicts, batch_id)
+    concurrently(ledger.spark, *[partial(store, dataset) for dataset in DATASETS])
+    # The ledger comes last, so readers see an archive only once all its records are stored.
+    ledger.append(verdicts, batch_id)
 
 
 def start_archive_ingest(archives: Feed, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Store the typed records of arriving archives by month, and note each archive's verdict in the ledger."""
-    writer = archives.stream().writeStream.foreachBatch(partial(_load_batch, lake))
+    records = {dataset: _records(lake, dataset) for dataset in DATASETS}
+    writer = archives.stream().writeStream.foreachBatch(partial(_load_batch, records, _ledger(lake)))
     return start(writer, lake, "archive_ingest", interval)
 
 

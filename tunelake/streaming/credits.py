@@ -7,6 +7,7 @@ from tunelake.operators.joins import lookup_join
 from tunelake.plans.wide import fill_followers, flatten_credits, prefixed_artists
 from tunelake.schemas import DATE, FLOAT, INTEGER, TEXT, TIMESTAMP, schema_of
 from tunelake.sinks.lake import Lake
+from tunelake.sinks.partitioned import BATCH
 from tunelake.streaming.feeds import Feed, start
 
 ENRICHED_CREDITS = "enriched_credits"
@@ -28,19 +29,16 @@ def start_credit_enrichment(
 ) -> StreamingQuery:
     """Append one row per arriving credit and matching artist row to `enriched_credits`, partitioned by month.
 
-    The job keeps no state. Spark's file sink logs the files of each batch, which makes the append exactly-once.
+    The job keeps no state. Each batch is joined on its own, and so has its own hot keys split.
     """
-    credits = lookup_join(
-        flatten_credits(track_pulls.stream()),
-        prefixed_artists(fill_followers(artists)).drop("genres"),
-        ["artist_id"],
-        spread_by="track_id",
-        keys_like=flatten_credits(track_pulls.landed()),
-    )
-    writer = credits.select(*_CREDITS.names).writeStream.format("parquet").partitionBy("snapshot_month")
-    return start(writer.option("path", lake.path(ENRICHED_CREDITS)), lake, ENRICHED_CREDITS, interval)
+    log, profiles = lake.batch_log(ENRICHED_CREDITS, _CREDITS), prefixed_artists(fill_followers(artists)).drop("genres")
+
+    def enrich(pulls: DataFrame, batch_id: int) -> None:
+        log.append(lookup_join(flatten_credits(pulls), profiles, ["artist_id"], spread_by="track_id"), batch_id)
+
+    return start(track_pulls.stream().writeStream.foreachBatch(enrich), lake, ENRICHED_CREDITS, interval)
 
 
 def enriched_credits(lake: Lake) -> DataFrame:
     """Everything that `start_credit_enrichment` has appended."""
-    return lake.spark.read.schema(_CREDITS).parquet(lake.path(ENRICHED_CREDITS)).select(*_CREDITS.names)
+    return lake.batch_log(ENRICHED_CREDITS, _CREDITS).read().drop(BATCH)

@@ -8,10 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tunelake.runtime import files
+from tunelake.runtime.session import session_settings
+from tunelake.runtime.sizing import shuffle_partitions
 from tunelake.sinks.lake import Lake
 from tunelake.sources.tables import SCHEMAS, table_path
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+# By default Spark ignores a file that is a week older than the newest one, as a backfill that is moved in can be.
+_MAX_FILE_AGE = "36500d"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -32,8 +37,8 @@ class Feed:
         return cls(spark, table_path(spark, data_dir, name), SCHEMAS[name])
 
     def stream(self) -> DataFrame:
-        """The rows as they arrive."""
-        reader = self.spark.readStream.schema(self.schema)
+        """The rows as they arrive, however old their files are."""
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", _MAX_FILE_AGE)
         if self.files_per_batch:
             reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
@@ -51,3 +56,19 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, interval: str | None)
     """Start or resume the stream `name`. It polls at `interval`, or stops once it has caught up if that is None."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", lake.progress_path(name)).trigger(**trigger).start()
+
+
+def start_with_state(
+    writer: DataStreamWriter, lake: Lake, name: str, interval: str | None, state_partitions: int | None
+) -> StreamingQuery:
+    """Start or resume a stream that aggregates by key, and hands on the keys that each batch touches.
+
+    No row is ever too late, so there is no watermark, and RocksDB keeps the growing state off the heap. Spark fixes the
+    state's width at the first start: `state_partitions`, or else the session's shuffle width.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(lake.spark)),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    }
+    with session_settings(lake.spark, settings):
+        return start(writer.outputMode("update"), lake, name, interval)

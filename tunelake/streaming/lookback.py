@@ -1,48 +1,41 @@
-"""What a micro-batch needs from the batches before it.
+"""What a micro-batch of a join needs from the batches before it.
 
-No row of the monthly pulls is ever too late: corrections follow weeks on, and a backfill delivers rows in any order.
-A watermark would drop such rows silently, and state without one would outgrow the executors. So past rows are kept
-in the lake, and each batch reads back only the months, days and ids that it touches.
+Spark's own join of two streams would keep all rows of a hot key in one task's state, and could forget them only behind
+a watermark, which drops late rows silently. So past rows are logged in the lake by the day they landed, and a batch
+lists and reads only the days that it can pair with.
 """
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.operators.joins import lookup_join
-from tunelake.sinks.partitioned import BATCH, MONTH, BatchLog
+from tunelake.sinks.partitioned import BATCH, BatchLog
 
+DAY = "landed_on"
 
-def with_earlier_rows(log: BatchLog, batch_id: int, months: Sequence[datetime.date]) -> DataFrame:
-    """One logged batch of pulls, and the rows that earlier batches brought for the same ids in `months`."""
-    batch = log.batch(batch_id)
-    if batch_id == 0:
-        return batch
-    earlier = log.read(months).where(F.col(BATCH) < batch_id)
-    same_ids = lookup_join(earlier, batch.select("id").distinct(), ["id"], "semi", spread_by="landed_at")
-    return batch.unionByName(same_ids)
 
+def _days_of(rows: DataFrame) -> list[datetime.date]:
+    return [day for (day,) in rows.select(DAY).distinct().collect()]
 
-def landed_around(log: BatchLog, batch_id: int, rows: DataFrame, days: int = 0) -> DataFrame:
-    """The rows of earlier batches whose `landed_on` is within `days` of the span of `rows`, in the same months.
 
-    While a feed arrives roughly in order, Parquet statistics let the scan skip all other files.
-    """
-    if batch_id > 0:
-        months, first, last = rows.agg(F.collect_set(MONTH), F.min("landed_on"), F.max("landed_on")).first()
-        if months:
-            is_near = F.col("landed_on").between(F.date_sub(F.lit(first), days), F.date_add(F.lit(last), days))
-            return log.read(months).where((F.col(BATCH) < batch_id) & is_near).drop(BATCH)
-    return log.read(months=[]).drop(BATCH)
+def landed_around(log: BatchLog, batch_id: int, rows: DataFrame, days: int) -> DataFrame:
+    """The rows of earlier batches that landed within `days` of one of `rows`."""
+    own = _days_of(rows) if batch_id else []
+    nearby = {day + datetime.timedelta(apart) for day in own for apart in range(-days, days + 1)}
+    return log.read(sorted(nearby)).where(F.col(BATCH) < batch_id).drop(BATCH)
+
 
+def append_unseen(log: BatchLog, batch_id: int, rows: DataFrame, landed_at: str) -> DataFrame:
+    """Log each of `rows` once, unless an earlier batch has brought it, and return those. No value may be null.
 
-def append_unseen(log: BatchLog, batch_id: int, rows: DataFrame) -> DataFrame:
-    """Log each of `rows` once, unless an earlier batch has brought it, and return those. No value may be null."""
+    A repeat has its original's `landed_at`, so while a feed arrives in order, Parquet statistics skip earlier files.
+    """
     columns = log.schema.names
+    days, *span = rows.agg(F.collect_set(DAY), *(end(landed_at).cast("string") for end in (F.min, F.max))).first()
+    in_span = F.col(landed_at).between(*(F.lit(end).cast("timestamp_ntz") for end in span))
     distinct = rows.select(*columns).distinct()
     # Matching the log against the batch first lets a small batch be broadcast, so that the log isn't shuffled.
-    seen = landed_around(log, batch_id, rows).join(distinct, columns, "semi")
+    seen = log.read(days).where((F.col(BATCH) < batch_id) & in_span).join(distinct, columns, "semi")
     log.append(distinct.join(seen, columns, "anti"), batch_id)
-    return log.batch(batch_id).drop(BATCH)
+    return log.read(days).where(F.col(BATCH) == batch_id).drop(BATCH)

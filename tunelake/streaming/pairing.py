@@ -18,9 +18,9 @@ from tunelake.plans.readings import is_usable
 from tunelake.runtime.session import concurrently
 from tunelake.schemas import DATE, INTEGER, TEXT, TIMESTAMP, schema_of
 from tunelake.sinks.lake import Lake
-from tunelake.sinks.partitioned import BATCH
+from tunelake.sinks.partitioned import BATCH, BatchLog
 from tunelake.streaming.feeds import Feed, start
-from tunelake.streaming.lookback import append_unseen, landed_around
+from tunelake.streaming.lookback import DAY, append_unseen, landed_around
 
 PULL_PAIRS = "pull_pairs"
 
@@ -42,19 +42,20 @@ def _close_pairs(credits: DataFrame, artists: DataFrame, hours: int) -> DataFram
     return same_month.where(apart <= F.make_dt_interval(hours=F.lit(hours))).select(*_PAIRS.names)
 
 
-def _pair_batch(lake: Lake, hours: int, arrivals: DataFrame, batch_id: int) -> None:
-    credit_log = lake.batch_log(f"{PULL_PAIRS}_credits", _CREDITS)
-    artist_log = lake.batch_log(f"{PULL_PAIRS}_artists", _ARTISTS)
+def _pair_batch(
+    credit_log: BatchLog, artist_log: BatchLog, pair_log: BatchLog, hours: int, arrivals: DataFrame, batch_id: int
+) -> None:
+    credits, artists = per_listed_artist(_pulls_of("track", arrivals)), _pulls_of("artist", arrivals)
     new_credits, new_artists = concurrently(
-        lake.spark,
-        lambda: append_unseen(credit_log, batch_id, per_listed_artist(_pulls_of("track", arrivals))),
-        lambda: append_unseen(artist_log, batch_id, _pulls_of("artist", arrivals)),
+        pair_log.spark,
+        lambda: append_unseen(credit_log, batch_id, credits, "track_landed_at"),
+        lambda: append_unseen(artist_log, batch_id, artists, "artist_landed_at"),
     )
     days = math.ceil(hours / 24)
     all_artists = new_artists.union(landed_around(artist_log, batch_id, new_credits, days))
     old_credits = landed_around(credit_log, batch_id, new_artists, days)
     pairs = _close_pairs(new_credits, all_artists, hours).union(_close_pairs(old_credits, new_artists, hours))
-    lake.batch_log(PULL_PAIRS, _PAIRS).append(pairs, batch_id)
+    pair_log.append(pairs, batch_id)
 
 
 def start_pull_pairing(
@@ -62,7 +63,12 @@ def start_pull_pairing(
 ) -> StreamingQuery:
     """Append each distinct pair of a track pull and a pull of a listed artist, of one month and close in time."""
     arrivals = both_datasets(track_pulls.stream(), artist_pulls.stream().drop("followers")).where(is_usable())
-    writer = arrivals.writeStream.foreachBatch(partial(_pair_batch, lake, max_hours_apart))
+    logs = (
+        lake.batch_log(f"{PULL_PAIRS}_credits", _CREDITS, DAY),
+        lake.batch_log(f"{PULL_PAIRS}_artists", _ARTISTS, DAY),
+        lake.batch_log(PULL_PAIRS, _PAIRS),
+    )
+    writer = arrivals.writeStream.foreachBatch(partial(_pair_batch, *logs, max_hours_apart))
     return start(writer, lake, PULL_PAIRS, interval)
 
 

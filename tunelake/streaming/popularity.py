@@ -1,23 +1,13 @@
 """Live popularity tables: each track's current value, and the artists on the rise."""
 
-import datetime
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.plans.readings import current_readings, is_usable, month_before, monthly_readings, with_delta
-from tunelake.runtime.session import session_settings
-from tunelake.runtime.sizing import task_count
-from tunelake.schemas import READINGS
+from tunelake.plans.readings import current_readings, is_usable
 from tunelake.sinks.lake import Lake
-from tunelake.sinks.partitioned import BATCH
 from tunelake.sinks.tables import DELETED, UpsertTable
-from tunelake.streaming.feeds import Feed, start
-from tunelake.streaming.lookback import with_earlier_rows
-
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from tunelake.streaming.feeds import Feed, start_with_state
 
 
 def latest_popularity(lake: Lake) -> UpsertTable:
@@ -25,20 +15,13 @@ def latest_popularity(lake: Lake) -> UpsertTable:
     return lake.upsert_table("latest_popularity", ["track_id"])
 
 
-def _state_settings(feed: Feed) -> dict[str, str]:
-    """Spark fixes both at the first start. RocksDB keeps the state, which grows with the catalog, off the heap."""
-    return {
-        "spark.sql.shuffle.partitions": str(task_count(feed.landed())),
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    }
-
-
-def start_latest_popularity(track_pulls: Feed, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def start_latest_popularity(
+    track_pulls: Feed, lake: Lake, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep `latest_popularity` current. No row is too late, and Spark's state is one row per track."""
     changes = current_readings(track_pulls.stream()).withColumnRenamed("id", "track_id")
-    writer = changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: latest_popularity(lake).upsert(rows))
-    with session_settings(lake.spark, _state_settings(track_pulls)):
-        return start(writer, lake, "latest_popularity", interval)
+    writer = changes.writeStream.foreachBatch(lambda rows, _: latest_popularity(lake).upsert(rows))
+    return start_with_state(writer, lake, "latest_popularity", interval, state_partitions)
 
 
 def rising_artists(lake: Lake) -> UpsertTable:
@@ -46,24 +29,27 @@ def rising_artists(lake: Lake) -> UpsertTable:
     return lake.upsert_table("rising_artists", ["artist_id", "snapshot_month"])
 
 
-def _with_neighbours(months: list[datetime.date]) -> list[datetime.date]:
-    return sorted({(month + datetime.timedelta(days)).replace(day=1) for month in months for days in (-1, 0, 31)})
-
-
-def _revise_risers(lake: Lake, min_gain: int, pulls: DataFrame, batch_id: int) -> None:
-    log = lake.batch_log("artist_pulls", READINGS)
-    months = _with_neighbours(log.append(pulls, batch_id))
-    readings = monthly_readings(with_earlier_rows(log, batch_id, months), BATCH)
-    is_revised = (F.col(BATCH) == batch_id) | (month_before(BATCH) == batch_id)
-    revised = with_delta(readings).withColumn("is_revised", is_revised).where("is_revised")
-    entries = revised.select(F.col("id").alias("artist_id"), "snapshot_month", "popularity", "delta")
-    rising_artists(lake).upsert(entries.withColumn(DELETED, F.isnull("delta") | (F.col("delta") < min_gain)))
+def _revised_entries(pulls: DataFrame, min_gain: int) -> DataFrame:
+    """Every pull counts for its own month and, as the month before, for the next one."""
+    popularity, is_own = F.col("popularity"), F.col("months_on") == 0
+    version = F.struct("landed_at", popularity)
+    reading, before = (F.max(F.when(side, version))["popularity"] for side in (is_own, ~is_own))
+    # An entry that no two of its pulls could have earned was never listed, and needn't be withdrawn.
+    best_gain = F.max(F.when(is_own, popularity)) - F.min(F.when(~is_own, popularity))
+    return (
+        pulls.withColumn("months_on", F.explode(F.lit([0, 1])))
+        .groupBy(F.col("id").alias("artist_id"), F.add_months("snapshot_month", "months_on").alias("snapshot_month"))
+        .agg(reading.alias("popularity"), (reading - before).alias("delta"), best_gain.alias("best_gain"))
+        .where(F.col("best_gain") >= min_gain)
+        .withColumn(DELETED, F.col("delta") < min_gain)
+        .drop("best_gain")
+    )
 
 
 def start_rising_artists(
-    artist_pulls: Feed, lake: Lake, interval: str | None = None, min_gain: int = 5
+    artist_pulls: Feed, lake: Lake, interval: str | None = None, min_gain: int = 5, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep `rising_artists` current: a new reading can add, change or withdraw its own month's entry and the next."""
-    usable = artist_pulls.stream().where(is_usable()).select(*READINGS.names)
-    writer = usable.writeStream.foreachBatch(partial(_revise_risers, lake, min_gain))
-    return start(writer, lake, "rising_artists", interval)
+    entries = _revised_entries(artist_pulls.stream().where(is_usable()), min_gain)
+    writer = entries.writeStream.foreachBatch(lambda rows, _: rising_artists(lake).upsert(rows))
+    return start_with_state(writer, lake, "rising_artists", interval, state_partitions)

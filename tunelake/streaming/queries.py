@@ -1,7 +1,11 @@
-"""Each streaming job run over a data folder into a fresh lake until it has caught up, returning what it stored."""
+"""Each streaming job run over a data folder into a fresh lake until it has caught up, returning what it stored.
+
+These runs end with the input that is there, so they fit the width of their state to it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelake.runtime.sizing import task_count
 from tunelake.sinks.lake import Lake
 from tunelake.sources.tables import read_table
 from tunelake.streaming import archives, credits, pairing, popularity, totals
@@ -24,8 +28,8 @@ def stream_latest_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A correction replaces its month's value, but a late row for an older month never displaces a newer one.
     """
-    lake = Lake.fresh(spark)
-    popularity.start_latest_popularity(Feed.of_table(spark, data_dir, "track_snapshots"), lake).awaitTermination()
+    lake, pulls = Lake.fresh(spark), Feed.of_table(spark, data_dir, "track_snapshots")
+    popularity.start_latest_popularity(pulls, lake, state_partitions=task_count(pulls.landed())).awaitTermination()
     return popularity.latest_popularity(lake).read()
 
 
@@ -34,8 +38,8 @@ def stream_trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Late rows and corrections are applied whenever they come, so an entry can be changed or withdrawn afterwards.
     """
-    lake = Lake.fresh(spark)
-    popularity.start_rising_artists(Feed.of_table(spark, data_dir, "artist_snapshots"), lake).awaitTermination()
+    lake, pulls = Lake.fresh(spark), Feed.of_table(spark, data_dir, "artist_snapshots")
+    popularity.start_rising_artists(pulls, lake, state_partitions=task_count(pulls.landed())).awaitTermination()
     return popularity.rising_artists(lake).read()
 
 
@@ -44,8 +48,8 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A month closes 30 days after its end, and rows that land from then on are late. Exact repeats count once.
     """
-    lake = Lake.fresh(spark)
-    totals.start_monthly_totals(Feed.of_table(spark, data_dir, "track_snapshots"), lake).awaitTermination()
+    lake, pulls = Lake.fresh(spark), Feed.of_table(spark, data_dir, "track_snapshots")
+    totals.start_monthly_totals(pulls, lake, state_partitions=task_count(pulls.landed())).awaitTermination()
     return totals.monthly_totals(lake)
 
 

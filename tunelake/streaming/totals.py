@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,12 +10,12 @@ from tunelake.functions.dates import delay_days
 from tunelake.functions.missing import or_zero
 from tunelake.operators.aggregates import stack_rows
 from tunelake.plans.readings import is_usable
-from tunelake.runtime.session import concurrently
-from tunelake.schemas import READINGS, TRACK_SNAPSHOTS
+from tunelake.runtime.scratch import staged
+from tunelake.schemas import TRACK_SNAPSHOTS
 from tunelake.sinks.lake import Lake
 from tunelake.sinks.partitioned import BATCH, BatchLog
-from tunelake.streaming.feeds import Feed, start
-from tunelake.streaming.lookback import with_earlier_rows
+from tunelake.sinks.tables import StoredTable
+from tunelake.streaming.feeds import Feed, start_with_state
 
 MONTHLY_TOTALS = "monthly_totals"
 
@@ -32,44 +32,48 @@ def late_rows(lake: Lake) -> BatchLog:
     return lake.batch_log("late_track_rows", TRACK_SNAPSHOTS)
 
 
-def _distinct_rows(log: BatchLog, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Log a batch; return the distinct rows of its tracks and months, and whether each `is_new` in this batch."""
-    related = with_earlier_rows(log, batch_id, log.append(rows, batch_id))
-    return related.groupBy(*READINGS.names).agg((F.min(BATCH) == batch_id).alias("is_new"))
+def _first_seen(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it.
 
+    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle. The current time is that of the batch,
+    so a row is new if it has been seen at one time only.
+    """
+    seen = rows.withColumn("seen_at", F.current_timestamp()).groupBy(*rows.columns)
+    return seen.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
 
-def _accepted_additions(rows: DataFrame) -> DataFrame:
-    is_new = F.col("is_new")
-    return rows.groupBy("snapshot_month", "id").agg(
-        F.count_if(is_new).alias("accepted_rows"),
-        F.bool_and(is_new).cast("long").alias("track_count"),
-        F.sum(F.when(is_new, F.col("popularity"))).alias("popularity_sum"),
+
+def _additions(pulls: DataFrame, is_late: Column) -> DataFrame:
+    """What each new row, and each track that is new among a month's accepted rows, adds to the totals."""
+    row_or_track = F.explode(F.array(F.struct("landed_at", "popularity"), F.lit(None)))
+    facts = pulls.select("id", "snapshot_month", row_or_track.alias("row"), is_late.alias("late"))
+    is_row, late = F.col("row").isNotNull(), F.col("late")
+    return _first_seen(facts.where(is_row | ~late)).select(
+        "snapshot_month",
+        (is_row & ~late).cast("long").alias("accepted_rows"),
+        late.cast("long").alias("late_rows"),
+        (~is_row).cast("long").alias("track_count"),
+        F.when(~late, F.col("row.popularity")).alias("popularity_sum"),
     )
 
 
-def _update_totals(lake: Lake, open_days: int, pulls: DataFrame, batch_id: int) -> None:
-    table = lake.table(MONTHLY_TOTALS)
-    if table.receipt().get(BATCH) == batch_id:
-        table.register()
-        return
-    is_late = delay_days() >= open_days
-    accepted, late = concurrently(
-        lake.spark,
-        lambda: _distinct_rows(lake.batch_log("accepted_track_rows", READINGS), pulls.where(~is_late), batch_id),
-        lambda: _distinct_rows(late_rows(lake), pulls.where(is_late), batch_id),
-    )
-    parts = [_accepted_additions(accepted), late.withColumn("late_rows", F.col("is_new").cast("long"))]
-    if table.receipt():
-        parts.append(table.read())
-    totals = stack_rows(parts).groupBy("snapshot_month").agg(*[or_zero(F.sum(name)).alias(name) for name in _SUMS])
-    mean = F.try_divide("popularity_sum", "accepted_rows")
-    # The table records the batch that it includes, so a replayed batch isn't added twice.
-    table.replace(totals.withColumn("avg_popularity", mean), batch_id=batch_id)
+def _update_totals(table: StoredTable, late_log: BatchLog, batch: DataFrame, batch_id: int) -> None:
+    with staged(batch) as rows:
+        late_log.append(rows.where(F.col("id").isNotNull()), batch_id)
+        # The table records the batch that it includes, so a replayed batch isn't added twice.
+        if table.receipt().get(BATCH) == batch_id:
+            table.register()
+            return
+        parts = [rows, table.read()] if table.receipt() else [rows]
+        totals = stack_rows(parts).groupBy("snapshot_month").agg(*[or_zero(F.sum(name)).alias(name) for name in _SUMS])
+        mean = F.try_divide("popularity_sum", "accepted_rows")
+        table.replace(totals.withColumn("avg_popularity", mean), batch_id=batch_id)
 
 
 def start_monthly_totals(
-    track_pulls: Feed, lake: Lake, interval: str | None = None, open_days: int = 30
+    track_pulls: Feed, lake: Lake, interval: str | None = None, open_days: int = 30, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep `monthly_totals` current, counting repeated rows once. A month closes `open_days` after its end."""
-    writer = track_pulls.stream().where(is_usable()).writeStream.foreachBatch(partial(_update_totals, lake, open_days))
-    return start(writer, lake, MONTHLY_TOTALS, interval)
+    pulls, is_late = track_pulls.stream().where(is_usable()), delay_days() >= open_days
+    batches = stack_rows([_additions(pulls, is_late), pulls.where(is_late)])
+    writer = batches.writeStream.foreachBatch(partial(_update_totals, lake.table(MONTHLY_TOTALS), late_rows(lake)))
+    return start_with_state(writer, lake, MONTHLY_TOTALS, interval, state_partitions)

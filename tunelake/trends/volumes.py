@@ -62,8 +62,9 @@ def range_totals(summaries: DataFrame, first_month: datetime.date, last_month: d
 def period_totals(summaries: DataFrame) -> DataFrame:
     """Estimate the totals of every month ('yyyy-MM'), every year ('yyyy') and of 'all'."""
     day = F.col("snapshot_month").cast("string")
-    periods = F.array(F.substring(day, 1, 7), F.substring(day, 1, 4), F.lit("all"))
-    return summaries.withColumn("period", F.explode(periods)).groupBy("period").agg(*_estimates())
+    periods = F.array(F.substring(day, 1, 7), F.substring(day, 1, 4))
+    overall = summaries.agg(F.lit("all").alias("period"), *_estimates())
+    return summaries.withColumn("period", F.explode(periods)).groupBy("period").agg(*_estimates()).union(overall)
 
 
 def heavy_hitters(track_snapshots: DataFrame, min_share: float = 0.005) -> DataFrame:
