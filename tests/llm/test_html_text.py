@@ -49,6 +49,10 @@ PAGES = {
         f"<div class=ad>{A}</div><article><p>Yes.</article><footer>{B}</footer>",
         ["Yes."],
     ),
+    "shorter than its replies": (
+        f"<main><article><h1>Title</h1><p>{A}</article><div><div><p>{B}</div><div><p>{C}</div><div><p>{D}</main>",
+        ["Title", A],
+    ),
     "links and hidden parts": (
         f"<div><p>{A} <a href=x>See this</a>.<ul>{LINKS}</ul><p hidden>{B}<p style='display: none'>{C}</div>",
         [f"{A} See this."],

@@ -48,6 +48,8 @@ _FORMATTING = INLINE - {"a", "button", "img", "input", "select"} | {"br"}
 _MIN_LINK_SHARE = 0.1
 # A container that looks unlike the core's branch joins it only with this share of the core's sum.
 _MIN_SIBLING_SHARE = 0.5
+# An `article` element with a title counts this many times, so that a long thread of replies doesn't outweigh it.
+_TITLED_ARTICLE_WEIGHT = 5
 
 
 @dataclass
@@ -157,10 +159,14 @@ class _Page:
         continues = not self._of[core].has_title and (is_large or (beside_core and sibling.tag in _TEXT_BLOCKS))
         return own.density >= threshold and bool(alike or continues)
 
+    def _claim(self, element: Element) -> float:
+        own = self._of[element]
+        return own.density_sum * (_TITLED_ARTICLE_WEIGHT if element.tag == "article" and own.has_title else 1)
+
     def main_parts(self) -> list[Element]:
         """The subtrees that make up the article, in page order."""
         containers = (element for element in self._elements if element.tag not in _TEXT_PARTS)
-        core = max(containers, key=lambda element: self._of[element].density_sum)
+        core = max(containers, key=self._claim)
         if not self._of[core].density_sum:
             return []
         path = list(core.path_to_body())
