@@ -35,11 +35,11 @@ def corpus_quality_rules(spark: SparkSession, data_dir: str) -> DecisionList:
     return learn_quality_rules(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "labels")))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 2,048 tokens, and list where each piece lies, with a checksum of its ids."""
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 2,048 tokens, and list each piece with its place, checksum and `tokens`."""
     pieces = pieces_of(pack_sequences(documents, tokenizer_file(_TRAINING_TOKENIZER), end_id=1))
     checksum = F.crc32("tokens").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "tokens")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in cost-balanced training sequences."""
-    return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+    return training_pieces(read_corpus_table(spark, data_dir, "documents")).drop("tokens")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
