@@ -5,6 +5,8 @@ folder, from whose `documents` and `labels` the two filters learn. All stages bu
 and an empty input gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from tunelake.llm.corpus import read_corpus_table
 from tunelake.llm.language_id import drop_unclear_languages
 from tunelake.llm.line_dedup import drop_repeated_lines
 from tunelake.llm.quality_rules import drop_poor_documents
-from tunelake.llm.queries import corpus_language_model, corpus_quality_rules, packing_manifest
+from tunelake.llm.queries import corpus_language_model, corpus_quality_rules, training_pieces
 from tunelake.llm.simhash import HammingSearch, drop_near_duplicates
 from tunelake.runtime.scratch import RollingState, stores_result
+from tunelake.runtime.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +41,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, giving one row per piece. A null text counts as empty."""
-    return packing_manifest(docs)
+    """Pack every row into sequences of 2,048 tokens, giving each piece with its ids. A null text is empty."""
+    return training_pieces(docs)
 
 
 STAGES = [
@@ -54,9 +57,21 @@ STAGES = [
 @stores_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each one's result is written as Parquet to the shared folder, and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
     (_, first), *later = STAGES
-    kept = RollingState(first(spark, docs, sf_dir))
+    kept = RollingState(first(spark, read_corpus_table(spark, sf_dir, "documents"), sf_dir))
     for _, stage in later:
         kept.advance(stage(spark, kept.rows, sf_dir))
     return kept.rows
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds the tables documents and labels")
+    parser.add_argument("output", help="a new folder for the packed pieces as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
