@@ -27,10 +27,11 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < float("inf")) & F.exists(vector, lambda value: value != 0)
 
 
-def _share_a_leaf(first: pa.ListArray, second: pa.ListArray) -> np.ndarray:
-    """For each list of leaves in `first` and each in `second`, whether they have one in common."""
+def _share_a_lower_leaf(leaf: int, first: pa.ListArray, second: pa.ListArray) -> np.ndarray:
+    """For each list of leaves in `first` and each in `second`, whether they have one below `leaf` in common."""
     leaves = [lists.flatten().to_numpy() for lists in (first, second)]
-    common, shared = np.intersect1d(*leaves), np.zeros((len(first), len(second)), bool)
+    common = np.intersect1d(*(own[own < leaf] for own in leaves))
+    shared = np.zeros((len(first), len(second)), bool)
     for start in range(0, len(common), _LEAVES_PER_PRODUCT):
         columns, incidences = common[start : start + _LEAVES_PER_PRODUCT], []
         for lists, own in zip((first, second), leaves):
@@ -50,8 +51,8 @@ def _verify(threshold: float, tile: pa.Table, first: np.ndarray, second: np.ndar
         close = np.triu(close, 1)
     if close.any():
         rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-        lower = tile["lower_leaves"].combine_chunks()
-        close[np.ix_(rows, columns)] &= ~_share_a_leaf(lower.take(first[rows]), lower.take(second[columns]))
+        lists = (tile["leaves"].combine_chunks().take(side) for side in (first[rows], second[columns]))
+        close[np.ix_(rows, columns)] &= ~_share_a_lower_leaf(tile["bucket"][0].as_py(), *lists)
 
     nodes, copies, links = tile["node"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
     left, right = (side[places] for side, places in zip((first, second), np.nonzero(close)))
@@ -63,17 +64,14 @@ def _verify(threshold: float, tile: pa.Table, first: np.ndarray, second: np.ndar
 
 
 def _links_in_leaves(points: DataFrame, leaves: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    entries = leaves.withColumn("visiting", F.lit(False))
-    with_vectors = (
-        leaves.groupBy("node")
-        .agg(F.sort_array(F.collect_list("bucket")).alias("leaves"))
-        .join(points, "node")
-        .select("node", "vector", "copies", "leaves", F.posexplode("leaves").alias("rank", "bucket"))
-        .withColumns({"lower_leaves": F.slice("leaves", 1, F.col("rank")), "visiting": F.lit(False)})
-        .drop("leaves", "rank")
+    own_leaves = leaves.groupBy("node").agg(F.collect_list("bucket").alias("leaves"))
+    return compare_in_tiles(
+        leaves.withColumn("visiting", F.lit(False)),
+        functools.partial(_verify, threshold),
+        "node long, links long, dst long",
+        block_rows=block_rows,
+        payload=points.select("node", "vector", "copies").join(own_leaves, "node"),
     )
-    verify, schema = functools.partial(_verify, threshold), "node long, links long, dst long"
-    return compare_in_tiles(entries, verify, schema, block_rows=block_rows, with_payload=with_vectors)
 
 
 @stores_result

@@ -97,9 +97,7 @@ class HammingSearch:
         """Stored links (`src`, `dst`) that connect exactly what all close pairs of the distinct `node` values would."""
         table = self._lookups(nodes, range(1))
         probes = self._lookups(nodes, range(1, self.max_distance // self.segments + 1))
-        visitors = materialize(probes.join(table, "bucket", "semi"))
-        met = table.union(visitors).groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-        entries = materialize(lookup_join(table, met, ["bucket"], "semi", spread_by="node").union(visitors))
+        entries = table.union(materialize(probes.join(table, "bucket", "semi")))
         verify = functools.partial(_verify, self.max_distance)
         return materialize(compare_in_tiles(entries, verify, "src long, dst long", block_rows=self.block_rows))
 

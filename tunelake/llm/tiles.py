@@ -8,39 +8,38 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.joins import lookup_join
 from tunelake.runtime.scratch import materialize
+from tunelake.runtime.sizing import shuffle_partitions
 
 # Gets a tile's rows and the indexes of its two blocks. A block that meets itself is passed as the same array twice.
 TileComparison = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
 
 
+def _dealt_into_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
+    """Each entry that isn't alone in its bucket, with its `block` and the number of blocks that it meets."""
+    visiting, own, guest = F.col("visiting"), F.col("own_blocks"), F.col("guest_blocks")
+    blocks = [F.ceil(F.count_if(flag) / block_rows).cast("int") for flag in (~visiting, visiting)]
+    sizes = entries.groupBy("bucket").agg(F.count("*"), *blocks).toDF("bucket", "size", "own_blocks", "guest_blocks")
+    lot = F.hash("node")
+    return lookup_join(entries, materialize(sizes.where(F.col("size") > 1)), ["bucket"], spread_by="node").select(
+        "bucket",
+        "node",
+        F.when(visiting, own + F.pmod(lot, guest)).otherwise(F.pmod(lot, own)).alias("block"),
+        F.when(visiting, own).otherwise(own + guest).alias("partners"),
+    )
+
+
 def compare_in_tiles(
-    entries: DataFrame,
-    compare: TileComparison,
-    result_schema: str,
-    *,
-    block_rows: int,
-    with_payload: DataFrame | None = None,
+    entries: DataFrame, compare: TileComparison, schema: str, *, block_rows: int, payload: DataFrame | None = None
 ) -> DataFrame:
-    """Apply `compare` to every tile of the stored `entries` (`bucket`, `node`, `visiting`).
+    """Apply `compare`, which returns rows of `schema`, to every tile of `entries` (`bucket`, `node`, `visiting`).
 
-    Visitors meet a bucket's own rows, but not each other. `with_payload` holds the same entries with further columns
-    for the comparison, and is computed only once.
+    Visitors meet a bucket's own rows, but not each other. `payload` brings further columns for each `node`.
     """
-    visiting, own_blocks, guest_blocks = F.col("visiting"), F.col("own_blocks"), F.col("guest_blocks")
-
-    def blocks_for(flag: Column) -> Column:
-        return F.ceil(F.count_if(flag) / block_rows).cast("int")
-
-    sizes = entries.groupBy("bucket").agg(blocks_for(~visiting), blocks_for(visiting))
-    divided = materialize(sizes.toDF("bucket", "own_blocks", "guest_blocks").where(own_blocks + guest_blocks > 1))
-    rows = entries if with_payload is None else with_payload
-    block = F.when(visiting, own_blocks + F.pmod(F.hash("node"), guest_blocks))
-    partners = own_blocks + F.when(visiting, 0).otherwise(guest_blocks)
 
     def run(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         _, low, high = (part.as_py() for part in key)
@@ -48,11 +47,14 @@ def compare_in_tiles(
         first = np.flatnonzero(blocks == low)
         return compare(tile, first, first if low == high else np.flatnonzero(blocks == high))
 
+    dealt, tile_key = _dealt_into_blocks(entries, block_rows), ["bucket", "low", "high"]
     return (
-        lookup_join(rows, divided, ["bucket"], "left", spread_by="node", keys_like=entries)
-        .fillna({"own_blocks": 1, "guest_blocks": 0})
-        .withColumn("block", block.otherwise(F.pmod(F.hash("node"), own_blocks)))
-        .select(*rows.columns, "block", F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"))
-        .groupBy("bucket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-        .applyInArrow(run, result_schema)
+        (dealt if payload is None else dealt.join(payload, "node"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .drop("partner", "partners")
+        # Tiles are small but costly. Left to itself, Spark would merge their partitions by size.
+        .repartition(shuffle_partitions(entries.sparkSession), *tile_key)
+        .groupBy(*tile_key)
+        .applyInArrow(run, schema)
     )
