@@ -61,6 +61,13 @@ def test_the_learner_finds_a_conjunction_and_a_second_rule_despite_noise():
     assert len(learned.rules) <= 3 and max(len(rule.conditions) for rule in learned.rules) <= 3
 
 
+def test_two_rules_with_a_wide_gap_beat_one_that_grazes_the_good_examples():
+    random, kind = np.random.default_rng(0), np.arange(300) % 5
+    features = pd.DataFrame({"first": 9.0 * (kind == 0), "second": 9.0 * (kind == 1), "both": 1.0 * (kind < 2)})
+    learned = DecisionList.learn(features + random.random(features.shape), kind < 2)
+    assert sorted(condition.feature for rule in learned.rules for condition in rule.conditions) == ["first", "second"]
+
+
 def test_nothing_is_learned_from_one_class_or_from_tied_features():
     tied = pd.DataFrame({"a": np.ones(40)})
     for positive in (np.zeros(40, bool), np.ones(40, bool), np.arange(40) % 2 == 0):

@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Roughly what it takes to name a feature, a direction and a threshold. A rule must explain more than it costs.
-_BITS_PER_CONDITION = 8
+# A threshold in a wide gap counts up to this much more than one at the very edge of the negative examples, which
+# unseen ones would cross. Several safe rules are thus preferred to one that covers a little more.
+_GAP_BONUS = 4
 # An unlucky split can spoil a rule, so learning ends only after this many have failed in a row.
 _ATTEMPTS = 4
 
@@ -67,7 +68,7 @@ class DecisionList:
             grown = _grow(features[~held], positive[~held])
             rule = _prune(grown, features[held], positive[held]) if grown else None
             covered = rule.holds(features).to_numpy() if rule else np.zeros_like(positive)
-            if rule and _pays_off(rule, covered, positive, held):
+            if rule and _pays_off(rule, covered, positive, held, 2 * features.size):
                 rules.append(rule)
                 features, positive, failures = features[~covered], positive[~covered], 0
             else:
@@ -92,15 +93,16 @@ def _third_of_each_class(positive: np.ndarray, random: np.random.Generator) -> n
     return held
 
 
-def _best_cut(name: str, values: np.ndarray, positive: np.ndarray, above: bool) -> tuple[float, float, Condition]:
-    """The condition of one feature and direction with the most FOIL gain: (gain, clearance around it, condition)."""
+def _best_cut(name: str, values: np.ndarray, positive: np.ndarray, above: bool) -> tuple[float, Condition]:
+    """The greatest FOIL gain of one feature and direction, weighted by the gap at the threshold, and its condition."""
+    low, usual, high = np.quantile(values[~positive], [0.05, 0.5, 0.95])
     order = np.argsort(-values if above else values, kind="stable")
     values, hits = values[order], np.cumsum(positive[order])[:-1]
-    precision = np.maximum(hits, 1) / np.arange(1, len(values))
-    gains = np.where(values[:-1] != values[1:], hits * np.log2(precision / positive.mean()), 0)
+    gaps, precision = np.abs(np.diff(values)), np.maximum(hits, 1) / np.arange(1, len(values))
+    clearance = gaps / np.maximum(np.abs(values[:-1] - usual) + high - low, gaps).clip(np.finfo(float).tiny)
+    gains = (gaps > 0) * hits * np.log2(precision / positive.mean()) * (1 + _GAP_BONUS * clearance)
     cut = gains.argmax()
-    clearance = abs(values[cut] - values[cut + 1]) / (values.std() or 1)
-    return gains[cut], clearance, Condition(name, above, float(values[cut] + values[cut + 1]) / 2)
+    return gains[cut], Condition(name, above, float(values[cut] + values[cut + 1]) / 2)
 
 
 def _grow(features: pd.DataFrame, positive: np.ndarray) -> list[Condition]:
@@ -108,7 +110,7 @@ def _grow(features: pd.DataFrame, positive: np.ndarray) -> list[Condition]:
     conditions = []
     while not positive.all():
         cuts = [_best_cut(name, features[name].to_numpy(), positive, up) for name in features for up in (True, False)]
-        gain, _, condition = max(cuts, key=lambda cut: cut[:2])
+        gain, condition = max(cuts, key=operator.itemgetter(0))
         covered = condition.holds(features).to_numpy()
         if gain <= 0 or covered.all():
             break
@@ -123,11 +125,11 @@ def _prune(conditions: list[Condition], features: pd.DataFrame, positive: np.nda
     return max(rules, key=lambda rule: (rule.holds(features).to_numpy() == positive).sum())
 
 
-def _pays_off(rule: Rule, covered: np.ndarray, positive: np.ndarray, held: np.ndarray) -> bool:
-    """Whether a rule is mostly right, on held-out examples too, and saves more bits than it takes to state."""
+def _pays_off(rule: Rule, covered: np.ndarray, positive: np.ndarray, held: np.ndarray, choices: int) -> bool:
+    """Whether a rule is mostly right, on held-out examples too, and saves more bits than its conditions take."""
     hits, unseen = positive[covered], positive[covered & held]
     if 2 * hits.sum() <= len(hits) or 2 * unseen.sum() < len(unseen):
         return False
     # Naming the positives costs at least a bit each, even where they are the majority.
     saved = hits.sum() * max(1.0, math.log2(hits.mean() / positive.mean()))
-    return saved > _BITS_PER_CONDITION * len(rule.conditions)
+    return saved > math.log2(choices) * len(rule.conditions)
