@@ -44,7 +44,7 @@ def test_monthly_zips_in_any_order_give_the_trending_tracks(run, lake, tmp_path)
     def refresh(exported, **popularities):
         tracks = [track(track_id, popularity=value) for track_id, value in popularities.items()]
         (tmp_path / "export.zip").write_bytes(zip_bytes(export(tracks)))
-        run("refresh", "--data", str(tmp_path), "--files", "--month", exported)
+        run("refresh", "--data", str(tmp_path / "export.zip"), "--files", "--month", exported)
 
     refresh("2024-05", t1=99, t3=1)
     refresh("2024-06", t1=50, t2=30, t3=70)

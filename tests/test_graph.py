@@ -8,6 +8,7 @@ import pytest
 from tests.support import by_hand
 from tests.support.build import NAN, artist, json_files, track, write_catalog
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.measure import jobs_so_far, scratch_folders
 from tunelake.graph import queries
 from tunelake.operators.cores import core_numbers
 from tunelake.operators.graph import connected_components, pagerank
@@ -52,7 +53,9 @@ def test_components(spark, data_dir):
     lowest = by_hand.components(_collaborators(data_dir))
     sizes = Counter(lowest.values())
     expected = [(node, component, sizes[component]) for node, component in lowest.items()]
+    before = scratch_folders(spark)
     assert_same_rows(queries.collaboration_components(spark, data_dir), expected)
+    assert len(scratch_folders(spark) - before) == 1
 
 
 def test_components_of_a_chain_far_longer_than_the_number_of_iterations(spark):
@@ -100,6 +103,14 @@ def test_cores_of_groups_with_billions_of_pairs(spark):
     assert_same_rows(found.groupBy("degree", "core").count(), in_one_group + in_two_groups)
 
 
+def test_a_long_chain_does_not_take_a_round_per_node(spark):
+    groups = [[node, node + 1] for node in range(1000)] + [[0, -1, -2], [-2, -3], [-3, -4], [-4, 0]]
+    first_job = jobs_so_far(spark)
+    found = core_numbers(_stored_groups(spark, groups))
+    assert_same_rows(found.select("node", "core"), by_hand.cores(by_hand.neighbours_of(groups)).items())
+    assert jobs_so_far(spark) - first_job < 500
+
+
 def test_genre_propagation(spark, data_dir):
     artists = _rows(data_dir, f"SELECT id, {GENRE_ITEMS}[1] AS genre FROM {UNIQUE_ARTISTS}")
     neighbours = by_hand.neighbours_of(link.values() for link in _rows(data_dir, f"FROM {LINKS}"))

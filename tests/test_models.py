@@ -1,5 +1,6 @@
 """Models, judged on held-out data or against plain NumPy. The hand-built artists are made up for the tests."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -86,7 +87,7 @@ def test_saved_models_score_with_the_accuracy_that_training_reported(spark, lake
     assert list(reported.loc["popularity"]) == pytest.approx([len(test), *errors])
     is_hit = test.popularity >= popularity.HIT_POPULARITY
     area = _auc(test.hit_probability[is_hit], test.hit_probability[~is_hit])
-    assert list(reported.loc["hit"]) == pytest.approx([len(test), area, 0.5], abs=1e-3)
+    assert list(reported.loc["hit"]) == pytest.approx([len(test), area, 0.5])
 
 
 def test_surprises_are_the_largest_gaps_on_either_side(spark):
@@ -218,6 +219,54 @@ def test_the_recommender_fills_short_lists_with_all_that_is_eligible(spark):
     _check_recommendations(records(found), links)
 
 
+def test_recommendations_do_not_depend_on_which_lists_count_as_hubs(spark):
+    dice = random.Random(2)
+    lists = {hub: dice.sample(range(120), 60) for hub in range(2)}
+    lists |= {node: dice.sample(range(120), node % 4) + [0, 1][: node % 3] for node in range(2, 100)}
+    links = spark.createDataFrame([(f"a{src}", f"a{dst}") for src in lists for dst in lists[src] if src != dst])
+    in_bulk, one_by_one = (
+        _table(recommender.recommend_artists(links.toDF("src", "dst"), hub_edges=limit), ["artist_id", "rank"])
+        for limit in (3, 10**6)
+    )
+    assert in_bulk.recommended_id.equals(one_by_one.recommended_id) and np.allclose(in_bulk.score, one_by_one.score)
+
+
+def test_identity_resolution_uses_every_credit_and_billing(spark):
+    def peers(kind, first, last):
+        return [f"{kind}{number}" for number in range(first, last)]
+
+    profiles = {
+        # Two guests of one track, and a third id that resembles each of them.
+        "guest1": ("John Smith", peers("s", 0, 8)),
+        "guest2": ("John Smith", peers("s", 8, 16)),
+        "bridge": ("John Smith", peers("s", 0, 16)),
+        # An id that is billed under the other's name once, and mostly under its own.
+        "solo": ("Mira Vale", peers("m", 0, 6)),
+        "alias": ("DJ Comet", peers("m", 0, 6)),
+        # A true pair, and a richer namesake who has all their traits but has recorded with one of them.
+        "pair1": ("Echo", peers("e", 0, 8)),
+        "pair2": ("Echo", peers("e", 0, 7)),
+        "rich": ("Echo", peers("e", 0, 30)),
+    }
+    artists = [artist(key, name=name) for key, (name, _) in profiles.items()] + [artist(f"x{n}") for n in range(300)]
+    tracks = [track(f"t{lead}", f"['x{lead}', 'guest1', 'guest2']") for lead in range(3)]
+    tracks += [track("t", "['alias']", artists=f"['{name}']") for name in ("DJ Comet", "DJ Comet", "mira vale")]
+    tracks += [track("t", f"['x9', 'rich', '{key}']") for key in ("pair1", "pair2")]
+    links = spark.createDataFrame([(key, peer) for key, (_, own) in profiles.items() for peer in own], ["src", "dst"])
+    found = identity.resolve_identities(frame(spark, "artists", artists), frame(spark, "tracks", tracks), links)
+    merged = [("alias", "alias"), ("solo", "alias"), ("pair1", "pair1"), ("pair2", "pair1")]
+    assert_same_rows(found.where("verdict = 'merged'").select("artist_id", "performer_id"), merged)
+
+
+def test_guests_of_one_track_get_closer_embeddings_than_other_guests_of_its_lead(spark):
+    tracks = [track(f"t{n}", f"['lead', 'g{2 * n}', 'g{2 * n + 1}']") for n in range(100)]
+    artists = frame(spark, "artists", [artist("lead"), *(artist(f"g{n}") for n in range(200))])
+    no_links = spark.createDataFrame([], "src string, dst string")
+    vectors = _table(embeddings.embed_artists(artists, frame(spark, "tracks", tracks), no_links), "artist_id").embedding
+    together, apart = ([vectors[f"g{n}"] @ vectors[f"g{n + 1}"] for n in range(first, 199, 2)] for first in (0, 1))
+    assert _auc(together, apart) >= 0.9
+
+
 def test_identity_resolution_joins_split_profiles_and_keeps_namesakes_apart(spark, sample_dir):
     artists, tracks = read_tables(spark, sample_dir, "artists", "tracks")
     lists = defaultdict(list)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.support.build import NAN
 from tests.support.compare import assert_same_rows, physical_plan
+from tests.support.measure import jobs_so_far, rows_read_since
+from tunelake.operators import nearest as neighbours
 from tunelake.operators.aggregates import greatest_row, merge_by_id, missing_counts
-from tunelake.operators.cells import Cells
+from tunelake.operators.cells import Cells, search
 from tunelake.operators.joins import SALT, HotKeys, lookup_join, partitioned_unless_hot, repeated_join
 from tunelake.operators.nearest import nearest_neighbours
 from tunelake.operators.numbering import NumberedGraph
@@ -22,7 +24,7 @@ from tunelake.operators.ranking import number_rows, top_n_per_group
 from tunelake.operators.reshape import item_pairs
 from tunelake.runtime.scratch import materialize
 from tunelake.runtime.session import session_settings
-from tunelake.runtime.sizing import across_cores
+from tunelake.runtime.sizing import across_cores, cheap_sample, task_count
 
 
 @pytest.fixture
@@ -127,6 +129,7 @@ def test_a_hotter_key_gets_more_salts(skewed):
     assert sorted(HotKeys.find(skewed, ["key"]).hashes.values()) == [6, 11]
 
 
+@pytest.mark.usefixtures("no_broadcast")
 def test_rows_are_gathered_by_a_key_only_if_it_is_not_hot(skewed):
     assert "Exchange hashpartitioning(id" in physical_plan(partitioned_unless_hot(skewed, "id"))
     assert "Exchange" not in physical_plan(partitioned_unless_hot(skewed, "key"))
@@ -137,6 +140,17 @@ def test_only_a_middling_input_is_dealt_out_to_the_cores(spark, count, is_dealt_
     assert ("Exchange" in physical_plan(across_cores(spark.range(count), "id"))) == is_dealt_out
 
 
+def test_a_large_input_gets_more_tasks_than_the_shuffle_width(spark):
+    assert task_count(spark.range(10)) <= 8 and task_count(spark.range(2**40)) == pytest.approx(2**17, rel=0.01)
+
+
+def test_a_sample_of_many_files_reads_few_of_them(spark):
+    rows = materialize(spark.range(4000, numPartitions=40)).where("id >= 0")
+    first_job = jobs_so_far(spark)
+    assert 0 < len(cheap_sample(rows, F.col("id"), 0.1, min_files=8).collect()) < 1000
+    assert rows_read_since(spark, first_job) <= 2200
+
+
 def test_joins_that_salting_would_corrupt_are_refused(skewed, lookup):
     with pytest.raises(ValueError, match="full"):
         lookup_join(skewed, lookup, ["key"], "full", spread_by="id")
@@ -214,12 +228,18 @@ def _points(count):
     return points
 
 
-@pytest.mark.parametrize("count", [0, 1, 4, 3000])
-def test_nearest_neighbours_are_exact(spark, count):
+@pytest.mark.parametrize(("count", "fan_out"), [(0, 64), (1, 64), (4, 64), (3000, 64), (3000, 2)])
+def test_nearest_neighbours_are_exact_and_searched_in_bounded_groups(spark, monkeypatch, count, fan_out):
+    def bounded_search(residents, queries, radii, k):
+        if max(len(residents), len(queries)) > 400:
+            raise ValueError("a group is too large")
+        return search(residents, queries, radii, k)
+
+    monkeypatch.setattr(neighbours, "search", bounded_search)
     points, axes = _points(count), ["w", "x", "y", "z"]
     rows = [(str(index), *map(float, point)) for index, point in enumerate(points)]
     source = spark.createDataFrame(rows, "id string, w double, x double, y double, z double")
-    found = nearest_neighbours(source, axes, 5, region_points=200).collect()
+    found = nearest_neighbours(source, axes, 5, region_points=200, fan_out=fan_out).collect()
 
     distances = np.linalg.norm(points[:, None] - points, axis=2)
     nearest = np.sort(distances, axis=1)[:, 1:6]

@@ -9,13 +9,14 @@ from tunelake.operators.cores import core_numbers
 from tunelake.operators.graph import connected_components, hops_through_groups
 from tunelake.operators.joins import with_group_size
 from tunelake.plans.catalog import artist_followers, lineups
-from tunelake.runtime.scratch import materialize
+from tunelake.runtime.scratch import materialize, stores_result
 
 
 def _nodes(groups: DataFrame) -> DataFrame:
     return groups.select(F.explode("members").alias("node")).distinct()
 
 
+@stores_result
 def networks(tracks: DataFrame) -> DataFrame:
     """Each artist's network, named by its lowest id, and that network's size."""
     groups = materialize(lineups(tracks))
@@ -25,6 +26,7 @@ def networks(tracks: DataFrame) -> DataFrame:
     return with_group_size(components, "component_id", "component_size", spread_by="artist_id")
 
 
+@stores_result
 def separation_from_top_artist(tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Each artist's `hops` from the most followed one, and the neighbour that leads there; null if unreachable."""
     # The numbers are stored as soon as they are given out, so a repeated task can't change them.
@@ -36,6 +38,7 @@ def separation_from_top_artist(tracks: DataFrame, artists: DataFrame) -> DataFra
     return reached.select("node", "level", "via").toDF("artist_id", "hops", "via_artist_id")
 
 
+@stores_result
 def circles(tracks: DataFrame) -> DataFrame:
     """Each artist's number of `collaborators`, and the `core_number` of the tightest circle that it belongs to."""
     groups = materialize(lineups(tracks))

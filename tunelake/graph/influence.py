@@ -9,10 +9,11 @@ from tunelake.operators.graph import label_communities, pagerank, spread_labels
 from tunelake.operators.joins import lookup_join, with_group_size
 from tunelake.operators.numbering import NumberedGraph
 from tunelake.plans.catalog import artist_followers, unique_artists
-from tunelake.runtime.scratch import materialize
+from tunelake.runtime.scratch import materialize, stores_result
 from tunelake.runtime.session import concurrently
 
 
+@stores_result
 def reach(links: DataFrame, artists: DataFrame) -> DataFrame:
     """Each id's outgoing, incoming and mutual links, and the `audience` of followers that the incoming ones bring."""
 
@@ -39,12 +40,14 @@ def reach(links: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
+@stores_result
 def influence_scores(links: DataFrame, iterations: int = 20) -> DataFrame:
     """Each id's PageRank over the distinct links."""
     graph = NumberedGraph.of(links)
     return graph.with_ids(pagerank(graph.edges, iterations), "node").toDF("artist_id", "score")
 
 
+@stores_result
 def scenes(links: DataFrame, iterations: int = 10) -> DataFrame:
     """Each id's community of artists whose fans overlap, found by label propagation, and its size."""
     graph = NumberedGraph.of(links)
@@ -52,6 +55,7 @@ def scenes(links: DataFrame, iterations: int = 10) -> DataFrame:
     return graph.with_ids(sized, "node", "label").toDF("artist_id", "community_id", "community_size")
 
 
+@stores_result
 def inferred_genres(artists: DataFrame, links: DataFrame) -> DataFrame:
     """Each artist's first genre or, lacking one, that of its nearest peers; `round_no` is how far off they are."""
     nodes = unique_artists(artists).select("artist_id", first_item(listed_genres("genres"))).toDF("node", "label")

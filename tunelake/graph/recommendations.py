@@ -10,10 +10,11 @@ from tunelake.operators.overlap import similar_sets
 from tunelake.operators.paths import two_step_counts
 from tunelake.operators.ranking import top_n_per_group
 from tunelake.plans.catalog import chart_order, unique_tracks
-from tunelake.runtime.scratch import materialize
+from tunelake.runtime.scratch import materialize, stores_result
 from tunelake.runtime.session import concurrently
 
 
+@stores_result
 def two_hop_candidates(links: DataFrame, n: int = 10) -> DataFrame:
     """For each artist, the ids that most of its recommended artists recommend and it doesn't yet."""
     graph = NumberedGraph.of(links)
@@ -23,6 +24,7 @@ def two_hop_candidates(links: DataFrame, n: int = 10) -> DataFrame:
     return graph.with_ids(best, "src", "dst").toDF("artist_id", "rank", "candidate_id", "path_count")
 
 
+@stores_result
 def fan_playlists(links: DataFrame, tracks: DataFrame, n: int = 10) -> DataFrame:
     """For each artist, the most popular tracks of its recommended artists that don't credit the artist itself.
 
@@ -44,6 +46,7 @@ def fan_playlists(links: DataFrame, tracks: DataFrame, n: int = 10) -> DataFrame
     return top_n_per_group(candidates, ["artist_id"], chart_order("track"), n, distinct=True)
 
 
+@stores_result
 def look_alike_artists(links: DataFrame, threshold: float = 0.5, min_links: int = 5) -> DataFrame:
     """All pairs of artists whose sets of recommended ids have a Jaccard similarity of at least `threshold`."""
     pairs = similar_sets(links.distinct().toDF("key", "item"), threshold, min_links)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Probabilities that differ by less than one such step may count as tied.
+# Probabilities are ranked within this many steps and then across them, so that no window sees them all.
 _PROBABILITY_STEPS = 10_000
 
 
@@ -29,12 +29,16 @@ def popularity_accuracy(scored: DataFrame) -> DataFrame:
 def hit_accuracy(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve of `hit_probability`: how often a hit is ranked above a track that is none."""
     hits, misses = F.col("hits"), F.col("misses")
+    step = F.floor(F.col("hit_probability") * _PROBABILITY_STEPS).alias("step")
+    beaten_within = F.sum(misses).over(Window.partitionBy("step").orderBy("hit_probability")) - misses / 2
     steps = (
         scored.where("held_out")
-        .groupBy(F.floor(F.col("hit_probability") * _PROBABILITY_STEPS).alias("step"))
+        .groupBy(step, "hit_probability")
         .agg(F.count_if("is_hit").alias("hits"), F.count_if(~F.col("is_hit")).alias("misses"))
+        .withColumn("wins", hits * beaten_within)
+        .groupBy("step")
+        .agg(*[F.sum(name).alias(name) for name in ("hits", "misses", "wins")])
     )
-    # This window sees one row per step of probability.
-    beaten = steps.withColumn("beaten", F.sum(misses).over(Window.orderBy("step")) - misses / 2)
-    area = F.try_divide(F.sum(hits * F.col("beaten")), F.sum(hits).cast("double") * F.sum(misses))
+    beaten = steps.withColumn("below", (F.sum(misses).over(Window.orderBy("step")) - misses).cast("double"))
+    area = F.try_divide(F.sum(F.col("wins") + hits * F.col("below")), F.sum(hits).cast("double") * F.sum(misses))
     return beaten.agg(*_report("hit", "roc_auc", F.sum(hits + misses), area, F.lit(0.5)))

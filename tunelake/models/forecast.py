@@ -9,7 +9,7 @@ from tunelake.functions.missing import clipped, or_zero
 from tunelake.functions.vectors import total
 from tunelake.models.training import RIDGE, Predictor
 from tunelake.plans.readings import is_usable, reading_series, timeline
-from tunelake.runtime.scratch import materialize
+from tunelake.runtime.scratch import materialize, stores_result
 
 _LOOKBACK_READINGS = 5
 # A rise of more points than this in one step fades faster than an ordinary one.
@@ -56,6 +56,7 @@ def _inputs() -> list[Column]:
     return [last, above_recent_mean, F.log("months_ahead"), 1 / F.col("position"), *changes, jump]
 
 
+@stores_result
 def forecast_popularity(track_snapshots: DataFrame) -> DataFrame:
     """Forecast the newest month for every track with an earlier reading, having learnt from earlier months only."""
     newest = track_snapshots.where(is_usable()).agg(F.max("snapshot_month")).first()[0]

@@ -1,53 +1,77 @@
 """Deciding which artist ids are one performer.
 
 A shared name, in any spelling, only nominates ids. They are merged if they also share traits so rare that chance
-can't explain it; namesakes don't. Ids that appear together on a track are taken to be different people.
+can't explain it; namesakes don't. Ids that are credited on one track, in any role, are different people, and are
+never merged, not even by way of others.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.names import performer_key
-from tunelake.models.traits import artist_traits, trait
+from tunelake.models.traits import artist_traits, is_lineup
 from tunelake.operators.aggregates import greatest_row
 from tunelake.operators.graph import connected_components
 from tunelake.operators.joins import lookup_join
 from tunelake.plans.catalog import unique_artists
 from tunelake.plans.wide import fill_followers
 from tunelake.quality.credits import credited_names
-from tunelake.runtime.scratch import materialize
+from tunelake.runtime.scratch import materialize, stores_result
 from tunelake.runtime.session import concurrently
 
+# Keeps a sum that is just enough in exact arithmetic from falling short.
+_SLACK = 1e-9
+
 
 def _namesakes(profiles: DataFrame, tracks: DataFrame) -> DataFrame:
-    """(`artist_id`, `name_key`) for the names that several ids have, in the artist table or as usual billing."""
-    billings = greatest_row(credited_names(tracks), ["artist_id"], ["credit_count", "listed_name"])
-    name = F.explode(F.array_distinct(F.array("artist_name", "listed_name"))).alias("name")
-    names = profiles.join(billings, "artist_id", "left").select("artist_id", name).dropna()
+    """(`artist_id`, `name_key`) for the names that several ids have, in the artist table or on any track."""
+    billed = credited_names(tracks).select("artist_id", "listed_name").join(profiles, "artist_id", "semi")
+    names = profiles.select("artist_id", F.col("artist_name").alias("name")).union(billed).dropna().distinct()
     keys = materialize(names.select("artist_id", performer_key("name").alias("name_key")).distinct())
     shared = keys.where(F.col("name_key") != "").groupBy("name_key").count().where(F.col("count") > 1)
     return materialize(lookup_join(keys, shared, ["name_key"], "semi", spread_by="artist_id"))
 
 
 def _weighted_traits(traits: DataFrame, suspects: DataFrame, artist_count: int) -> DataFrame:
-    """The suspects' traits, each with a `weight` from 0, if all artists have it, to 1, if only one does."""
+    """The suspects' traits, each with a `weight` from 0, if all artists have it, to 1, if only one does.
+
+    Line-ups weigh nothing, since sharing one speaks against being the same performer.
+    """
     held = lookup_join(traits, suspects.select("artist_id").distinct(), ["artist_id"], "semi", spread_by="trait")
     rarity = 1 - F.log(float(artist_count + 1), F.count("*"))
     weights = traits.groupBy("trait").agg(F.greatest(rarity, F.lit(0.0)).alias("weight"))
-    return materialize(lookup_join(held, weights, ["trait"], spread_by="artist_id"))
+    weighted = lookup_join(held, weights, ["trait"], spread_by="artist_id")
+    return materialize(weighted.withColumn("weight", F.when(is_lineup(), 0.0).otherwise(F.col("weight"))))
 
 
-def _candidate_pairs(suspects: DataFrame, weighted: DataFrame) -> DataFrame:
-    """Pair each id (`src`) with the richest profile of the same name and trait (`dst`), so a common name stays linear.
+def _candidate_pairs(suspects: DataFrame, weighted: DataFrame, min_evidence: float, min_overlap: float) -> DataFrame:
+    """All pairs of ids with a common name that could match, `src` having the lighter profile.
 
-    `src` thus has the smaller profile of the two, and a star's long list of traits is never read once per pair.
+    The rarest trait that a matching pair shares must, with all commoner ones, carry enough weight on both sides. So
+    ids meet only through their rare traits, and those with equal names and traits only through the lowest of them.
     """
-    sizes = weighted.groupBy("artist_id").agg(F.count("*").alias("trait_count"))
-    profiles = lookup_join(suspects, sizes, ["artist_id"], spread_by="name_key")
-    named = materialize(lookup_join(weighted.drop("weight"), profiles, ["artist_id"], spread_by="trait"))
-    anchors = greatest_row(named, ["name_key", "trait"], ["trait_count", F.col("artist_id").alias("dst")])
-    anchored = lookup_join(named, anchors.drop("trait_count"), ["name_key", "trait"], spread_by="artist_id")
-    return anchored.select(F.col("artist_id").alias("src"), "dst").where(F.col("src") != F.col("dst")).distinct()
+    weight, tail = F.col("weight"), F.col("tail")
+    digests = [F.bit_xor(F.xxhash64(F.lit(half), "trait")).alias(half) for half in ("high", "low")]
+    summaries = weighted.groupBy("artist_id").agg(F.round(F.sum(weight), 9).alias("total"), *digests)
+    telling = summaries.where(F.col("total") >= min_evidence - _SLACK)
+    profiles = materialize(lookup_join(suspects, telling, ["artist_id"], spread_by="name_key"))
+    alike = ["name_key", "high", "low"]
+    leaders = materialize(profiles.groupBy(*alike).agg(F.min("artist_id").alias("dst"), F.min("total").alias("total")))
+    copies = lookup_join(profiles, leaders, alike, spread_by="artist_id").select(F.col("artist_id").alias("src"), "dst")
+
+    # This window sees one row per distinct weight of an id's traits.
+    so_far = F.sum("mass").over(Window.partitionBy("artist_id").orderBy(weight))
+    tails = weighted.groupBy("artist_id", weight).agg(F.sum(weight).alias("mass")).withColumn("tail", so_far)
+    heavy = materialize(tails.where(tail >= min_evidence - _SLACK))
+    rare = lookup_join(weighted, heavy, ["artist_id", "weight"], spread_by="trait")
+    named = lookup_join(rare.withColumnRenamed("artist_id", "dst"), leaders, ["dst"], spread_by="trait")
+    named = materialize(named.select("name_key", "trait", "dst", "total", "tail"))
+
+    lighter = named.where(tail >= min_overlap * F.col("total") - _SLACK)
+    lighter = lighter.select("name_key", "trait", F.col("dst").alias("src"), F.col("total").alias("own"))
+    met = lookup_join(lighter, named, ["name_key", "trait"], spread_by="src")
+    is_lighter = (F.col("own") < F.col("total")) | ((F.col("own") == F.col("total")) & (F.col("src") < F.col("dst")))
+    return met.where(is_lighter).select("src", "dst").union(copies.where(F.col("src") != F.col("dst"))).distinct()
 
 
 def _scored_pairs(pairs: DataFrame, weighted: DataFrame) -> DataFrame:
@@ -61,11 +85,24 @@ def _scored_pairs(pairs: DataFrame, weighted: DataFrame) -> DataFrame:
         .agg(
             evidence.alias("evidence"),
             F.try_divide(evidence, F.sum("weight")).alias("overlap"),
-            F.bool_or(F.col("trait") == trait("partner", "dst")).alias("are_partners"),
+            (F.count_if(F.col("is_shared") & is_lineup()) > 0).alias("are_partners"),
         )
     )
 
 
+def _without_partners(matches: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Drop all matches of the ids that a chain of matches would merge with a member of one of their line-ups."""
+    members = memberships.select(F.col("artist_id").alias("node"), "trait")
+    components = materialize(connected_components(members.select("node").distinct(), matches))
+    placed = materialize(lookup_join(members, components, ["node"], spread_by="trait"))
+    shared = placed.groupBy("component", "trait").count().where(F.col("count") > 1)
+    partners = lookup_join(placed, shared, ["component", "trait"], "semi", spread_by="node")
+    partners = materialize(partners.select("node").distinct())
+    for end, other in (("src", "dst"), ("dst", "src")):
+        matches = lookup_join(matches, partners.toDF(end), [end], "anti", spread_by=other)
+    return matches
+
+
 def _performers(profiles: DataFrame, matches: DataFrame) -> DataFrame:
     """Add `performer_id` and `id_count` to the profiles, taking all ids that a chain of matches links as one."""
     grouped = connected_components(profiles.withColumnRenamed("artist_id", "node"), matches)
@@ -81,13 +118,14 @@ def _closest_namesakes(scored: DataFrame) -> DataFrame:
     return greatest_row(from_both_ends, ["artist_id"], ["evidence", "closest_id"])
 
 
+@stores_result
 def resolve_identities(
     artists: DataFrame, tracks: DataFrame, links: DataFrame, min_evidence: float = 2.0, min_overlap: float = 0.5
 ) -> DataFrame:
     """One row per artist id with its `performer_id`, the most followed of the performer's `id_count` ids.
 
     The `verdict` is 'merged' for a performer with several ids, 'namesake' for an id that only shares a name, and else
-    'unique'. For checking by hand, `closest_id` is the id of that name for which the most `evidence` was found.
+    'unique'. For checking by hand, `closest_id` is the compared id for which the most `evidence` was found.
     Evidence is in units of one trait that nobody else has, so `min_evidence` needs no tuning to the catalog's size.
     """
     profiles = materialize(fill_followers(unique_artists(artists)).select("artist_id", "artist_name", "followers"))
@@ -97,11 +135,12 @@ def resolve_identities(
         lambda: materialize(artist_traits(artists, tracks, links)),
     )
     weighted = _weighted_traits(traits, suspects, profiles.count())
-    scored = materialize(_scored_pairs(materialize(_candidate_pairs(suspects, weighted)), weighted))
+    candidates = materialize(_candidate_pairs(suspects, weighted, min_evidence, min_overlap))
+    scored = materialize(_scored_pairs(candidates, weighted))
     is_match = (F.col("evidence") >= min_evidence) & (F.col("overlap") >= min_overlap) & ~F.col("are_partners")
     verdict = F.when(F.col("id_count") > 1, "merged").when(F.col("shares_name"), "namesake").otherwise("unique")
     return (
-        _performers(profiles, scored.where(is_match))
+        _performers(profiles, _without_partners(scored.where(is_match), weighted.where(is_lineup())))
         .join(suspects.select("artist_id", F.lit(True).alias("shares_name")).distinct(), "artist_id", "left")
         .join(_closest_namesakes(scored), "artist_id", "left")
         .withColumn("verdict", verdict)

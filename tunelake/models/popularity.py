@@ -15,6 +15,7 @@ from tunelake.models.training import RIDGE, Predictor, examples
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import top_n_per_group
 from tunelake.plans.catalog import per_listed_artist, unique_artists, unique_tracks
+from tunelake.runtime.scratch import stores_result
 from tunelake.sinks.lake import Lake
 
 HIT_POPULARITY = 50
@@ -59,6 +60,7 @@ def expected_popularity(model: Predictor, rows: DataFrame) -> DataFrame:
     return model.apply(rows, "predicted_popularity", clipped(F.col("prediction"), 0, 100), if_blank=F.lit(50.0))
 
 
+@stores_result
 def learn_expected_popularity(tracks: DataFrame, artists: DataFrame, lake: Lake) -> DataFrame:
     """Train the popularity model, save it in the lake, and apply it to all tracks."""
     rows = popularity_examples(tracks, artists)
@@ -94,6 +96,7 @@ def hit_probabilities(model: Predictor, rows: DataFrame) -> DataFrame:
     return model.apply(rows, "hit_probability", vector_to_array(F.col("probability"))[1], if_blank=F.lit(0.5))
 
 
+@stores_result
 def learn_hit_probabilities(tracks: DataFrame, lake: Lake) -> DataFrame:
     """Train the hit model, save it in the lake, and apply it to all tracks."""
     rows = hit_examples(tracks)

@@ -15,13 +15,12 @@ from tunelake.models.training import Predictor, examples
 from tunelake.operators.aggregates import stack_rows
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.numbering import NumberedGraph
-from tunelake.operators.paths import two_step_counts
+from tunelake.operators.paths import TwoStepPairs
 from tunelake.operators.ranking import number_rows, top_n_per_group
-from tunelake.runtime.scratch import materialize
+from tunelake.operators.reshape import count_up
+from tunelake.runtime.scratch import materialize, stores_result
 from tunelake.runtime.session import concurrently
 
-_BLOCK = 1024
-
 
 def is_held_out_link() -> Column:
     """True for the links kept out of training to measure accuracy: those whose ids end in the same character."""
@@ -41,8 +40,8 @@ def _inputs() -> list[Column]:
 
 def _train(evidence: DataFrame) -> Predictor:
     """Pairs with equal evidence are one weighted example, so training hardly grows with the graph."""
-    cases = evidence.groupBy("paths", "links_back", "listings", "is_linked").count()
-    training = examples(cases, F.array(*_inputs()), "count", flag(F.col("is_linked")).alias("label"))
+    cases = evidence.groupBy("paths", "links_back", "listings", "is_linked").agg(F.sum("count").alias("count"))
+    training = examples(cases.where("count > 0"), F.array(*_inputs()), "count", flag(F.col("is_linked")).alias("label"))
     return Predictor.fit(LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, tol=1e-4), training)
 
 
@@ -52,23 +51,30 @@ def _popular_fillers(links: DataFrame, ranking: DataFrame, chosen: DataFrame, n:
     tally = taken.groupBy("src").agg(F.count("score").alias("found"), F.count_if(F.isnull("score")).alias("linked"))
     # Among its first `depth` ids, the ranking has n that are neither the artist nor one of its links.
     short = tally.where(F.col("found") < n).select("src", (F.col("linked") + n + 1).alias("depth"))
-    blocks = short.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_BLOCK))))
-    block = F.sequence("first", F.least("depth", F.col("first") + _BLOCK - 1))
-    offers = lookup_join(blocks.select("src", F.explode(block).alias("place")), ranking, ["place"], spread_by="src")
+    offers = lookup_join(count_up(short, "depth", "place").drop("depth"), ranking, ["place"], spread_by="src")
     fresh = offers.where(F.col("src") != F.col("dst")).join(taken, ["src", "dst"], "anti")
     return fresh.select("src", "dst", (-F.col("place")).cast("double").alias("score"))
 
 
-def recommend_artists(links: DataFrame, n: int = 10) -> DataFrame:
-    """For every artist with a link, `n` listed ids that it doesn't link to yet, best first."""
+@stores_result
+def recommend_artists(links: DataFrame, n: int = 10, hub_edges: int = 500) -> DataFrame:
+    """For every artist with a link, `n` listed ids that it doesn't link to yet, best first.
+
+    The model learns from all candidates and ranks all of them. Those behind a list of more than `hub_edges` links are
+    only handled in bulk, which changes the cost and not the result.
+    """
     graph = NumberedGraph.of(links)
     links = materialize(graph.edges.distinct())
-    candidates, ranking = concurrently(
-        links.sparkSession, lambda: materialize(two_step_counts(links, n)), lambda: _most_listed(links)
+    pairs, ranking = concurrently(
+        links.sparkSession, lambda: TwoStepPairs.of(links, hub_edges).stored(), lambda: _most_listed(links)
     )
-    evidence = lookup_join(candidates, ranking.drop("place"), ["dst"], spread_by="src")
-    probability = 1 / (1 + F.exp(-_train(evidence).linear_score(_inputs())))
-    scored = evidence.where(~F.col("is_linked")).select("src", "dst", probability.alias("score"))
+
+    def with_listings(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, ranking.drop("place"), ["dst"], spread_by="paths")
+
+    probability = 1 / (1 + F.exp(-_train(with_listings(pairs.census())).linear_score(_inputs())))
+    contenders = pairs.contenders(n, lambda rows: with_listings(rows).withColumn("score", probability))
+    scored = contenders.where(~F.col("is_linked")).select("src", "dst", "score")
 
     best_first = [F.desc("score"), "dst"]
     best = top_n_per_group(scored, ["src"], best_first, n).drop("rank")

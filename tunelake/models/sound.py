@@ -15,7 +15,7 @@ from tunelake.functions.missing import finite
 from tunelake.functions.vectors import dot, elements, total
 from tunelake.operators.nearest import nearest_neighbours
 from tunelake.plans.catalog import unique_tracks
-from tunelake.runtime.scratch import materialize
+from tunelake.runtime.scratch import materialize, stores_result
 from tunelake.runtime.session import concurrently
 from tunelake.schemas import AUDIO_FEATURES, FLOAT, INTEGER, TEXT, UNIT_FEATURES, schema_of
 from tunelake.sinks.datasets import no_rows
@@ -43,6 +43,7 @@ def _fit_scaler(sounds: DataFrame) -> StandardScalerModel:
     return StandardScaler(inputCol="sound", outputCol="features", withMean=True).fit(sounds)
 
 
+@stores_result
 def cluster_sounds(tracks: DataFrame, lake: Lake, k: int = 8, restarts: int = 3) -> DataFrame:
     """Group the tracks into `k` kinds of sound, with each track's distance from the mean of its cluster.
 
@@ -75,6 +76,7 @@ def assign_sounds(tracks: DataFrame, lake: Lake) -> DataFrame:
     return assigned.select("track_id", F.col("prediction").cast("long").alias("cluster_id"))
 
 
+@stores_result
 def map_sounds(tracks: DataFrame, lake: Lake, axes: int = 3) -> DataFrame:
     """Publish each track's coordinates on the first principal components as `sound_map`, and return their loadings."""
     sounds = materialize(_sounds(tracks))
@@ -96,6 +98,7 @@ def map_sounds(tracks: DataFrame, lake: Lake, axes: int = 3) -> DataFrame:
     return lake.spark.createDataFrame(loadings, _LOADINGS)
 
 
+@stores_result
 def similar_tracks(tracks: DataFrame, k: int = 5) -> DataFrame:
     """Each track's `k` nearest other tracks by the seven audio features that run from 0 to 1."""
     points = _fully_measured(tracks, UNIT_FEATURES).withColumnRenamed("track_id", "id")

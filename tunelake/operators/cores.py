@@ -4,18 +4,29 @@ Starting from the degrees, every node takes the h-index of its neighbours' value
 (Montresor et al., "Distributed k-Core Decomposition", 2013). That needs only the number of neighbours with each
 value, so a large group is never spelt out as edges. Nodes that are in the same large groups form a crowd and have the
 same neighbours there, and those are counted once per crowd.
+
+Once few values fall, only their neighbours are looked at, and only the changes are stored. A fall would still travel
+along a chain one node per round, so now and then whole chains are brought down at once.
 """
 
+import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.operators.graph import both_ways
+from tunelake.operators.graph import both_ways, connected_components
 from tunelake.operators.joins import lookup_join, repeated_join
 from tunelake.operators.numbering import NumberedGraph
 from tunelake.operators.reshape import item_pairs
-from tunelake.runtime.scratch import RollingState, materialize
+from tunelake.runtime.scratch import RollingState, materialize, stores_result
+from tunelake.runtime.sizing import is_small
+
+# While the changes since the last full round touch fewer nodes than this share, only they are followed.
+_FEW = 0.1
+# Chains are brought down in this round, and again whenever the number of rounds has doubled.
+_FIRST_TOPPLING = 8
 
 
 @dataclass(frozen=True)
@@ -41,6 +52,12 @@ class _Crowds:
         placed = lookup_join(placed, self.members.toDF("dst", "other"), ["dst"], "left", spread_by="src")
         return lookup_join(placed, self.contacts, ["crowd", "other"], "anti", spread_by="src").select("src", "dst")
 
+    def around(self, nodes: DataFrame) -> DataFrame:
+        """The nodes that share a large group with one of `nodes`."""
+        own = self.members.join(nodes, "node", "semi").select(F.col("crowd").alias("other")).distinct()
+        reached = lookup_join(self.contacts, own, ["other"], "semi", spread_by="crowd").select("crowd").distinct()
+        return lookup_join(self.members, reached, ["crowd"], "semi", spread_by="node").select("node")
+
     def neighbour_values(self, state: DataFrame) -> DataFrame:
         """The `count` of each `core` value among a `node`'s neighbours in large groups."""
         valued = state.join(self.members, "node")
@@ -60,23 +77,88 @@ def _h_index(values: DataFrame) -> DataFrame:
     return counts.withColumn("bound", F.least("core", at_least)).groupBy("node").agg(F.max("bound").alias("core"))
 
 
-def _settle(neighbours: DataFrame, crowds: _Crowds | None) -> DataFrame:
-    contacts = neighbours.select(F.col("src").alias("node"), F.lit(1).alias("count"))
+@dataclass(frozen=True)
+class _Neighbours:
+    """Who is next to whom: through edges, which `follow` joins to on `src`, and through crowds."""
+
+    follow: Callable[[DataFrame], DataFrame]
+    crowds: _Crowds | None
+
+    def values(self, cores: DataFrame) -> DataFrame:
+        """The `count` of each `core` value among every `node`'s neighbours."""
+        values = self.follow(cores.toDF("src", "core")).select("dst", "core", F.lit(1)).toDF("node", "core", "count")
+        return values.union(self.crowds.neighbour_values(cores)) if self.crowds else values
+
+    def values_near(self, fallen: DataFrame, cores: DataFrame) -> DataFrame:
+        """The `values` of only those nodes that have `fallen`, or that stand above a neighbour which has."""
+        told = self.follow(fallen.toDF("src", "core")).groupBy("dst").agg(F.min("core")).toDF("node", "low")
+        above = told.join(cores, "node").where(F.col("core") > F.col("low"))
+        shaken = above.select("node").union(fallen.select("node"))
+        shaken = materialize((shaken.union(self.crowds.around(fallen)) if self.crowds else shaken).distinct())
+        asked = materialize(self.follow(shaken.toDF("src")).select(F.col("src").alias("node"), "dst"))
+        if is_small(asked):
+            answered = cores.toDF("dst", "core").join(F.broadcast(asked), "dst")
+        else:
+            answered = lookup_join(asked, cores.toDF("dst", "core"), ["dst"], spread_by="node")
+        values = answered.select("node", "core", F.lit(1).alias("count"))
+        return values.union(self.crowds.neighbour_values(cores).join(shaken, "node", "semi")) if self.crowds else values
+
+    def toppled(self, cores: DataFrame) -> DataFrame:
+        """Lower by one the nodes that lack the support for their value, and all that depend on one of those.
+
+        A node of value k with exactly k neighbours of k or more needs them all. Adjacent such nodes of equal value
+        thus stand or fall together, however long their chain.
+        """
+        own = F.col("own")
+        values = self.values(cores).groupBy("node", "core").agg(F.sum("count").alias("count"))
+        support = F.sum(F.when(F.col("core") >= own, F.col("count")).otherwise(0))
+        spare = values.join(cores.toDF("node", "own"), "node").groupBy("node", own).agg((support - own).alias("spare"))
+        frail = materialize(spare.where(F.col("spare") <= 0))
+        reached = self.follow(frail.select(F.col("node").alias("src"), own))
+        links = lookup_join(reached, frail.withColumnRenamed("node", "dst"), ["dst", "own"], "semi", spread_by="src")
+        chains = materialize(connected_components(frail, links))
+        broken = chains.where(F.col("spare") < 0).select("component").distinct()
+        return lookup_join(chains, broken, ["component"], "semi", spread_by="node").select("node", own - 1)
+
+
+def _merged(base: DataFrame, recent: DataFrame) -> DataFrame:
+    changed = base.join(recent.select("node", F.col("core").alias("lowered")), "node", "left")
+    return changed.select("node", F.least("core", "lowered").alias("core"))
+
+
+def _falls(cores: DataFrame, proposed: DataFrame) -> DataFrame:
+    lower = proposed.toDF("node", "lowered").join(cores, "node").where(F.col("lowered") < F.col("core"))
+    return lower.select("node", F.col("lowered").alias("core"), F.lit(True).alias("is_new"))
+
+
+@stores_result
+def _settle(edges: DataFrame, crowds: _Crowds | None) -> DataFrame:
+    contacts = edges.select(F.col("src").alias("node"), F.lit(1).alias("count"))
     if crowds:
         all_alike = crowds.members.select("node", F.lit(0).alias("core"))
         contacts = contacts.union(crowds.neighbour_values(all_alike).drop("core"))
     degrees = contacts.groupBy("node").agg(F.sum("count").alias("degree"))
-    state, previous_sum = RollingState(degrees.toDF("node", "core")), None
-    with repeated_join(neighbours, "src", spread_by="dst") as follow:
-
-        def step(cores: DataFrame) -> DataFrame:
-            values = follow(cores.toDF("src", "core")).select("dst", "core", F.lit(1)).toDF("node", "core", "count")
-            return _h_index(values.union(crowds.neighbour_values(cores)) if crowds else values)
-
-        while (current_sum := state.rows.agg(F.sum("core")).first()[0]) != previous_sum:
-            previous_sum = current_sum
-            state.advance(step(state.rows))
-    return degrees.join(state.rows, "node")
+    base = RollingState(degrees.toDF("node", "core"))
+    # Following the changes takes more steps than a full round, which a small graph isn't worth.
+    few = 0 if is_small(edges) else _FEW * base.rows.count()
+    with repeated_join(edges, "src", spread_by="dst") as follow:
+        neighbours = _Neighbours(follow, crowds)
+        recent = RollingState(_falls(base.rows, _h_index(neighbours.values(base.rows))))
+        for round_no in itertools.count(1):
+            just_fallen, fallen = recent.rows.agg(F.count_if("is_new"), F.count("*")).first()
+            cores = _merged(base.rows, recent.rows)
+            if not just_fallen:
+                return degrees.join(cores, "node")
+            if round_no >= _FIRST_TOPPLING and round_no.bit_count() == 1:
+                earlier, proposed = recent.rows, neighbours.toppled(cores)
+            elif fallen > few:
+                base.advance(cores)
+                earlier, cores, proposed = recent.rows.limit(0), base.rows, _h_index(neighbours.values(base.rows))
+            else:
+                earlier, latest = recent.rows.withColumn("is_new", F.lit(False)), recent.rows.where("is_new")
+                proposed = _h_index(neighbours.values_near(latest.drop("is_new"), cores))
+            changes = _falls(cores, proposed).union(earlier).groupBy("node")
+            recent.advance(changes.agg(F.min("core").alias("core"), F.bool_or("is_new").alias("is_new")))
 
 
 def core_numbers(groups: DataFrame, paired_members: int = 100) -> DataFrame:

@@ -13,13 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.runtime.sizing import input_bytes, is_small, shuffle_partitions, task_count
+from tunelake.runtime.sizing import cheap_sample, input_bytes, is_small, shuffle_partitions, task_count
 
 SALT = "_salt"
 
 # The wider the shuffle, the smaller a key that overfills one partition, and the larger the sample that reveals it.
 _SAMPLE_BYTES_PER_PARTITION = 64 * 2**10
 _MIN_SAMPLE_SHARE = 1e-5
+# A key that would overfill a partition turns up in this many files, even if the table is sorted by it.
+_SAMPLE_FILES_PER_PARTITION = 4
 # In a sample of few rows, a key that turns up once or twice is no sign of skew.
 _MIN_HOT_COUNT = 2
 
@@ -36,7 +38,7 @@ class HotKeys:
         """Estimate the hot keys from a sample. A wrong guess changes a join's balance, never its result."""
         partitions = shuffle_partitions(rows.sparkSession)
         share = max(_MIN_SAMPLE_SHARE, partitions * _SAMPLE_BYTES_PER_PARTITION / max(1, input_bytes(rows)))
-        sample = rows.select(*on).sample(min(share, 1.0), seed=0).select(F.xxhash64(*on).alias("hash"))
+        sample = cheap_sample(rows, F.xxhash64(*on).alias("hash"), share, _SAMPLE_FILES_PER_PARTITION * partitions)
         # Fewer than twice as many keys as partitions can fill over half a partition each, so the limit loses none.
         counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
         half_partition = max(_MIN_HOT_COUNT, counts.pop(None, 0) / (2 * partitions))
@@ -104,8 +106,9 @@ def partitioned_unless_hot(rows: DataFrame, key: str) -> DataFrame:
     """Partition `rows` by `key`, so that one shuffle serves an aggregation on finer keys and the windows after it.
 
     If a key is hot, the rows are returned as they are. The aggregation then shrinks that key before it is gathered.
+    Rows that any one task could hold aren't sampled for that.
     """
-    return rows if HotKeys.find(rows, [key]).hashes else rows.repartition(key)
+    return rows if not is_small(rows) and HotKeys.find(rows, [key]).hashes else rows.repartition(key)
 
 
 def with_group_size(rows: DataFrame, key: str, name: str, *, spread_by: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 Space is cut into regions of equal population, and each point is first compared within its own region. Its k-th
 distance there bounds the true one, so it then visits only those other regions that lie closer than that.
+
+One tree cuts a bounded number of regions. Any that is still too full gets a tree of its own, fitted and applied on the
+executors, and a region's visitors come in shards. So no group in Python grows with the data.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,28 +17,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.cells import Cells, search
+from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import top_n_per_group
 from tunelake.runtime.scratch import materialize
 from tunelake.runtime.sizing import task_count
 
-# The regions are cut from a sample, which is all that leaves the executors: about two million points at most.
 _SAMPLE_PER_REGION = 32
 _MIN_SAMPLE = 2000
-_MAX_REGIONS = 2**16
+_TREE = "region long, child array<long>, axis array<long>, cut array<double>, lot array<long>"
 
 
-def _cut_regions(points: DataFrame, axes: list[str], region_points: int) -> Cells:
-    count = max(1, points.count())
-    regions = min(_MAX_REGIONS, max(task_count(points), math.ceil(count / region_points)))
-    share = min(1.0, max(_MIN_SAMPLE, regions * _SAMPLE_PER_REGION) / count)
-    sample = points.select("lot", *axes).sample(share, seed=0).toArrow().to_pandas()
-    capacity = max(_SAMPLE_PER_REGION, math.ceil(len(sample) / regions))
-    return Cells.fit(sample[axes].to_numpy(), sample["lot"].to_numpy(), capacity)
+def _fit(sample: pd.DataFrame, axes: list[str], regions: int) -> Cells:
+    return Cells.fit(sample[axes].to_numpy(), sample["lot"].to_numpy(), max(1, math.ceil(len(sample) / regions)))
+
+
+def _route(axes: list[str], fan_out: int, tree: Cells, points: pd.DataFrame) -> pd.DataFrame:
+    """Repeat each point for its own cell of `tree` and every other within its `radius`, as parts of its `region`."""
+    index, cell = tree.near(points[axes].to_numpy(), points["lot"].to_numpy(), points["radius"].to_numpy())
+    # A tree has fewer than four nodes for each region that it was asked for.
+    return points.iloc[index].assign(region=(points["region"].to_numpy()[index] + 1) * 4 * fan_out + cell)
+
+
+def _in_shards(guests: DataFrame, hosts: DataFrame, shard_rows: int, meet: Callable, schema: str) -> DataFrame:
+    """Let the stored `guests` of each `region` meet all its `hosts`, about `shard_rows` of them at a time."""
+    counts = materialize(guests.groupBy("region").agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
+    own_shard, every_shard = F.pmod(F.xxhash64("lot"), "shards"), F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    tasks = task_count(guests)
+    dealt, repeated = (
+        lookup_join(rows, counts, ["region"], spread_by="lot")
+        .select(*rows.columns, shard.alias("shard"))
+        .repartition(tasks, "region", "shard")
+        .groupBy("region", "shard")
+        for rows, shard in ((guests, own_shard), (hosts, every_shard))
+    )
+    return dealt.cogroup(repeated).applyInPandas(lambda ours, theirs: meet(ours.drop(columns="shard"), theirs), schema)
+
+
+def _subtrees(located: DataFrame, crowded: DataFrame, axes: list[str]) -> DataFrame:
+    """For each crowded region, a tree that cuts it into its number of `parts`, fitted on a sample of its points."""
 
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        tree = _fit(sample, axes, sample["parts"].iloc[0])
+        return pd.DataFrame([{"region": sample["region"].iloc[0], **vars(tree)}])
 
-def _assign(regions: Cells, axes: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield batch.assign(region=regions.locate(batch[axes].to_numpy(), batch["lot"].to_numpy()))
+    is_sampled = F.pmod(F.xxhash64("lot", "region"), "count") < F.col("parts") * _SAMPLE_PER_REGION
+    samples = lookup_join(located, crowded, ["region"], spread_by="lot").where(is_sampled)
+    return materialize(samples.groupBy("region").applyInPandas(fit, _TREE))
+
+
+def _descend(points: DataFrame, trees: DataFrame, route: Callable, shard_rows: int) -> DataFrame:
+    """Send on the stored `points` whose region has a tree, and store them with the others."""
+
+    def through_tree(guests: pd.DataFrame, tree: pd.DataFrame) -> pd.DataFrame:
+        return route(Cells(**tree.drop(columns=["region", "shard"]).iloc[0]), guests)
+
+    moving, staying = (
+        lookup_join(points, trees.select("region"), ["region"], how, spread_by="lot") for how in ("semi", "anti")
+    )
+    return materialize(_in_shards(moving, trees, shard_rows, through_tree, points.schema.toDDL()).unionByName(staying))
 
 
 def _search_home(axes: list[str], k: int, residents: pd.DataFrame) -> pd.DataFrame:
@@ -48,13 +87,6 @@ def _search_home(axes: list[str], k: int, residents: pd.DataFrame) -> pd.DataFra
     return residents.assign(radius=radius, neighbour=list(ids[found]), distance=list(distances))
 
 
-def _send_out(regions: Cells, axes: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        index, region = regions.near(batch[axes].to_numpy(), batch["lot"].to_numpy(), batch["radius"].to_numpy())
-        is_foreign = region != batch["region"].to_numpy()[index]
-        yield batch.iloc[index[is_foreign]].assign(region=region[is_foreign])
-
-
 def _search_abroad(axes: list[str], k: int, visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
     if visitors.empty or residents.empty:
         return pd.DataFrame()
@@ -69,35 +101,50 @@ def _search_abroad(axes: list[str], k: int, visitors: pd.DataFrame, residents: p
     )
 
 
-def nearest_neighbours(points: DataFrame, axes: Sequence[str], k: int, region_points: int = 200_000) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, axes: Sequence[str], k: int, region_points: int = 200_000, fan_out: int = 4096
+) -> DataFrame:
     """For each point, its `k` nearest other points as (`id`, `rank`, `neighbour`, Euclidean `distance`).
 
-    `points` has a unique text `id` and finite doubles in `axes`. The choice among equal distances is arbitrary.
+    `points` has a unique text `id` and finite doubles in `axes`. The choice among equal distances is arbitrary. No
+    region holds more than twice `region_points`, and one tree is asked for at most `fan_out` regions.
     """
     axes = list(axes)
-    points = materialize(points.select("id", F.xxhash64("id").alias("lot"), *axes))
-    regions, tasks = _cut_regions(points, axes, region_points), task_count(points)
-    located = f"{points.schema.toDDL()}, region int"
-    # Regions are dealt to the tasks in turn. Hashing so few keys would give some tasks several and others none.
+    root = {"region": F.lit(0).cast("long"), "radius": F.lit(0.0)}
+    points = materialize(points.select("id", F.xxhash64("id").alias("lot"), *axes)).withColumns(root)
+    count, tasks, schema = max(1, points.count()), task_count(points), points.schema.toDDL()
+    regions = min(fan_out, max(min(tasks, math.ceil(count / _SAMPLE_PER_REGION)), math.ceil(count / region_points)))
+    share = min(1.0, max(_MIN_SAMPLE, regions * _SAMPLE_PER_REGION) / count)
+    top = _fit(points.select("lot", *axes).sample(share, seed=0).toArrow().to_pandas(), axes, regions)
+    route = partial(_route, axes, fan_out)
+
+    def from_the_top(rows: DataFrame) -> DataFrame:
+        return materialize(rows.mapInPandas(lambda batches: map(partial(route, top), batches), rows.schema))
+
+    located, levels = from_the_top(points), []
+    parts = F.least(F.ceil(F.col("count") / region_points), F.lit(fan_out))
+    while not (crowded := located.groupBy("region").count().where(F.col("count") > 2 * region_points)).isEmpty():
+        levels.append(_subtrees(located, materialize(crowded.withColumn("parts", parts)), axes))
+        located = _descend(located, levels[-1], route, region_points)
+
     at_home = materialize(
-        points.mapInPandas(partial(_assign, regions, axes), located)
-        .repartitionById(tasks, "region")
+        located.repartition(tasks, "region")
         .groupBy("region")
         .applyInPandas(
             lambda residents: _search_home(axes, k, residents),
-            f"{located}, radius double, neighbour array<string>, distance array<double>",
+            f"{schema}, neighbour array<string>, distance array<double>",
         )
     )
-    bounded = at_home.drop("neighbour", "distance")
-    visitors = bounded.mapInPandas(partial(_send_out, regions, axes), bounded.schema).drop("lot")
-    abroad = (
-        visitors.repartitionById(tasks, "region")
-        .groupBy("region")
-        .cogroup(at_home.select("region", "id", *axes).repartitionById(tasks, "region").groupBy("region"))
-        .applyInPandas(
-            lambda guests, residents: _search_abroad(axes, k, guests, residents),
-            "id string, neighbour string, distance double",
-        )
+    setting_out = at_home.drop("neighbour", "distance").withColumns({"home": F.col("region"), "region": root["region"]})
+    visitors = from_the_top(setting_out)
+    for trees in levels:
+        visitors = _descend(visitors, trees, route, region_points)
+    abroad = _in_shards(
+        visitors.where(F.col("region") != F.col("home")),
+        at_home.select("region", "id", "lot", *axes),
+        region_points,
+        partial(_search_abroad, axes, k),
+        "id string, neighbour string, distance double",
     )
     candidates = at_home.select("id", F.inline(F.arrays_zip("neighbour", "distance"))).union(abroad)
     return top_n_per_group(candidates, ["id"], ["distance", "neighbour"], k)

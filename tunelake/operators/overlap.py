@@ -57,13 +57,38 @@ def _overlaps_of_rows(sized_items: DataFrame, threshold: float, array_limit: int
     return comparable.groupBy("key_a", "key_b", "size_a", "size_b").agg(F.count("*").alias("shared"))
 
 
+def _equal_sets(items: DataFrame, min_size: int) -> DataFrame:
+    """Each `key` with its `size` and the lowest key that has the same set (`leader`), found by a 128-bit digest."""
+    digests = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low")]
+    sets = materialize(items.groupBy("key").agg(F.count("*").alias("size"), *digests).where(F.col("size") >= min_size))
+    leaders = sets.groupBy("high", "low").agg(F.min("key").alias("leader"))
+    return materialize(lookup_join(sets, leaders, ["high", "low"], spread_by="key").drop("high", "low"))
+
+
+def _for_all_keys(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Turn pairs of leaders into the pairs of all keys that have their sets, each once and in order."""
+    pairs = materialize(pairs.withColumnsRenamed({"key_a": "leader_a", "key_b": "leader_b"}))
+    members = classes.select("leader", "key")
+    halfway = materialize(lookup_join(_side(members, "a"), pairs, ["leader_a"], spread_by="key_a"))
+    return (
+        lookup_join(halfway, _side(members, "b"), ["leader_b"], spread_by="key_a")
+        .where((F.col("leader_a") != F.col("leader_b")) | (F.col("key_a") < F.col("key_b")))
+        .select(F.least("key_a", "key_b"), F.greatest("key_a", "key_b"), "shared", "jaccard")
+        .toDF("key_a", "key_b", "shared", "jaccard")
+    )
+
+
 def similar_sets(items: DataFrame, threshold: float, min_size: int = 1, array_limit: int = 2000) -> DataFrame:
     """All pairs (`key_a` < `key_b`) whose sets have a `jaccard` similarity of at least `threshold`, with `shared`.
 
     `items` holds distinct (`key`, `item`) rows. A set larger than `array_limit` is never collected into an array; its
-    overlaps are counted by a join on the rows instead.
+    overlaps are counted by a join on the rows instead. Of equal sets only one is joined, and its pairs are then handed
+    to the others.
     """
     items = materialize(items)
+    classes = _equal_sets(items, min_size)
+    leaders = classes.where(F.col("key") == F.col("leader"))
+    items = materialize(lookup_join(items, leaders, ["key"], "semi", spread_by="item"))
     # Only sets of this size can be similar to one beyond the limit.
     large = items.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") >= array_limit * threshold)
     large = materialize(large)
@@ -75,9 +100,7 @@ def similar_sets(items: DataFrame, threshold: float, min_size: int = 1, array_li
         sized = lookup_join(items, large.where(F.col("size") >= min_size), ["key"], spread_by="item")
         overlaps = _overlaps_of_arrays(ordinary, threshold, min_size)
         overlaps = overlaps.union(_overlaps_of_rows(sized, threshold, array_limit))
-    return overlaps.select(
-        F.least("key_a", "key_b").alias("key_a"),
-        F.greatest("key_a", "key_b").alias("key_b"),
-        "shared",
-        (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("jaccard"),
-    ).where(F.col("jaccard") >= threshold)
+    jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    similar = overlaps.where(jaccard >= threshold).select("key_a", "key_b", "shared", jaccard.alias("jaccard"))
+    with_itself = classes.where(F.col("key") != F.col("leader")).select("leader", "size").distinct()
+    return _for_all_keys(similar.union(with_itself.select("leader", "leader", "size", F.lit(1.0))), classes)

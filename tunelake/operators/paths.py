@@ -1,19 +1,28 @@
 """Counting the two-step paths of a directed graph, without pairing a hub's followers with its targets.
 
 Following every edge into a node with a huge list would cost its in-degree times its out-degree. But all nodes that
-point to the same hubs get the same paths from them. So these are counted once per set of hubs, and a node takes from
-its set only the first few targets, and the counts of those that it reaches in other ways too.
+point to the same hubs get the same paths from them. So these are counted and scored once per set of hubs, and a node
+takes from its set only as many of the best targets as can make its own list. No result depends on what counts as a hub.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.missing import or_zero
 from tunelake.operators.aggregates import stack_rows
 from tunelake.operators.joins import lookup_join
-from tunelake.operators.ranking import top_n_per_group
+from tunelake.operators.ranking import number_rows
+from tunelake.operators.reshape import count_up
 from tunelake.runtime.scratch import materialize
 
+# Adds a `score` to pairs from their `dst`, `paths`, `is_linked` and `links_back`, but never from their `src`.
+Scorer = Callable[[DataFrame], DataFrame]
+
+_EVIDENCE = ["dst", "paths", "is_linked", "links_back"]
+
 
 def _extended(first_steps: DataFrame, edges: DataFrame) -> DataFrame:
     """The ends (`src`, `dst`) of each path that starts with one of `first_steps`."""
@@ -21,7 +30,7 @@ def _extended(first_steps: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup_join(arrivals, edges.toDF("via", "dst"), ["via"], spread_by="src").drop("via")
 
 
-def _tally(edges: DataFrame, paths: DataFrame, *other_pairs: DataFrame) -> DataFrame:
+def _tally(edges: DataFrame, paths: DataFrame) -> DataFrame:
     """Edges go through the same aggregation as the paths, which saves joining them afterwards."""
     clues = [
         paths.withColumn("path", F.lit(True)),
@@ -29,7 +38,7 @@ def _tally(edges: DataFrame, paths: DataFrame, *other_pairs: DataFrame) -> DataF
         edges.toDF("dst", "src").withColumn("backward", F.lit(True)),
     ]
     return (
-        stack_rows([*clues, *other_pairs])
+        stack_rows(clues)
         .where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
         .agg(
@@ -47,32 +56,81 @@ def _hub_sets(into_hubs: DataFrame) -> DataFrame:
     return materialize(lookup_join(sets, leaders, ["hubs"], spread_by="src"))
 
 
-def two_step_counts(edges: DataFrame, n: int, hub_edges: int = 500) -> DataFrame:
-    """Pairs of nodes (`src`, `dst`) with their exact number of two-step `paths`, `is_linked` and `links_back`.
+def _through_hubs_alone(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns({"paths": F.col("hub_paths"), "is_linked": F.lit(False), "links_back": F.lit(False)})
+
 
-    `edges` are stored and distinct. The result has every pair that is linked either way or reached through a node of
-    at most `hub_edges` edges. Of the pairs reached only through hubs, it has all that can be among a node's first `n`
-    unlinked ones by descending `paths` and ascending `dst`.
+@dataclass(frozen=True)
+class TwoStepPairs:
+    """All pairs of nodes that are linked either way or two steps apart, with `paths`, `is_linked` and `links_back`.
+
+    `listed` has a row for each that has more in common than hubs. The others follow from the nodes' hub `sets` and the
+    `shared` targets of those; both are None for a graph without hubs.
     """
-    fan_outs = edges.groupBy("src").agg(F.count("*").alias("fan_out"))
-    hubs = fan_outs.where(F.col("fan_out") > hub_edges).select("src")
-    if hubs.isEmpty():
-        return _tally(edges, _extended(edges, edges))
-
-    hubs = materialize(hubs)
-    of_ordinary_nodes = lookup_join(edges, hubs, ["src"], "anti", spread_by="dst")
-    into_hubs = materialize(lookup_join(of_ordinary_nodes, hubs.toDF("dst"), ["dst"], "semi", spread_by="src"))
-    sets = _hub_sets(into_hubs)
-    leading = sets.where(F.col("src") == F.col("leader")).select("src", F.explode("hubs").alias("dst"))
-    shared = materialize(_extended(leading, edges).groupBy("src", "dst").count().toDF("leader", "dst", "hub_paths"))
-
-    # Among this many targets of its set, n are neither the node itself nor linked, and they beat all later ones.
-    depth = F.col("fan_out") + n + 1
-    places = sets.join(fan_outs, "src").select("src", "leader", F.explode(F.sequence(F.lit(1), depth)).alias("rank"))
-    ranking = top_n_per_group(shared, ["leader"], [F.desc("hub_paths"), "dst"], hub_edges + n + 1)
-    front = lookup_join(places, ranking, ["leader", "rank"], spread_by="src").select("src", "dst")
-
-    counts = materialize(_tally(edges, _extended(edges.join(into_hubs, ["src", "dst"], "anti"), edges), front))
-    placed = lookup_join(counts, sets.drop("hubs"), ["src"], "left", spread_by="dst")
-    completed = lookup_join(placed, shared, ["leader", "dst"], "left", spread_by="src")
-    return completed.withColumn("paths", F.col("paths") + or_zero("hub_paths")).select(*counts.columns)
+
+    listed: DataFrame
+    sets: DataFrame | None = None
+    shared: DataFrame | None = None
+
+    @classmethod
+    def of(cls, edges: DataFrame, hub_edges: int = 500) -> "TwoStepPairs":
+        """The pairs of stored, distinct `edges`. A hub is a node with more than `hub_edges` outgoing ones."""
+        hubs = edges.groupBy("src").count().where(F.col("count") > hub_edges).select("src")
+        if hubs.isEmpty():
+            return cls(_tally(edges, _extended(edges, edges)))
+
+        hubs = materialize(hubs)
+        of_ordinary_nodes = lookup_join(edges, hubs, ["src"], "anti", spread_by="dst")
+        into_hubs = materialize(lookup_join(of_ordinary_nodes, hubs.toDF("dst"), ["dst"], "semi", spread_by="src"))
+        sets = _hub_sets(into_hubs)
+        leading = sets.where(F.col("src") == F.col("leader")).select("src", F.explode("hubs").alias("dst"))
+        shared = materialize(_extended(leading, edges).groupBy("src", "dst").count().toDF("leader", "dst", "hub_paths"))
+
+        counts = materialize(_tally(edges, _extended(edges.join(into_hubs, ["src", "dst"], "anti"), edges)))
+        placed = lookup_join(counts, sets.drop("hubs"), ["src"], "left", spread_by="dst")
+        completed = lookup_join(placed, shared, ["leader", "dst"], "left", spread_by="src")
+        listed = materialize(completed.withColumn("paths", F.col("paths") + or_zero("hub_paths")))
+        return cls(listed, sets.drop("hubs"), shared)
+
+    def stored(self) -> "TwoStepPairs":
+        """The same pairs, for a job that reads them more than once."""
+        return TwoStepPairs(materialize(self.listed)) if self.shared is None else self
+
+    def _exceptions(self) -> DataFrame:
+        """The shared targets that are no pair through hubs alone for some `src`: itself, and its listed ones."""
+        columns = ["src", "dst", "hub_paths"]
+        own = self.sets.withColumn("dst", F.col("src")).join(self.shared, ["leader", "dst"])
+        return self.listed.where(F.col("hub_paths") > 0).select(*columns).union(own.select(*columns))
+
+    def census(self) -> DataFrame:
+        """The evidence of all pairs, without their `src`, as rows whose signed `count` adds up to how many have it."""
+        parts = [self.listed.withColumn("count", F.lit(1))]
+        if self.shared is not None:
+            members = materialize(self.sets.groupBy("leader").count())
+            for_all = lookup_join(self.shared, members, ["leader"], spread_by="dst")
+            parts += map(_through_hubs_alone, (for_all, self._exceptions().withColumn("count", F.lit(-1))))
+        return stack_rows(part.select(*_EVIDENCE, "count") for part in parts)
+
+    def contenders(self, n: int, scorer: Scorer) -> DataFrame:
+        """Scored pairs that include each node's first `n` unlinked ones by descending `score` and ascending `dst`."""
+        columns = ["src", *_EVIDENCE, "score"]
+        listed = scorer(self.listed).select(*columns)
+        if self.shared is None:
+            return listed
+        ranking = number_rows(scorer(_through_hubs_alone(self.shared)), ["leader", F.desc("score"), "dst"], "place")
+        firsts = materialize(ranking.groupBy("leader").agg(F.min("place").alias("first")))
+
+        # Among this many of its set's best targets, n are no exception for a node, and they beat all later ones.
+        exceptions = self._exceptions()
+        passed_over = self.sets.join(exceptions.groupBy("src").count(), "src", "left")
+        depths = lookup_join(passed_over, firsts, ["leader"], spread_by="src", keys_like=self.sets)
+        places = count_up(depths.withColumn("depth", or_zero("count") + n), "depth", "rank")
+        wanted = materialize(places.select("src", "leader", (F.col("first") + F.col("rank") - 1).alias("place")))
+        front = lookup_join(wanted, ranking, ["leader", "place"], spread_by="src")
+        return listed.union(front.join(exceptions, ["src", "dst"], "anti").select(*columns))
+
+
+def two_step_counts(edges: DataFrame, n: int, hub_edges: int = 500) -> DataFrame:
+    """The `TwoStepPairs` that can be among a node's first `n` unlinked ones by most `paths` and then lowest `dst`."""
+    by_paths = TwoStepPairs.of(edges, hub_edges).contenders(n, lambda pairs: pairs.withColumn("score", F.col("paths")))
+    return by_paths.drop("score")

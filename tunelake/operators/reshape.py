@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BLOCK = 1024
+
 
 def prefix_columns(frame: DataFrame, prefix: str, names: Iterable[str]) -> DataFrame:
     """Put `prefix` before the named columns, keeping their positions."""
@@ -31,3 +33,9 @@ def item_pairs(frame: DataFrame, items: str, first: str, second: str) -> DataFra
         .withColumn(second, F.explode(later))
         .drop(items, "_index")
     )
+
+
+def count_up(frame: DataFrame, last: str, name: str) -> DataFrame:
+    """Repeat each row with `name` from 1 to its `last`, in blocks, so that a long run is never held as one array."""
+    blocks = frame.withColumn(name, F.explode(F.sequence(F.lit(1), last, F.lit(_BLOCK))))
+    return blocks.withColumn(name, F.explode(F.sequence(name, F.least(last, F.col(name) + _BLOCK - 1))))

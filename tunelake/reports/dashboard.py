@@ -8,13 +8,14 @@ table, or found in the raw tables without building it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.missing import nan_to_null
+from tunelake.functions.missing import nan_to_null, present
 from tunelake.operators.aggregates import merge_by_id, side_by_side, stack_rows
 from tunelake.operators.joins import lookup_join
 from tunelake.operators.ranking import top_n
 from tunelake.plans.catalog import chart_order
 from tunelake.plans.wide import fill_followers, flatten_credits, prefixed_artists
 from tunelake.runtime.scratch import materialize
+from tunelake.runtime.session import concurrently
 
 TILE_ROWS = 10
 
@@ -70,21 +71,29 @@ def popularity_distribution(artists: DataFrame, n: int = TILE_ROWS) -> DataFrame
     return top_artists_by_popularity(artists, n).withColumn("share", F.try_divide("artist_popularity", summed))
 
 
+def _mean_loudness(credits: DataFrame, *carried: str) -> DataFrame:
+    """Per artist: the `track_count` and `avg_loudness` of its distinct tracks, and its greatest `carried` values."""
+    greatest = [F.max(present(credits.schema[name])).alias(name) for name in carried]
+    loudness = F.when(F.col("track_id").isNotNull(), nan_to_null("loudness"))
+    return (
+        credits.groupBy("artist_id", "track_id")
+        .agg(F.max(loudness).alias("loudness"), *greatest)
+        .groupBy("artist_id")
+        .agg(F.count("track_id").alias("track_count"), F.avg("loudness").alias("avg_loudness"), *greatest)
+    )
+
+
+def _loudest(means: DataFrame, n: int) -> DataFrame:
+    return top_n(means.where(F.col("track_count") > 0), [F.round("avg_loudness", 9).desc(), "artist_id"], n)
+
+
 def top_artists_by_loudness(credits: DataFrame, artists: DataFrame, n: int = TILE_ROWS) -> DataFrame:
     """The artists with the highest mean decibel value over their distinct tracks.
 
     `credits` is the wide table or the flattened tracks. Means are compared to nine decimals, so that the order in
     which Spark adds the values can't decide a tie.
     """
-    means = (
-        credits.where(F.col("track_id").isNotNull())
-        .groupBy("artist_id", "track_id")
-        .agg(F.max(nan_to_null("loudness")).alias("loudness"))
-        .groupBy("artist_id")
-        .agg(F.count("*").alias("track_count"), F.avg("loudness").alias("avg_loudness"))
-    )
-    named = artists.select("artist_id", "artist_name").join(means, "artist_id")
-    return top_n(named, [F.round("avg_loudness", 9).desc(), "artist_id"], n)
+    return _loudest(artists.select("artist_id", "artist_name").join(_mean_loudness(credits), "artist_id"), n)
 
 
 def _tile(name: str, entity: str, value: str) -> list[Column]:
@@ -98,8 +107,14 @@ def _tile(name: str, entity: str, value: str) -> list[Column]:
 
 
 def dashboard_tiles(wide: DataFrame, n: int = TILE_ROWS) -> DataFrame:
-    """All eight tiles as rows of (`tile`, `rank`, `entity_id`, `label`, `value`): at most 5n + 3."""
-    tracks, artists = tracks_in(wide), materialize(artists_in(wide))
+    """All eight tiles as rows of (`tile`, `rank`, `entity_id`, `label`, `value`): at most 5n + 3.
+
+    The wide table is reduced once to its tracks and once to its artists, from different columns.
+    """
+    per_artist = _mean_loudness(wide, "artist_name", "followers", "artist_popularity")
+    tracks, artists = concurrently(
+        wide.sparkSession, lambda: materialize(tracks_in(wide)), lambda: materialize(per_artist)
+    )
     totals = catalog_totals(tracks, artists).unpivot([], None, "tile", "value")
     return stack_rows(
         [
@@ -109,9 +124,7 @@ def dashboard_tiles(wide: DataFrame, n: int = TILE_ROWS) -> DataFrame:
                 _tile("top_artists_by_popularity", "artist", "artist_popularity")
             ),
             popularity_distribution(artists, n).select(_tile("popularity_distribution", "artist", "share")),
-            top_artists_by_loudness(wide, artists, n).select(
-                _tile("top_artists_by_loudness", "artist", "avg_loudness")
-            ),
+            _loudest(artists, n).select(_tile("top_artists_by_loudness", "artist", "avg_loudness")),
             totals.withColumn("rank", F.lit(1)),
         ]
     )

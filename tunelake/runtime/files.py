@@ -37,25 +37,37 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def read_json(spark: SparkSession, path: str) -> dict | None:
-    """Read a small JSON document, or return None if there is none."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Read a small text file, or return None if there is none."""
     system, location = resolve(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
-def create_json(spark: SparkSession, path: str, document: dict) -> None:
-    """Write a small new JSON document so that it appears whole or not at all."""
-    system, draft = resolve(spark, f"{path}.draft")
-    stream = system.create(draft, True)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, in place of an earlier one."""
+    system, location = resolve(spark, path)
+    stream = system.create(location, True)
     try:
-        stream.write(json.dumps(document).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """Read a small JSON document, or return None if there is none."""
+    text = read_text(spark, path)
+    return None if text is None else json.loads(text)
+
+
+def create_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Write a small new JSON document so that it appears whole or not at all."""
+    write_text(spark, f"{path}.draft", json.dumps(document))
+    system, draft = resolve(spark, f"{path}.draft")
     if not system.rename(draft, resolve(spark, path)[1]):
         raise OSError(f"could not create {path}")

@@ -2,7 +2,8 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BYTES_PER_TASK = 64 * 2**20
 
@@ -50,3 +51,19 @@ def across_cores(frame: DataFrame, *row_key: str) -> DataFrame:
     cores, size = frame.sparkSession.sparkContext.defaultParallelism, input_bytes(frame)
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     return frame.repartition(tasks, *row_key) if tasks > 1 and size < cores * BYTES_PER_TASK else frame
+
+
+def cheap_sample(frame: DataFrame, value: Column, share: float, min_files: int) -> DataFrame:
+    """The `value` of about `share` of the rows.
+
+    `DataFrame.sample` still reads every row. So where `frame` comes straight from many files, the scan is first pruned
+    to a random choice of them, about `min_files` at least.
+    """
+    if share >= 1:
+        return frame.select(value)
+    is_file_scan = frame._jdf.queryExecution().analyzed().metadataOutput().size() == 1
+    one_in = int(min(1 / share, len(frame.inputFiles()) / min_files)) if is_file_scan else 1
+    if one_in <= 1:
+        return frame.select(value).sample(share, seed=0)
+    is_chosen = F.xxhash64(frame.metadataColumn("_metadata")["file_path"]) % one_in == 0
+    return frame.where(is_chosen).select(value).sample(min(1.0, share * one_in), seed=0)

@@ -2,9 +2,8 @@
 
 import datetime
 import logging
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +57,7 @@ class MonthlyTable:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
 
-@dataclass
+@dataclass(frozen=True)
 class BatchLog:
     """Rows appended by a stream, each with its `batch_id`, in one folder per date of the column `partition_by`."""
 
@@ -67,7 +66,6 @@ class BatchLog:
     path: str
     schema: StructType
     partition_by: str = MONTH
-    _next_batch: int | None = field(default=None, init=False)
 
     @property
     def _stored_schema(self) -> StructType:
@@ -80,17 +78,19 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store one micro-batch's rows exactly once.
 
-        The first batch after a start may be a replay, so it adds only what an earlier attempt didn't get to store.
+        The log notes which batch it has begun. A replay of that adds only what the earlier attempt didn't get to store.
         """
         define_partitioned(self.spark, self.name, self.path, self._stored_schema, [self.partition_by])
         numbered = rows.select(*self.schema.names, F.lit(batch_id).cast(INTEGER).alias(BATCH))
-        registered = self._dates()
-        if batch_id != self._next_batch and registered:
+        registered, note = self._dates(), f"{self.path}/_begun"
+        # A note that a stop has cut short lacks its line end.
+        begun, is_whole, _ = (files.read_text(self.spark, note) or "").partition("\n")
+        if registered and not (is_whole and int(begun) < batch_id):
             numbered, registered = numbered.exceptAll(self.read().where(F.col(BATCH) == batch_id)), set()
+        files.write_text(self.spark, note, f"{batch_id}\n")
         numbered.write.options(**_COMMIT_BY_TASK).parquet(self.path, "append", partitionBy=self.partition_by)
         add_partitions(self.spark, self.name, [{self.partition_by: date} for date in self._dates() - registered])
         self.spark.catalog.refreshTable(self.name)
-        self._next_batch = batch_id + 1
         log.info("appended batch %d to %s", batch_id, self.name)
 
     def read(self, dates: Sequence[datetime.date] | None = None) -> DataFrame:
