@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column
 
 from tunelake.functions import ColumnOrName, as_column
-from tunelake.llm.arrays import apply_kernel, join_lists, offsets_of
+from tunelake.llm.arrays import Kernel, apply_kernel, join_lists, offsets_of
 from tunelake.llm.corpus import text_or_empty
 from tunelake.llm.perfect_hash import PerfectHash
 from tunelake.llm.word_cache import ID_LISTS, WordCache, encode_by_word
@@ -56,7 +56,22 @@ def encode(text: ColumnOrName, vocabulary: RankedVocabulary) -> Column:
 
 def decode(ids: ColumnOrName, vocabulary: RankedVocabulary) -> Column:
     """The bytes that an array of ids stands for. They are null if the array is, or holds a null or unknown id."""
-    return apply_kernel(lambda: functools.partial(_decode, vocabulary), as_column(ids).cast("array<long>"), "binary")
+    return apply_kernel(lambda: functools.partial(_decode, vocabulary), as_column(ids).try_cast("array<int>"), "binary")
+
+
+def round_trip(text: ColumnOrName, vocabulary: RankedVocabulary) -> Column:
+    """A struct of a text's `ids` and the bytes `decoded` from them. It takes one Python worker in place of two."""
+
+    def set_up() -> Kernel:
+        encoder = Encoder(vocabulary)
+
+        def there_and_back(texts: pa.Array) -> pa.StructArray:
+            ids = encoder(texts)
+            return pa.StructArray.from_arrays([ids, _decode(vocabulary, ids)], ["ids", "decoded"])
+
+        return there_and_back
+
+    return apply_kernel(set_up, text_or_empty(text), "ids array<int>, decoded binary")
 
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -51,12 +51,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document with the multilingual byte-level BPE, with digests of the ids and the bytes."""
     vocabulary = byte_bpe.RankedVocabulary.read(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = read_corpus_table(spark, data_dir, "documents").withColumn("ids", byte_bpe.encode("text", vocabulary))
-    return encoded.select(
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return documents.select("doc_id", byte_bpe.round_trip("text", vocabulary).alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
