@@ -56,7 +56,8 @@ def learn_quality_rules(
     counted = texts.join(F.broadcast(chosen), "id").select("id", "poor", text_statistics("text").alias("counts"))
     features = (feature.alias(name) for name, feature in _features(F.col("counts")).items())
     # Documents may repeat an id, so the bound is applied again after the join.
-    examples = hash_sample(counted, 1.0, max_examples).select("poor", *features).toArrow().to_pandas()
+    bounded = counted.distinct().orderBy(F.xxhash64(*counted.columns)).limit(max_examples)
+    examples = bounded.select("poor", *features).toArrow().to_pandas()
     return DecisionList.learn(examples[list(_FEATURES)], examples["poor"].to_numpy(bool))
 
 
