@@ -24,13 +24,13 @@ ODD_TEXTS = [
     "Two  WORDS",
     "It's we'll THEY'RE 1234567 3.14!!",
     "ÉCOLE école İstanbul ΣΊΣΥΦΟΣ straße",
-    "no\xa0break  em　 wide\x85next\x1cfile \xa0 end ",
-    "日本語のテキスト 🎵🎵 𝔘nicode é",
+    "no\xa0break \u2003em\u3000 wide\x85next\x1cfile \xa0 end ",
+    "日本語のテキスト 🎵🎵 𝔘nicode e\u0301",
     "nul\x00byte <|endoftext|> <s> </s>  <|endoftext|>. ▁under",
     "a b c a b c a b c\na b c a b c a b c\r\n\n#*$%&|<>",
 ]
 
-_FRAGMENTS = [*"ab Z\n\t.,'!1é日🎵\xa0 \x85\x1c\x00|<", "  ", "'s", "'ll", "the ", "<|endoftext|>", "\r\n"]
+_FRAGMENTS = [*"ab Z\n\t.,'!1é日🎵\xa0\u2003\x85\x1c\x00|<", "  ", "'s", "'ll", "the ", "<|endoftext|>", "\r\n"]
 tricky_texts = st.lists(st.sampled_from(_FRAGMENTS), max_size=40).map("".join)
 examples = settings(
     max_examples=100, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)

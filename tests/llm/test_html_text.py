@@ -62,6 +62,7 @@ PAGES = {
         "R&amp;D\n  &lt;b&gt; caf&eacute; &#x1F3B5; un<b>break</b>able 1 < 2 &amp;amp;</P>",
         ["R&D <b> café 🎵 unbreakable 1 < 2 &amp;"],
     ),
+    "misnested emphasis": ("<div><b><p>One</b> block<p>Another<b><br><p>Last", ["One block", "Another", "Last"]),
     "no article": (f"<ul>{LINKS}</ul><footer>{A}</footer>", []),
     "no markup": (" just\ntext ", ["just text"]),
 }

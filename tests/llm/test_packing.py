@@ -67,8 +67,8 @@ def test_odd_rows_are_packed_alike_in_any_order(spark, ids_of):
     rows, shape = odd_rows(), SequenceShape(48)
     sequences, placed = records(packed(rows)), []
     for sequence in sequences:
-        tokens = np.frombuffer(sequence["tokens"], TOKEN_TYPE).tolist()
-        assert tokens[sequence["n_tokens"] :] == [7] * (shape.padded_length(sequence["n_tokens"]) - sequence["n_tokens"])
+        tokens, used = np.frombuffer(sequence["tokens"], TOKEN_TYPE).tolist(), sequence["n_tokens"]
+        assert tokens[used:] == [7] * (shape.padded_length(used) - used)
         for piece in sequence["pieces"]:
             own = tokens[piece["offset"] :][: piece["length"]]
             placed += [(str(piece["doc_id"]), *token) for token in enumerate(own, piece["start"])]

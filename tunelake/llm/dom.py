@@ -12,6 +12,7 @@ INLINE = frozenset(
     """a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr output
     picture q rp rt ruby s samp select small source span strike strong sub sup svg time tt u var wbr""".split()
 )
+_EMPHASIS = frozenset("b big code em font i s small strike strong tt u".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 
@@ -75,6 +76,11 @@ class _Builder:
             while len(self._open) > depth:
                 self._depths[self._open.pop().tag].pop()
 
+    def end_tag(self, tag: str) -> None:
+        # Emphasis that was opened before a block doesn't end that block.
+        if tag not in _EMPHASIS or self._open[-1].tag in INLINE:
+            self.end(HEADINGS if tag in HEADINGS else {tag})
+
     def start(self, tag: str, attributes: str) -> None:
         if tag in _IMPLIED_ENDS:
             self.end(*_IMPLIED_ENDS[tag])
@@ -98,7 +104,7 @@ def parse(page: str) -> list[Element]:
         if tag in ("", "html", "head", "body"):
             continue
         if markup["slash"] and tag != "br":
-            builder.end(HEADINGS if tag in HEADINGS else {tag})
+            builder.end_tag(tag)
         elif tag in _RAW_TEXT_ENDS:
             position = _RAW_TEXT_ENDS[tag].search(page, position).end()
         else:

@@ -92,7 +92,8 @@ def embedding_groups(
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or has a null or non-finite
     component. Vectors of different lengths don't link. Equal vectors are searched once and always link. Every row
-    counts, even if its id is null or repeated; `component_id` is null only if a whole group has no id.
+    counts, even if its id is null or repeated; `component_id` is null only if a whole group has no id. Other columns
+    are ignored, and no rows give none.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold is a cosine above 0")

@@ -200,7 +200,7 @@ class _Page:
 
 def main_text(markup: str) -> str:
     """One page's article, a block to a line."""
-    page = _Page(markup.removeprefix("﻿"))
+    page = _Page(markup.removeprefix("\ufeff"))
     return "\n".join(block for part in page.main_parts() for block in page.blocks(part))
 
 
@@ -209,7 +209,8 @@ def extract_main_text(pages: DataFrame, *, html_column: str = "html") -> DataFra
 
     The text is empty if the page is null, empty or nothing but links and furniture. Broken markup is mended much as
     a browser would, text without markup is one block, and of two equally dense cores the first wins. Every row is
-    judged by its own markup, so repeated rows get the same text.
+    judged by its own markup, so repeated rows get the same text. Columns of these two names are replaced, and an
+    empty table stays empty.
     """
 
     def kernel(markups: pa.Array) -> pa.Array:

@@ -128,7 +128,8 @@ def identify_language(documents: DataFrame, model: LanguageModel, *, text_column
     """Add each whole text's `lang_pred` and its `score` from 0 to 1, without a shuffle.
 
     Only the text is read, so repeated rows get the same answer. A tie goes to the language that sorts first. A text
-    that is null or has no letter gets `und` and 0, as does every text if the model knows no language.
+    that is null or has no letter gets `und` and 0, as does every text if the model knows no language. Columns of
+    these two names are replaced, and an empty table stays empty.
     """
     working = unused_name(documents, "prediction")
     return (

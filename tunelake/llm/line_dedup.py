@@ -104,7 +104,8 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Rewrite each text without the lines that a document with a smaller id holds.
 
-    `with_counts` adds `n_lines`, counted before dropping, and `n_dropped`.
+    `with_counts` adds `n_lines`, counted before dropping, and `n_dropped`, in place of columns of those names. All
+    other columns pass through, and an empty table stays empty.
 
     Lines are compared without outer ASCII white space and with A to Z lower-cased. One that then has fewer than
     `min_chars` code points always stays, and so do repeats within a line's first document.

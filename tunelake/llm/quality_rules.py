@@ -86,6 +86,7 @@ def apply_quality_rules(
 
     `broken_rule` is the first learned rule that holds, or null. A document is `kept` if it neither breaks a rule nor
     fails the `base` checks, as a null or empty text does. Rows are judged by their text alone, so repeats all stay.
+    Columns of the added names are replaced, and an empty table stays empty.
     """
     working = unused_name(documents, "counts")
     counts = F.col(working)

@@ -125,7 +125,7 @@ def near_duplicate_groups(
 
     Texts are read once and never shuffled, and equal fingerprints are searched once. Null and wordless texts all have
     the fingerprint 0, and so form a group. Every row is a document of its own, even if its id is null or repeated;
-    `component_id` is null only if a whole group has no id.
+    `component_id` is null only if a whole group has no id. Other columns are ignored, and no rows give none.
     """
     rows = _grouped(documents, shingle_words, search, id_column, text_column)
     return rows.select(F.col("id").alias(id_column), F.col("node").alias("fingerprint"), "component_id")

@@ -138,6 +138,7 @@ def count_tokens(
     The counts are those of the library that reads the file, without begin, end or padding tokens. A null text counts
     as empty, and repeated rows get the same counts. Memory follows the chunk size, unless a longer stretch has no
     stable boundary at all, like one letter repeated: that is encoded in one piece, so the count stays exact.
+    Columns of the three names are replaced, and an empty table stays empty.
     """
     path = Path(tokenizer_path)
     if path.suffix not in MODEL_BY_SUFFIX:

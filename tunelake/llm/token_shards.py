@@ -103,7 +103,8 @@ def write_token_store(
 
     The texts are shuffled once, into ranges of ids. A shard ends with the document that brings it to `shard_tokens`,
     so no document is split. A null or empty text is stored as `end_id` alone. Every row is stored: null ids come last,
-    and rows that share an id follow each other in the order of their texts' hashes.
+    and rows that share an id follow each other in the order of their texts' hashes. Other columns are ignored, and
+    no rows give an empty store.
     """
     spark, definition = documents.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
 
