@@ -61,10 +61,13 @@ def test_an_incomplete_vocabulary_is_refused():
 
 
 def test_a_full_word_cache_forgets_words_but_stays_right():
-    cache = WordCache(lambda words: pa.array(map(list, words.to_pylist()), ID_LISTS), max_bytes=300)
+    def spell(words):
+        return pa.array(map(list, words.to_pylist()), ID_LISTS)
+
+    cache = WordCache(max_bytes=300)
     for start in (0, 10, 5, 30, 0):
         words = [b"w%d" % number for number in range(start, start + 20)]
-        assert cache.ids_of(pa.array(words, pa.large_binary())).to_pylist() == list(map(list, words))
+        assert cache.ids_of(pa.array(words, pa.large_binary()), spell).to_pylist() == list(map(list, words))
 
 
 @examples

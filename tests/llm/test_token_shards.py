@@ -1,5 +1,6 @@
 """Token ids survive compression, storage and random access exactly."""
 
+import weakref
 import zlib
 
 import numpy as np
@@ -14,7 +15,7 @@ from tests.llm.support import documents, examples, odd_rows, sample_rows, tricky
 from tests.support.compare import assert_same_rows, records
 from tunelake.llm import queries
 from tunelake.llm.corpus import tokenizer_file
-from tunelake.llm.document_ids import TOKEN_TYPE, TextEncoder
+from tunelake.llm.document_ids import TOKEN_TYPE, TextEncoder, TokenizerFile
 from tunelake.llm.grammar import Grammar
 from tunelake.llm.token_shards import TokenStore, write_token_store
 
@@ -29,8 +30,8 @@ def stored_form():
 
 @pytest.fixture(scope="module", params=[TOKENIZER, "word_bpe_49k.json"])
 def encoders(request):
-    definition = tokenizer_file(request.param).read_text(encoding="utf-8")
-    return TextEncoder(definition), Tokenizer.from_str(definition)
+    path = tokenizer_file(request.param)
+    return TextEncoder(TokenizerFile.read(path)), Tokenizer.from_file(str(path))
 
 
 @examples
@@ -53,6 +54,11 @@ def test_a_grammar_gives_back_any_stretch(runs, start, stop):
     assert grammar.expand(start, stop).tolist() == tokens[start:stop]
 
 
+def test_a_tasks_tokenizer_is_freed_without_waiting_for_the_garbage_collector():
+    encoder = weakref.ref(TextEncoder(TokenizerFile.read(tokenizer_file(TOKENIZER))))
+    assert encoder() is None
+
+
 def test_rules_nest_and_the_more_frequent_of_two_overlapping_pairs_wins():
     grammar = Grammar.compress(np.array([1, 2, 3] * 4 + [4, 2, 3, 5, 2, 3]))
     assert grammar.rules[:2].tolist() == [[2, 3], [1, 6]] and grammar.rule_lengths[:2].tolist() == [2, 3]

@@ -102,7 +102,7 @@ class Encoder:
     def __init__(self, vocabulary: RankedVocabulary):
         self._vocabulary = vocabulary
         self._ranks = dict(zip(vocabulary.tokens.keys.to_pylist(), vocabulary.ids.tolist()))
-        self._merged = WordCache(self._merge)
+        self._merged = WordCache()
 
     def _merge(self, pieces: pa.Array) -> pa.ListArray:
         return pa.array([merge_bytes(piece, self._ranks) for piece in pieces.to_numpy(zero_copy_only=False)], ID_LISTS)
@@ -111,7 +111,7 @@ class Encoder:
         positions = self._vocabulary.tokens.find(pieces)
         hits, misses = np.flatnonzero(positions >= 0), np.flatnonzero(positions < 0)
         whole = pa.ListArray.from_arrays(np.arange(len(hits) + 1), self._vocabulary.ids[positions[hits]])
-        ids = pa.concat_arrays([whole, self._merged.ids_of(pieces.take(misses))])
+        ids = pa.concat_arrays([whole, self._merged.ids_of(pieces.take(misses), self._merge)])
         return ids.take(np.argsort(np.concatenate([hits, misses])))
 
     def _split_and_look_up(self, texts: pa.Array) -> pa.ListArray:

@@ -1,11 +1,11 @@
 """Token ids of whole documents from a `tokenizers` file, for the jobs that store or pack them."""
 
-import itertools
 import json
 import os
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -43,24 +43,45 @@ def _encodes_words_alone(definition: dict) -> bool:
     )
 
 
+@dataclass(frozen=True)
+class TokenizerFile:
+    """A tokenizer's `definition`, and what is worked out from it once so that no task has to parse it in Python.
+
+    Only for a tokenizer that can encode word by word: `token_bytes` has each id's length in bytes, and `marks` are
+    those at which words may be cut.
+    """
+
+    definition: bytes
+    token_bytes: np.ndarray | None = None
+    marks: str = ""
+
+    @classmethod
+    def read(cls, path: str | Path) -> "TokenizerFile":
+        """Read a `tokenizer.json`."""
+        content = Path(path).read_bytes()
+        definition = json.loads(content)
+        if not _encodes_words_alone(definition):
+            return cls(content)
+        added = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        # A byte-level vocabulary spells every byte as one character.
+        vocabulary = definition["model"]["vocab"] | added
+        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        return cls(content, token_bytes, "".join(sorted(set(string.punctuation).difference(*added))))
+
+
 class TextEncoder:
     """One task's tokenizer: the library's ids for whole texts, with nothing added, truncated or padded.
 
     With plain byte-level BPE the library is asked about each distinct word once, which is several times faster.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, file: TokenizerFile):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = Tokenizer.from_buffer(file.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = WordCache(self._encode_words) if _encodes_words_alone(json.loads(definition)) else None
-        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        self._marks = "".join(mark for mark in string.punctuation if mark not in added)
-        # A byte-level vocabulary spells every byte as one character.
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._token_bytes, self._marks, self._words = file.token_bytes, file.marks, WordCache()
 
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         encode = self._tokenizer.encode_batch_fast
@@ -76,7 +97,9 @@ class TextEncoder:
         return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids.to_numpy()]), offsets), ids)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        return encode_by_word(texts, self._words.ids_of, self._marks) if self._words else self._encode_texts(texts)
+        if self._token_bytes is None:
+            return self._encode_texts(texts)
+        return encode_by_word(texts, lambda words: self._words.ids_of(words, self._encode_words), self._marks)
 
 
 @dataclass(frozen=True)
@@ -97,14 +120,14 @@ class TokenRun:
         return cls(rows["part"][0].as_py(), rows["doc_id"], lengths + 1, tokens)
 
 
-def token_runs(batches: Iterable[pa.RecordBatch], definition: str, end_id: int, run_tokens: int) -> Iterator[TokenRun]:
+def token_runs(
+    batches: Iterable[pa.RecordBatch], tokenizer: TokenizerFile, end_id: int, run_tokens: int
+) -> Iterator[TokenRun]:
     """Encode one partition's (`part`, `doc_id`, `text`) into runs, each ended by the document that fills it."""
-    batches = iter(batches)
-    if (first := next(batches, None)) is None:
-        return
     keep_freed_memory()
-    encode, waiting, room = TextEncoder(definition), [], run_tokens
-    for batch in itertools.chain([first], batches):
+    encode, waiting, room = None, [], run_tokens
+    for batch in batches:
+        encode = encode or TextEncoder(tokenizer)
         for rows in bounded_slices(batch["text"], _SLICE_BYTES):
             encoded = batch[rows].select(["part", "doc_id"]).append_column("ids", encode(batch["text"][rows]))
             while len(encoded):

@@ -22,8 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tunelake.llm.arrays import offsets_of
 from tunelake.llm.corpus import text_or_empty
-from tunelake.llm.document_ids import TOKEN_TYPE, TokenRun, token_runs
-from tunelake.runtime.sizing import input_bytes, task_count
+from tunelake.llm.document_ids import TOKEN_TYPE, TokenizerFile, TokenRun, token_runs
+from tunelake.runtime.sizing import input_bytes
 
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
 _SEQUENCES = pa.schema(
@@ -36,8 +36,10 @@ _SEQUENCES = pa.schema(
     }
 )
 _SEQUENCES_PER_BATCH = 512
-# Every pool pads up to one sequence, so smaller partitions are merged.
+# Every task pads a sequence and learns the common words anew. So partitions are merged up to the first size, and up to
+# the second where that leaves no core idle.
 _MIN_PARTITION_BYTES = 2**20
+_GOOD_PARTITION_BYTES = 24 * 2**20
 
 
 class Piece(NamedTuple):
@@ -122,6 +124,12 @@ def _filled_sequences(pool: TokenRun, shape: SequenceShape, pad_id: int, serials
         }
 
 
+def _without_small_partitions(rows: DataFrame) -> DataFrame:
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    wanted = max(1, min(cores, size // _MIN_PARTITION_BYTES), size // _GOOD_PARTITION_BYTES)
+    return rows.coalesce(min(wanted, 2**31 - 1))
+
+
 def pack_sequences(
     documents: DataFrame,
     tokenizer_path: str | Path,
@@ -142,27 +150,24 @@ def pack_sequences(
 
     A pool ends with the document that brings it to `pool_tokens`, and has less than one sequence of padding. A null or
     empty text is `end_id` alone. Every row is packed, also one with a null or repeated id. The packing depends on which
-    rows share a partition but not on their order, so a task that runs again gives the same sequences.
+    rows share a partition but not on their order, so a task that runs again gives the same sequences. Other
+    columns are ignored, and no rows give none.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    tokenizer = TokenizerFile.read(tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         serials = itertools.count()
-        for pool in token_runs(batches, definition, end_id, pool_tokens):
+        for pool in token_runs(batches, tokenizer, end_id, pool_tokens):
             for rows in itertools.batched(_filled_sequences(pool, shape, pad_id, serials), _SEQUENCES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(rows), _SEQUENCES)
 
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
-    most_partitions = min(max(1, input_bytes(texts) // _MIN_PARTITION_BYTES), task_count(texts))
-    ordered = texts.coalesce(most_partitions).sortWithinPartitions("doc_id", "text")
+    ordered = _without_small_partitions(texts).sortWithinPartitions("doc_id", "text")
     return ordered.withColumn("part", F.spark_partition_id()).mapInArrow(pack, from_arrow_schema(_SEQUENCES))
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences: its fields, its `sequence_id` and its own `tokens`."""
-
-    def with_tokens(piece):
-        first, size = (piece[name] * TOKEN_TYPE.itemsize for name in ("offset", "length"))
-        return piece.withField("tokens", F.substring("tokens", (first + 1).cast("int"), size.cast("int")))
-
-    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_tokens)))
+    first, size = ((F.col(name) * TOKEN_TYPE.itemsize).cast("int") for name in ("offset", "length"))
+    pieces = sequences.select("sequence_id", F.inline("pieces"), "tokens")
+    return pieces.withColumn("tokens", F.substring("tokens", first + 1, size))

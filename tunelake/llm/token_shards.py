@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tunelake.llm.arrays import cut_bytes, offsets_of
 from tunelake.llm.corpus import text_or_empty
-from tunelake.llm.document_ids import token_runs
+from tunelake.llm.document_ids import TokenizerFile, token_runs
 from tunelake.llm.grammar import Grammar
 from tunelake.operators.ranking import sort_into_ranges
 from tunelake.runtime import files
@@ -106,11 +106,11 @@ def write_token_store(
     and rows that share an id follow each other in the order of their texts' hashes. Other columns are ignored, and
     no rows give an empty store.
     """
-    spark, definition = documents.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
+    spark, tokenizer = documents.sparkSession, TokenizerFile.read(tokenizer_path)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
-        for run in token_runs(batches, definition, end_id, shard_tokens):
+        for run in token_runs(batches, tokenizer, end_id, shard_tokens):
             place = {"part": [run.part], "part_offset": [offset], "n_tokens": [len(run.tokens)]}
             doc_ids = pa.ListArray.from_arrays([0, len(run.doc_ids)], run.doc_ids)
             grammar = Grammar.compress(run.tokens).to_bytes()

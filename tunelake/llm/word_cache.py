@@ -40,14 +40,17 @@ def encode_by_word(texts: pa.Array, ids_of: Kernel, marks: str = string.punctuat
 
 
 class WordCache:
-    """Wraps `encode`, which maps binary words to lists of ids, and keeps about `max_bytes` of its answers."""
+    """Keeps about `max_bytes` of binary words with their ids.
 
-    def __init__(self, encode: Kernel, max_bytes: int = 40 * 2**20):
-        self._encode, self._max_bytes = encode, max_bytes
+    It holds no reference to its encoder. That cycle would keep both alive in a reused worker, task after task.
+    """
+
+    def __init__(self, max_bytes: int = 40 * 2**20):
+        self._max_bytes = max_bytes
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
 
-    def ids_of(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each of some distinct words."""
+    def ids_of(self, words: pa.Array, encode: Kernel) -> pa.ListArray:
+        """The ids of each of some distinct words. Only the unknown ones are passed to `encode`."""
         while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
             # Frequent words turn up early, so the older ones are those worth keeping.
             kept = len(self._words) * 3 // 4
@@ -61,5 +64,5 @@ class WordCache:
             entries[new] = len(self._words) + np.arange(len(new))
             unseen = words.take(new)
             self._words = pa.concat_arrays([self._words, unseen])
-            self._ids = pa.concat_arrays([self._ids, self._encode(unseen)])
+            self._ids = pa.concat_arrays([self._ids, encode(unseen)])
         return self._ids.take(entries)
