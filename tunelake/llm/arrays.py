@@ -1,25 +1,43 @@
 """Running NumPy and Arrow kernels in tasks, on slices of a bounded size."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 Kernel = Callable[[pa.Array], pa.Array]
 
-# A kernel's working memory is some tens of times its input, and Spark's batches can hold 64 MB.
+# A kernel's working memory is some tens of times its input.
 SLICE_BYTES = 2 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A little under a whole number of slices, since a batch ends with the row that fills it.
+_BATCH_BYTES = 8_000_000
 
 
-def keep_freed_memory() -> None:
-    """Make this process reuse the memory of its temporary arrays, instead of faulting in new pages for each.
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python batches of a few MB, unless the session sets a size itself.
 
-    glibc's allocator hands large blocks straight back to the system, until it has seen a larger one freed.
+    JVM and worker each hold a batch several times over, which at Spark's 64 MB outweighs the work itself.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
+def with_lean_memory(task: Iterator) -> Iterator:
+    """Run a task's generator so that it reuses freed memory, and leaves none with the worker that outlives it."""
+    # glibc faults in new pages for every large temporary array, until it has seen a larger block freed.
     np.empty(31 * 2**20, np.uint8)
+    yield from task
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def offsets_of(lengths) -> np.ndarray:
@@ -71,11 +89,14 @@ def bounded_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice
 def apply_kernel(set_up: Callable[[], Kernel], values: Column, result_type: str) -> Column:
     """Map a column of strings or lists through a kernel, which `set_up` makes once for each task."""
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        keep_freed_memory()
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = set_up()
         for batch in batches:
             for rows in bounded_slices(batch):
                 yield kernel(batch[rows])
 
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return with_lean_memory(results(batches))
+
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(run, result_type)(values)

@@ -3,15 +3,18 @@
 import json
 import os
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tunelake.llm.arrays import bounded_slices, cut_bytes, flat_bytes, keep_freed_memory, offsets_of
+from tunelake.llm.arrays import bounded_slices, cut_bytes, flat_bytes, offsets_of, use_small_batches, with_lean_memory
 from tunelake.llm.word_cache import ID_LISTS, WordCache, encode_by_word, word_starts
 
 # How ids are laid out in binary columns: `numpy.frombuffer(value, TOKEN_TYPE)` reads them.
@@ -124,7 +127,6 @@ def token_runs(
     batches: Iterable[pa.RecordBatch], tokenizer: TokenizerFile, end_id: int, run_tokens: int
 ) -> Iterator[TokenRun]:
     """Encode one partition's (`part`, `doc_id`, `text`) into runs, each ended by the document that fills it."""
-    keep_freed_memory()
     encode, waiting, room = None, [], run_tokens
     for batch in batches:
         encode = encode or TextEncoder(tokenizer)
@@ -141,3 +143,10 @@ def token_runs(
                     yield run
     if waiting:
         yield TokenRun.of(waiting, end_id)
+
+
+def map_parts(texts: DataFrame, task: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """Run a generator over each partition's batches of (`part`, `doc_id`, `text`), `part` being its number."""
+    use_small_batches(texts.sparkSession)
+    numbered = texts.select(F.spark_partition_id().alias("part"), "doc_id", "text")
+    return numbered.mapInArrow(lambda batches: with_lean_memory(task(batches)), schema)

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tunelake.llm.arrays import offsets_of
 from tunelake.llm.corpus import text_or_empty
-from tunelake.llm.document_ids import TOKEN_TYPE, TokenizerFile, TokenRun, token_runs
+from tunelake.llm.document_ids import TOKEN_TYPE, TokenizerFile, TokenRun, map_parts, token_runs
 from tunelake.runtime.sizing import input_bytes
 
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
@@ -163,7 +163,7 @@ def pack_sequences(
 
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text"))
     ordered = _without_small_partitions(texts).sortWithinPartitions("doc_id", "text")
-    return ordered.withColumn("part", F.spark_partition_id()).mapInArrow(pack, from_arrow_schema(_SEQUENCES))
+    return map_parts(ordered, pack, from_arrow_schema(_SEQUENCES))
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

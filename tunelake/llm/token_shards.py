@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tunelake.llm.arrays import cut_bytes, offsets_of
 from tunelake.llm.corpus import text_or_empty
-from tunelake.llm.document_ids import TokenizerFile, token_runs
+from tunelake.llm.document_ids import TokenizerFile, map_parts, token_runs
 from tunelake.llm.grammar import Grammar
 from tunelake.operators.ranking import sort_into_ranges
 from tunelake.runtime import files
@@ -121,8 +121,7 @@ def write_token_store(
     # The input partition as the last key lets the ranges split even a flood of identical rows.
     keyed = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = sort_into_ranges(keyed, [F.asc_nulls_last("doc_id"), "text_hash", "origin"])
-    shards = ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text").mapInArrow(compress, _SHARDS)
-    shards.write.options(**_ROW_GROUPS).parquet(f"{path}/shards")
+    map_parts(ordered, compress, _SHARDS).write.options(**_ROW_GROUPS).parquet(f"{path}/shards")
 
     sizes = dict(spark.read.schema(_SHARDS).parquet(f"{path}/shards").groupBy("part").sum("n_tokens").collect())
     part_starts = offsets_of([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)])
