@@ -84,6 +84,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(file.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The library's own word cache outlives its tokenizer, and would pile up in a reused worker.
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            self._tokenizer.model._resize_cache(0)
         self._token_bytes, self._marks, self._words = file.token_bytes, file.marks, WordCache()
 
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
