@@ -5,8 +5,9 @@ from tunelake.runtime.scratch import shared_folder
 
 
 def scratch_folders(spark):
-    """The names of the scratch tables that exist just now."""
-    return {name for name in files.list_names(spark, shared_folder(spark)) if "-scratch-" in name}
+    """The names of this application's scratch tables. Others may use the same shared folder."""
+    own = f"-scratch-{spark.sparkContext.applicationId}-"
+    return {name for name in files.list_names(spark, shared_folder(spark)) if own in name}
 
 
 def jobs_so_far(spark):

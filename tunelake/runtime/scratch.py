@@ -41,7 +41,7 @@ class _ScratchTable:
 
     def __init__(self, frame: DataFrame):
         spark = frame.sparkSession
-        path = fresh_folder(spark, "scratch")
+        path = fresh_folder(spark, f"scratch-{spark.sparkContext.applicationId}")
         self._system, self._folder = files.resolve(spark, path)
         self._system.mkdirs(self._folder)
         self._system.deleteOnExit(self._folder)
