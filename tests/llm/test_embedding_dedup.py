@@ -12,6 +12,7 @@ from tests.support.compare import assert_same_rows
 from tunelake.llm import queries, sql
 from tunelake.llm.embedding_dedup import embedding_groups
 from tunelake.llm.projection_forest import Forest
+from tunelake.llm.sign_sketch import SKETCH, SKETCH_BITS, close_sets, sketch_radius, sketches_of
 
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
 
@@ -42,6 +43,36 @@ def test_deep_trees_and_tiled_clumps_count_every_link_once(spark):
     assert_same_rows(embedding_groups(rows, forest=Forest(leaf_size=64), block_rows=60), expected)
 
 
+def test_sketches_of_pairs_at_the_threshold_lie_within_the_radius():
+    random = np.random.default_rng(2)
+    planes, _ = np.linalg.qr(random.normal(size=(20_000, 16, 2)))
+    directions = random.normal(size=(16, SKETCH_BITS))
+    first, second = (sketches_of(planes @ [cosine, (1 - cosine**2) ** 0.5] @ directions) for cosine in (1, 0.98))
+    distances = sum(np.bitwise_count((first[name] ^ second[name]).view(np.uint64)) for name in SKETCH)
+    assert distances.max() <= sketch_radius(0.98) < SKETCH_BITS / 4
+
+
+def test_close_sets_follow_chains_but_stay_within_a_leaf():
+    def leaf(*members):
+        return [dict(zip(["node", *SKETCH], member)) for member in members]
+
+    chain = leaf((9, 0, 0), (5, -1, -1), (7, 1, 1), (8, 1, 0))
+    leaves = pa.array([chain, leaf((1, 0, 0)), leaf((3, -1, 0), (2, -2, 0))])
+    assert close_sets(leaves, radius=1).to_pylist() == [[7, 8, 9], [2, 3]]
+    assert close_sets(leaves, radius=0).to_pylist() == []
+
+
+def test_only_likely_duplicates_become_candidates_and_each_set_once(spark):
+    random = np.random.default_rng(3)
+    loners = random.normal(size=(1500, 128))
+    vectors = np.concatenate([loners, loners[:50] + 0.15 * random.normal(size=(50, 128))])
+    points = pa.table({"node": range(len(vectors)), "root": [0] * len(vectors), "vector": list(vectors)})
+    sets = Forest().candidates(spark.createDataFrame(points), 0.98).groupBy("bucket").agg(F.collect_list("node"))
+    found = [sorted(nodes) for _, nodes in sets.collect()]
+    assert all(found.count([node, node + len(loners)]) == 1 for node in range(50))
+    assert len(found) < 100
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [float("inf"), 1.0], [1.0, None, 0.0]] * 2
     rows = [(number, vector, 0) for number, vector in enumerate(unusable, 20)]

@@ -1,8 +1,9 @@
 """Group embeddings that point almost the same way, as those of paraphrased or lightly edited documents do.
 
-A `Forest` brings likely neighbours into common leaves, where all cosines are computed exactly. A pair that shares
-several leaves counts only in the lowest of them, so that links can be counted and joined into groups where they are
-found, and no list of pairs is ever written.
+A `Forest` brings likely neighbours into common leaves, where their sketches are compared. Only those that stay close
+fetch their vectors, and in each bucket of such candidates all cosines are computed exactly. A pair that shares several
+buckets counts only in the lowest of them, so that links can be counted and joined into groups where they are found,
+and no list of pairs is ever written.
 """
 
 import functools
@@ -19,7 +20,7 @@ from tunelake.operators.joins import lookup_join
 from tunelake.runtime.scratch import materialize, stores_result
 
 _DIGEST = ["digest_high", "digest_low"]
-_LEAVES_PER_PRODUCT = 1024
+_BUCKETS_PER_PRODUCT = 1024
 
 
 def _has_direction(vector: Column) -> Column:
@@ -27,14 +28,14 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < float("inf")) & F.exists(vector, lambda value: value != 0)
 
 
-def _share_a_lower_leaf(leaf: int, first: pa.ListArray, second: pa.ListArray) -> np.ndarray:
-    """For each list of leaves in `first` and each in `second`, whether they have one below `leaf` in common."""
-    leaves = [lists.flatten().to_numpy() for lists in (first, second)]
-    common = np.intersect1d(*(own[own < leaf] for own in leaves))
+def _share_a_lower_bucket(bucket: int, first: pa.ListArray, second: pa.ListArray) -> np.ndarray:
+    """For each list of buckets in `first` and each in `second`, whether they have one below `bucket` in common."""
+    buckets = [lists.flatten().to_numpy() for lists in (first, second)]
+    common = np.intersect1d(*(own[own < bucket] for own in buckets))
     shared = np.zeros((len(first), len(second)), bool)
-    for start in range(0, len(common), _LEAVES_PER_PRODUCT):
-        columns, incidences = common[start : start + _LEAVES_PER_PRODUCT], []
-        for lists, own in zip((first, second), leaves):
+    for start in range(0, len(common), _BUCKETS_PER_PRODUCT):
+        columns, incidences = common[start : start + _BUCKETS_PER_PRODUCT], []
+        for lists, own in zip((first, second), buckets):
             listed, incidence = np.isin(own, columns), np.zeros((len(lists), len(columns)), np.float32)
             incidence[lists.value_parent_indices().to_numpy()[listed], np.searchsorted(columns, own[listed])] = 1
             incidences.append(incidence)
@@ -51,8 +52,8 @@ def _verify(threshold: float, tile: pa.Table, first: np.ndarray, second: np.ndar
         close = np.triu(close, 1)
     if close.any():
         rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
-        lists = (tile["leaves"].combine_chunks().take(side) for side in (first[rows], second[columns]))
-        close[np.ix_(rows, columns)] &= ~_share_a_lower_leaf(tile["bucket"][0].as_py(), *lists)
+        lists = (tile["buckets"].combine_chunks().take(side) for side in (first[rows], second[columns]))
+        close[np.ix_(rows, columns)] &= ~_share_a_lower_bucket(tile["bucket"][0].as_py(), *lists)
 
     nodes, copies, links = tile["node"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
     left, right = (side[places] for side, places in zip((first, second), np.nonzero(close)))
@@ -63,14 +64,14 @@ def _verify(threshold: float, tile: pa.Table, first: np.ndarray, second: np.ndar
     return pa.table({"node": nodes, "links": links, "dst": reached}).filter(links > 0)
 
 
-def _links_in_leaves(points: DataFrame, leaves: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    own_leaves = leaves.groupBy("node").agg(F.collect_list("bucket").alias("leaves"))
+def _verified_links(points: DataFrame, candidates: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    own_buckets = candidates.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
     return compare_in_tiles(
-        leaves.withColumn("visiting", F.lit(False)),
+        candidates.withColumn("visiting", F.lit(False)),
         functools.partial(_verify, threshold),
         "node long, links long, dst long",
         block_rows=block_rows,
-        payload=points.select("node", "vector", "copies").join(own_leaves, "node"),
+        payload=points.select("node", "vector", "copies").join(own_buckets, "node"),
     )
 
 
@@ -109,7 +110,7 @@ def embedding_groups(
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    found = materialize(_links_in_leaves(points, forest.leaves(points, threshold), threshold, block_rows))
+    found = materialize(_verified_links(points, forest.candidates(points, threshold), threshold, block_rows))
     link_counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     counted = points.drop("root", "vector").join(link_counts, "node", "left")
     groups = with_component_id(counted, found.withColumnRenamed("node", "src"))

@@ -5,6 +5,7 @@ Every split is a random hyperplane through the origin, and a vector close to it
 of its path, so the trees are never stored or sent: all that the cluster must agree on is how many vectors a node has.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.llm.arrays import bounded_slices, places_within
+from tunelake.llm.sign_sketch import SKETCH, screened, sketches_of
 from tunelake.operators.aggregates import stack_rows
 from tunelake.operators.joins import lookup_join
 from tunelake.runtime.scratch import materialize, stores_result
 
 _DIRECTIONS = 1024
 _COMPONENTS_PER_SLICE = 2**15
+_MEMBERS = ", ".join(f"{name} long" for name in ("bucket", "node", "parent_size", *SKETCH))
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -49,7 +52,8 @@ def _descend(rows: pa.RecordBatch, directions: np.ndarray, margin: float) -> pa.
         left, right = is_open & (side <= margin), is_open & (side > -margin)
         row = np.concatenate([row[~is_open], row[left], row[right]])
         node = np.concatenate([node[~is_open], _children(node[left], 0), _children(node[right], 1)])
-    return pa.record_batch({"bucket": node, "node": rows["node"].take(row), "parent_size": rows["size"].take(row)})
+    members = {"bucket": node, "node": rows["node"].take(row), "parent_size": rows["size"].take(row)}
+    return pa.record_batch(members | {name: bits[row] for name, bits in sketches_of(projections).items()})
 
 
 @dataclass(frozen=True)
@@ -66,12 +70,14 @@ class Forest:
     seed: int = 0
 
     @stores_result
-    def leaves(self, points: DataFrame, threshold: float) -> DataFrame:
-        """Each leaf's vectors as (`bucket`, `node`), for stored `points` (`node`, `root`, `vector`).
+    def candidates(self, points: DataFrame, threshold: float) -> DataFrame:
+        """Sets of vectors that may link, as (`bucket`, `node`), for stored `points` (`node`, `root`, `vector`).
 
         Points under one `root` have one length. A round counts the open nodes, and sends the vectors of each crowded
         one down as many levels as should leave its descendants half full. One that still holds most of its ancestor's
         vectors is a clump that no hyperplane parts, and stays a leaf however large; so every round halves the sizes.
+
+        Clumps, and roots too small to split, are candidates as a whole. All other leaves are `screened`.
         """
         seed, margin = self.seed, self.spill * math.sqrt(2 - 2 * threshold)
         kept_per_side = (1 + math.erf(margin / math.sqrt(2))) / 2
@@ -79,6 +85,7 @@ class Forest:
             raise ValueError(f"a spill of {self.spill} copies too many vectors at cosine {threshold}; lower it")
         size, parent_size = F.col("size"), F.col("parent_size")
         plan = {
+            "splits": parent_size.isNull() | (2 * size <= parent_size),
             "levels": F.ceil(F.log(1 / kept_per_side, 2 * size / self.leaf_size)),
             "branches": F.when(parent_size.isNull(), self.trees).otherwise(1),
         }
@@ -92,16 +99,22 @@ class Forest:
                     for rows in bounded_slices(alike["vector"], _COMPONENTS_PER_SLICE):
                         yield _descend(alike[rows], directions, margin)
 
-        members = points.select(F.col("root").alias("bucket"), "node", F.lit(None).cast("long").alias("parent_size"))
-        finished = []
-        while True:
+        members = points.select(F.col("root").alias("bucket"), "node", "vector")
+        members, whole, leaves = members.withColumn("parent_size", F.lit(None).cast("long")), [], []
+        for depth in itertools.count():
             sizes = members.groupBy("bucket", parent_size).agg(F.count("*").alias("size"))
-            splittable = sizes.where((size > self.leaf_size) & (parent_size.isNull() | (2 * size <= parent_size)))
-            crowded = materialize(splittable.withColumns(plan).drop("parent_size"))
-            members = members.drop("parent_size")
-            if crowded.isEmpty():
-                return stack_rows([*finished, members])
-            finished.append(lookup_join(members, crowded, ["bucket"], "anti", spread_by="node"))
-            moving = lookup_join(members, crowded, ["bucket"], spread_by="node")
-            placed = moving.join(points.select("node", "vector"), "node")
-            members = materialize(placed.mapInArrow(descend, "bucket long, node long, parent_size long"))
+            crowded = materialize(sizes.where(size > self.leaf_size).withColumns(plan).drop("parent_size"))
+            members, verdicts = members.drop("parent_size"), crowded.agg(F.collect_set("splits")).first()[0]
+            (leaves if depth else whole).append(lookup_join(members, crowded, ["bucket"], "anti", spread_by="node"))
+            if not all(verdicts):
+                whole.append(lookup_join(members, crowded.where("not splits"), ["bucket"], "semi", spread_by="node"))
+            if not any(verdicts):
+                break
+            moving = lookup_join(members.drop(*SKETCH), crowded.where("splits"), ["bucket"], spread_by="node")
+            if depth:
+                # Usually few are left to move, and once they are measured their vectors are fetched without a shuffle.
+                moving = materialize(moving).join(points.select("node", "vector"), "node")
+            members = materialize(moving.mapInArrow(descend, _MEMBERS))
+        if leaves:
+            whole.append(screened(stack_rows(leaves), threshold))
+        return stack_rows([part.select("bucket", "node") for part in whole])
