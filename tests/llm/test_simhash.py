@@ -47,6 +47,13 @@ def test_stars_connect_what_the_links_do(links):
     assert [stars.get(node, node) for node in range(20)] == list(map(min, groups_by_hand(20, links)))
 
 
+def test_shingles_reach_across_the_stretches_of_a_long_text(spark):
+    gap, long_word = " " * 140_000, "x" * 70_000
+    texts = [gap.join("abcde"[:count]) for count in (2, 3, 4, 5)] + [f"a {long_word} b c {long_word}", "a " * 100_000]
+    found = near_duplicate_groups(documents(spark, list(enumerate(texts)))).select("doc_id", "fingerprint")
+    assert_same_rows(found, enumerate(signed(fingerprint_by_hand(text)) for text in texts))
+
+
 def test_a_chain_that_spans_tasks_is_one_component(spark):
     links = spark.range(39, numPartitions=3).selectExpr("id AS src", "id + 1 AS dst")
     named = with_component_id(spark.range(41).selectExpr("id AS node", "100 - id AS first_id"), links, 14)

@@ -7,6 +7,8 @@ enumerates that small ball around each of its segments, fetches the buckets that
 
 import functools
 import itertools
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,18 +28,26 @@ from tunelake.runtime.sizing import is_small
 
 _BITS = 64
 _SEED = 42
-_SHINGLES_PER_VOTE = 2**15
+# A text is read in stretches that end with a word, and have so few words that their votes fit 16 bits.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shingles = zip(*(itertools.islice(words, place, None) for place in range(min(shingle_words, len(words)))))
+def _votes(shingles: Iterable[Sequence[bytes]]) -> np.ndarray:
+    """For each bit, how many more of the shingles' hashes have it set than clear."""
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), itertools.repeat(_SEED)), "<u8")
-    votes = np.zeros(_BITS, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_PER_VOTE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_PER_VOTE].view(np.uint8))
-        votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).tobytes()
+    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
+    return ones * np.int64(2) - len(hashes)
+
+
+def _fingerprint(text: bytes, shingle_words: int) -> bytes:
+    votes, words, n_words = np.zeros(_BITS, np.int64), [], 0
+    for stretch in _STRETCH.finditer(text):
+        new_words = stretch[0].lower().split()
+        words, n_words = words[max(0, len(words) - shingle_words + 1) :] + new_words, n_words + len(new_words)
+        votes += _votes(zip(*(itertools.islice(words, place, None) for place in range(shingle_words))))
+    if 0 < n_words < shingle_words:
+        votes = _votes([words])
+    return np.packbits(votes > 0).tobytes()
 
 
 def fingerprint(text: ColumnOrName, shingle_words: int = 3) -> Column:
