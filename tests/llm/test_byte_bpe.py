@@ -15,7 +15,7 @@ from tunelake.llm import queries
 from tunelake.llm.byte_bpe import SPLIT_PATTERN, Encoder, RankedVocabulary, decode, encode, merge_bytes
 from tunelake.llm.corpus import tokenizer_file
 from tunelake.llm.perfect_hash import PerfectHash
-from tunelake.llm.word_cache import ID_LISTS, WordCache
+from tunelake.llm.word_cache import ID_LISTS, WordCache, encode_by_word
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -76,6 +76,15 @@ def test_ids_equal_the_librarys(encoder, library, texts):
     assert encoder(pa.array(texts)).to_pylist() == list(map(library, texts))
 
 
+@examples
+@given(texts=st.lists(tricky_texts, min_size=1, max_size=5), stretch_bytes=st.integers(1, 20))
+def test_ids_do_not_depend_on_where_stretches_end(library, texts, stretch_bytes):
+    def ids_of(words):
+        return pa.array([library(word.decode()) for word in words.to_pylist()], ID_LISTS)
+
+    assert encode_by_word(pa.array(texts), ids_of, stretch_bytes=stretch_bytes).to_pylist() == list(map(library, texts))
+
+
 def test_odd_rows_make_an_exact_round_trip(spark, vocabulary, library):
     rows = [*odd_rows(), (60, "a" * 20_000 + " " * 5000)]
     encoded = documents(spark, rows, ["ids"]).withColumn("ids", encode("text", vocabulary))

@@ -1,17 +1,20 @@
 """Tokenizing each distinct word once within a task, since most of a text's words have been seen before."""
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tunelake.llm.arrays import Kernel, cut_bytes, flat_bytes, is_one_of, join_lists
+from tunelake.llm.arrays import Kernel, cut_bytes, flat_bytes, is_one_of
 
 ID_LISTS = pa.list_(pa.int32())
 
 # The last byte but one of every white space character beyond ASCII.
 _HINTS_AT_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+# How far back `word_starts` looks.
+_CONTEXT_BYTES = 2
 
 
 def word_starts(data: np.ndarray, marks: str = string.punctuation) -> np.ndarray:
@@ -29,14 +32,32 @@ def word_starts(data: np.ndarray, marks: str = string.punctuation) -> np.ndarray
     return starts
 
 
-def encode_by_word(texts: pa.Array, ids_of: Kernel, marks: str = string.punctuation) -> pa.ListArray:
-    """Cut texts at their `word_starts`, ask `ids_of` about the distinct words, and join each text's ids."""
+def _word_cuts(data: np.ndarray, offsets: np.ndarray, marks: str, stretch_bytes: int) -> Iterator[np.ndarray]:
+    """Where words and texts begin, a stretch at a time. A word that overruns its stretch goes with a later one."""
+    cuts = offsets[:0]
+    for start in range(0, len(data) + 1, stretch_bytes):
+        context, stop = min(start, _CONTEXT_BYTES), start + stretch_bytes
+        is_cut = word_starts(data[start - context : stop], marks)[context : context + stretch_bytes]
+        is_cut[offsets[(start <= offsets) & (offsets < stop)] - start] = True
+        cuts = np.concatenate([cuts[-1:], start + np.flatnonzero(is_cut)])
+        yield cuts
+
+
+def encode_by_word(
+    texts: pa.Array, ids_of: Kernel, marks: str = string.punctuation, stretch_bytes: int = 4 * 2**20
+) -> pa.ListArray:
+    """Cut texts at their `word_starts`, ask `ids_of` about the distinct words, and join each text's ids.
+
+    Beside the texts and their ids, memory follows `stretch_bytes`, however long a text is.
+    """
     data, offsets = flat_bytes(texts)
-    is_cut = word_starts(data, marks)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = cut_bytes(data, cuts).dictionary_encode()
-    return join_lists(ids_of(words.dictionary).take(words.indices), np.searchsorted(cuts, offsets))
+    ids, ids_before = [], np.zeros(len(offsets), np.int64)
+    for cuts in _word_cuts(data, offsets, marks, stretch_bytes):
+        words = cut_bytes(data, cuts).dictionary_encode()
+        by_word = ids_of(words.dictionary).take(words.indices)
+        ids_before += by_word.offsets.to_numpy()[np.searchsorted(cuts[:-1], offsets)]
+        ids.append(by_word.values)
+    return pa.ListArray.from_arrays(ids_before, pa.concat_arrays(ids))
 
 
 class WordCache:
