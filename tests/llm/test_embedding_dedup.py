@@ -10,6 +10,7 @@ from tests.llm.support import assert_matches_sql, groups_by_hand
 from tests.support.build import NAN
 from tests.support.compare import assert_same_rows
 from tunelake.llm import queries, sql
+from tunelake.llm.cliques import find_cliques
 from tunelake.llm.embedding_dedup import embedding_groups
 from tunelake.llm.projection_forest import Forest
 from tunelake.llm.sign_sketch import SKETCH, SKETCH_BITS, close_sets, sketch_radius, sketches_of
@@ -30,17 +31,42 @@ def clumpy_vectors():
     return np.concatenate([loners, partners, clump, clump[:25], clump[:25]]).astype(np.float32)
 
 
-@pytest.mark.usefixtures("no_broadcast")
-def test_deep_trees_and_tiled_clumps_count_every_link_once(spark):
-    vectors = clumpy_vectors()
-    labels = np.arange(len(vectors)) % 5 == 0
+def groups_of_all_pairs(vectors, labels):
     units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(vectors), dtype=bool)
     names = map(min, groups_by_hand(len(vectors), np.argwhere(linked)))
-    expected = [(item, int(linked[item].sum()), name, name == item) for item, name in enumerate(names)]
+    return [(item, int(linked[item].sum()), name, name == item) for item, name in enumerate(names)]
+
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_deep_trees_and_tiled_clumps_count_every_link_once(spark):
+    vectors = clumpy_vectors()
+    labels = np.arange(len(vectors)) % 5 == 0
     rows = spark.createDataFrame(table(zip(range(len(vectors)), vectors, labels.astype(int))))
-    assert_same_rows(embedding_groups(rows, forest=Forest(leaf_size=64), block_rows=60), expected)
+    found = embedding_groups(rows, forest=Forest(leaf_size=64), block_rows=60)
+    assert_same_rows(found, groups_of_all_pairs(vectors, labels))
+
+
+def test_links_within_and_around_cliques_count_once(spark):
+    """Label 0 is a clump that thins out from its centre, with exact copies. Label 1 is nothing but a clique."""
+    random = np.random.default_rng(4)
+    spreads = np.concatenate([np.linspace(0.01, 0.2, 400), np.full(200, 0.02)])
+    clumps = random.normal(size=24) + spreads[:, None] * random.normal(size=(600, 24))
+    clumps *= random.uniform(1, 9, (600, 1))
+    vectors = np.concatenate([clumps[:400:10], clumps]).astype(np.float32)
+    labels = np.repeat([0, 1], [440, 200])
+    rows = spark.createDataFrame(table(zip(range(len(vectors)), vectors, labels)))
+    found = embedding_groups(rows, forest=Forest(leaf_size=64), block_rows=50)
+    assert_same_rows(found, groups_of_all_pairs(vectors, labels))
+
+
+def test_a_clique_reaches_half_the_linking_angle_from_its_centre(spark):
+    angles = np.arccos(0.98) * np.array([-0.51, -0.49, 0, 0.49, 0.51])
+    vectors = [*(1e300 * np.column_stack([np.cos(angles), np.sin(angles)])).tolist(), [1.0, 0.0], [-1.0, 0.0]]
+    points = spark.createDataFrame(pa.table({"node": range(7), "copies": [1] * 7, "vector": vectors}))
+    sizes = [5] * 5 + [2] * 2
+    crowded = spark.createDataFrame(pa.table({"bucket": sizes, "size": sizes, "node": range(7)}))
+    assert_same_rows(find_cliques(points, crowded, 0.98), [(5, node, 1) for node in (1, 2, 3)])
 
 
 def test_sketches_of_pairs_at_the_threshold_lie_within_the_radius():

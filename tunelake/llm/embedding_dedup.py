@@ -3,7 +3,7 @@
 A `Forest` brings likely neighbours into common leaves, where their sketches are compared. Only those that stay close
 fetch their vectors, and in each bucket of such candidates all cosines are computed exactly. A pair that shares several
 buckets counts only in the lowest of them, so that links can be counted and joined into groups where they are found,
-and no list of pairs is ever written.
+and no list of pairs is ever written. Links within the cliques of crowded buckets are counted without any comparison.
 """
 
 import functools
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.llm.cliques import find_cliques, links_within, with_clique_as_visitors
 from tunelake.llm.components import star_links, with_component_id
 from tunelake.llm.projection_forest import Forest, as_matrix
 from tunelake.llm.tiles import compare_in_tiles
@@ -20,7 +21,10 @@ from tunelake.operators.joins import lookup_join
 from tunelake.runtime.scratch import materialize, stores_result
 
 _DIGEST = ["digest_high", "digest_low"]
+_LINKS = "node long, links long, dst long"
 _BUCKETS_PER_PRODUCT = 1024
+# A bucket of so few blocks is compared faster than its clique is found.
+_MAX_PLAIN_BLOCKS = 2
 
 
 def _has_direction(vector: Column) -> Column:
@@ -44,10 +48,13 @@ def _share_a_lower_bucket(bucket: int, first: pa.ListArray, second: pa.ListArray
 
 
 def _verify(threshold: float, tile: pa.Table, first: np.ndarray, second: np.ndarray) -> pa.Table:
-    """For each `node` that has links here: their number, and the lowest node `dst` that it reaches over them."""
+    """For each `node` with links here beyond its clique: their number, and the lowest node `dst` that they reach."""
     matrix = as_matrix(tile["vector"].combine_chunks())
     norms = np.linalg.norm(matrix, axis=1)
     close = matrix[first] @ matrix[second].T / np.outer(norms[first], norms[second]) >= threshold
+    if "clique" in tile.column_names:
+        cliques, in_clique = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_valid().to_numpy()
+        close &= (cliques[first, None] != cliques[second]) | ~np.outer(in_clique[first], in_clique[second])
     if first is second:
         close = np.triu(close, 1)
     if close.any():
@@ -65,14 +72,21 @@ def _verify(threshold: float, tile: pa.Table, first: np.ndarray, second: np.ndar
 
 
 def _verified_links(points: DataFrame, candidates: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Rows (`node`, `links`, `dst`) that add up to each node's links, and connect all that links do."""
+
+    def in_tiles(entries: DataFrame, payload: DataFrame) -> DataFrame:
+        verify = functools.partial(_verify, threshold)
+        return compare_in_tiles(entries, verify, _LINKS, block_rows=block_rows, payload=payload)
+
     own_buckets = candidates.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
-    return compare_in_tiles(
-        candidates.withColumn("visiting", F.lit(False)),
-        functools.partial(_verify, threshold),
-        "node long, links long, dst long",
-        block_rows=block_rows,
-        payload=points.select("node", "vector", "copies").join(own_buckets, "node"),
-    )
+    payload = points.select("node", "vector", "copies").join(own_buckets, "node")
+    sizes = candidates.groupBy("bucket").agg(F.count("*").alias("size"))
+    crowded = materialize(sizes.where(F.col("size") > _MAX_PLAIN_BLOCKS * block_rows))
+    if crowded.isEmpty():
+        return in_tiles(candidates.withColumn("visiting", F.lit(False)), payload)
+    cliques = find_cliques(points, lookup_join(candidates, crowded, ["bucket"], spread_by="node"), threshold)
+    payload = payload.join(cliques.select("node", "clique"), "node", "left")
+    return in_tiles(with_clique_as_visitors(candidates, cliques), payload).union(links_within(cliques))
 
 
 @stores_result

@@ -20,12 +20,12 @@ TileComparison = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
 
 
 def _dealt_into_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
-    """Each entry that isn't alone in its bucket, with its `block` and the number of blocks that it meets."""
+    """Each entry that has another to meet in its bucket, with its `block` and the number of blocks that it meets."""
     visiting, own, guest = F.col("visiting"), F.col("own_blocks"), F.col("guest_blocks")
     blocks = [F.ceil(F.count_if(flag) / block_rows).cast("int") for flag in (~visiting, visiting)]
     sizes = entries.groupBy("bucket").agg(F.count("*"), *blocks).toDF("bucket", "size", "own_blocks", "guest_blocks")
-    lot = F.hash("node")
-    return lookup_join(entries, materialize(sizes.where(F.col("size") > 1)), ["bucket"], spread_by="node").select(
+    lot, with_pairs = F.hash("node"), materialize(sizes.where((F.col("size") > 1) & (own > 0)))
+    return lookup_join(entries, with_pairs, ["bucket"], spread_by="node").select(
         "bucket",
         "node",
         F.when(visiting, own + F.pmod(lot, guest)).otherwise(F.pmod(lot, own)).alias("block"),
