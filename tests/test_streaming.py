@@ -155,7 +155,7 @@ def test_a_batch_looks_back_only_at_nearby_days(spark, lake):
     [(totals.start_monthly_totals, "track_snapshots"), (popularity.start_rising_artists, "artist_snapshots")],
 )
 def test_a_batch_does_not_read_the_batches_before_it(spark, inbox, lake, start, table):
-    box, batches, size = inbox(table), 12, 200
+    box, batches, size = inbox(table), 30, 200
     for batch in range(batches):
         box.deliver([pull(f"{batch}-{number}", "2024-01", 1, 5 * number) for number in range(size)])
     first_job = jobs_so_far(spark)
