@@ -22,3 +22,22 @@ def rows_read_since(spark, first_job):
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, jobs_so_far(spark)))
     stages = {stage for job in jobs if job for stage in job.stageIds}
     return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def _stages_since(spark, first_job):
+    """A long session forgets skipped stages first. They have moved no rows."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, jobs_so_far(spark)))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def rows_shuffled_since(spark, first_job):
+    """The rows that the jobs from `first_job` on have written to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_since(spark, first_job))
+
+
+def rows_per_task_since(spark, first_job):
+    """The most shuffled rows that any stage from `first_job` on has read per task."""
+    return max(stage.shuffleReadRecords() / max(1, stage.numTasks()) for stage in _stages_since(spark, first_job))

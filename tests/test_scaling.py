@@ -4,11 +4,18 @@ import gc
 import re
 import time
 
+import pytest
 from pyspark.ml.recommendation import ALS
 
-from tests.support.build import artist, frame, track
+from tests.support.build import artist, frame, pull, track, write_catalog
+from tests.support.compare import assert_matches_sql
+from tests.support.measure import jobs_so_far, rows_per_task_since
 from tunelake.models.embeddings import embed_artists
+from tunelake.runtime import sizing
 from tunelake.runtime.session import releasing_shuffles
+from tunelake.streaming import queries as streams
+from tunelake.streaming import sql as stream_sql
+from tunelake.streaming.feeds import Feed, start
 
 
 def test_embeddings_do_not_hold_on_to_the_shuffles_of_earlier_iterations(spark, monkeypatch):
@@ -40,3 +47,40 @@ def test_a_finished_shuffle_is_released_while_a_job_goes_on(spark):
         while shuffles.containsShuffle(shuffle_id) and time.monotonic() < deadline:
             time.sleep(0.2)
         assert not shuffles.containsShuffle(shuffle_id)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Let a few kilobytes stand for the input that one task can hold."""
+    monkeypatch.setattr(sizing, "HELD_BYTES_PER_TASK", 2048)
+
+
+def _pulls(ids, months, **values):
+    return [
+        pull(f"e{number}", f"2024-{measured:02}", number * measured % 100, number / 100, **values)
+        for measured in range(1, months + 1)
+        for number in range(ids)
+    ]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_the_state_of_monthly_totals_is_as_wide_as_the_backlog_needs(spark, tmp_path):
+    data_dir, first_job = write_catalog(tmp_path, track_snapshots=_pulls(3000, 1)), jobs_so_far(spark)
+    totals = streams.stream_monthly_totals(spark, data_dir)
+    assert rows_per_task_since(spark, first_job) < 400
+    assert_matches_sql(totals, data_dir, stream_sql.STREAM_MONTHLY_TOTALS)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_split_stream_reads_small_splits_and_leaves_the_session_as_it_was(spark, tmp_path, lake):
+    feed = Feed.of_table(spark, write_catalog(tmp_path, track_snapshots=_pulls(3000, 1)), "track_snapshots")
+    settings, batches = spark.conf.getAll, []
+    stream = feed.split_stream()
+    assert spark.conf.getAll == settings and not spark.catalog.listTables("global_temp", "feed_*")
+
+    def note(rows, batch_id):
+        batches.append((rows.rdd.getNumPartitions(), rows.count()))
+
+    start(stream.writeStream.foreachBatch(note), lake, "splits", None).awaitTermination()
+    ((splits, count),) = batches
+    assert splits >= 3 and count == 3000

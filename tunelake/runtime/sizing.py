@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BYTES_PER_TASK = 64 * 2**20
+# A narrow row takes about ten bytes in Parquet, and over a hundred in each sort or hash table of a task that holds it.
+HELD_BYTES_PER_TASK = 4 * 2**20
 
 # Less input than this isn't worth a task of its own, however costly its rows are.
 _MIN_BYTES_PER_TASK = 128 * 2**10
@@ -30,16 +32,24 @@ def is_small(frame: DataFrame) -> bool:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
-def task_count(frame: DataFrame) -> int:
+def task_count(frame: DataFrame, *, held: bool = False) -> int:
     """Choose a partition count for `frame`: about one per 64 MB of input, in whole waves over the cores.
 
+    It is one per 4 MB if narrow rows are all `held` in memory, as by a chain of sorts or an aggregation on fine keys.
     A small input gets no more than the shuffle width, and one of unknown size gets exactly that.
     """
     spark, size = frame.sparkSession, input_bytes(frame)
     cores, width = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
     if size >= _UNKNOWN_BYTES:
         return width
-    return cores * round(size / BYTES_PER_TASK / cores) or max(min(cores, width), math.ceil(size / BYTES_PER_TASK))
+    tasks = size / (HELD_BYTES_PER_TASK if held else BYTES_PER_TASK)
+    return cores * round(tasks / cores) or max(min(cores, width), math.ceil(tasks))
+
+
+def small_splits(spark: SparkSession) -> dict[str, str]:
+    """The setting that cuts files into splits whose rows fit into one sort or hash table in memory."""
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return {"spark.sql.files.maxPartitionBytes": str(min(usual, 6 * HELD_BYTES_PER_TASK))}
 
 
 def across_cores(frame: DataFrame, *row_key: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Folders of arriving Parquet files as streams, and starting a job on them."""
 
 import posixpath
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tunelake.runtime import files
 from tunelake.runtime.session import session_settings
-from tunelake.runtime.sizing import shuffle_partitions
+from tunelake.runtime.sizing import shuffle_partitions, small_splits, task_count
 from tunelake.sinks.lake import Lake
 from tunelake.sources.tables import SCHEMAS, table_path
 
@@ -47,10 +48,29 @@ class Feed:
         parent, name = posixpath.split(files.qualified(self.spark, self.path))
         return reader.parquet(f"{parent}/{{{name}}}", recursiveFileLookup=True)
 
+    def split_stream(self) -> DataFrame:
+        """The `stream` in small splits, for a job whose first tasks hold all the rows that they read.
+
+        A file source takes the split size from the session that made it, at every batch. So it gets a session of its
+        own, and comes over to this one as a view.
+        """
+        own, view = self.spark.newSession(), f"feed_{uuid.uuid4().hex}"
+        for key, value in (self.spark.conf.getAll | small_splits(self.spark)).items() - own.conf.getAll.items():
+            own.conf.set(key, value)
+        replace(self, spark=own).stream().createGlobalTempView(view)
+        try:
+            return self.spark.readStream.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        finally:
+            own.catalog.dropGlobalTempView(view)
+
     def landed(self) -> DataFrame:
         """The rows that have arrived so far."""
         return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
+    def state_width(self) -> int:
+        """The number of state partitions at which the rows that have arrived so far are aggregated in memory."""
+        return task_count(self.landed(), held=True)
+
 
 def start(writer: DataStreamWriter, lake: Lake, name: str, interval: str | None) -> StreamingQuery:
     """Start or resume the stream `name`. It polls at `interval`, or stops once it has caught up if that is None."""
@@ -69,6 +89,8 @@ def start_with_state(
     settings = {
         "spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(lake.spark)),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        # An executor's stores share one budget, however many partitions it holds.
+        "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     }
     with session_settings(lake.spark, settings):
         return start(writer.outputMode("update"), lake, name, interval)

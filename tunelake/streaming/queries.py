@@ -49,7 +49,7 @@ def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     A month closes 30 days after its end, and rows that land from then on are late. Exact repeats count once.
     """
     lake, pulls = Lake.fresh(spark), Feed.of_table(spark, data_dir, "track_snapshots")
-    totals.start_monthly_totals(pulls, lake, state_partitions=task_count(pulls.landed())).awaitTermination()
+    totals.start_monthly_totals(pulls, lake, state_partitions=pulls.state_width()).awaitTermination()
     return totals.monthly_totals(lake)
 
 

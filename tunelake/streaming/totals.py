@@ -73,7 +73,7 @@ def start_monthly_totals(
     track_pulls: Feed, lake: Lake, interval: str | None = None, open_days: int = 30, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep `monthly_totals` current, counting repeated rows once. A month closes `open_days` after its end."""
-    pulls, is_late = track_pulls.stream().where(is_usable()), delay_days() >= open_days
+    pulls, is_late = track_pulls.split_stream().where(is_usable()), delay_days() >= open_days
     batches = stack_rows([_additions(pulls, is_late), pulls.where(is_late)])
     writer = batches.writeStream.foreachBatch(partial(_update_totals, lake.table(MONTHLY_TOTALS), late_rows(lake)))
     return start_with_state(writer, lake, MONTHLY_TOTALS, interval, state_partitions)
