@@ -7,15 +7,16 @@ import time
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from tests.support.build import artist, frame, pull, track, write_catalog
-from tests.support.compare import assert_matches_sql
-from tests.support.measure import jobs_so_far, rows_per_task_since
+from tests.support.build import artist, frame, pull, track, write_catalog, write_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.measure import jobs_so_far, rows_per_task_since, rows_shuffled_since
 from tunelake.models.embeddings import embed_artists
 from tunelake.runtime import sizing
 from tunelake.runtime.session import releasing_shuffles
 from tunelake.streaming import queries as streams
 from tunelake.streaming import sql as stream_sql
 from tunelake.streaming.feeds import Feed, start
+from tunelake.streaming.pairing import pull_pairs, start_pull_pairing
 
 
 def test_embeddings_do_not_hold_on_to_the_shuffles_of_earlier_iterations(spark, monkeypatch):
@@ -84,3 +85,28 @@ def test_a_split_stream_reads_small_splits_and_leaves_the_session_as_it_was(spar
     start(stream.writeStream.foreachBatch(note), lake, "splits", None).awaitTermination()
     ((splits, count),) = batches
     assert splits >= 3 and count == 3000
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_pairing_shuffles_a_credit_once(spark, tmp_path):
+    tracks = _pulls(1000, 2, id_artists="['e0', 'e1']")
+    data_dir = write_catalog(tmp_path, track_snapshots=tracks + tracks[:50], artist_snapshots=_pulls(2, 2))
+    first_job = jobs_so_far(spark)
+    pairs = streams.stream_track_artist_join(spark, data_dir)
+    assert rows_shuffled_since(spark, first_job) < 1.2 * 4000
+    assert_matches_sql(pairs, data_dir, stream_sql.STREAM_TRACK_ARTIST_JOIN)
+
+
+def test_a_later_artist_pull_meets_paired_and_waiting_credits_once(spark, tmp_path, lake):
+    tracks = [pull("t1", "2024-01", 7, 1, id_artists="['a1', 'a2']")]
+    early = [pull("a1", "2024-01", 1, 2), pull("a1", "2024-01", 2, 3)]
+    late = [pull("a1", "2024-01", 3, 73), pull("a2", "2024-01", 4, 73), pull("a1", "2024-01", 5, 73.1)]
+    for number, artists in enumerate((early, late)):
+        feeds = []
+        for table, rows in (("track_snapshots", tracks), ("artist_snapshots", artists)):
+            (tmp_path / table).mkdir(exist_ok=True)
+            write_rows(tmp_path / table / f"{number}.parquet", table, rows)
+            feeds.append(Feed.of_table(spark, str(tmp_path), table))
+        start_pull_pairing(*feeds, lake).awaitTermination()
+    expected = [("a1", 1), ("a1", 2), ("a1", 3), ("a2", 4)]
+    assert_same_rows(pull_pairs(lake).select("artist_id", "artist_popularity"), expected)

@@ -64,12 +64,16 @@ class HotKeys:
         """
         return rows.withColumn(SALT, F.pmod(F.hash(spread_by, F.spark_partition_id()), self._salt_count()))
 
+    def scatter_by_value(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
+        """Give each row of a hot key one salt, which is the same for rows with equal `values`."""
+        return rows.withColumn(SALT, F.pmod(F.hash(*values), self._salt_count()))
+
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once per salt."""
         return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
 
-def _require_same_key_types(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> None:
+def require_same_key_types(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> None:
     """Hot keys are recognised by hash, and equal values of different types hash differently."""
     for name in on:
         left, right = (frame.schema[name].dataType.simpleString() for frame in (rows, lookup))
@@ -93,7 +97,7 @@ def lookup_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join can't be salted")
-    _require_same_key_types(rows, lookup, on)
+    require_same_key_types(rows, lookup, on)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     hot = HotKeys.find(rows if keys_like is None else keys_like, on)
@@ -130,7 +134,7 @@ def repeated_join(rows: DataFrame, key: str, *, spread_by: str) -> Iterator[Call
     placed = hot.scatter(rows, spread_by).repartition(task_count(rows), key, SALT).sortWithinPartitions(key, SALT)
 
     def join(lookup: DataFrame) -> DataFrame:
-        _require_same_key_types(rows, lookup, [key])
+        require_same_key_types(rows, lookup, [key])
         return placed.join(hot.replicate(lookup).hint("merge"), [key, SALT]).drop(SALT)
 
     placed.persist()

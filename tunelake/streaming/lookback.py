@@ -10,6 +10,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.runtime.sizing import task_count
 from tunelake.sinks.partitioned import BATCH, BatchLog
 
 DAY = "landed_on"
@@ -34,7 +35,9 @@ def append_unseen(log: BatchLog, batch_id: int, rows: DataFrame, landed_at: str)
     columns = log.schema.names
     days, *span = rows.agg(F.collect_set(DAY), *(end(landed_at).cast("string") for end in (F.min, F.max))).first()
     in_span = F.col(landed_at).between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-    distinct = rows.select(*columns).distinct()
+    # In ranges of days, a task writes a file into a few of the log's folders and not into all of them.
+    by_day = [DAY, *(name for name in columns if name != DAY)]
+    distinct = rows.select(*columns).repartitionByRange(task_count(rows, held=True), *by_day).distinct()
     # Matching the log against the batch first lets a small batch be broadcast, so that the log isn't shuffled.
     seen = log.read(days).where((F.col(BATCH) < batch_id) & in_span).join(distinct, columns, "semi")
     log.append(distinct.join(seen, columns, "anti"), batch_id)

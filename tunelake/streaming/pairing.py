@@ -1,21 +1,27 @@
 """Joining the track and artist feeds as both arrive.
 
-Each feed's distinct pulls are logged once. A batch pairs its new credits with all artist pulls so far, and its new
-artist pulls with the earlier credits, so every pair is appended exactly once, whichever side comes first.
+A batch pairs its new credits with all artist pulls so far, and its new artist pulls with the earlier credits, so every
+pair is appended exactly once, whichever side comes first. Distinct artist pulls are logged once. A credit is logged
+only if it finds no partner on arrival, since the others can be read back from their pairs.
 """
 
+import datetime
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelake.operators.joins import lookup_join
+from tunelake.operators.joins import SALT, HotKeys, lookup_join
+from tunelake.operators.ranking import sort_into_ranges
 from tunelake.operators.reshape import prefix_columns
+from tunelake.operators.screening import screen
 from tunelake.plans.catalog import both_datasets, per_listed_artist
 from tunelake.plans.readings import is_usable
-from tunelake.runtime.session import concurrently
+from tunelake.runtime.scratch import staged
+from tunelake.runtime.session import concurrently, session_settings
+from tunelake.runtime.sizing import small_splits, task_count
 from tunelake.schemas import DATE, INTEGER, TEXT, TIMESTAMP, schema_of
 from tunelake.sinks.lake import Lake
 from tunelake.sinks.partitioned import BATCH, BatchLog
@@ -29,6 +35,12 @@ _ARTIST_PULL = {"artist_id": TEXT, "artist_landed_at": TIMESTAMP, "artist_popula
 _CREDITS = schema_of(snapshot_month=DATE, landed_on=DATE, **_TRACK_PULL, artist_id=TEXT)
 _ARTISTS = schema_of(snapshot_month=DATE, landed_on=DATE, **_ARTIST_PULL)
 _PAIRS = schema_of(snapshot_month=DATE, **_TRACK_PULL, **_ARTIST_PULL)
+_SETTINGS = {
+    # Lets rows that are partitioned by artist be joined by artist and month without another shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Most stored bytes are random ids, which Snappy can't shorten.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def _pulls_of(entity: str, arrivals: DataFrame) -> DataFrame:
@@ -36,40 +48,89 @@ def _pulls_of(entity: str, arrivals: DataFrame) -> DataFrame:
     return prefix_columns(pulls, f"{entity}_", ["id", "landed_at", "popularity"])
 
 
+def _is_close(hours: int) -> Column:
+    return F.abs(F.col("track_landed_at") - F.col("artist_landed_at")) <= F.make_dt_interval(hours=F.lit(hours))
+
+
 def _close_pairs(credits: DataFrame, artists: DataFrame, hours: int) -> DataFrame:
     same_month = lookup_join(credits, artists.drop("landed_on"), ["artist_id", "snapshot_month"], spread_by="track_id")
-    apart = F.abs(F.col("track_landed_at") - F.col("artist_landed_at"))
-    return same_month.where(apart <= F.make_dt_interval(hours=F.lit(hours))).select(*_PAIRS.names)
+    return same_month.where(_is_close(hours)).select(*_PAIRS.names)
+
+
+def _earlier_credits(
+    credit_log: BatchLog, pair_log: BatchLog, batch_id: int, rows: DataFrame, key: str, days: int
+) -> DataFrame:
+    """At least the credits of earlier batches that share month and `key` with one of `rows`, within `days` of it.
+
+    A credit comes once for each of its pairs.
+    """
+    credits = landed_around(credit_log, batch_id, rows, days).drop(DAY)
+    if not batch_id:
+        return credits
+    months, first, last = rows.agg(F.collect_set("snapshot_month"), F.min(DAY), F.max(DAY)).first()
+    if not months:
+        return credits
+    span = first - datetime.timedelta(days), last + datetime.timedelta(days + 1)
+    in_span = F.col("track_landed_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
+    paired = pair_log.read(months).where((F.col(BATCH) < batch_id) & in_span).select(*credits.columns)
+    return screen(credits.union(paired), rows, [key])[0]
+
+
+def _match_unseen(credits: DataFrame, seen: DataFrame, artists: DataFrame, hours: int) -> DataFrame:
+    """Each distinct credit that isn't among the `seen` with each close artist pull, or else with nulls.
+
+    One shuffle by artist serves both the removal of repeats and the join.
+    """
+    hot, columns = HotKeys.find(credits, ["artist_id"]), seen.columns
+    marked = credits.select(*columns, F.lit(False).alias("seen")).union(seen.withColumn("seen", F.lit(True)))
+    tasks = task_count(credits, held=True)
+    ours, theirs = (
+        side.repartition(tasks, "artist_id", SALT)
+        for side in (hot.scatter_by_value(marked, columns), hot.replicate(artists.drop(DAY)))
+    )
+    unseen = ours.groupBy(*columns, SALT).agg(F.max("seen").alias("seen")).where(~F.col("seen"))
+    keys = ["artist_id", SALT, "snapshot_month"]
+    matches = [*(F.col(key) == F.col(f"their_{key}") for key in keys), _is_close(hours)]
+    return unseen.join(prefix_columns(theirs, "their_", keys).hint("merge"), matches, "left").select(*_PAIRS.names)
 
 
 def _pair_batch(
     credit_log: BatchLog, artist_log: BatchLog, pair_log: BatchLog, hours: int, arrivals: DataFrame, batch_id: int
 ) -> None:
-    credits, artists = per_listed_artist(_pulls_of("track", arrivals)), _pulls_of("artist", arrivals)
-    new_credits, new_artists = concurrently(
+    dated, days = arrivals.dropna(subset=["snapshot_month", "landed_at"]), math.ceil(hours / 24)
+    credits = per_listed_artist(_pulls_of("track", dated))
+    new_artists = append_unseen(artist_log, batch_id, _pulls_of("artist", dated), "artist_landed_at")
+    earlier = partial(_earlier_credits, credit_log, pair_log, batch_id)
+    old_artists, seen, late_pairs = concurrently(
         pair_log.spark,
-        lambda: append_unseen(credit_log, batch_id, credits, "track_landed_at"),
-        lambda: append_unseen(artist_log, batch_id, artists, "artist_landed_at"),
+        lambda: landed_around(artist_log, batch_id, credits, days),
+        lambda: earlier(credits, "track_id", 0),
+        lambda: _close_pairs(earlier(new_artists, "artist_id", days).distinct(), new_artists, hours),
     )
-    days = math.ceil(hours / 24)
-    all_artists = new_artists.union(landed_around(artist_log, batch_id, new_credits, days))
-    old_credits = landed_around(credit_log, batch_id, new_artists, days)
-    pairs = _close_pairs(new_credits, all_artists, hours).union(_close_pairs(old_credits, new_artists, hours))
-    pair_log.append(pairs, batch_id)
+    with staged(_match_unseen(credits, seen, new_artists.union(old_artists), hours)) as matched:
+        is_paired = F.col("artist_landed_at").isNotNull()
+        waiting = matched.where(~is_paired).withColumn(DAY, F.to_date("track_landed_at"))
+        concurrently(
+            pair_log.spark,
+            lambda: credit_log.append(sort_into_ranges(waiting, [DAY, "artist_id", "track_id"]), batch_id),
+            lambda: pair_log.append(matched.where(is_paired).union(late_pairs), batch_id),
+        )
 
 
 def start_pull_pairing(
     track_pulls: Feed, artist_pulls: Feed, lake: Lake, interval: str | None = None, max_hours_apart: int = 72
 ) -> StreamingQuery:
     """Append each distinct pair of a track pull and a pull of a listed artist, of one month and close in time."""
-    arrivals = both_datasets(track_pulls.stream(), artist_pulls.stream().drop("followers")).where(is_usable())
+    tracks, artists = track_pulls.split_stream(), artist_pulls.split_stream().drop("followers")
+    arrivals = both_datasets(tracks, artists).where(is_usable())
     logs = (
         lake.batch_log(f"{PULL_PAIRS}_credits", _CREDITS, DAY),
         lake.batch_log(f"{PULL_PAIRS}_artists", _ARTISTS, DAY),
         lake.batch_log(PULL_PAIRS, _PAIRS),
     )
     writer = arrivals.writeStream.foreachBatch(partial(_pair_batch, *logs, max_hours_apart))
-    return start(writer, lake, PULL_PAIRS, interval)
+    with session_settings(lake.spark, small_splits(lake.spark) | _SETTINGS):
+        return start(writer, lake, PULL_PAIRS, interval)
 
 
 def pull_pairs(lake: Lake) -> DataFrame:
