@@ -17,6 +17,8 @@ from tunelake.streaming import queries as streams
 from tunelake.streaming import sql as stream_sql
 from tunelake.streaming.feeds import Feed, start
 from tunelake.streaming.pairing import pull_pairs, start_pull_pairing
+from tunelake.trends.queries import period_top_tracks
+from tunelake.trends.sql import PERIOD_TOP_TRACKS
 
 
 def test_embeddings_do_not_hold_on_to_the_shuffles_of_earlier_iterations(spark, monkeypatch):
@@ -110,3 +112,11 @@ def test_a_later_artist_pull_meets_paired_and_waiting_credits_once(spark, tmp_pa
         start_pull_pairing(*feeds, lake).awaitTermination()
     expected = [("a1", 1), ("a1", 2), ("a1", 3), ("a2", 4)]
     assert_same_rows(pull_pairs(lake).select("artist_id", "artist_popularity"), expected)
+
+
+@pytest.mark.usefixtures("no_broadcast", "small_tasks")
+def test_period_leaders_are_found_in_as_many_tasks_as_the_input_needs(spark, tmp_path):
+    data_dir = write_catalog(tmp_path, track_snapshots=_pulls(1500, 2))
+    leaders, first_job = period_top_tracks(spark, data_dir), jobs_so_far(spark)
+    assert_matches_sql(leaders, data_dir, PERIOD_TOP_TRACKS)
+    assert rows_per_task_since(spark, first_job) < 1000

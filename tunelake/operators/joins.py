@@ -110,9 +110,12 @@ def partitioned_unless_hot(rows: DataFrame, key: str) -> DataFrame:
     """Partition `rows` by `key`, so that one shuffle serves an aggregation on finer keys and the windows after it.
 
     If a key is hot, the rows are returned as they are. The aggregation then shrinks that key before it is gathered.
-    Rows that any one task could hold aren't sampled for that.
+    Rows that any one task could hold aren't sampled for that. Every step holds a whole partition in a sort of its own,
+    so the number of partitions follows the input.
     """
-    return rows if not is_small(rows) and HotKeys.find(rows, [key]).hashes else rows.repartition(key)
+    if is_small(rows):
+        return rows.repartition(key)
+    return rows if HotKeys.find(rows, [key]).hashes else rows.repartition(task_count(rows, held=True), key)
 
 
 def with_group_size(rows: DataFrame, key: str, name: str, *, spread_by: str) -> DataFrame:
