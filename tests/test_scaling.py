@@ -10,9 +10,12 @@ from pyspark.ml.recommendation import ALS
 from tests.support.build import artist, frame, pull, track, write_catalog, write_rows
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.measure import jobs_so_far, rows_per_task_since, rows_shuffled_since
+from tunelake.jobs.sql import SNAPSHOT_HISTORY
 from tunelake.models.embeddings import embed_artists
+from tunelake.plans.history import joined_popularity
 from tunelake.runtime import sizing
 from tunelake.runtime.session import releasing_shuffles
+from tunelake.sources.tables import read_tables
 from tunelake.streaming import queries as streams
 from tunelake.streaming import sql as stream_sql
 from tunelake.streaming.feeds import Feed, start
@@ -120,3 +123,14 @@ def test_period_leaders_are_found_in_as_many_tasks_as_the_input_needs(spark, tmp
     leaders, first_job = period_top_tracks(spark, data_dir), jobs_so_far(spark)
     assert_matches_sql(leaders, data_dir, PERIOD_TOP_TRACKS)
     assert rows_per_task_since(spark, first_job) < 1000
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_history_joins_a_credit_once_for_all_its_months(spark, tmp_path):
+    tracks = _pulls(300, 12, id_artists="['e0', 'e1', 'e1', 'unknown']")
+    tracks += [pull("e5", "2024-03", 1, 500, id_artists="['e2']"), pull("e6", "2024-03", 1, 500)]
+    data_dir = write_catalog(tmp_path, track_snapshots=tracks, artist_snapshots=_pulls(3, 11))
+    history = joined_popularity(*read_tables(spark, data_dir, "track_snapshots", "artist_snapshots"))
+    first_job = jobs_so_far(spark)
+    assert_matches_sql(history, data_dir, SNAPSHOT_HISTORY)
+    assert rows_shuffled_since(spark, first_job) < 1.5 * len(tracks)

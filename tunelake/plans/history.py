@@ -1,23 +1,48 @@
 """The wide table's counterpart over time: credits with the popularity that track and artist had in each month."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tunelake.functions.missing import nan_to_null
 from tunelake.operators.joins import lookup_join
-from tunelake.plans.readings import monthly_readings
+from tunelake.plans.readings import reading_series
 from tunelake.plans.wide import fill_followers, flatten_credits, prefixed_artists
 from tunelake.schemas import HISTORY
 
 
+def _credit_series(track_snapshots: DataFrame) -> DataFrame:
+    """One row per credit, with the `months` in which the track had that list and its `popularities` in them."""
+    series = (
+        reading_series(track_snapshots, "id_artists")
+        .groupBy("id", "id_artists")
+        .agg(F.collect_list(F.struct("snapshot_month", "popularity")).alias("readings"))
+    )
+    arrays = {"months": F.col("readings.snapshot_month"), "popularities": F.col("readings.popularity")}
+    return flatten_credits(series.withColumns(arrays).drop("readings"))
+
+
+def _artist_series(artist_snapshots: DataFrame) -> DataFrame:
+    """One row per artist, with its readings `by_month`."""
+    dated = artist_snapshots.where(F.col("snapshot_month").isNotNull())
+    readings = fill_followers(prefixed_artists(reading_series(dated, nan_to_null("followers").alias("followers"))))
+    entry = F.struct("snapshot_month", F.struct("followers", "artist_popularity"))
+    return readings.groupBy("artist_id").agg(F.map_from_entries(F.collect_list(entry)).alias("by_month"))
+
+
 def joined_popularity(track_snapshots: DataFrame, artist_snapshots: DataFrame) -> DataFrame:
-    """Pair every credit of a track's monthly reading with the artist's reading of the same month."""
-    credits = flatten_credits(monthly_readings(track_snapshots, "id_artists").drop("landed_at"))
-    artists = monthly_readings(artist_snapshots, nan_to_null("followers").alias("followers")).drop("landed_at")
+    """Pair every credit of a track's monthly reading with the artist's reading of the same month.
+
+    The ids are most of a row, so they go through the join once for all months. A series has one entry per month,
+    however hot its id is in the feed.
+    """
     joined = lookup_join(
-        credits,
-        fill_followers(prefixed_artists(artists)),
-        ["artist_id", "snapshot_month"],
+        _credit_series(track_snapshots),
+        _artist_series(artist_snapshots),
+        ["artist_id"],
         spread_by="track_id",
         keys_like=flatten_credits(track_snapshots),
     )
-    return joined.select(*HISTORY.names)
+    artists = F.transform("months", lambda month: F.try_element_at("by_month", month))
+    monthly = F.inline(F.arrays_zip("months", "popularities", artists))
+    credits = joined.select("track_id", "artist_id", monthly.alias("snapshot_month", "track_popularity", "artist"))
+    return credits.where(F.col("artist").isNotNull()).select("*", "artist.*").select(*HISTORY.names)

@@ -40,7 +40,9 @@ class MonthlyTable:
         rows = rows.select(*self.schema.names)
         # Otherwise every task would write a file into every month.
         by_month = rows.hint("rebalance", MONTH) if len(months) > 1 else rows
-        by_month.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", partitionBy=MONTH)
+        # Within a month most bytes are random ids that don't repeat, which Snappy can't shorten.
+        writer = by_month.write.options(partitionOverwriteMode="dynamic", compression="zstd")
+        writer.parquet(self.path, "overwrite", partitionBy=MONTH)
 
         # A dynamic overwrite passes over a month that now has no rows, which shows in its unchanged file names.
         for folder, names in files_before.items():
