@@ -7,14 +7,19 @@ import time
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from tests.support.build import artist, frame, pull, track, write_catalog, write_rows
+from tests.support.build import artist, csv_text, delivery, frame, pull, track, write_catalog, write_rows
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.measure import jobs_so_far, rows_per_task_since, rows_shuffled_since
+from tunelake.jobs.merges import merge_deliveries
+from tunelake.jobs.publish import store_wide_table
 from tunelake.jobs.sql import SNAPSHOT_HISTORY
 from tunelake.models.embeddings import embed_artists
+from tunelake.operators import screening
 from tunelake.plans.history import joined_popularity
+from tunelake.plans.wide import wide_table
 from tunelake.runtime import sizing
 from tunelake.runtime.session import releasing_shuffles
+from tunelake.schemas import ARTISTS, TRACKS
 from tunelake.sources.tables import read_tables
 from tunelake.streaming import queries as streams
 from tunelake.streaming import sql as stream_sql
@@ -134,3 +139,27 @@ def test_history_joins_a_credit_once_for_all_its_months(spark, tmp_path):
     first_job = jobs_so_far(spark)
     assert_matches_sql(history, data_dir, SNAPSHOT_HISTORY)
     assert rows_shuffled_since(spark, first_job) < 1.5 * len(tracks)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_delivery_shuffles_untouched_rows_only_to_cluster_them(spark, lake):
+    lake.create_table("tracks_data", frame(spark, "tracks", [track(f"t{n}", f"['a{n % 50}']") for n in range(3000)]))
+    lake.create_table("artists_data", frame(spark, "artists", [artist(f"a{n}") for n in range(50)]))
+    store_wide_table(wide_table(lake.scan("tracks_data"), lake.scan("artists_data")), lake)
+    track_lines = delivery(1, *csv_text(TRACKS, [track("t1", "['a2', 'a3']")]).splitlines())
+    artist_lines = delivery(1, *csv_text(ARTISTS, [artist("a2", name="Renamed")]).splitlines())
+    first_job = jobs_so_far(spark)
+    merged = merge_deliveries(*(frame(spark, "track_csv_lines", rows) for rows in (track_lines, artist_lines)), lake)
+    assert rows_shuffled_since(spark, first_job) < 3.5 * 3000
+    assert_same_rows(merged, wide_table(lake.scan("tracks_data"), lake.scan("artists_data")))
+    assert merged.count() == 3001
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("how", ["inner", "semi", "anti"])
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_a_screened_join_equals_the_plain_join_however_full_its_filter_is(spark, monkeypatch, how, words):
+    monkeypatch.setattr(screening, "_MAX_WORDS", words)
+    rows = spark.range(3000).selectExpr("nullif(id % 1000, 7) AS key", "id")
+    lookup = spark.range(400).selectExpr("nullif(id % 200, 9) AS key", "id AS value")
+    assert_same_rows(screening.screened_join(rows, lookup, ["key"], how, spread_by="id"), rows.join(lookup, "key", how))

@@ -10,6 +10,7 @@ from tunelake.jobs.ingest import TableNames
 from tunelake.jobs.publish import store_wide_table
 from tunelake.operators.aggregates import greatest_row
 from tunelake.operators.joins import lookup_join
+from tunelake.operators.screening import screened_join
 from tunelake.plans.readings import current_readings
 from tunelake.plans.wide import fill_followers, wide_table
 from tunelake.runtime.scratch import materialize, scratch_scope
@@ -24,7 +25,7 @@ NO_ID = "no_id"
 
 def _undelivered(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored rows whose id has no incoming record, with the incoming records' columns."""
-    return lookup_join(stored.select(*incoming.columns), incoming.select("id"), ["id"], "anti", spread_by="name")
+    return screened_join(stored.select(*incoming.columns), incoming.select("id"), ["id"], "anti", spread_by="name")
 
 
 def apply_artist_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def merge_deliveries(
     )
     old_tracks = _undelivered(lake.table(names.tracks).read(), new_tracks)
     old_artists = _undelivered(lake.table(names.artists).read(), new_artists)
-    _, artists = concurrently(
+    tracks, _ = concurrently(
         lake.spark,
         lambda: lake.table(names.tracks).replace(clustered(old_tracks.union(new_tracks), "popularity", "id")),
         lambda: lake.table(names.artists).replace(clustered(old_artists.union(new_artists), "popularity", "id")),
@@ -84,8 +85,8 @@ def merge_deliveries(
     untouched = wide = lake.table(names.wide).read()
     for key, incoming in (("track_id", new_tracks), ("artist_id", new_artists)):
         delivered = incoming.select(F.col("id").alias(key))
-        untouched = lookup_join(untouched, delivered, [key], "anti", spread_by="duration_ms", keys_like=wide)
-    rejoined = wide_table(new_tracks, artists).union(wide_table(old_tracks, new_artists))
+        untouched = screened_join(untouched, delivered, [key], "anti", spread_by="duration_ms", keys_like=wide)
+    rejoined = wide_table(new_tracks, old_artists).union(wide_table(tracks, new_artists, screened_join))
     return store_wide_table(rejoined.unionByName(untouched), lake, names.wide)
 
 

@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.operators.joins import require_same_key_types
+from tunelake.operators.joins import lookup_join, require_same_key_types
+from tunelake.runtime.sizing import is_small
 
 _KEYS_PER_WORD = 4
 _MAX_WORDS = 2**20
@@ -28,3 +29,22 @@ def screen(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataF
     marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
     return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
+
+
+def screened_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup_join` that leaves unmatched rows where they are. Both sides should be stored, as they are reread."""
+    if how not in ("inner", "semi", "anti"):
+        raise ValueError(f"a {how} join can't be screened")
+    if is_small(lookup):
+        return lookup_join(rows, lookup, on, how, spread_by=spread_by)
+    possible, unmatched = screen(rows, lookup, on)
+    joined = lookup_join(possible, lookup, on, how, spread_by=spread_by, keys_like=keys_like)
+    return joined.unionByName(unmatched) if how == "anti" else joined

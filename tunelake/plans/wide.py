@@ -4,6 +4,8 @@ It has one row per credit, so track values repeat for each artist and artist val
 deduplicated and ids match exactly; a credit of an unknown artist is lost.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +43,15 @@ def fill_followers(frame: DataFrame) -> DataFrame:
     return frame.fillna({"followers": 0.0})
 
 
-def join_credits(tracks: DataFrame, artists: DataFrame) -> DataFrame:
+def join_credits(tracks: DataFrame, artists: DataFrame, join: Callable[..., DataFrame] = lookup_join) -> DataFrame:
     """Pair each credit with every artist row of that id: all track columns, then all artist columns."""
-    paired = lookup_join(flatten_credits(tracks), prefixed_artists(artists), ["artist_id"], spread_by="track_id")
+    paired = join(flatten_credits(tracks), prefixed_artists(artists), ["artist_id"], spread_by="track_id")
     return paired.select(*WIDE.names)
 
 
-def wide_table(tracks: DataFrame, artists: DataFrame) -> DataFrame:
-    """The 23-column wide table, with missing followers as 0."""
-    return join_credits(tracks, fill_followers(artists))
+def wide_table(tracks: DataFrame, artists: DataFrame, join: Callable[..., DataFrame] = lookup_join) -> DataFrame:
+    """The 23-column wide table, with missing followers as 0. For a part of the artists, pass `screened_join`."""
+    return join_credits(tracks, fill_followers(artists), join)
 
 
 def by_artist_popularity(wide: DataFrame, lowest: int, highest: int) -> DataFrame:
