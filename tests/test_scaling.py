@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from tests.support.build import artist, csv_text, delivery, frame, pull, track, write_catalog, write_rows
+from tests.support.build import artist, csv_text, delivery, frame, month, pull, track, write_catalog, write_rows
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.measure import jobs_so_far, rows_per_task_since, rows_shuffled_since
 from tunelake.jobs.merges import merge_deliveries
@@ -19,7 +19,7 @@ from tunelake.plans.history import joined_popularity
 from tunelake.plans.wide import wide_table
 from tunelake.runtime import sizing
 from tunelake.runtime.session import releasing_shuffles
-from tunelake.schemas import ARTISTS, TRACKS
+from tunelake.schemas import ARTISTS, HISTORY, TRACKS
 from tunelake.sources.tables import read_tables
 from tunelake.streaming import queries as streams
 from tunelake.streaming import sql as stream_sql
@@ -27,6 +27,7 @@ from tunelake.streaming.feeds import Feed, start
 from tunelake.streaming.pairing import pull_pairs, start_pull_pairing
 from tunelake.trends.queries import period_top_tracks
 from tunelake.trends.sql import PERIOD_TOP_TRACKS
+from tunelake.trends.volumes import monthly_catalog_totals
 
 
 def test_embeddings_do_not_hold_on_to_the_shuffles_of_earlier_iterations(spark, monkeypatch):
@@ -163,3 +164,14 @@ def test_a_screened_join_equals_the_plain_join_however_full_its_filter_is(spark,
     rows = spark.range(3000).selectExpr("nullif(id % 1000, 7) AS key", "id")
     lookup = spark.range(400).selectExpr("nullif(id % 200, 9) AS key", "id AS value")
     assert_same_rows(screening.screened_join(rows, lookup, ["key"], how, spread_by="id"), rows.join(lookup, "key", how))
+
+
+def test_monthly_catalog_totals_shuffle_a_track_once_for_many_months(spark):
+    days = [month(f"2024-{number:02}") for number in range(1, 13)]
+    rows = [(day, f"t{number}", 1, "a1", 5.0, 1) for day in days for number in range(300 - day.month)]
+    odd_days = [month("2024-02").replace(day=29), month("2024-12").replace(day=31), month("2025-01"), None]
+    rows += [(day, "t1", 1, artist_id, 2.0, 1) for day in odd_days for artist_id in ("a1", "t1", "t1")]
+    first_job = jobs_so_far(spark)
+    expected = [(day, 300 - day.month, 1, 5.0) for day in days] + [(day, 1, 2, 4.0) for day in odd_days]
+    assert_same_rows(monthly_catalog_totals(spark.createDataFrame(rows, HISTORY).coalesce(2)), expected)
+    assert rows_shuffled_since(spark, first_job) < 1000

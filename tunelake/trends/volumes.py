@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.functions.dates import month_number
 from tunelake.functions.lists import listed_ids
 from tunelake.plans.catalog import per_listed_artist
 from tunelake.sinks.lake import Lake
@@ -13,17 +14,38 @@ from tunelake.sinks.lake import Lake
 _SKETCH_BITS = 14
 # A frequent-items sketch is exact while a month has no more artists than this.
 _TRACKED_ARTISTS = 10_000
+# Whole years, so that a mask starts in January, which has every day that another month has.
+_MONTHS_PER_MASK = 60
 
 
 def monthly_catalog_totals(history: DataFrame) -> DataFrame:
-    """The dashboard's three headline numbers for every month of the joined history, from one pass over it."""
+    """The dashboard's three headline numbers for every month of the joined history, from one pass over it.
+
+    The months in which an id occurs are the bits of a mask, so a track is shuffled and held once for all of them.
+    """
     track = F.struct(F.lit(True).alias("is_track"), F.col("track_id").alias("id"), F.lit(0.0).alias("followers"))
     artist = F.struct(F.lit(False).alias("is_track"), F.col("artist_id").alias("id"), F.col("followers"))
-    entities = history.select("snapshot_month", F.inline(F.array(track, artist))).distinct()
-    return entities.groupBy("snapshot_month").agg(
-        F.count_if("is_track").alias("total_tracks"),
-        F.count_if(~F.col("is_track")).alias("total_artists"),
-        F.sum("followers").alias("total_followers"),
+    place = F.coalesce(F.pmod(month_number("snapshot_month") - 1, _MONTHS_PER_MASK).cast("int"), F.lit(0))
+    start = F.add_months("snapshot_month", -place).alias("start")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("bit")
+    entities = (
+        history.select("*", start, bit)
+        .select("start", "bit", F.inline(F.array(track, artist)))
+        .groupBy("start", "is_track", "id", "followers")
+        .agg(F.bit_or("bit").alias("mask"))
+    )
+    totals = {
+        "total_tracks": F.count_if("is_track"),
+        "total_artists": F.count_if(~F.col("is_track")),
+        "total_followers": F.sum("followers"),
+    }
+    return (
+        entities.groupBy("start", "mask")
+        .agg(*[total.alias(name) for name, total in totals.items()])
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_MONTHS_PER_MASK - 1))))
+        .where(F.bit_get("mask", "place") == 1)
+        .groupBy(F.add_months("start", "place").alias("snapshot_month"))
+        .agg(*[F.sum(name).alias(name) for name in totals])
     )
 
 
