@@ -175,3 +175,11 @@ def test_monthly_catalog_totals_shuffle_a_track_once_for_many_months(spark):
     expected = [(day, 300 - day.month, 1, 5.0) for day in days] + [(day, 1, 2, 4.0) for day in odd_days]
     assert_same_rows(monthly_catalog_totals(spark.createDataFrame(rows, HISTORY).coalesce(2)), expected)
     assert rows_shuffled_since(spark, first_job) < 1000
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_the_state_of_rising_artists_is_as_wide_as_the_backlog_needs(spark, tmp_path):
+    data_dir, first_job = write_catalog(tmp_path, artist_snapshots=_pulls(1500, 2)), jobs_so_far(spark)
+    risers = streams.stream_trending_artists(spark, data_dir)
+    assert rows_per_task_since(spark, first_job) < 400
+    assert_matches_sql(risers, data_dir, stream_sql.STREAM_TRENDING_ARTISTS)

@@ -19,7 +19,7 @@ def start_latest_popularity(
     track_pulls: Feed, lake: Lake, interval: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep `latest_popularity` current. No row is too late, and Spark's state is one row per track."""
-    changes = current_readings(track_pulls.stream()).withColumnRenamed("id", "track_id")
+    changes = current_readings(track_pulls.split_stream()).withColumnRenamed("id", "track_id")
     writer = changes.writeStream.foreachBatch(lambda rows, _: latest_popularity(lake).upsert(rows))
     return start_with_state(writer, lake, "latest_popularity", interval, state_partitions)
 
@@ -50,6 +50,6 @@ def start_rising_artists(
     artist_pulls: Feed, lake: Lake, interval: str | None = None, min_gain: int = 5, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep `rising_artists` current: a new reading can add, change or withdraw its own month's entry and the next."""
-    entries = _revised_entries(artist_pulls.stream().where(is_usable()), min_gain)
+    entries = _revised_entries(artist_pulls.split_stream().where(is_usable()), min_gain)
     writer = entries.writeStream.foreachBatch(lambda rows, _: rising_artists(lake).upsert(rows))
     return start_with_state(writer, lake, "rising_artists", interval, state_partitions)

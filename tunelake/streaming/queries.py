@@ -5,7 +5,6 @@ These runs end with the input that is there, so they fit the width of their stat
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.runtime.sizing import task_count
 from tunelake.sinks.lake import Lake
 from tunelake.sources.tables import read_table
 from tunelake.streaming import archives, credits, pairing, popularity, totals
@@ -29,7 +28,7 @@ def stream_latest_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     A correction replaces its month's value, but a late row for an older month never displaces a newer one.
     """
     lake, pulls = Lake.fresh(spark), Feed.of_table(spark, data_dir, "track_snapshots")
-    popularity.start_latest_popularity(pulls, lake, state_partitions=task_count(pulls.landed())).awaitTermination()
+    popularity.start_latest_popularity(pulls, lake, state_partitions=pulls.state_width()).awaitTermination()
     return popularity.latest_popularity(lake).read()
 
 
@@ -39,7 +38,7 @@ def stream_trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     Late rows and corrections are applied whenever they come, so an entry can be changed or withdrawn afterwards.
     """
     lake, pulls = Lake.fresh(spark), Feed.of_table(spark, data_dir, "artist_snapshots")
-    popularity.start_rising_artists(pulls, lake, state_partitions=task_count(pulls.landed())).awaitTermination()
+    popularity.start_rising_artists(pulls, lake, state_partitions=pulls.state_width()).awaitTermination()
     return popularity.rising_artists(lake).read()
 
 
