@@ -15,6 +15,7 @@ from tunelake.jobs.publish import store_wide_table
 from tunelake.jobs.sql import SNAPSHOT_HISTORY
 from tunelake.models.embeddings import embed_artists
 from tunelake.operators import screening
+from tunelake.operators.nearest import nearest_neighbours
 from tunelake.plans.history import joined_popularity
 from tunelake.plans.wide import wide_table
 from tunelake.runtime import sizing
@@ -183,3 +184,11 @@ def test_the_state_of_rising_artists_is_as_wide_as_the_backlog_needs(spark, tmp_
     risers = streams.stream_trending_artists(spark, data_dir)
     assert rows_per_task_since(spark, first_job) < 400
     assert_matches_sql(risers, data_dir, stream_sql.STREAM_TRENDING_ARTISTS)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_neighbours_are_searched_and_ranked_in_as_many_tasks_as_the_points_need(spark):
+    points = spark.range(1000).selectExpr("string(id) AS id", "rand(1) AS x", "rand(2) AS y")
+    first_job = jobs_so_far(spark)
+    assert len(nearest_neighbours(points, ["x", "y"], 5).collect()) == 5000
+    assert rows_per_task_since(spark, first_job) < 400

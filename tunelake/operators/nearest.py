@@ -42,7 +42,7 @@ def _in_shards(guests: DataFrame, hosts: DataFrame, shard_rows: int, meet: Calla
     """Let the stored `guests` of each `region` meet all its `hosts`, about `shard_rows` of them at a time."""
     counts = materialize(guests.groupBy("region").agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
     own_shard, every_shard = F.pmod(F.xxhash64("lot"), "shards"), F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    tasks = task_count(guests)
+    tasks = task_count(guests, held=True)
     dealt, repeated = (
         lookup_join(rows, counts, ["region"], spread_by="lot")
         .select(*rows.columns, shard.alias("shard"))
@@ -128,7 +128,7 @@ def nearest_neighbours(
         located = _descend(located, levels[-1], route, region_points)
 
     at_home = materialize(
-        located.repartition(tasks, "region")
+        located.repartition(task_count(located, held=True), "region")
         .groupBy("region")
         .applyInPandas(
             lambda residents: _search_home(axes, k, residents),
@@ -147,4 +147,6 @@ def nearest_neighbours(
         "id string, neighbour string, distance double",
     )
     candidates = at_home.select("id", F.inline(F.arrays_zip("neighbour", "distance"))).union(abroad)
-    return top_n_per_group(candidates, ["id"], ["distance", "neighbour"], k)
+    # A point has few candidates in any one task, so sorting them to cut the list before the shuffle would gain nothing.
+    by_point = candidates.repartition(task_count(at_home, held=True), "id")
+    return top_n_per_group(by_point, ["id"], ["distance", "neighbour"], k)
