@@ -6,19 +6,22 @@ import time
 
 import pytest
 from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from tests.support.build import artist, csv_text, delivery, frame, month, pull, track, write_catalog, write_rows
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.measure import jobs_so_far, rows_per_task_since, rows_shuffled_since
+from tunelake.graph.recommendations import two_hop_candidates
 from tunelake.jobs.merges import merge_deliveries
 from tunelake.jobs.publish import store_wide_table
 from tunelake.jobs.sql import SNAPSHOT_HISTORY
 from tunelake.models.embeddings import embed_artists
-from tunelake.operators import screening
+from tunelake.operators import paths, screening
 from tunelake.operators.nearest import nearest_neighbours
 from tunelake.plans.history import joined_popularity
 from tunelake.plans.wide import wide_table
 from tunelake.runtime import sizing
+from tunelake.runtime.scratch import materialize
 from tunelake.runtime.session import releasing_shuffles
 from tunelake.schemas import ARTISTS, HISTORY, TRACKS
 from tunelake.sources.tables import read_tables
@@ -192,3 +195,27 @@ def test_neighbours_are_searched_and_ranked_in_as_many_tasks_as_the_points_need(
     first_job = jobs_so_far(spark)
     assert len(nearest_neighbours(points, ["x", "y"], 5).collect()) == 5000
     assert rows_per_task_since(spark, first_job) < 400
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("star_fans", [0, 15_000])
+def test_paths_are_counted_in_tasks_of_bounded_size(spark, monkeypatch, star_fans):
+    monkeypatch.setattr(paths, "_PATHS_PER_TASK", 2000, raising=False)
+    lists = spark.range(400 * 12).selectExpr("id % 400 AS src", "pmod(xxhash64(id), 400) AS dst")
+    fans = spark.range(400, 400 + star_fans).selectExpr("id AS src", "-1L AS dst")
+    star = spark.range(2).selectExpr("-1L AS src", "id AS dst")
+    edges = materialize(lists.union(fans).union(star).where("src != dst").distinct())
+    counts = paths.two_step_counts(edges, 10)
+    assert max(size for _, size in counts.groupBy(F.spark_partition_id()).count().collect()) < 4000
+    expected = edges.toDF("src", "via").join(edges.toDF("via", "dst"), "via").where("src != dst")
+    assert_same_rows(counts.where("paths > 0").select("src", "dst", "paths"), expected.groupBy("src", "dst").count())
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("paths_per_task", [2, 1000])
+def test_two_hop_candidates_pass_over_null_and_repeated_links(spark, monkeypatch, paths_per_task):
+    monkeypatch.setattr(paths, "_PATHS_PER_TASK", paths_per_task, raising=False)
+    rows = [*map(tuple, ["ab", "ab", "ac", "ba", "bc", "bd", "bd", "cd", "ce"]), ("a", None), (None, "f")]
+    links = spark.createDataFrame(rows, "src string, dst string")
+    assert_same_rows(two_hop_candidates(links), [("a", 1, "d", 2), ("a", 2, "e", 1), ("b", 1, "e", 1)])
+    assert two_hop_candidates(links.limit(0)).isEmpty()

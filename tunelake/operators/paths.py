two_hop_recommendations: count paths in tasks of bounded size

Symptom: The tasks that make and count two-step paths held more rows as the graph grew, until they spilled.
Evidence: Their number followed the size of the links, but 1.3 million links became 16 million pair rows, with 252 MB in one join task and 117 MB in one counting task.
Fix: Work out the number of paths from the node degrees, partition the join and the count by it, and count and rank an artist's pairs in one task; busy artists and hubs are spread over several.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1202 -> 970 s, shuffle 4.68 -> 4.09 GB, spill 1.51 -> 0.00 GB, read 1.56 -> 1.69 GB, longest task 38 -> 5 s, peak JVM execution memory of a task 1040 -> 237 MB; at 6 GB of input CPU 4706 -> 4092 s, shuffle 28.99 -> 25.34 GB, spill 11.36 -> 0.00 GB, read 9.63 -> 10.43 GB, longest task 68 -> 18 s, peak JVM execution memory of a task 1527 -> 570 MB; with hot keys, at 1 GB of input CPU 1133 -> 983 s, shuffle 4.68 -> 4.09 GB, spill 1.51 -> 0.00 GB, read 1.56 -> 1.69 GB, longest task 31 -> 4 s, peak JVM execution memory of a task 1040 -> 237 MB.

@@ -8,44 +8,98 @@ takes from its set only as many of the best targets as can make its own list. No
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tunelake.functions.missing import or_zero
 from tunelake.operators.aggregates import stack_rows
-from tunelake.operators.joins import lookup_join
+from tunelake.operators.joins import SALT, HotKeys, lookup_join
 from tunelake.operators.ranking import number_rows
 from tunelake.operators.reshape import count_up
 from tunelake.runtime.scratch import materialize
+from tunelake.runtime.sizing import task_count
 
 # Adds a `score` to pairs from their `dst`, `paths`, `is_linked` and `links_back`, but never from their `src`.
 Scorer = Callable[[DataFrame], DataFrame]
 
 _EVIDENCE = ["dst", "paths", "is_linked", "links_back"]
+_PATH, _FORWARD, _BACKWARD = range(3)
+# Counting and ranking a pair takes about 200 bytes in a task's hash tables and sort.
+_PATHS_PER_TASK = 500_000
 
 
-def _extended(first_steps: DataFrame, edges: DataFrame) -> DataFrame:
+def _degrees(edges: DataFrame) -> DataFrame:
+    """Each `node` with its numbers of `outgoing` and `incoming` edges."""
+    ends, is_src = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node")), F.col("end") == 0
+    return ends.groupBy("node").agg(F.count_if(is_src).alias("outgoing"), F.count_if(~is_src).alias("incoming"))
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """How paths are dealt out to `tasks`. They far outnumber the edges, by whose size Spark would choose.
+
+    Too many for one task pass through a `busy` node. Such a node or a hub `is_crowded`: as a `src`, it may have too
+    many pairs for one task. That is None if there is neither, and holds for all if the hubs are too many to list.
+    """
+
+    tasks: int
+    busy: HotKeys
+    is_crowded: Column | None
+
+    @classmethod
+    def of(cls, degrees: DataFrame, is_hub: Column, hub_count: int) -> "_Layout":
+        incoming, outgoing = F.col("incoming"), F.col("outgoing")
+        # Only other hubs are followed into a hub one by one.
+        paths = F.when(is_hub, F.least(incoming, F.lit(hub_count))).otherwise(incoming) * outgoing
+        load = (paths + incoming + outgoing) / _PATHS_PER_TASK
+        # A busy node fills more than a task, so there are fewer of them than tasks.
+        if_busy = F.when(load > 1, F.struct("node", F.xxhash64("node").alias("hash"), F.ceil(load).alias("salts")))
+        needed, busy = degrees.agg(or_zero(F.ceil(F.sum(load))), F.collect_list(if_busy)).first()
+        tasks, hot = max(needed, task_count(degrees)), HotKeys(["via"], {row.hash: row.salts for row in busy})
+
+        if hub_count > tasks:
+            return cls(tasks, hot, F.lit(True))
+        crowded = busy + (degrees.where(is_hub).collect() if hub_count else [])
+        return cls(tasks, hot, F.col("src").isin([row.node for row in crowded]) if crowded else None)
+
+    def by_via(self, arrivals: DataFrame, departures: DataFrame) -> list[DataFrame]:
+        """Both sides of the join that makes the paths, with the `lane` in which they meet at their `via`."""
+        sides = self.busy.scatter_by_value(arrivals, ["src"]), self.busy.replicate(departures)
+        return [side.withColumnRenamed(SALT, "lane") for side in sides]
+
+    def by_pair(self, rows: DataFrame) -> GroupedData:
+        """Group by `src` and `dst`, with a node's pairs in one task, where they can be ranked too, unless crowded.
+
+        The shuffle comes first: a pair's paths are made in different tasks, so merging them there would gain little.
+        """
+        if self.is_crowded is None:
+            return rows.repartition(self.tasks, "src").groupBy("src", "dst")
+        spread = rows.withColumn("lane", F.when(self.is_crowded, F.hash("dst")))
+        return spread.repartition(self.tasks, "src", "lane").groupBy("src", "dst", "lane")
+
+
+def _extended(first_steps: DataFrame, edges: DataFrame, layout: _Layout | None = None) -> DataFrame:
     """The ends (`src`, `dst`) of each path that starts with one of `first_steps`."""
-    arrivals = first_steps.select("src", F.col("dst").alias("via"))
-    return lookup_join(arrivals, edges.toDF("via", "dst"), ["via"], spread_by="src").drop("via")
+    arrivals, departures = first_steps.select("src", F.col("dst").alias("via")), edges.toDF("via", "dst")
+    if layout is None:
+        return lookup_join(arrivals, departures, ["via"], spread_by="src").drop("via")
+    keys, (arrivals, departures) = ["via", "lane"], layout.by_via(arrivals, departures)
+    sides = (side.repartition(layout.tasks, *keys) for side in (arrivals, departures))
+    return lookup_join(*sides, keys, spread_by="src", keys_like=arrivals).drop(*keys)
 
 
-def _tally(edges: DataFrame, paths: DataFrame) -> DataFrame:
+def _tally(edges: DataFrame, paths: DataFrame, layout: _Layout) -> DataFrame:
     """Edges go through the same aggregation as the paths, which saves joining them afterwards."""
-    clues = [
-        paths.withColumn("path", F.lit(True)),
-        edges.withColumn("forward", F.lit(True)),
-        edges.toDF("dst", "src").withColumn("backward", F.lit(True)),
-    ]
+    kinds = {_PATH: paths, _FORWARD: edges, _BACKWARD: edges.toDF("dst", "src")}
+    clues = stack_rows(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
     return (
-        stack_rows(clues)
-        .where(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst")
+        layout.by_pair(clues.where(F.col("src") != F.col("dst")))
         .agg(
-            F.count("path").alias("paths"),
-            (F.count("forward") > 0).alias("is_linked"),
-            (F.count("backward") > 0).alias("links_back"),
+            F.count_if(F.col("kind") == _PATH).alias("paths"),
+            F.bool_or(F.col("kind") == _FORWARD).alias("is_linked"),
+            F.bool_or(F.col("kind") == _BACKWARD).alias("links_back"),
         )
+        .select("src", *_EVIDENCE)
     )
 
 
@@ -75,9 +129,12 @@ class TwoStepPairs:
     @classmethod
     def of(cls, edges: DataFrame, hub_edges: int = 500) -> "TwoStepPairs":
         """The pairs of stored, distinct `edges`. A hub is a node with more than `hub_edges` outgoing ones."""
-        hubs = edges.groupBy("src").count().where(F.col("count") > hub_edges).select("src")
-        if hubs.isEmpty():
-            return cls(_tally(edges, _extended(edges, edges)))
+        degrees, is_hub = materialize(_degrees(edges)), F.col("outgoing") > hub_edges
+        hubs = degrees.where(is_hub).select(F.col("node").alias("src"))
+        hub_count = hubs.count()
+        layout = _Layout.of(degrees, is_hub, hub_count)
+        if not hub_count:
+            return cls(_tally(edges, _extended(edges, edges, layout), layout))
 
         hubs = materialize(hubs)
         of_ordinary_nodes = lookup_join(edges, hubs, ["src"], "anti", spread_by="dst")
@@ -86,7 +143,8 @@ class TwoStepPairs:
         leading = sets.where(F.col("src") == F.col("leader")).select("src", F.explode("hubs").alias("dst"))
         shared = materialize(_extended(leading, edges).groupBy("src", "dst").count().toDF("leader", "dst", "hub_paths"))
 
-        counts = materialize(_tally(edges, _extended(edges.join(into_hubs, ["src", "dst"], "anti"), edges)))
+        paths = _extended(edges.join(into_hubs, ["src", "dst"], "anti"), edges, layout)
+        counts = materialize(_tally(edges, paths, layout))
         placed = lookup_join(counts, sets.drop("hubs"), ["src"], "left", spread_by="dst")
         completed = lookup_join(placed, shared, ["leader", "dst"], "left", spread_by="src")
         listed = materialize(completed.withColumn("paths", F.col("paths") + or_zero("hub_paths")))
