@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 
 from tests.support.build import artist, csv_text, delivery, frame, month, pull, track, write_catalog, write_rows
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.measure import jobs_so_far, rows_per_task_since, rows_shuffled_since
+from tests.support.measure import (
+    jobs_so_far,
+    rows_per_task_since,
+    rows_read_since,
+    rows_shuffled_since,
+    scratch_folders,
+)
 from tunelake.graph.recommendations import two_hop_candidates
 from tunelake.jobs.merges import merge_deliveries
 from tunelake.jobs.publish import store_wide_table
 from tunelake.jobs.sql import SNAPSHOT_HISTORY
 from tunelake.models.embeddings import embed_artists
 from tunelake.operators import paths, screening
+from tunelake.operators.joins import HotKeys
 from tunelake.operators.nearest import nearest_neighbours
 from tunelake.plans.history import joined_popularity
 from tunelake.plans.wide import wide_table
@@ -112,6 +119,50 @@ def test_pairing_shuffles_a_credit_once(spark, tmp_path):
     assert_matches_sql(pairs, data_dir, stream_sql.STREAM_TRACK_ARTIST_JOIN)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_pairing_passes_over_the_feeds_twice_and_over_the_pairs_once(spark, tmp_path):
+    tracks = _pulls(2000, 2, id_artists="['e0']")
+    data_dir = write_catalog(tmp_path, track_snapshots=tracks, artist_snapshots=_pulls(2, 2))
+    first_job, scratch = jobs_so_far(spark), scratch_folders(spark)
+    pairs = streams.stream_track_artist_join(spark, data_dir)
+    assert rows_read_since(spark, first_job) < 3.5 * len(tracks)
+    assert scratch_folders(spark) == scratch
+    assert_matches_sql(pairs, data_dir, stream_sql.STREAM_TRACK_ARTIST_JOIN)
+
+
+def test_pairing_spreads_an_artist_with_a_fifth_of_the_credits(spark, tmp_path, monkeypatch):
+    tracks = [pull(f"t{n}", "2024-01", 1, id_artists=f"['e{n if n % 5 else 0}']") for n in range(10_000)]
+    data_dir = write_catalog(tmp_path, track_snapshots=tracks, artist_snapshots=_pulls(2, 1))
+    replicate, salts = HotKeys.replicate, []
+
+    def recording_replicate(hot, lookup):
+        salts.extend(hot.hashes.values())
+        return replicate(hot, lookup)
+
+    monkeypatch.setattr(HotKeys, "replicate", recording_replicate)
+    assert streams.stream_track_artist_join(spark, data_dir).count() == 2001
+    assert len(salts) == 1 and salts[0] >= 4
+
+
+_ODD_TRACK_PULLS = [
+    *[pull("t1", "2024-01", 1, id_artists="['a1', 'a1', '', 'a2']")] * 2,
+    pull(None, "2024-01", 2, id_artists="['a1']"),
+    pull("t2", "2024-01", None, id_artists="['a1']"),
+    pull("t3", "2024-01", 3, id_artists=None),
+    pull("t4", "2024-01", 4, id_artists="['a1']", landed_at=None),
+]
+_ODD_ARTIST_PULLS = [*[pull("a1", "2024-01", 5)] * 2, pull(None, "2024-01", 6), pull("a2", "2024-01", None)]
+
+
+@pytest.mark.parametrize(
+    ("tracks", "artists", "expected"),
+    [(_ODD_TRACK_PULLS, _ODD_ARTIST_PULLS, [("t1", "a1")]), (_ODD_TRACK_PULLS, [], []), ([], _ODD_ARTIST_PULLS, [])],
+)
+def test_pairing_of_null_repeated_and_missing_pulls(spark, tmp_path, tracks, artists, expected):
+    data_dir = write_catalog(tmp_path, track_snapshots=tracks, artist_snapshots=artists)
+    assert_same_rows(streams.stream_track_artist_join(spark, data_dir).select("track_id", "artist_id"), expected)
+
+
 def test_a_later_artist_pull_meets_paired_and_waiting_credits_once(spark, tmp_path, lake):
     tracks = [pull("t1", "2024-01", 7, 1, id_artists="['a1', 'a2']")]
     early = [pull("a1", "2024-01", 1, 2), pull("a1", "2024-01", 2, 3)]

stream_track_artist_join: let each step read only the rows it needs

Symptom: Pairing read 67 million rows for 7.2 million arriving pulls.
Evidence: Spark pushes no filter into a micro-batch, so five actions each scanned both feeds whole, and the stored matches were scanned whole three times.
Fix: Set aside the artist pulls and the hot-artist sample in one pass, find a batch's dates once, and store paired and waiting credits apart.
Effect: at 1 GB of input CPU 1717 -> 1530 s, shuffle 4.13 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 5.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 388 -> 388 MB; at 6 GB of input CPU 8983 -> 8307 s, shuffle 26.64 -> 26.63 GB, spill 0.00 -> 0.00 GB, read 67.73 -> 45.83 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 673 -> 673 MB; with hot keys, at 1 GB of input CPU 1650 -> 1674 s, shuffle 4.68 -> 4.68 GB, spill 0.04 -> 0.04 GB, read 7.79 -> 4.71 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -11,9 +11,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tunelake.runtime import files
+from tunelake.runtime.session import session_settings
 from tunelake.runtime.sizing import is_small
 
 _scope: ContextVar[list["_ScratchTable"] | None] = ContextVar("scratch_scope", default=None)
@@ -109,6 +110,22 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         table.discard()
 
 
+@contextmanager
+def staged_apart(frame: DataFrame, condition: Column) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Stage the rows that meet `condition` apart from all others, so that reading one part doesn't scan both."""
+    spark, marked = frame.sparkSession, frame.withColumn("_meets", condition.eqNullSafe(True))
+    path = fresh_folder(spark, f"scratch-{spark.sparkContext.applicationId}")
+    system, folder = files.resolve(spark, path)
+    try:
+        # Unless a task may keep more files open than there are parts, it first sorts its rows by part.
+        with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+            marked.write.parquet(path, partitionBy="_meets")
+        rows = spark.read.schema(marked.schema).parquet(path)
+        yield rows.where("_meets").drop("_meets"), rows.where("NOT _meets").drop("_meets")
+    finally:
+        system.delete(folder, True)
+
+
 class RollingState:
     """The state of an iterative job: each step is stored, and the step before it removed."""
 

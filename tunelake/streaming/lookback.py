@@ -10,7 +10,6 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.runtime.sizing import task_count
 from tunelake.sinks.partitioned import BATCH, BatchLog
 
 DAY = "landed_on"
@@ -27,7 +26,7 @@ def landed_around(log: BatchLog, batch_id: int, rows: DataFrame, days: int) -> D
     return log.read(sorted(nearby)).where(F.col(BATCH) < batch_id).drop(BATCH)
 
 
-def append_unseen(log: BatchLog, batch_id: int, rows: DataFrame, landed_at: str) -> DataFrame:
+def append_unseen(log: BatchLog, batch_id: int, rows: DataFrame, landed_at: str, tasks: int) -> DataFrame:
     """Log each of `rows` once, unless an earlier batch has brought it, and return those. No value may be null.
 
     A repeat has its original's `landed_at`, so while a feed arrives in order, Parquet statistics skip earlier files.
@@ -37,7 +36,7 @@ def append_unseen(log: BatchLog, batch_id: int, rows: DataFrame, landed_at: str)
     in_span = F.col(landed_at).between(*(F.lit(end).cast("timestamp_ntz") for end in span))
     # In ranges of days, a task writes a file into a few of the log's folders and not into all of them.
     by_day = [DAY, *(name for name in columns if name != DAY)]
-    distinct = rows.select(*columns).repartitionByRange(task_count(rows, held=True), *by_day).distinct()
+    distinct = rows.select(*columns).repartitionByRange(tasks, *by_day).distinct()
     # Matching the log against the batch first lets a small batch be broadcast, so that the log isn't shuffled.
     seen = log.read(days).where((F.col(BATCH) < batch_id) & in_span).join(distinct, columns, "semi")
     log.append(distinct.join(seen, columns, "anti"), batch_id)

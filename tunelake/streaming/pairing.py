@@ -19,7 +19,7 @@ from tunelake.operators.reshape import prefix_columns
 from tunelake.operators.screening import screen
 from tunelake.plans.catalog import both_datasets, per_listed_artist
 from tunelake.plans.readings import is_usable
-from tunelake.runtime.scratch import staged
+from tunelake.runtime.scratch import materialize, scratch_scope, staged, staged_apart
 from tunelake.runtime.session import concurrently, session_settings
 from tunelake.runtime.sizing import small_splits, task_count
 from tunelake.schemas import DATE, INTEGER, TEXT, TIMESTAMP, schema_of
@@ -35,6 +35,8 @@ _ARTIST_PULL = {"artist_id": TEXT, "artist_landed_at": TIMESTAMP, "artist_popula
 _CREDITS = schema_of(snapshot_month=DATE, landed_on=DATE, **_TRACK_PULL, artist_id=TEXT)
 _ARTISTS = schema_of(snapshot_month=DATE, landed_on=DATE, **_ARTIST_PULL)
 _PAIRS = schema_of(snapshot_month=DATE, **_TRACK_PULL, **_ARTIST_PULL)
+# A join task holds some hundred thousand credits, so an artist that would overfill one stands out in this share.
+_HOT_ARTIST_SAMPLE = 0.02
 _SETTINGS = {
     # Lets rows that are partitioned by artist be joined by artist and month without another shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
@@ -57,17 +59,23 @@ def _close_pairs(credits: DataFrame, artists: DataFrame, hours: int) -> DataFram
     return same_month.where(_is_close(hours)).select(*_PAIRS.names)
 
 
+def _dates_of(rows: DataFrame, batch_id: int) -> DataFrame:
+    """The months and landing days of `rows`, found once for all looks back. The first batch takes none."""
+    dates = rows.select("snapshot_month", DAY).distinct()
+    return materialize(dates) if batch_id else dates
+
+
 def _earlier_credits(
-    credit_log: BatchLog, pair_log: BatchLog, batch_id: int, rows: DataFrame, key: str, days: int
+    credit_log: BatchLog, pair_log: BatchLog, batch_id: int, rows: DataFrame, dates: DataFrame, key: str, days: int
 ) -> DataFrame:
     """At least the credits of earlier batches that share month and `key` with one of `rows`, within `days` of it.
 
-    A credit comes once for each of its pairs.
+    `dates` are those of `rows`. A credit comes once for each of its pairs.
     """
-    credits = landed_around(credit_log, batch_id, rows, days).drop(DAY)
+    credits = landed_around(credit_log, batch_id, dates, days).drop(DAY)
     if not batch_id:
         return credits
-    months, first, last = rows.agg(F.collect_set("snapshot_month"), F.min(DAY), F.max(DAY)).first()
+    months, first, last = dates.agg(F.collect_set("snapshot_month"), F.min(DAY), F.max(DAY)).first()
     if not months:
         return credits
     span = first - datetime.timedelta(days), last + datetime.timedelta(days + 1)
@@ -76,12 +84,27 @@ def _earlier_credits(
     return screen(credits.union(paired), rows, [key])[0]
 
 
-def _match_unseen(credits: DataFrame, seen: DataFrame, artists: DataFrame, hours: int) -> DataFrame:
+def _take_in_artists(artist_log: BatchLog, batch_id: int, arrivals: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Log a batch's new artist pulls. Return them, and the artists that are hot among the batch's credits.
+
+    Spark pushes no filter into a micro-batch, so every action on it reads both feeds whole. One pass therefore sets
+    aside all artist pulls, and enough track pulls to show the hot artists.
+    """
+    is_kept = (F.col("dataset") == "artists") | (F.rand(seed=0) < _HOT_ARTIST_SAMPLE)
+    with staged(arrivals.where(is_kept)) as kept:
+        # Stored on its own, the sample isn't thinned out again for the size of the artist pulls.
+        with staged(per_listed_artist(_pulls_of("track", kept)).select("artist_id")) as sample:
+            hot = HotKeys.find(sample, ["artist_id"])
+        tasks = task_count(arrivals, held=True)
+        return append_unseen(artist_log, batch_id, _pulls_of("artist", kept), "artist_landed_at", tasks), hot
+
+
+def _match_unseen(credits: DataFrame, seen: DataFrame, artists: DataFrame, hot: HotKeys, hours: int) -> DataFrame:
     """Each distinct credit that isn't among the `seen` with each close artist pull, or else with nulls.
 
     One shuffle by artist serves both the removal of repeats and the join.
     """
-    hot, columns = HotKeys.find(credits, ["artist_id"]), seen.columns
+    columns = seen.columns
     marked = credits.select(*columns, F.lit(False).alias("seen")).union(seen.withColumn("seen", F.lit(True)))
     tasks = task_count(credits, held=True)
     ours, theirs = (
@@ -94,26 +117,28 @@ def _match_unseen(credits: DataFrame, seen: DataFrame, artists: DataFrame, hours
     return unseen.join(prefix_columns(theirs, "their_", keys).hint("merge"), matches, "left").select(*_PAIRS.names)
 
 
+@scratch_scope()
 def _pair_batch(
     credit_log: BatchLog, artist_log: BatchLog, pair_log: BatchLog, hours: int, arrivals: DataFrame, batch_id: int
 ) -> None:
     dated, days = arrivals.dropna(subset=["snapshot_month", "landed_at"]), math.ceil(hours / 24)
     credits = per_listed_artist(_pulls_of("track", dated))
-    new_artists = append_unseen(artist_log, batch_id, _pulls_of("artist", dated), "artist_landed_at")
+    new_artists, hot = _take_in_artists(artist_log, batch_id, dated)
+    credit_dates, artist_dates = _dates_of(credits, batch_id), _dates_of(new_artists, batch_id)
     earlier = partial(_earlier_credits, credit_log, pair_log, batch_id)
     old_artists, seen, late_pairs = concurrently(
         pair_log.spark,
-        lambda: landed_around(artist_log, batch_id, credits, days),
-        lambda: earlier(credits, "track_id", 0),
-        lambda: _close_pairs(earlier(new_artists, "artist_id", days).distinct(), new_artists, hours),
+        lambda: landed_around(artist_log, batch_id, credit_dates, days),
+        lambda: earlier(credits, credit_dates, "track_id", 0),
+        lambda: _close_pairs(earlier(new_artists, artist_dates, "artist_id", days).distinct(), new_artists, hours),
     )
-    with staged(_match_unseen(credits, seen, new_artists.union(old_artists), hours)) as matched:
-        is_paired = F.col("artist_landed_at").isNotNull()
-        waiting = matched.where(~is_paired).withColumn(DAY, F.to_date("track_landed_at"))
+    matched = _match_unseen(credits, seen, new_artists.union(old_artists), hot, hours)
+    with staged_apart(matched, F.col("artist_landed_at").isNotNull()) as (paired, unpaired):
+        waiting = unpaired.withColumn(DAY, F.to_date("track_landed_at"))
         concurrently(
             pair_log.spark,
             lambda: credit_log.append(sort_into_ranges(waiting, [DAY, "artist_id", "track_id"]), batch_id),
-            lambda: pair_log.append(matched.where(is_paired).union(late_pairs), batch_id),
+            lambda: pair_log.append(paired.union(late_pairs), batch_id),
         )
 
 
