@@ -36,6 +36,7 @@ from tunelake.streaming import queries as streams
 from tunelake.streaming import sql as stream_sql
 from tunelake.streaming.feeds import Feed, start
 from tunelake.streaming.pairing import pull_pairs, start_pull_pairing
+from tunelake.streaming.totals import monthly_totals, start_monthly_totals
 from tunelake.trends.queries import period_top_tracks
 from tunelake.trends.sql import PERIOD_TOP_TRACKS
 from tunelake.trends.volumes import monthly_catalog_totals
@@ -94,6 +95,37 @@ def test_the_state_of_monthly_totals_is_as_wide_as_the_backlog_needs(spark, tmp_
     assert_matches_sql(totals, data_dir, stream_sql.STREAM_MONTHLY_TOTALS)
 
 
+def test_monthly_totals_shuffle_a_track_once_for_several_months(spark, tmp_path):
+    pulls = _pulls(300, 12)
+    data_dir, first_job = write_catalog(tmp_path, track_snapshots=pulls + pulls[:1] * 900), jobs_so_far(spark)
+    totals = streams.stream_monthly_totals(spark, data_dir)
+    assert rows_shuffled_since(spark, first_job) < 1.3 * len(pulls)
+    assert_matches_sql(totals, data_dir, stream_sql.STREAM_MONTHLY_TOTALS)
+
+
+def test_monthly_totals_of_null_repeated_and_oddly_dated_pulls_across_batches(spark, tmp_path, lake):
+    last_of_may, january = month("2024-05").replace(day=31), pull("t1", "2024-01", 10)
+    first = [january, january, pull(None, "2024-01", 1), pull("t2", "2024-01", None), pull("t1", "2024-03", 1, 720)]
+    first += [pull("t1", "2024-04", 1, landed_at=None), pull("t1", "2024-04", 1, snapshot_month=None)]
+    second = [pull("t1", "2024-03", 3), pull("t1", "2024-05", 5), pull("t1", "2024-07", 7)]
+    third = [january, pull("t1", "2024-01", 20, 2), pull("t1", "2024-05", 6, snapshot_month=last_of_may)]
+    (tmp_path / "track_snapshots").mkdir()
+    for number, rows in enumerate(([], first, second, third)):
+        write_rows(tmp_path / "track_snapshots" / f"{number}.parquet", "track_snapshots", rows)
+        feed = Feed.of_table(spark, str(tmp_path), "track_snapshots")
+        start_monthly_totals(feed, lake, state_partitions=2).awaitTermination()
+    expected = [
+        (None, 0, 0, 0, None),
+        (month("2024-01"), 2, 0, 1, 15.0),
+        (month("2024-03"), 1, 1, 1, 3.0),
+        (month("2024-04"), 0, 0, 0, None),
+        (month("2024-05"), 1, 0, 1, 5.0),
+        (last_of_may, 1, 0, 1, 6.0),
+        (month("2024-07"), 1, 0, 1, 7.0),
+    ]
+    assert_same_rows(monthly_totals(lake), expected)
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_a_split_stream_reads_small_splits_and_leaves_the_session_as_it_was(spark, tmp_path, lake):
     feed = Feed.of_table(spark, write_catalog(tmp_path, track_snapshots=_pulls(3000, 1)), "track_snapshots")

@@ -20,6 +20,7 @@ from tunelake.streaming.feeds import Feed, start_with_state
 MONTHLY_TOTALS = "monthly_totals"
 
 _SUMS = ("accepted_rows", "late_rows", "track_count", "popularity_sum")
+_MONTHS_PER_PERIOD = 6
 
 
 def monthly_totals(lake: Lake) -> DataFrame:
@@ -42,18 +43,40 @@ def _first_seen(rows: DataFrame) -> DataFrame:
     return seen.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new").drop("is_new")
 
 
+def _new_months(pulls: DataFrame) -> DataFrame:
+    """For each track and half-year of a batch, the `months` in which no earlier batch has brought the track.
+
+    A track is pulled month after month. With a column for each month, its id is stored once per half-year, and shuffled
+    once for all the months of it that a task reads.
+    """
+    place = (F.month("snapshot_month") - 1) % _MONTHS_PER_PERIOD
+    sightings = pulls.select(
+        "id",
+        F.add_months(F.trunc("snapshot_month", "month"), -place).alias("period"),
+        # Months that are dated by different days stay apart.
+        (F.dayofmonth("snapshot_month") - 1).alias("days_in"),
+        place.alias("place"),
+        F.current_timestamp().alias("seen_at"),
+    )
+
+    def month_if_new(place: int) -> Column:
+        seen_at, now = F.when(F.col("place") == place, F.col("seen_at")), F.current_timestamp()
+        is_new = (F.min(seen_at) == now) & (F.max(seen_at) == now)
+        return F.when(is_new, F.date_add(F.add_months("period", place), "days_in"))
+
+    months = F.array_compact(F.array(*map(month_if_new, range(_MONTHS_PER_PERIOD))))
+    return sightings.groupBy("id", "period", "days_in").agg(months.alias("months")).select("months")
+
+
 def _additions(pulls: DataFrame, is_late: Column) -> DataFrame:
-    """What each new row, and each track that is new among a month's accepted rows, adds to the totals."""
-    row_or_track = F.explode(F.array(F.struct("landed_at", "popularity"), F.lit(None)))
-    facts = pulls.select("id", "snapshot_month", row_or_track.alias("row"), is_late.alias("late"))
-    is_row, late = F.col("row").isNotNull(), F.col("late")
-    return _first_seen(facts.where(is_row | ~late)).select(
-        "snapshot_month",
-        (is_row & ~late).cast("long").alias("accepted_rows"),
-        late.cast("long").alias("late_rows"),
-        (~is_row).cast("long").alias("track_count"),
-        F.when(~late, F.col("row.popularity")).alias("popularity_sum"),
+    """What each new row, and each track that is new among a month's accepted rows, adds to the totals of `months`."""
+    of_rows = _first_seen(pulls.select("id", "snapshot_month", "landed_at", "popularity")).select(
+        F.array("snapshot_month").alias("months"),
+        (~is_late).cast("long").alias("accepted_rows"),
+        is_late.cast("long").alias("late_rows"),
+        F.when(~is_late, F.col("popularity")).alias("popularity_sum"),
     )
+    return stack_rows([of_rows, _new_months(pulls.where(~is_late)).withColumn("track_count", F.lit(1))])
 
 
 def _update_totals(table: StoredTable, late_log: BatchLog, batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +86,8 @@ def _update_totals(table: StoredTable, late_log: BatchLog, batch: DataFrame, bat
         if table.receipt().get(BATCH) == batch_id:
             table.register()
             return
-        parts = [rows, table.read()] if table.receipt() else [rows]
+        added = rows.select(F.explode("months").alias("snapshot_month"), *_SUMS)
+        parts = [added, table.read()] if table.receipt() else [added]
         totals = stack_rows(parts).groupBy("snapshot_month").agg(*[or_zero(F.sum(name)).alias(name) for name in _SUMS])
         mean = F.try_divide("popularity_sum", "accepted_rows")
         table.replace(totals.withColumn("avg_popularity", mean), batch_id=batch_id)
